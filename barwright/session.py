@@ -1,0 +1,58 @@
+"""The Spark session that the command line uses, and helpers for running work on any session."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+import pyarrow as pa
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+# These settings only affect speed and housekeeping. No result depends on them.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Window and model stages do much work per byte, so small partitions are worth their own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Every keyed write checkpoints its batch; a long-running stream must not pile those up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+MAX_CONCURRENT_JOBS = 4
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with `SETTINGS`, overridden by `settings`. The launcher may choose the master."""
+    builder = SparkSession.builder.appName("barwright").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def local_frame(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType
+) -> DataFrame:
+    """A few records, such as model scores, as a DataFrame that needs no Python worker to read."""
+    table = pa.Table.from_pylist(list(records), schema=to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order.
+
+    All of them have ended when this returns or raises, so a retry never races a leftover.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks that use it, so executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

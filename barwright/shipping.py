@@ -1,0 +1,35 @@
+"""Making this package importable on executors, for the few steps that run Python there."""
+
+import io
+import threading
+import weakref
+import zipfile
+from pathlib import Path
+
+from pyspark import SparkContext
+from pyspark.sql import SparkSession
+
+from barwright.sources.files import Location
+from barwright.sources.scratch import scratch_folder
+
+_PACKAGE = Path(__file__).parent
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Hand the package's source to all present and future executors, once per application.
+
+    A package that was itself imported from an archive has been shipped by the launcher.
+    """
+    with _lock:
+        if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.write(module, module.relative_to(_PACKAGE.parent))
+        target = Location(spark, f"{scratch_folder(spark, 'package')}.zip")
+        target.create(content.getvalue())
+        spark.sparkContext.addPyFile(target.uri)
+        _supplied.add(spark.sparkContext)

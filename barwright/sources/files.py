@@ -1,0 +1,55 @@
+"""Small files and folder listings on whichever file system Spark is configured to reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path or URI, resolved just as Spark's own readers and writers resolve it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute location, with its scheme."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._fs.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The names in this folder, sorted; none if it doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def last_match(self) -> Location | None:
+        """With this path as a glob pattern, the match that sorts last."""
+        matches = self._fs.globStatus(self._path)
+        return Location(self.spark, matches[-1].getPath().toString()) if matches else None
+
+    def read_text(self) -> str:
+        """The whole file, decoded as UTF-8."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, content: str | bytes) -> None:
+        """Create the file so that readers see all of it or nothing. It must not exist yet."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(content.encode() if isinstance(content, str) else content)
+        finally:
+            stream.close()
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self.uri)
