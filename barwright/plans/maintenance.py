@@ -30,7 +30,8 @@ def remove_tickers(store: Store, ticker_ids: DataFrame) -> None:
     The tickers go last, so a stop leaves no orphans and a rerun still knows whom to remove.
     """
     doomed = checkpointed(ticker_ids.select("ticker_id"))
-    concurrently(store.spark, *(partial(_delete, store, s, doomed) for s in tables.OF_TICKERS))
+    dependents = (spec for spec in tables.BY_NAME.values() if spec.of_tickers)
+    concurrently(store.spark, *(partial(_delete, store, spec, doomed) for spec in dependents))
     _delete(store, tables.TICKERS, doomed)
 
 

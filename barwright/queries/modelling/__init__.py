@@ -52,7 +52,7 @@ def boosting_early_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly grid of ridge and tree settings, scored on the last two whole months."""
-    scores = tuning.grid_search(TrialStore(spark, folder, BARS), TUNING_FOLDS)
+    scores = tuning.grid_search(TrialStore(spark, folder, BARS), TUNING_FOLDS, tuning.grid_of())
     return scores.withColumn("setting", F.col("setting").cast("long"))
 
 

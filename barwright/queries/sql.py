@@ -6,6 +6,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 
 
+def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _FILES
+
+
 def plain_sql(name: str) -> str:
     """The statement in `<name>.sql`, in which `${other}` stands for another one as a subquery."""
     text = _FILES[name].read_text(encoding="utf-8")

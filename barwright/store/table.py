@@ -129,6 +129,11 @@ class Table:
         """The part of this table in which `rows` fall."""
         return Extent.measured(rows.agg(*self.extent_aggregates()).first())
 
+    def extent_of_days(self, days: DayRange) -> Extent:
+        """The part of this table that holds a range of days."""
+        day = F.date_add(F.lit(days.first), F.col("id").cast("int")).alias(self.spec.date_column)
+        return self.extent_of(self.spark.range((days.end - days.first).days).select(day))
+
     def read(self, extent: Extent | None = None) -> DataFrame:
         """The stored rows, or those within `extent`. Other partitions are not even listed."""
         if extent is None:

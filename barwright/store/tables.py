@@ -273,14 +273,4 @@ LIVE_FORECASTS = TableSpec(
     key=("symbol",),
 )
 
-# The tables whose rows go when their ticker goes.
-OF_TICKERS = (
-    BARS,
-    TRAINING,
-    FORECASTS,
-    FEATURES,
-    DASHBOARD,
-    TICKER_ALPHAS,
-    TICKER_RIDGE_MODELS,
-    TICKER_TREE_MODELS,
-)
+BY_NAME = {spec.name: spec for spec in list(globals().values()) if isinstance(spec, TableSpec)}
