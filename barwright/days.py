@@ -48,6 +48,9 @@ class DayRange:
         """Whether the date in `column` lies in the range."""
         return F.col(column).between(self.first, self.last)
 
+    def __len__(self) -> int:
+        return (self.end - self.first).days
+
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 

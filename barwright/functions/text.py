@@ -22,12 +22,11 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(number), number)
 
 
-def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
-    """An array of the labels whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+def label_if_true(conditions: Mapping[str, Column]) -> list[Column]:
+    """Each label if its condition is true, else null."""
+    return [F.when(holds, label) for label, holds in conditions.items()]
 
 
 def first_label_that_applies(conditions: Mapping[str, Column], default: str | None) -> Column:
     """The first label whose condition is true, else `default`."""
-    labels = (F.when(holds, label) for label, holds in conditions.items())
-    return F.coalesce(*labels, F.lit(default))
+    return F.coalesce(*label_if_true(conditions), F.lit(default))

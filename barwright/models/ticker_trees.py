@@ -49,16 +49,18 @@ def fit_per_ticker(examples: DataFrame, settings: TickerTreeSettings, min_train:
 def predict_per_ticker(rows: DataFrame, models: DataFrame) -> DataFrame:
     """The rows of tickers that have an ensemble, with its `y_pred`."""
     ship_package(rows.sparkSession)
+    schema = extended(rows.schema, y_pred=DOUBLE)
+    layout = to_arrow_schema(schema)
 
     def predict(history: pa.Table, model: pa.Table) -> pa.Table:
         if not len(model):
-            return history.slice(0, 0).append_column("y_pred", pa.array([], pa.float64()))
+            return layout.empty_table()
         forecasts = _apply(model.to_pylist()[0], _feature_matrix(history))
-        return history.append_column("y_pred", pa.array(forecasts))
+        return pa.table([*history.columns, forecasts], schema=layout)
 
     # Unlike a join, a cogroup doesn't copy the trees onto every row.
     together = rows.groupBy("ticker_id").cogroup(models.groupBy("ticker_id"))
-    return together.applyInArrow(predict, extended(rows.schema, y_pred=DOUBLE))
+    return together.applyInArrow(predict, schema)
 
 
 def _feature_matrix(history: pa.Table) -> np.ndarray:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwright.days import DayRange
 from barwright.functions.numbers import is_finite, is_priced
-from barwright.functions.text import first_label_that_applies, labels_that_apply
+from barwright.functions.text import first_label_that_applies, label_if_true
 from barwright.operators.merge import last_per_key
 from barwright.operators.normalize import dated_within, usable_bars
 from barwright.operators.symbols import with_symbols, with_ticker_ids
@@ -63,7 +63,8 @@ def bar_faults(bars: DataFrame) -> DataFrame:
         "high_below_low": comparable & (high < low),
         "outside_range": comparable & (high >= low) & strays,
     }
-    return bars.select(*BAR_KEY, F.explode(labels_that_apply(faults)).alias("fault"), "source")
+    fault = F.explode(F.array(label_if_true(faults))).alias("fault")
+    return bars.select(*BAR_KEY, fault, "source").where(F.isnotnull("fault"))
 
 
 def feed_differences(deliveries: DataFrame, tickers: DataFrame, bars: DataFrame) -> DataFrame:
@@ -73,9 +74,8 @@ def feed_differences(deliveries: DataFrame, tickers: DataFrame, bars: DataFrame)
     stored = bars.select(*BAR_KEY, F.struct(*MEASURES).alias("stored"))
 
     is_stored = F.isnotnull("stored")
-    differing = F.concat_ws(
-        ",", *(F.when(is_stored & ~F.col(m).eqNullSafe(F.col(f"stored.{m}")), m) for m in MEASURES)
-    )
+    unequal = {m: is_stored & ~F.col(m).eqNullSafe(F.col(f"stored.{m}")) for m in MEASURES}
+    differing = F.concat_ws(",", *label_if_true(unequal))
     absences = {"unknown_symbol": F.isnull("ticker_id"), "not_stored": ~is_stored}
     return (
         latest.join(stored, [*BAR_KEY], "left")

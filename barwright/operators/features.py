@@ -107,24 +107,38 @@ def newest_features(bars: DataFrame, series: Sequence[str] = BY_TICKER) -> DataF
 def features_as_known(deliveries: DataFrame, snapshots: Sequence[date]) -> DataFrame:
     """Each symbol's newest features as they stood at 00:00 UTC on each snapshot day.
 
-    Deliveries are shuffled once, as one row per bar that holds its version for every snapshot.
+    A bar travels as one row that holds its version for every snapshot. Only the versions in a last
+    long window become rows of their own, so more snapshots don't mean more rows to shuffle.
     """
-
-    def version_on(day: date) -> Column:
-        seq = F.when(F.col("fetched_at") < datetime.combine(day, time(), UTC), F.col("seq"))
-        values = (F.max_by(name, seq).alias(name) for name in FEATURE_INPUTS)
-        return F.struct(F.lit(day).alias("known_on"), F.max(seq).alias("seq"), *values)
-
-    series = ("known_on", "symbol")
-    known = (
+    days = {f"version_{place}": day for place, day in enumerate(sorted(set(snapshots)))}
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("dt"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def version(name: str) -> Column:
+        known = F.col("fetched_at") < datetime.combine(days[name], time(), UTC)
+        seq = F.when(known, F.col("seq"))
+        values = F.struct(*(F.max_by(column, seq).alias(column) for column in FEATURE_INPUTS))
+        return F.when(F.bool_or(known), values).alias(name)
+
+    def placed(name: str) -> Column:
+        return F.struct(
+            F.lit(days[name]).alias("known_on"),
+            F.col(name).alias("bar"),
+            F.count(name).over(newest_first).alias("age"),
+            F.count(name).over(whole).alias("n_bars"),
+        )
+
+    recent = (
         usable_bars(deliveries)
         .groupBy(*DELIVERY_KEY)
-        .agg(F.array(*map(version_on, sorted(set(snapshots)))).alias("versions"))
+        .agg(*map(version, days))
+        .select(*DELIVERY_KEY, F.array(*map(placed, days)).alias("versions"))
         .select(*DELIVERY_KEY, F.inline("versions"))
-        .where(F.isnotnull("seq"))
-        .withColumn("n_bars", F.count("*").over(Window.partitionBy(*series)))
+        .where(F.isnotnull("bar") & (F.col("age") <= LONG_WINDOW))
+        .select("known_on", *DELIVERY_KEY, "n_bars", "age", "bar.*")
     )
-    return newest_features(known, series).select(*series, "dt", "n_bars", *FEATURES)
+    newest = with_features(recent, ("symbol", "known_on")).where(F.col("age") == 1)
+    return newest.select("known_on", *DELIVERY_KEY, "n_bars", *FEATURES)
 
 
 def none_non_finite(columns: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.dates import utc_date
-from barwright.functions.text import labels_that_apply
+from barwright.functions.text import label_if_true
 from barwright.schemas import BAR_KEY
 
 
@@ -17,11 +17,11 @@ def timing_faults(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
         "skips_bar": F.col("next_bar") < target,
         "made_late": utc_date("created_at") > target,
     }
-    return forecasts.join(_base_days(forecasts, bars), [*BAR_KEY]).select(
-        F.col("id").alias("forecast_id"),
-        F.explode(labels_that_apply(faults)).alias("fault"),
-        "ticker_id",
-        "model_name",
+    fault = F.explode(F.array(label_if_true(faults))).alias("fault")
+    return (
+        forecasts.join(_base_days(forecasts, bars), [*BAR_KEY])
+        .select(F.col("id").alias("forecast_id"), fault, "ticker_id", "model_name")
+        .where(F.isnotnull("fault"))
     )
 
 

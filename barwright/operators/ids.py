@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from barwright.sources.scratch import checkpointed
 
+SLOT = ("_partition", "_place")
+
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
 _PLACE_MASK = 2**33 - 1
 

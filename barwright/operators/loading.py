@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from barwright.days import DayRange
 from barwright.functions.dates import date_list
 from barwright.functions.text import first_label_that_applies
-from barwright.operators.normalize import classify, dated_within, failure_reason
-from barwright.schemas import DELIVERY_KEY, MEASURES
+from barwright.operators.normalize import classify, dated_within, failure_reason, has_failed
+from barwright.schemas import BAR_KEY, DELIVERY_KEY, MEASURES
 from barwright.sources.scratch import checkpointed
 
 WHOLE_SYMBOL = ("symbol",)
@@ -26,77 +26,73 @@ def backfill_scope(listed: DataFrame, bars: DataFrame) -> DataFrame:
     return listed.join(loaded, "ticker_id", "left").fillna({"skipped": False})
 
 
-def bars_to_load(
+def offered_days(
     deliveries: DataFrame,
     days: DayRange,
-    pick: Callable[..., Column],
+    pick: Callable[..., Column] = F.max_by,
     unit: Sequence[str] = WHOLE_SYMBOL,
 ) -> DataFrame:
-    """One bar per symbol and day, chosen by `seq` with `F.min_by` or `F.max_by`."""
-    measures = (pick(measure, "seq").alias(measure) for measure in MEASURES)
-    offered = _per_day(dated_within(deliveries, days), unit, *measures)
-    return offered.where(~F.col("withheld")).select(*DELIVERY_KEY, *MEASURES)
+    """One row per symbol and day with deliveries, holding the measures that `pick` chose by `seq`.
 
+    `failed_seq` is its first failed delivery, and it is `withheld` if any in its unit failed.
+    """
+    return (
+        classify(dated_within(deliveries, days))
+        .groupBy(*DELIVERY_KEY)
+        .agg(
+            F.count_distinct("seq").alias("n_deliveries"),
+            F.min(F.when(F.col("status") == "failed", F.col("seq"))).alias("failed_seq"),
+            *(pick(measure, "seq").alias(measure) for measure in MEASURES),
+        )
+        .withColumn("withheld", F.count("failed_seq").over(Window.partitionBy(*unit)) > 0)
+    )
+
+
+def bars_to_load(scope: DataFrame, offered: DataFrame) -> DataFrame:
+    """The offered bars that aren't withheld, for the symbols of `scope` that aren't `skipped`."""
+    loaded = offered.join(scope, "symbol").where(~F.col("withheld") & ~F.col("skipped"))
+    return loaded.select(*BAR_KEY, *MEASURES)
 
-def load_report(
-    scope: DataFrame, deliveries: DataFrame, days: DayRange, unit: Sequence[str] = WHOLE_SYMBOL
-) -> DataFrame:
-    """What a load does with each symbol of `scope`, which also says whether it is `skipped`.
+
+def load_report(scope: DataFrame, offered: DataFrame) -> DataFrame:
+    """What a load does with each symbol of `scope`.
 
     `status` is the first that applies of 'skipped', 'failed', 'empty' and 'loaded'.
     `rows_attempted` counts the distinct deliveries offered for the days in `dates`, not the rows
-    that change. `failed_dates` and the `reason` of the earliest failure say what went wrong.
+    that change. `failed_dates` and the earliest `failed_seq` point to what went wrong.
     """
-    deliveries = dated_within(deliveries, days)
-    loads = ~F.col("withheld")
-    tallies = (
-        _per_day(deliveries, unit, F.count_distinct("seq").alias("n_deliveries"))
-        .groupBy("symbol")
-        .agg(
-            F.sum(F.when(loads, F.col("n_deliveries"))).alias("n_deliveries"),
-            date_list(F.collect_list(F.when(loads, F.col("dt")))).alias("dates"),
-            date_list(F.collect_list(F.when(F.col("failed"), F.col("dt")))).alias("failed_dates"),
-        )
-    )
-    reasons = (
-        deliveries.where(failure_reason().isNotNull())
-        .groupBy("symbol")
-        .agg(F.min_by(failure_reason(), "seq").alias("reason"))
+    day, loads, failed = F.col("dt"), ~F.col("withheld"), F.isnotnull("failed_seq")
+    tallies = offered.groupBy("symbol").agg(
+        F.sum(F.when(loads, F.col("n_deliveries"))).alias("rows_attempted"),
+        date_list(F.collect_list(F.when(loads, day))).alias("dates"),
+        date_list(F.collect_list(F.when(failed, day))).alias("failed_dates"),
+        F.min("failed_seq").alias("failed_seq"),
     )
-    statuses = {
-        "skipped": F.col("skipped"),
-        "failed": F.col("failed_dates") != "",
-        "empty": F.isnull("n_deliveries"),
-    }
+    statuses = {"skipped": F.col("skipped"), "failed": failed, "empty": F.isnull("dates")}
 
     def unless_skipped(name: str, otherwise: object) -> Column:
-        return F.coalesce(F.when(~F.col("skipped"), F.col(name)), F.lit(otherwise))
+        return F.coalesce(F.when(~F.col("skipped"), F.col(name)), F.lit(otherwise)).alias(name)
+
+    return scope.join(tallies, "symbol", "left").select(
+        *scope.drop("skipped").columns,
+        first_label_that_applies(statuses, "loaded").alias("status"),
+        unless_skipped("rows_attempted", 0),
+        unless_skipped("dates", ""),
+        unless_skipped("failed_dates", ""),
+        unless_skipped("failed_seq", None),
+    )
 
-    return (
-        scope.join(tallies, "symbol", "left")
-        .join(reasons, "symbol", "left")
-        .select(
-            *scope.drop("skipped").columns,
-            first_label_that_applies(statuses, "loaded").alias("status"),
-            unless_skipped("n_deliveries", 0).alias("rows_attempted"),
-            unless_skipped("dates", "").alias("dates"),
-            unless_skipped("failed_dates", "").alias("failed_dates"),
-            unless_skipped("reason", None).alias("reason"),
-        )
+
+def with_reasons(report: DataFrame, deliveries: DataFrame, days: DayRange) -> DataFrame:
+    """Add the `reason` of each failure in a report."""
+    failures = dated_within(deliveries.where(has_failed()), days)
+    reasons = failures.select(
+        "symbol", F.col("seq").alias("failed_seq"), failure_reason().alias("reason")
     )
+    return report.join(reasons.distinct(), ["symbol", "failed_seq"], "left")
 
 
 def with_total_attempted(report: DataFrame) -> DataFrame:
     """Repeat the run's total of `rows_attempted` in every row of its report."""
     report = checkpointed(report)
     return report.withColumn("total_attempted", report.agg(F.sum("rows_attempted")).scalar())
-
-
-def _per_day(deliveries: DataFrame, unit: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per symbol and day: whether it `failed`, and is `withheld` along with its unit."""
-    days = (
-        classify(deliveries)
-        .groupBy(*DELIVERY_KEY)
-        .agg(F.bool_or(F.col("status") == "failed").alias("failed"), *aggregates)
-    )
-    return days.withColumn("withheld", F.bool_or("failed").over(Window.partitionBy(*unit)))

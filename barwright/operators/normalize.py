@@ -49,12 +49,15 @@ def dated_within(deliveries: DataFrame, days: DayRange) -> DataFrame:
     return deliveries.where(in_range & leading_date(text).isNotNull())
 
 
+def has_failed() -> Column:
+    """Whether the download failed, or its volume can't be stored."""
+    return F.isnotnull("error_text") | ~fits_int64(zero_filled("volume"))
+
+
 def failure_reason() -> Column:
-    """Why a delivery has no usable measures; null if it has."""
-    return F.coalesce(
-        F.concat(F.lit("download error: "), "error_text"),
-        F.when(~fits_int64(zero_filled("volume")), "volume out of range"),
-    )
+    """Why a delivery has failed; null if it hasn't."""
+    download_error = F.concat(F.lit("download error: "), "error_text")
+    return F.coalesce(download_error, F.when(has_failed(), "volume out of range"))
 
 
 def classify(deliveries: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def classify(deliveries: DataFrame) -> DataFrame:
 
     The measures are those of `usable_bars` in 'ok' rows and null in the others. Copies stay.
     """
-    faults = {"undated": F.isnull("dt"), "failed": failure_reason().isNotNull()}
+    faults = {"undated": F.isnull("dt"), "failed": has_failed()}
     is_ok = F.col("status") == "ok"
     return (
         deliveries.withColumn("dt", leading_date(F.col("bar_date")))
@@ -77,7 +80,7 @@ def usable_bars(deliveries: DataFrame) -> DataFrame:
     A missing measure becomes 0 and volume is cut to a whole number. Copies stay.
     """
     return (
-        deliveries.where(F.isnull("error_text") & fits_int64(zero_filled("volume")))
+        deliveries.where(~has_failed())
         .withColumns({"dt": leading_date(F.col("bar_date")), **_typed_measures()})
         .where(F.isnotnull("dt"))
         .drop("bar_date", "error_text")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barwright.days import DayRange
 from barwright.operators import frames, loading, normalize, symbols
 from barwright.operators.constraints import screen_bars
+from barwright.operators.joins import is_small
 from barwright.operators.merge import first_per_key, last_per_key
 from barwright.schemas import DEFAULT_SOURCE, DELIVERY_KEY, MEASURES
 from barwright.session import concurrently
@@ -54,11 +55,14 @@ def backfill(
     days = DayRange.backfill(today or datetime.now(UTC).date(), years)
     listed = register_listed(store, symbol_list)
     scope = checkpointed(loading.backfill_scope(listed, store.read(tables.BARS)))
-    wanted = scope.where(~F.col("skipped"))
+    wanted = scope.where(~F.col("skipped")).select("symbol")
     deliveries = feed.deliveries(wanted, days)
-    bars = loading.bars_to_load(deliveries, days, F.min_by).join(wanted, "symbol")
-    report = loading.load_report(scope, deliveries, days)
-    return _load(store, "backfill", days, report, lambda: store.insert_ignore(tables.BARS, bars))
+    if is_small(wanted):
+        # Usually few symbols lack history, and the others' deliveries need not be shuffled.
+        deliveries = deliveries.join(F.broadcast(wanted), "symbol", "left_semi")
+    offered = checkpointed(loading.offered_days(deliveries, days, F.min_by))
+    store.insert_ignore(tables.BARS, loading.bars_to_load(scope, offered))
+    return _log_load(store, "backfill", days, loading.load_report(scope, offered), deliveries)
 
 
 def daily_upsert(
@@ -138,20 +142,24 @@ def _upsert_days(
     source: str,
     unit: tuple[str, ...],
 ) -> DataFrame:
-    listed = register_listed(store, symbol_list)
-    deliveries = feed.deliveries(listed, days)
-    latest = loading.bars_to_load(deliveries, days, F.max_by, unit)
-    bars = latest.join(listed, "symbol").withColumn("source", F.lit(source))
-    report = loading.load_report(listed.withColumn("skipped", F.lit(False)), deliveries, days, unit)
-    return _load(store, job, days, report, lambda: store.upsert(tables.BARS, bars))
+    scope = register_listed(store, symbol_list).withColumn("skipped", F.lit(False))
+    deliveries = feed.deliveries(scope, days)
+    offered = checkpointed(loading.offered_days(deliveries, days, F.max_by, unit))
+    bars = loading.bars_to_load(scope, offered).withColumn("source", F.lit(source))
+    store.upsert(tables.BARS, bars)
+    return _log_load(store, job, days, loading.load_report(scope, offered), deliveries)
 
 
-def _load(
-    store: Store, job: str, days: DayRange, report: DataFrame, write_bars: Callable[[], None]
+def _log_load(
+    store: Store, job: str, days: DayRange, report: DataFrame, deliveries: DataFrame
 ) -> DataFrame:
-    """Write the bars while the report is worked out, and log the report once they are in."""
-    _, report = concurrently(store.spark, write_bars, lambda: checkpointed(report))
-    run = {"job": job, "logged_at": datetime.now(UTC), "first_day": days.first, "last_day": days.last}
-    store.table(tables.LOAD_LOG).append(report.withColumns({k: F.lit(v) for k, v in run.items()}))
+    report = loading.with_reasons(report, deliveries, days)
+    run = {
+        "job": F.lit(job),
+        "logged_at": F.current_timestamp(),
+        "first_day": F.lit(days.first),
+        "last_day": F.lit(days.last),
+    }
+    store.table(tables.LOAD_LOG).append(report.withColumns(run))
     logger.info("%s of %s is done; see %s for each symbol", job, days, tables.LOAD_LOG.name)
     return report

@@ -17,11 +17,10 @@ def bulk_load(store: Store, contents: Mapping[str, DataFrame]) -> None:
     unknown = set(contents) - {spec.name for spec in tables.CORE}
     if unknown:
         raise ValueError(f"not core tables: {sorted(unknown)}")
-    given = [spec for spec in tables.CORE if spec.name in contents]
     # Tickers go first, since the other tables are checked against them.
-    for of_tickers in (False, True):
-        stage = (spec for spec in given if spec.of_tickers == of_tickers)
-        concurrently(store.spark, *(partial(store.bulk_load, s, contents[s.name]) for s in stage))
+    for stage in (tables.CORE[:1], tables.CORE[1:]):
+        given = (spec for spec in stage if spec.name in contents)
+        concurrently(store.spark, *(partial(store.bulk_load, s, contents[s.name]) for s in given))
 
 
 def remove_tickers(store: Store, ticker_ids: DataFrame) -> None:
@@ -30,7 +29,8 @@ def remove_tickers(store: Store, ticker_ids: DataFrame) -> None:
     The tickers go last, so a stop leaves no orphans and a rerun still knows whom to remove.
     """
     doomed = checkpointed(ticker_ids.select("ticker_id"))
-    dependents = (spec for spec in tables.BY_NAME.values() if spec.of_tickers)
+    others = (spec for spec in tables.BY_NAME.values() if spec is not tables.TICKERS)
+    dependents = (spec for spec in others if "ticker_id" in spec.schema.names)
     concurrently(store.spark, *(partial(_delete, store, spec, doomed) for spec in dependents))
     _delete(store, tables.TICKERS, doomed)
 
@@ -48,4 +48,4 @@ def _delete(store: Store, spec: TableSpec, doomed: DataFrame) -> None:
         return
     extent = table.extent_of(table.read().join(doomed, "ticker_id", "left_semi"))
     if extent:
-        table.replace(extent, table.read(extent).join(doomed, "ticker_id", "left_anti"))
+        table.replace(table.read(extent).join(doomed, "ticker_id", "left_anti"), extent)

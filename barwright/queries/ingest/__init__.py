@@ -55,17 +55,19 @@ def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     listed = symbols.with_ticker_ids(_listed(inputs).select("symbol"), inputs.read("tickers"))
     scope = loading.backfill_scope(listed, inputs.read("ohlcv_daily"))
-    report = loading.load_report(scope, inputs.read("provider_bars"), BACKFILL_DAYS)
+    offered = loading.offered_days(inputs.read("provider_bars"), BACKFILL_DAYS)
     is_new = F.isnull("ticker_id").alias("is_new")
-    return loading.with_total_attempted(report.select("symbol", is_new, "status", "rows_attempted"))
+    report = loading.load_report(scope, offered).select("symbol", is_new, "status", "rows_attempted")
+    return loading.with_total_attempted(report)
 
 
 def daily_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which dates a daily run that looks back a week would load for each listed symbol."""
     inputs, week = Inputs(spark, folder), DayRange.daily(TODAY, lookback_days=7)
     scope = _listed(inputs).select("symbol", F.lit(False).alias("skipped"))
-    report = loading.load_report(scope, inputs.read("provider_bars"), week)
-    return loading.with_total_attempted(report.select("symbol", "status", "rows_attempted", "dates"))
+    offered = loading.offered_days(inputs.read("provider_bars"), week)
+    report = loading.load_report(scope, offered).drop("failed_dates", "failed_seq")
+    return loading.with_total_attempted(report)
 
 
 def _listed(inputs: Inputs) -> DataFrame:

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Every keyed write checkpoints its batch; a long-running stream must not pile those up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job or micro-batch has more generated classes than the default cache of 100 can keep.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 4

@@ -17,7 +17,6 @@ CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "multiLine": True,
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "positiveInf": "Infinity",
@@ -48,7 +47,7 @@ def read_csv(spark: SparkSession, folder: str, days: DayRange) -> DataFrame:
         folder, schema=CSV_SCHEMA, enforceSchema=False, mode="FAILFAST"
     )
     return (
-        standard_columns(records)
+        standard_columns(records.fillna({"symbol": ""}))
         .select("seq", "symbol", leading_date(F.col("bar_date")).alias("dt"), *MEASURES)
         .where(days.covers("dt"))
     )

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 from typing import Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barwright import schemas
 from barwright.days import DayRange
 from barwright.operators.ids import numbered
-from barwright.operators.joins import is_small
 from barwright.schemas import DEFAULT_SOURCE, DOUBLE, MEASURES, PROVIDER_HEADINGS, STRING
 from barwright.shipping import ship_package
-from barwright.sources.files import Location
-from barwright.sources.scratch import checkpointed
 
 # Downloads a symbol from the first date up to but not including the second, indexed by date.
 Download = Callable[[str, date, date], pd.DataFrame | None]
@@ -44,10 +45,7 @@ class LandedFeed:
     landed: DataFrame
 
     def deliveries(self, symbols: DataFrame, days: DayRange) -> DataFrame:
-        """The landed rows, thinned out before any shuffle if the symbols are few."""
-        wanted = checkpointed(symbols.select("symbol"))
-        if is_small(wanted):
-            return self.landed.join(F.broadcast(wanted), "symbol", "left_semi")
+        """All landed rows."""
         return self.landed
 
 
@@ -87,20 +85,14 @@ class LiveFeed:
         downloaded = (
             symbols.select("symbol")
             .repartition(self.connections, "symbol")
-            .mapInPandas(fetch, _DOWNLOADED)
+            .mapInArrow(fetch, _DOWNLOADED)
             .withColumns({"source": F.lit(self.source), "fetched_at": F.current_timestamp()})
         )
-        landed = numbered(downloaded, "seq", self._last_seq(symbols) + 1).to(schemas.DELIVERIES)
+        # Numbering from the clock puts these rows after all earlier runs' without reading those.
+        landed = numbered(downloaded, "seq", time.time_ns()).select(*schemas.DELIVERIES.names)
         landed.write.parquet(self.landing_folder, mode="append")
         return landed
 
-    def _last_seq(self, symbols: DataFrame) -> int:
-        spark = symbols.sparkSession
-        if not Location(spark, self.landing_folder).exists():
-            return 0
-        earlier = spark.read.schema(schemas.DELIVERIES).parquet(self.landing_folder)
-        return earlier.agg(F.max("seq")).first()[0] or 0
-
 
 def _with_retries(download: Download, attempts: int, first_pause_seconds: float) -> Download:
     def patient_download(symbol: str, first: date, end: date) -> pd.DataFrame | None:
@@ -115,29 +107,31 @@ def _with_retries(download: Download, attempts: int, first_pause_seconds: float)
 
 
 def _fetch_symbols(
-    batches: Iterator[pd.DataFrame], download: Download, first: date, end: date
-) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for symbol in batch["symbol"]:
-            try:
-                frame = download(symbol, first, end)
-                if frame is None or frame.empty:
-                    continue
-                columns = {**_bar_columns(frame), "error_text": None}
-            except ImportError:
-                # A missing client library is a broken deployment, not a bad symbol.
-                raise
-            except Exception as error:
-                columns = {"bar_date": [first.isoformat()], "error_text": repr(error)}
-            yield pd.DataFrame({"symbol": symbol, **columns}).reindex(columns=_DOWNLOADED.names)
-
-
-def _bar_columns(frame: pd.DataFrame) -> dict[str, object]:
+    batches: Iterator[pa.RecordBatch], download: Download, first: date, end: date
+) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(_DOWNLOADED)
+    for symbol in chain.from_iterable(batch["symbol"].to_pylist() for batch in batches):
+        try:
+            frame = download(symbol, first, end)
+            if frame is None or frame.empty:
+                continue
+            columns = _bar_columns(frame)
+        except ImportError:
+            # A missing client library is a broken deployment, not a bad symbol.
+            raise
+        except Exception as error:
+            columns = {"bar_date": [first.isoformat()], "error_text": [repr(error)]}
+        n_rows = len(columns["bar_date"])
+        blank = dict.fromkeys(schema.names, [None] * n_rows)
+        yield pa.RecordBatch.from_pydict(blank | {"symbol": [symbol] * n_rows} | columns, schema)
+
+
+def _bar_columns(frame: pd.DataFrame) -> dict[str, Sequence]:
     """The frame's dates as local text, and the first column of each measure that it has."""
-    headings = frame.columns.get_level_values(0)
+    headings = list(frame.columns.get_level_values(0))
     columns = {"bar_date": frame.index.astype(str).to_numpy()}
     for measure, heading in PROVIDER_HEADINGS.items():
-        matches = headings.isin([heading, measure])
-        if matches.any():
-            columns[measure] = frame.iloc[:, matches.argmax()].astype("float64").to_numpy()
+        places = [place for place, name in enumerate(headings) if name in (heading, measure)]
+        if places:
+            columns[measure] = frame.iloc[:, places[0]].to_numpy("float64", na_value=math.nan)
     return columns

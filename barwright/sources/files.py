@@ -24,6 +24,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The number of bytes in this file or below this folder; 0 if it doesn't exist."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if it doesn't exist."""
         if not self.exists():

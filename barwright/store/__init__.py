@@ -2,6 +2,6 @@
 
 from barwright.store.checks import ConstraintError
 from barwright.store.store import Store
-from barwright.store.table import ConcurrentWriteError, Table, TableSpec
+from barwright.store.table import ConcurrentWriteError, Table, TableSpec, grain_for
 
-__all__ = ["ConcurrentWriteError", "ConstraintError", "Store", "Table", "TableSpec"]
+__all__ = ["ConcurrentWriteError", "ConstraintError", "Store", "Table", "TableSpec", "grain_for"]

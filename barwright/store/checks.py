@@ -1,9 +1,8 @@
 """The checks that a batch must pass before it is written, since Parquet enforces none."""
 
-import operator
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barwright.operators.constraints import all_present, with_known_ticker
@@ -14,11 +13,21 @@ class ConstraintError(ValueError):
     """A batch breaks a rule of its table. Nothing of it was written."""
 
 
-def enforce(spec: TableSpec, batch: DataFrame, tickers: DataFrame | None) -> None:
-    """Check required columns, the unique key and, given `tickers`, the ticker, in one pass."""
-    incomplete = reduce(operator.or_, map(F.isnull, spec.required), F.lit(False))
+def inspect(
+    spec: TableSpec,
+    batch: DataFrame,
+    tickers: DataFrame | None,
+    carried: Sequence[str] = (),
+    aggregates: Sequence[Column] = (),
+) -> Row:
+    """Check required columns, the unique key and, given `tickers`, the ticker.
+
+    The same pass computes and returns `aggregates`, which may use the key and `carried` columns.
+    """
     per_key = batch.groupBy(*spec.key).agg(
-        F.count("*").alias("n_rows"), F.count_if(incomplete).alias("n_incomplete")
+        F.count("*").alias("n_rows"),
+        F.count_if(~all_present(spec.required)).alias("n_incomplete"),
+        *(F.max(name).alias(name) for name in carried),
     )
     n_rows = F.col("n_rows")
     offences = {
@@ -27,9 +36,10 @@ def enforce(spec: TableSpec, batch: DataFrame, tickers: DataFrame | None) -> Non
     }
     if tickers is not None:
         per_key = with_known_ticker(per_key, tickers)
-        unknown = F.col("ticker_id").isNotNull() & ~F.col("known_ticker")
+        unknown = F.isnotnull("ticker_id") & ~F.col("known_ticker")
         offences["have an unknown ticker"] = F.when(unknown, n_rows)
-    counts = per_key.agg(*map(F.sum, offences.values())).first()
-    found = [f"{count} rows {offence}" for offence, count in zip(offences, counts) if count]
+    results = per_key.agg(*map(F.sum, offences.values()), *aggregates).first()
+    found = [f"{count} rows {offence}" for offence, count in zip(offences, results) if count]
     if found:
         raise ConstraintError(f"cannot write to {spec.name}: {'; '.join(found)}")
+    return results

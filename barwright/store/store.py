@@ -20,15 +20,16 @@ class Store:
     """The tables under one location.
 
     Every write is atomic and can be repeated, so the way to recover from a stop is to run the job
-    again. An update rewrites the partitions it touches; choose a `grain` that keeps them affordable.
+    again. An update rewrites the partitions it touches, so the more data, the finer the `grain`.
     """
 
     def __init__(self, spark: SparkSession, location: str, grain: str = "month") -> None:
         self.spark, self.location, self.grain = spark, location.rstrip("/"), grain
 
-    def table(self, spec: TableSpec) -> Table:
-        """The table at its newest version."""
-        return Table(self.spark, f"{self.location}/{spec.name}", spec, self.grain)
+    def table(self, spec: TableSpec, like: Table | None = None) -> Table:
+        """The table at its newest version. If new, it is partitioned `like` another one."""
+        grain = like.grain if like else self.grain
+        return Table(self.spark, f"{self.location}/{spec.name}", spec, grain)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that the table holds now. Later writes don't change the DataFrame."""
@@ -44,7 +45,7 @@ class Store:
         table = self.table(spec)
         batch, extent, next_id = self._prepare(table, batch, now)
         if extent:
-            table.append(merge.new_rows(table.read(extent), batch, spec.key), next_id)
+            table.append(merge.new_rows(table.read(extent), batch, spec.key), extent, next_id)
 
     def upsert(
         self,
@@ -62,35 +63,36 @@ class Store:
         if extent:
             keep = (spec.id_column, "created_at")
             merged = merge.upsert(table.read(extent), batch, spec.key, keep, newer_by)
-            table.replace(extent, merged, next_id)
+            table.replace(merged, extent, next_id)
 
     def bulk_load(self, spec: TableSpec, rows: DataFrame) -> None:
         """Fill an empty table with rows that bring their own ids. A filled one is left alone."""
         table = self.table(spec)
         if table.read().isEmpty():
-            self._check(spec, rows)
-            table.append(merge.with_columns_of(rows, spec.schema), table.id_after(rows))
+            aggregates = [*table.extent_aggregates(), F.max(spec.id_column).alias("highest_id")]
+            found = checks.inspect(spec, rows, self._tickers_for(spec), [spec.id_column], aggregates)
+            next_id = max(table.next_id(), (found["highest_id"] or 0) + 1)
+            table.append(merge.with_columns_of(rows, spec.schema), Extent.measured(found), next_id)
 
     def set_aside(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows to a log of rejects, once each, however often they are offered."""
         table = self.table(spec)
         table.append(merge.new_rows(table.read(), rows.dropDuplicates([*spec.key]), spec.key))
 
-    def _check(self, spec: TableSpec, batch: DataFrame) -> None:
-        checks.enforce(spec, batch, self.read(tables.TICKERS) if spec.of_tickers else None)
+    def _tickers_for(self, spec: TableSpec) -> DataFrame | None:
+        return self.read(tables.TICKERS) if spec.checks_ticker else None
 
     def _prepare(
         self, table: Table, batch: DataFrame, now: datetime | None
     ) -> tuple[DataFrame, Extent, int]:
         """Compute the batch once, check it, and give it defaults and unused ids."""
         spec = table.spec
-        batch = checkpointed(ids.with_slots(batch))
-        _, measured = concurrently(
-            self.spark,
-            lambda: self._check(spec, batch),
-            batch.agg(*table.extent_aggregates(), *ids.slot_aggregates()).first,
-        )
-        block = ids.IdBlock.measured(measured, table.next_id)
+        given = [c for c in spec.schema.names if c in batch.columns and c != spec.id_column]
+        slotted = ids.with_slots(batch.select(*given))
+        batch, next_id = concurrently(self.spark, lambda: checkpointed(slotted), table.next_id)
+        aggregates = table.extent_aggregates() + ids.slot_aggregates()
+        measured = checks.inspect(spec, batch, self._tickers_for(spec), ids.SLOT, aggregates)
+        block = ids.IdBlock.measured(measured, next_id)
         defaults = {
             "source": F.lit(DEFAULT_SOURCE),
             "created_at": F.lit(now) if now else F.current_timestamp(),

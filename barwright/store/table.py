@@ -20,11 +20,23 @@ from barwright.days import DayRange
 from barwright.session import local_frame
 from barwright.sources.files import Location
 
-GRAINS = ("day", "week", "month", "quarter", "year")
+# The spans of dates that a partition can have, with their rough length in days.
+GRAINS = {"day": 1, "week": 7, "month": 30, "quarter": 91, "year": 365}
+MIN_PARTITION_BYTES = 128 * 2**20
 MAX_FOLDERS_PER_PERIOD = 32
+
+# Rows for more partitions than this are regrouped first, or each task would write many tiny files.
+_MAX_FAN_OUT = 4
+_WRITERS_PER_PERIOD = 8
 _UNDATED = "all"
 
 
+def grain_for(n_bytes: int, days: DayRange) -> str:
+    """The finest grain at which that much data over those days still fills its partitions."""
+    per_day = n_bytes / len(days)
+    return next((g for g, span in GRAINS.items() if span * per_day >= MIN_PARTITION_BYTES), "year")
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one read it. Running the job again is safe."""
 
@@ -35,7 +47,7 @@ class TableSpec:
 
     `date_column` partitions the table. It is never null, and where there is a `key` the key
     decides it, so an update never moves a row. `id_column` is filled in when a row is inserted.
-    With `of_tickers`, every `ticker_id` must be registered and rows go when their ticker goes.
+    With `checks_ticker`, the `ticker_id` of every written row must be registered.
     """
 
     name: str
@@ -44,7 +56,7 @@ class TableSpec:
     date_column: str | None = None
     id_column: str | None = None
     required: tuple[str, ...] = ()
-    of_tickers: bool = False
+    checks_ticker: bool = False
 
 
 @dataclass(frozen=True)
@@ -70,7 +82,7 @@ class _Manifest:
 
     grain: str
     version: int = 0
-    next_id: int = 1
+    next_id: int | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     adopted: str | None = None
     superseded: list[str] = field(default_factory=list)
@@ -79,7 +91,7 @@ class _Manifest:
 class Table:
     """A table as it was when this object was made, plus the writes made through the object.
 
-    `grain` is the span of dates per partition. It is fixed by the table's first write.
+    The `grain` only applies to a new table; an existing one keeps its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, grain: str) -> None:
@@ -95,9 +107,17 @@ class Table:
         return self._manifest.version > 0
 
     @property
+    def grain(self) -> str:
+        """The span of dates per partition. Only tables of the same grain can share an `Extent`."""
+        return self._manifest.grain
+
     def next_id(self) -> int:
-        """An id above all that the table has ever held."""
-        return self._manifest.next_id
+        """An id above all that the table has ever held. Adopted files are scanned for it once."""
+        manifest = self._manifest
+        if manifest.next_id or not (manifest.adopted and self.spec.id_column):
+            return manifest.next_id or 1
+        highest = self._scan([manifest.adopted]).agg(F.max(self.spec.id_column)).first()[0]
+        return max(highest or 0, 0) + 1
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -108,13 +128,7 @@ class Table:
         """Start the table from existing Parquet files, without copying or ever changing them."""
         if self._manifest.folders or self._manifest.adopted:
             raise ValueError(f"{self.spec.name} already holds data")
-        next_id = self.id_after(self._scan([path]))
-        self._commit(adopted=Location(self.spark, path).uri, superseded=[], next_id=next_id)
-
-    def id_after(self, rows: DataFrame) -> int:
-        """What `next_id` must become when `rows` are stored with the ids they bring."""
-        highest = rows.agg(F.max(self.spec.id_column)).first()[0] if self.spec.id_column else None
-        return max(self.next_id, (highest or 0) + 1)
+        self._commit(adopted=Location(self.spark, path).uri, next_id=None)
 
     def extent_aggregates(self) -> list[Column]:
         """Aggregates that measure a batch's `Extent`. The calendar bounds their size."""
@@ -132,7 +146,7 @@ class Table:
     def extent_of_days(self, days: DayRange) -> Extent:
         """The part of this table that holds a range of days."""
         day = F.date_add(F.lit(days.first), F.col("id").cast("int")).alias(self.spec.date_column)
-        return self.extent_of(self.spark.range((days.end - days.first).days).select(day))
+        return self.extent_of(self.spark.range(len(days)).select(day))
 
     def read(self, extent: Extent | None = None) -> DataFrame:
         """The stored rows, or those within `extent`. Other partitions are not even listed."""
@@ -141,32 +155,39 @@ class Table:
         rows = self._read_periods(extent.periods)
         return rows.where(extent.days.covers(self.spec.date_column)) if extent.days else rows
 
-    def append(self, rows: DataFrame, next_id: int | None = None) -> None:
-        """Add rows. A partition is compacted once many appends have piled up in it."""
+    def append(
+        self, rows: DataFrame, extent: Extent | None = None, next_id: int | None = None
+    ) -> None:
+        """Add rows, and compact any partition in which many appends have piled up.
+
+        Naming the `extent` that the rows lie in can save a shuffle.
+        """
         folders = dict(self._manifest.folders)
-        for period, written in self._write(rows).items():
+        for period, written in self._write(rows, extent).items():
             folders[period] = folders.get(period, []) + written
-        self._commit(folders=folders, next_id=next_id or self.next_id)
+        self._commit(folders=folders, next_id=next_id or self._manifest.next_id)
         crowded = Extent(frozenset(p for p in folders if len(folders[p]) > MAX_FOLDERS_PER_PERIOD))
         if crowded:
-            self.replace(crowded, self.read(crowded))
+            self.replace(self.read(crowded).hint("rebalance"), crowded)
 
-    def replace(self, extent: Extent, rows: DataFrame, next_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, extent: Extent, next_id: int | None = None) -> None:
         """Put `rows`, which lie within `extent`, in the place of all stored rows within it."""
-        if extent.days:
-            outside = ~extent.days.covers(self.spec.date_column)
-            rows = rows.unionByName(self._read_periods(extent.periods).where(outside))
         manifest = self._manifest
+        if extent.days and manifest.grain != "day":
+            other_days = ~extent.days.covers(self.spec.date_column)
+            carried_over = self._read_periods(extent.periods).where(other_days)
+            rows = rows.select(*self.spec.schema.names).unionByName(carried_over)
         kept = {p: folders for p, folders in manifest.folders.items() if p not in extent.periods}
         self._commit(
-            folders=kept | self._write(rows),
+            folders=kept | self._write(rows, extent),
             superseded=sorted({*manifest.superseded, *extent.periods}) if manifest.adopted else [],
-            next_id=next_id or self.next_id,
+            next_id=next_id or manifest.next_id,
         )
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit(folders=self._write(rows), adopted=None, superseded=[])
+        folders = self._write(rows, None)
+        self._commit(folders=folders, next_id=self.next_id(), adopted=None, superseded=[])
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to clear."""
@@ -176,15 +197,18 @@ class Table:
         return [f"{self.path}/{folder}" for folder in found if folder not in used]
 
     def _period(self) -> Column:
+        return F.expr(self._period_sql())
+
+    def _period_sql(self) -> str:
         column, grain = self.spec.date_column, self._manifest.grain
         if column is None:
-            return F.lit(_UNDATED)
-        return F.col(column) if grain == "day" else F.trunc(column, grain)
+            return f"'{_UNDATED}'"
+        return f"`{column}`" if grain == "day" else f"trunc(`{column}`, '{grain}')"
 
     def _in_periods(self, periods: Iterable[str]) -> Column:
-        kind = "array<date>" if self.spec.date_column else "array<string>"
-        listed = F.split(F.lit(",".join(sorted(periods))), ",").try_cast(kind)
-        return F.array_contains(F.array_compact(listed), self._period())
+        kind = "DATE" if self.spec.date_column else ""
+        listed = ", ".join(f"{kind} '{period}'" for period in sorted(periods))
+        return F.expr(f"{self._period_sql()} IN ({listed})")
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -208,16 +232,17 @@ class Table:
             adopted = adopted.where(~self._in_periods(manifest.superseded))
         return rows.unionByName(adopted)
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
-        """Write rows to a fresh folder, in even files sorted by key, however skewed the dates."""
-        write = uuid.uuid4().hex
-        rows = rows.select(*self.spec.schema.names, self._period().alias("period"))
-        (
-            rows.hint("rebalance", "period")
-            .sortWithinPartitions("period", *self.spec.key)
-            .write.partitionBy("period")
-            .parquet(f"{self.path}/data/{write}")
-        )
+    def _write(self, rows: DataFrame, extent: Extent | None) -> dict[str, list[str]]:
+        """Write rows to a fresh folder, sorted by key, and return its subfolder for each period."""
+        spec, write = self.spec, uuid.uuid4().hex
+        rows = rows.select(*spec.schema.names, self._period().alias("period"))
+        if spec.date_column and (extent is None or len(extent.periods) > _MAX_FAN_OUT):
+            # Adaptive execution splits large groups further and merges small ones.
+            series = (name for name in spec.key if name != spec.date_column)
+            rows = rows.withColumn("writer", F.pmod(F.xxhash64(*series), _WRITERS_PER_PERIOD))
+            rows = rows.hint("rebalance", "period", "writer").drop("writer")
+        writer = rows.sortWithinPartitions("period", *spec.key).write.partitionBy("period")
+        writer.parquet(f"{self.path}/data/{write}")
         return {period: [folder] for period, folder in self._folders_in(write).items()}
 
     def _folders_in(self, write: str) -> dict[str, str]:

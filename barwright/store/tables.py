@@ -36,8 +36,9 @@ BARS = TableSpec(
     date_column="dt",
     id_column="id",
     required=BAR_KEY,
-    of_tickers=True,
+    checks_ticker=True,
 )
+# Training rows are made from stored bars, whose tickers have been checked.
 TRAINING = TableSpec(
     "training_dataset",
     struct(
@@ -52,7 +53,6 @@ TRAINING = TableSpec(
     date_column="asof_date",
     id_column="id",
     required=(*TRAINING_KEY, LABEL),
-    of_tickers=True,
 )
 FORECASTS = TableSpec(
     "predictions_daily",
@@ -61,7 +61,7 @@ FORECASTS = TableSpec(
     date_column="target_date",
     id_column="id",
     required=("ticker_id", "dt", "target_date", "y_pred"),
-    of_tickers=True,
+    checks_ticker=True,
 )
 CORE = (TICKERS, BARS, FORECASTS, TRAINING)
 
@@ -105,7 +105,6 @@ FEATURES = TableSpec(
     struct(ticker_id=LONG, dt=DATE, **FEATURE_TYPES),
     key=BAR_KEY,
     date_column="dt",
-    of_tickers=True,
 )
 PUBLISHED_FORECASTS = TableSpec(
     "stock_pred",
@@ -141,7 +140,6 @@ DASHBOARD = TableSpec(
         y_pred=DOUBLE,
     ),
     key=("ticker_id",),
-    of_tickers=True,
 )
 RUN_OUTCOMES = TableSpec(
     "run_outcomes",
@@ -187,14 +185,11 @@ TICKER_ALPHAS = TableSpec(
     "ticker_alphas",
     struct(ticker_id=LONG, alpha=DOUBLE, rmse=DOUBLE),
     key=("ticker_id",),
-    of_tickers=True,
 )
 TICKER_RIDGE_MODELS = TableSpec(
-    "ticker_ridge_models", schemas.TICKER_RIDGE_MODELS, key=("ticker_id",), of_tickers=True
-)
-TICKER_TREE_MODELS = TableSpec(
-    "ticker_tree_models", schemas.TICKER_TREE_MODELS, key=("ticker_id",), of_tickers=True
+    "ticker_ridge_models", schemas.TICKER_RIDGE_MODELS, key=("ticker_id",)
 )
+TICKER_TREE_MODELS = TableSpec("ticker_tree_models", schemas.TICKER_TREE_MODELS, key=("ticker_id",))
 
 # Tables that streams keep current. A ledger remembers the rows behind the summary that follows it.
 

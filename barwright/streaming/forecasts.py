@@ -70,8 +70,9 @@ def start_live_evaluation(
         extent = ledger.extent_of(arrived)
         if extent:
             offered = ledger.read(extent).unionByName(arrived)
-            ledger.replace(extent, merge.last_per_key(offered, ledger_spec.key))
-            store.table(tables.LIVE_EVALUATION).replace(extent, _paired(ledger.read(extent)))
+            ledger.replace(merge.last_per_key(offered, ledger_spec.key), extent)
+            evaluation = store.table(tables.LIVE_EVALUATION, like=ledger)
+            evaluation.replace(_paired(ledger.read(extent)), extent)
 
     return runner.start(store, "live_evaluation", prices, on_batch, every)
 

@@ -27,12 +27,13 @@ class Monitor:
 
     def update(self, store: Store, rows: DataFrame) -> None:
         """Enter the unseen rows in the ledger, and summarize again the days that `rows` touch."""
-        ledger, summary = store.table(self.ledger), store.table(self.summary)
+        ledger = store.table(self.ledger)
+        summary = store.table(self.summary, like=ledger)
         rows = checkpointed(rows.select(*self.ledger.schema.names).distinct())
         extent = ledger.extent_of(rows)
         if extent:
-            ledger.append(new_rows(ledger.read(extent), rows, self.ledger.key))
-            summary.replace(extent, self.summarize(ledger.read(extent)))
+            ledger.append(new_rows(ledger.read(extent), rows, self.ledger.key), extent)
+            summary.replace(self.summarize(ledger.read(extent)), extent)
 
 
 CORRECTIONS = Monitor(tables.DELIVERY_LEDGER, tables.CORRECTIONS, revisions.redelivered_bars)
