@@ -27,7 +27,7 @@ from barwright.plans import (
     tuning,
 )
 from barwright.queries.catalog import ready_made_queries
-from barwright.session import build_session
+from barwright.runtime.session import build_session
 from barwright.sources.database import Database
 from barwright.sources.feeds import Feed, LandedFeed, LiveFeed
 from barwright.sources.inputs import Inputs, read_symbol_list
@@ -209,10 +209,9 @@ def train(store: Store, cutoff: date) -> None:
 
 
 @command
-def train_per_ticker(store: Store, cutoff: date) -> None:
-    """Fit and save ridge and boosted trees for each ticker by itself."""
-    training.train_ticker_ridges(store, cutoff)
-    training.train_ticker_trees(store, cutoff)
+def forecast_per_ticker(store: Store, holidays: str, cutoff: date) -> DataFrame:
+    """Fit ridge and boosted trees for each ticker by itself, and store the better forecast."""
+    return forecasting.forecast_per_ticker(store, _read(store, holidays, schemas.HOLIDAYS), cutoff)
 
 
 @command
@@ -309,7 +308,9 @@ def unused_folders(store: Store) -> None:
 
 
 @command
-def query(spark: SparkSession, name: str, inputs: str, output: str | None = None) -> DataFrame | None:
+def query(
+    spark: SparkSession, name: str, inputs: str, output: str | None = None
+) -> DataFrame | None:
     """Run a ready-made query on a folder of inputs."""
     return _deliver(ready_made_queries()[name](spark, inputs), output)
 
@@ -322,6 +323,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, subject = COMMANDS[options.pop("command")], build_session()
     if "store" in options:
         subject = Store(subject, options.pop("store"), options.pop("grain"))
+        if not subject.exists and function not in (backfill, bulk_load, stream):
+            raise SystemExit(f"no store at {subject.location}; start with backfill or bulk-load")
     result = function(subject, **options)
     if result is not None:
         result.show(truncate=False)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barwright.models.examples import model_inputs
+from barwright.runtime.shipping import ship_package
 from barwright.schemas import DOUBLE, FEATURES, LABEL, TICKER_TREE_MODELS, TRAINING_KEY, extended
-from barwright.shipping import ship_package
 
 
 @dataclass(frozen=True)

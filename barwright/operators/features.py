@@ -29,8 +29,16 @@ def history(series: Sequence[str] = BY_TICKER) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("dt")
 
 
-def with_features(bars: DataFrame, series: Sequence[str] = BY_TICKER) -> DataFrame:
-    """Add the features to every bar. Means and deviations skip nulls; lags don't."""
+def reach() -> WindowSpec:
+    """The bars that a training row is computed from: its long window and the bar after it."""
+    return history().rowsBetween(1 - LONG_WINDOW, 1)
+
+
+def with_features(bars: DataFrame, series: Sequence[str] = BY_TICKER, **more: Column) -> DataFrame:
+    """Add the features to every bar. Means and deviations skip nulls; lags don't.
+
+    Window columns in `more` are computed in the same pass.
+    """
     order = history(series)
     short = order.rowsBetween(1 - SHORT_WINDOW, 0)
     long = order.rowsBetween(1 - LONG_WINDOW, 0)
@@ -44,7 +52,7 @@ def with_features(bars: DataFrame, series: Sequence[str] = BY_TICKER) -> DataFra
         "lag_vol_1": F.lag(volume).over(order).cast("double"),
         "vol_z20": F.try_divide(excess_volume, F.stddev_samp(volume).over(long)),
     }
-    return bars.withColumns(windowed).withColumn("ma_gap", F.col("ma_5") - F.col("ma_20"))
+    return bars.withColumns(windowed | more).withColumn("ma_gap", F.col("ma_5") - F.col("ma_20"))
 
 
 def daily_features(bars: DataFrame) -> DataFrame:
@@ -52,42 +60,28 @@ def daily_features(bars: DataFrame) -> DataFrame:
     return with_features(bars).select(*BAR_KEY, *FEATURES)
 
 
-def labelled_bars(bars: DataFrame) -> DataFrame:
+def labelled_bars(bars: DataFrame, **more: Column) -> DataFrame:
     """The bars that have a price before and after them, with features, label and `label_date`.
 
     There is no warm-up: n priced bars give n - 2 rows. A previous price implies both averages.
     """
-    following = {LABEL: F.lead("adj_close"), "label_date": F.lead("dt")}
+    label, label_date = (F.lead(name).over(history()) for name in ("adj_close", "dt"))
     return (
-        with_features(bars.withColumns({k: v.over(history()) for k, v in following.items()}))
+        with_features(bars, **{LABEL: label}, label_date=label_date, **more)
         .where(F.isnotnull(LABEL) & F.isnotnull("lag_close_1"))
         .withColumnRenamed("dt", "asof_date")
     )
 
 
-def training_rows(bars: DataFrame) -> DataFrame:
-    """The rows of the training table."""
-    return labelled_bars(bars).select(*TRAINING_COLUMNS)
+def training_rows(bars: DataFrame, only: Column | bool = True) -> DataFrame:
+    """The rows of the training table, or `only` those of some bars. All bars feed the windows."""
+    return labelled_bars(bars, wanted=F.lit(only)).where("wanted").select(*TRAINING_COLUMNS)
 
 
 def warmed_up_training_rows(bars: DataFrame) -> DataFrame:
     """The training rows whose full long window and label all come from real prices."""
-    n_priced = F.count_if(is_priced("adj_close")).over(_reach())
-    return _training_rows_where(bars, n_priced == LONG_WINDOW + 1)
-
-
-def changed_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The keys in `batch` that are new, or differ from the stored bar in what features read."""
-    same = [F.col(f"new.{c}") == F.col(f"old.{c}") for c in BAR_KEY]
-    same += [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in FEATURE_INPUTS]
-    return batch.alias("new").join(stored.alias("old"), same, "left_anti").select(*BAR_KEY)
-
-
-def affected_training_rows(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    """The training rows that depend on one of the bars whose distinct keys are in `changed`."""
-    marks = changed.select(*BAR_KEY, F.lit(True).alias("changed"))
-    marked = bars.join(marks, [*BAR_KEY], "left")
-    return _training_rows_where(marked, F.count("changed").over(_reach()) > 0)
+    n_priced = F.count_if(is_priced("adj_close")).over(reach())
+    return training_rows(bars, only=n_priced == LONG_WINDOW + 1)
 
 
 def recent_features(bars: DataFrame, series: Sequence[str] = BY_TICKER) -> DataFrame:
@@ -144,13 +138,3 @@ def features_as_known(deliveries: DataFrame, snapshots: Sequence[date]) -> DataF
 def none_non_finite(columns: Sequence[str]) -> Column:
     """Whether each of the columns is either null or finite."""
     return reduce(operator.and_, (F.isnull(name) | is_finite(name) for name in columns))
-
-
-def _reach() -> WindowSpec:
-    """The bars that a training row is computed from: its long window and the bar after it."""
-    return history().rowsBetween(1 - LONG_WINDOW, 1)
-
-
-def _training_rows_where(bars: DataFrame, wanted: Column) -> DataFrame:
-    marked = bars.withColumn("wanted", wanted)
-    return labelled_bars(marked).where("wanted").select(*TRAINING_COLUMNS)

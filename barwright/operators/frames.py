@@ -47,7 +47,7 @@ def frame_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def frame_bars(parsed: DataFrame) -> DataFrame:
-    """The bars of the parsed downloads that are 'ok', numbered by `row_no`. Missing values are 0."""
+    """The bars of the downloads parsed as 'ok', numbered by `row_no`. Missing values are 0."""
     # A filter on the status would be pushed below the parsing and repeat it.
     bars = F.when(F.col("status") == "ok", F.arrays_zip("dt", *MEASURES))
     return parsed.select("seq", "symbol", F.posexplode(bars).alias("place", "bar")).select(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from barwright.sources.scratch import checkpointed
+from barwright.runtime.scratch import checkpointed
 
 SLOT = ("_partition", "_place")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numbers import is_finite, is_priced
 from barwright.operators.features import history, with_features
+from barwright.runtime.shipping import ship_package
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, struct
-from barwright.shipping import ship_package
 
 # The weight of the newest value in each exponential average.
 FAST_WEIGHT = 2 / 13

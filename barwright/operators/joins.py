@@ -1,11 +1,9 @@
 """Joins that stay safe when a table of keys grows or one key holds much of the other side."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.sources.scratch import checkpointed
+from barwright.runtime.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_VALUE = 16
@@ -18,11 +16,11 @@ def is_small(keys: DataFrame) -> bool:
     return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def restricted_to(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose values in `on` occur in `keys`.
+def as_lookup(keys: DataFrame) -> DataFrame:
+    """Compute a table of keys once, ready to be joined to a much larger one.
 
-    Few keys are broadcast, so `rows` isn't shuffled. Many are joined from a checkpoint, because
-    adaptive execution only splits a hot key if neither side of a join hides an aggregate.
+    If it is small it is broadcast, and the large side isn't shuffled. Otherwise the checkpoint
+    matters: adaptive execution only splits a hot key if neither side of a join hides an aggregate.
     """
-    keys = checkpointed(keys.select(*on).distinct())
-    return rows.join(F.broadcast(keys) if is_small(keys) else keys, [*on], "left_semi")
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if is_small(keys) else keys

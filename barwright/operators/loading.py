@@ -13,8 +13,8 @@ from barwright.days import DayRange
 from barwright.functions.dates import date_list
 from barwright.functions.text import first_label_that_applies
 from barwright.operators.normalize import classify, dated_within, failure_reason, has_failed
+from barwright.runtime.scratch import checkpointed
 from barwright.schemas import BAR_KEY, DELIVERY_KEY, MEASURES
-from barwright.sources.scratch import checkpointed
 
 WHOLE_SYMBOL = ("symbol",)
 SINGLE_DAY = DELIVERY_KEY

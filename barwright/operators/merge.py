@@ -27,10 +27,8 @@ def _one_per_key(
 
 def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with exactly the columns of `schema`, null where it lacks one."""
-    present = set(rows.columns)
-    return rows.select(
-        *(c.name if c.name in present else F.lit(None).cast(c.dataType).alias(c.name) for c in schema)
-    )
+    absent = {c.name: F.lit(None).cast(c.dataType) for c in schema if c.name not in rows.columns}
+    return rows.withColumns(absent).select(*schema.names)
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,6 +36,17 @@ def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     return with_columns_of(batch.join(stored.select(*key), [*key], "left_anti"), stored.schema)
 
 
+def changed_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `batch` that are new or differ from the stored row. Null equals null here."""
+    same = [
+        F.col(f"new.{name}") == F.col(f"old.{name}")
+        if name in key
+        else F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
+        for name in batch.columns
+    ]
+    return batch.alias("new").join(stored.alias("old"), same, "left_anti")
+
+
 def upsert(
     stored: DataFrame,
     batch: DataFrame,

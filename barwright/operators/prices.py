@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numbers import is_priced
+from barwright.operators.features import history
 from barwright.operators.merge import last_per_key
 from barwright.operators.symbols import with_symbols
 from barwright.schemas import BAR_KEY
@@ -32,16 +33,14 @@ def price_history(bars: DataFrame, tickers: DataFrame, notices: DataFrame) -> Da
 
 
 def restated_closes(bars: DataFrame, tickers: DataFrame, notices: DataFrame) -> DataFrame:
-    """Each close, scaled by the `factor` of all dividends and splits that came after it.
+    """Add `restated_close`: the close times the `factor` of all later dividends and splits.
 
     Bars and actions share one timeline per ticker, on which an action precedes its own day's bar.
     Walking it forward finds the close before each action, and walking it back multiplies the
     factors up, so bars are never paired with actions.
     """
     actions = effective_actions(notices, tickers).withColumn("is_bar", F.lit(False))
-    timeline = bars.select(*BAR_KEY, "close", F.lit(True).alias("is_bar")).unionByName(
-        actions, allowMissingColumns=True
-    )
+    timeline = bars.withColumn("is_bar", F.lit(True)).unionByName(actions, allowMissingColumns=True)
     so_far = Window.partitionBy("ticker_id").rowsBetween(Window.unboundedPreceding, 0)
     forward, back = so_far.orderBy("dt", "is_bar"), so_far.orderBy(F.desc("dt"), F.desc("is_bar"))
 
@@ -52,7 +51,25 @@ def restated_closes(bars: DataFrame, tickers: DataFrame, notices: DataFrame) ->
         timeline.withColumn("price", F.last(_if_priced("close"), ignorenulls=True).over(forward))
         .withColumn("factor", F.product(retained / split).over(back))
         .where("is_bar")
-        .select(*BAR_KEY, "factor", (F.col("close") * F.col("factor")).alias("restated_close"))
+        .select(*bars.columns, "factor", (F.col("close") * F.col("factor")).alias("restated_close"))
+    )
+
+
+def adjustment_breaks(restated: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """The restated bars on which the stored adjusted close makes a move that the market didn't.
+
+    `distortion` is the stored move over the restated one, so an unrestated two-for-one split shows
+    as 0.5. Features and labels take such a step for real. Bars without both prices are passed over.
+    """
+    drift = F.try_divide("adj_close", "restated_close")
+    return (
+        restated.where(is_priced("adj_close") & is_priced("restated_close"))
+        .select(
+            *BAR_KEY,
+            F.lag("dt").over(history()).alias("previous_dt"),
+            F.try_divide(drift, F.lag(drift).over(history())).alias("distortion"),
+        )
+        .where(F.abs(F.col("distortion") - 1) > tolerance)
     )
 
 

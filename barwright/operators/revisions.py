@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.operators.joins import is_small
+from barwright.runtime.scratch import checkpointed
 from barwright.schemas import DELIVERY_KEY, MEASURES
-from barwright.sources.scratch import checkpointed
 
 # A bar with more deliveries than this is spread over several tasks.
 MAX_DELIVERIES_PER_TASK = 50_000

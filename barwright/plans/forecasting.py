@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwright.days import months_before
-from barwright.models.examples import Model, can_forecast
+from barwright.functions.numbers import root_mean_square
+from barwright.models import ridge, ticker_trees
+from barwright.models.examples import Model, can_forecast, in_split
 from barwright.models.ridge import RidgeSettings
 from barwright.models.trees import TreeSettings
 from barwright.operators.constraints import screen_forecasts
 from barwright.operators.features import newest_features
+from barwright.operators.merge import first_per_key
 from barwright.operators.sessions import with_target_date
-from barwright.plans import loads, training_table
+from barwright.plans import loads, training, training_table
 from barwright.plans.tracking import Run, tuned
-from barwright.plans.training import train
-from barwright.schemas import BAR_KEY, DATE, DOUBLE, FEATURES, LONG, STRING, extended, struct
-from barwright.session import concurrently, local_frame
+from barwright.runtime.scratch import checkpointed
+from barwright.runtime.session import concurrently, local_frame
+from barwright.schemas import BAR_KEY, DATE, DOUBLE, FEATURES, LABEL, LONG, STRING, extended, struct
 from barwright.sources.feeds import Feed
-from barwright.sources.scratch import checkpointed
 from barwright.store import Store, tables
 
 # The daily cycle judges its models on the current month and this many before it.
@@ -29,6 +31,7 @@ HELD_OUT_MONTHS = 3
 _MADE = struct(
     ticker_id=LONG, dt=DATE, target_date=DATE, model_name=STRING, y_pred=DOUBLE, run_id=STRING
 )
+_CYCLE_ERRORS = {"ridge_rmse": DOUBLE, "trees_rmse": DOUBLE}
 
 
 def store_forecasts(store: Store, staged: DataFrame, now: datetime | None = None) -> None:
@@ -61,7 +64,7 @@ def forecast(
 
 def refit_and_forecast(store: Store, holidays: DataFrame, now: datetime | None = None) -> DataFrame:
     """Fit ridge on all history, save it, and `forecast` with the model as it reads back."""
-    trained = train(store, [tuned(store, RidgeSettings())], cutoff=None, job="forecast")
+    trained = training.train(store, [tuned(store, RidgeSettings())], cutoff=None, job="forecast")
     if not trained:
         return local_frame(store.spark, [], _MADE)
     run = trained[0].run
@@ -87,12 +90,50 @@ def daily_cycle(
     _, trained = concurrently(
         store.spark,
         lambda: training_table.build(store, now),
-        lambda: train(store, rivals, cutoff, job="daily_cycle"),
+        lambda: training.train(store, rivals, cutoff, job="daily_cycle"),
     )
     if not trained or trained[0].test_rmse is None:
-        return local_frame(store.spark, [], extended(_MADE, ridge_rmse=DOUBLE, trees_rmse=DOUBLE))
-    ridge, trees = trained
-    winner = trees if trees.test_rmse < ridge.test_rmse else ridge
-    return forecast(store, winner.model, winner.run, holidays, now).withColumns(
-        {"ridge_rmse": F.lit(ridge.test_rmse), "trees_rmse": F.lit(trees.test_rmse)}
+        return local_frame(store.spark, [], extended(_MADE, **_CYCLE_ERRORS))
+    winner = min(trained, key=lambda rival: rival.test_rmse)
+    errors = {name: F.lit(rival.test_rmse) for name, rival in zip(_CYCLE_ERRORS, trained)}
+    return forecast(store, winner.model, winner.run, holidays, now).withColumns(errors)
+
+
+def forecast_per_ticker(
+    store: Store, holidays: DataFrame, cutoff: date, now: datetime | None = None
+) -> DataFrame:
+    """Fit both kinds of model for each ticker by itself, and store the better one's forecast.
+
+    Returns the forecasts with the winner's `rmse` on the ticker's examples from `cutoff` on.
+    Tickers without such examples, or with too few before it, are left to the pooled models.
+    """
+    examples = training.stored_examples(store, cutoff)
+    ridges, ensembles = concurrently(
+        store.spark,
+        lambda: training.train_ticker_ridges(store, examples),
+        lambda: training.train_ticker_trees(store, examples),
+    )
+    newest = forecast_inputs(store.read(tables.BARS), store.read(tables.TICKERS), holidays)
+    held_out = examples.where(in_split("test")).select("ticker_id", *FEATURES, LABEL)
+    upcoming = newest.where(can_forecast())
+    rows = checkpointed(held_out.unionByName(upcoming, allowMissingColumns=True))
+    entries = _contest_entries(ridge.predict_per_ticker(rows, ridges), "ticker_ridge").unionByName(
+        _contest_entries(ticker_trees.predict_per_ticker(rows, ensembles), "ticker_trees")
+    )
+    winners = checkpointed(first_per_key(entries, ["ticker_id"], F.struct("rmse", "model_name")))
+    store.upsert(tables.FORECASTS, winners, now)
+    return winners
+
+
+def _contest_entries(predicted: DataFrame, model_name: str) -> DataFrame:
+    """Each ticker's forecast from its one unlabelled row, and the RMSE over its labelled rows."""
+    return (
+        predicted.groupBy("ticker_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ("dt", "target_date")),
+            F.lit(model_name).alias("model_name"),
+            F.max_by("y_pred", "dt").alias("y_pred"),
+            root_mean_square(F.col("y_pred") - F.col(LABEL)).alias("rmse"),
+        )
+        .dropna()
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -14,10 +13,10 @@ from barwright.operators import frames, loading, normalize, symbols
 from barwright.operators.constraints import screen_bars
 from barwright.operators.joins import is_small
 from barwright.operators.merge import first_per_key, last_per_key
+from barwright.runtime.scratch import checkpointed
+from barwright.runtime.session import concurrently
 from barwright.schemas import DEFAULT_SOURCE, DELIVERY_KEY, MEASURES
-from barwright.session import concurrently
 from barwright.sources.feeds import Feed
-from barwright.sources.scratch import checkpointed
 from barwright.store import Store, tables
 
 logger = logging.getLogger(__name__)

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from barwright.operators.joins import as_lookup
 from barwright.operators.symbols import clean_symbols
-from barwright.session import concurrently
-from barwright.sources.scratch import checkpointed
+from barwright.runtime.session import concurrently
 from barwright.store import Store, TableSpec, tables
 
 
@@ -28,7 +28,7 @@ def remove_tickers(store: Store, ticker_ids: DataFrame) -> None:
 
     The tickers go last, so a stop leaves no orphans and a rerun still knows whom to remove.
     """
-    doomed = checkpointed(ticker_ids.select("ticker_id"))
+    doomed = as_lookup(ticker_ids.select("ticker_id"))
     others = (spec for spec in tables.BY_NAME.values() if spec is not tables.TICKERS)
     dependents = (spec for spec in others if "ticker_id" in spec.schema.names)
     concurrently(store.spark, *(partial(_delete, store, spec, doomed) for spec in dependents))

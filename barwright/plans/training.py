@@ -14,8 +14,8 @@ from barwright.models import ridge, ticker_trees
 from barwright.models.examples import Model, Settings, in_split, rmse, split_examples
 from barwright.models.ticker_trees import TickerTreeSettings
 from barwright.plans.tracking import Run, log_runs
-from barwright.session import concurrently
-from barwright.sources.scratch import checkpointed
+from barwright.runtime.scratch import checkpointed
+from barwright.runtime.session import concurrently
 from barwright.store import Store, tables
 
 # A ticker with fewer 'train' examples gets no model of its own.
@@ -36,6 +36,11 @@ class Trained:
         return self.run.metrics["test_rmse"]
 
 
+def stored_examples(store: Store, cutoff: date | None) -> DataFrame:
+    """The split examples of the stored bars, computed once for the passes that fitting makes."""
+    return checkpointed(split_examples(store.read(tables.BARS), cutoff))
+
+
 def train(
     store: Store, candidates: Sequence[Settings], cutoff: date | None, job: str = "train"
 ) -> list[Trained]:
@@ -43,7 +48,7 @@ def train(
 
     Without a cutoff nothing is held out. Without examples to fit on, the result is empty.
     """
-    examples = checkpointed(split_examples(store.read(tables.BARS), cutoff))
+    examples = stored_examples(store, cutoff)
     fitted, held_out = examples.where(in_split("train")), examples.where(in_split("test"))
     if fitted.isEmpty():
         return []
@@ -63,23 +68,20 @@ def train(
     return results
 
 
-def train_ticker_ridges(store: Store, cutoff: date, alpha: float = 1.0) -> DataFrame:
-    """Fit and save a ridge model per ticker; return its held-out examples with their forecasts."""
-    examples = checkpointed(split_examples(store.read(tables.BARS), cutoff))
+def train_ticker_ridges(store: Store, examples: DataFrame, alpha: float = 1.0) -> DataFrame:
+    """Fit, save and return a ridge model per ticker. `alpha` is for those without a tuned one."""
+    tuned = store.read(tables.TICKER_ALPHAS).select("ticker_id", "alpha")
+    penalized = examples.join(tuned, "ticker_id", "left").fillna({"alpha": alpha})
     models = store.table(tables.TICKER_RIDGE_MODELS)
-    models.replace_all(ridge.fit_per_ticker(examples, [alpha], MIN_TICKER_EXAMPLES))
-    return ridge.predict_per_ticker(examples.where(in_split("test")), models.read())
+    models.replace_all(ridge.fit_per_ticker(penalized, MIN_TICKER_EXAMPLES))
+    return models.read()
 
 
 def train_ticker_trees(
-    store: Store, cutoff: date, settings: TickerTreeSettings | None = None
+    store: Store, examples: DataFrame, settings: TickerTreeSettings | None = None
 ) -> DataFrame:
-    """Fit and save an ensemble per ticker; return its examples on both sides with forecasts."""
-    examples = checkpointed(split_examples(store.read(tables.BARS), cutoff))
+    """Fit, save and return an ensemble of boosted trees per ticker."""
+    settings, fitted = settings or TickerTreeSettings(), examples.where(in_split("train"))
     models = store.table(tables.TICKER_TREE_MODELS)
-    models.replace_all(
-        ticker_trees.fit_per_ticker(
-            examples.where(in_split("train")), settings or TickerTreeSettings(), MIN_TICKER_EXAMPLES
-        )
-    )
-    return ticker_trees.predict_per_ticker(examples.where(in_split("train", "test")), models.read())
+    models.replace_all(ticker_trees.fit_per_ticker(fitted, settings, MIN_TICKER_EXAMPLES))
+    return models.read()

@@ -9,38 +9,42 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from barwright.operators import features, merge
+from barwright.operators import features, incremental, merge
 from barwright.operators.constraints import screen_bars
-from barwright.operators.joins import restricted_to
 from barwright.plans.loads import apply_corrections
-from barwright.schemas import BAR_KEY
-from barwright.sources.scratch import checkpointed
+from barwright.runtime.scratch import checkpointed
+from barwright.schemas import BAR_KEY, TRAINING_KEY
 from barwright.store import Store, tables
 
 
 def build(store: Store, now: datetime | None = None) -> None:
-    """Compute the training rows of all history and merge them in. New rows are stamped `now`."""
-    store.upsert(tables.TRAINING, features.training_rows(store.read(tables.BARS)), now)
+    """Compute the training rows of all history and merge them in. New rows are stamped `now`.
+
+    Rows that are stored as they are drop out first, so settled partitions aren't rewritten.
+    """
+    rows = features.training_rows(store.read(tables.BARS))
+    changed = merge.changed_rows(store.read(tables.TRAINING), rows, TRAINING_KEY)
+    store.upsert(tables.TRAINING, changed, now)
 
 
 def refresh(store: Store, changed: DataFrame, now: datetime | None = None) -> None:
     """Merge in only the rows that depend on the stored bars whose keys are in `changed`."""
-    histories = restricted_to(store.read(tables.BARS), changed, ["ticker_id"])
-    store.upsert(tables.TRAINING, features.affected_training_rows(histories, changed), now)
+    bars = incremental.surrounding_bars(store.read(tables.BARS), changed)
+    store.upsert(tables.TRAINING, incremental.affected_training_rows(bars, changed), now)
 
 
 def correct_and_refresh(store: Store, staged: DataFrame, now: datetime | None = None) -> DataFrame:
     """Apply typed corrections to the bars, and merge in and return the training rows they affect.
 
-    The training rows are written first. The other way round, a retry after a stop between the two
-    writes would find the bars already corrected and refresh nothing.
+    The training rows are written first. Otherwise a retry after a stop between the two writes
+    would find the bars already corrected and refresh nothing.
     """
-    batch = checkpointed(screen_bars(staged, store.read(tables.TICKERS)).accepted)
-    stored = store.read(tables.BARS).select(*BAR_KEY, *features.FEATURE_INPUTS)
-    histories = restricted_to(stored, batch, ["ticker_id"])
-    corrected = merge.upsert(histories, batch, BAR_KEY)
-    changed = features.changed_bars(histories, batch)
-    affected = checkpointed(features.affected_training_rows(corrected, changed))
+    columns = [*BAR_KEY, *features.FEATURE_INPUTS]
+    batch = checkpointed(screen_bars(staged, store.read(tables.TICKERS)).accepted.select(columns))
+    stored = incremental.surrounding_bars(store.read(tables.BARS).select(columns), batch)
+    corrected = merge.upsert(stored, batch, BAR_KEY)
+    changed = merge.changed_rows(stored, batch, BAR_KEY)
+    affected = checkpointed(incremental.affected_training_rows(corrected, changed))
     store.upsert(tables.TRAINING, affected, now)
     apply_corrections(store, staged)
     return affected

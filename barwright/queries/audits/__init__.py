@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwright.operators import bar_audits, forecast_audits, frames, revisions, sessions
+from barwright.operators import bar_audits, forecast_audits, frames, prices, revisions, sessions
 from barwright.operators.normalize import usable_bars
 from barwright.queries.scenario import BACKFILL_DAYS
 from barwright.sources.inputs import Inputs
@@ -33,6 +33,13 @@ def bar_sanity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return bar_audits.bar_faults(Inputs(spark, folder).read("ohlcv_daily"))
 
 
+def adjustment_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The false jumps in stored adjusted closes, such as splits that were never restated."""
+    read = Inputs(spark, folder).read
+    bars = prices.restated_closes(read("ohlcv_daily"), read("tickers"), read("corporate_actions"))
+    return prices.adjustment_breaks(bars)
+
+
 def feed_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The provider's latest bars that the bar table lacks or holds with other values."""
     read = Inputs(spark, folder).read

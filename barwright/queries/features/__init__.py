@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright.models.examples import split_examples
+from barwright.operators import incremental
 from barwright.operators.features import (
     TRAINING_COLUMNS,
     features_as_known,
+    training_rows,
     warmed_up_training_rows,
 )
 from barwright.plans import forecasting, loads, publishing, training_table
@@ -40,6 +42,14 @@ def training_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return training_table.correct_and_refresh(store, staged, scenario.REBUILD_CLOCK)
 
 
+def stale_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The training rows that a rebuild would keep although the corrections withdraw their price."""
+    store = TrialStore(spark, folder, TICKERS, BARS)
+    before = training_rows(store.read(BARS))
+    loads.apply_corrections(store, store.inputs.read("staged_bars"))
+    return incremental.stale_training_rows(before, store.read(BARS))
+
+
 def training_strict_warmup(spark: SparkSession, folder: str) -> DataFrame:
     """The training rows with a full history of real prices behind them."""
     return warmed_up_training_rows(Inputs(spark, folder).read("ohlcv_daily"))
@@ -59,7 +69,8 @@ def features_daily(spark: SparkSession, folder: str) -> DataFrame:
 def latest_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's newest features, and the session that a forecast from them is for."""
     read = Inputs(spark, folder).read
-    return forecasting.forecast_inputs(read("ohlcv_daily"), read("tickers"), read("market_holidays"))
+    holidays = read("market_holidays")
+    return forecasting.forecast_inputs(read("ohlcv_daily"), read("tickers"), holidays)
 
 
 def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:

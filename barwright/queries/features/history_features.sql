@@ -5,7 +5,9 @@ WITH placed AS (
         row_number() OVER (PARTITION BY series ORDER BY dt) AS place
     FROM histories
 ),
-pairs AS (SELECT series, place + age AS place, age, price, shares FROM placed, range(20) ages (age)),
+pairs AS (
+    SELECT series, place + age AS place, age, price, shares FROM placed, range(20) ages (age)
+),
 means AS (
     SELECT series, place,
         max(price) FILTER (age = 1) AS lag_close_1,

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from barwright.days import DayRange
 from barwright.operators import frames, loading, normalize, symbols
-from barwright.operators.joins import restricted_to
+from barwright.operators.joins import as_lookup
 from barwright.plans import loads
 from barwright.queries.scenario import BACKFILL_DAYS, TODAY, TrialStore
+from barwright.runtime.scratch import scratch_folder
 from barwright.schemas import MEASURES
 from barwright.sources import csv_files
 from barwright.sources.inputs import Inputs
-from barwright.sources.scratch import scratch_folder
 
 
 def clean_symbols(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,8 @@ def landed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     inputs, landing = Inputs(spark, folder), scratch_folder(spark, "csv")
     csv_files.write_csv(inputs.read("provider_bars"), landing)
     records = csv_files.read_csv(spark, landing, BACKFILL_DAYS)
-    return restricted_to(records, _listed(inputs), ["symbol"]).select(*records.columns)
+    listed = as_lookup(_listed(inputs).select("symbol"))
+    return records.join(listed, "symbol", "left_semi").select(*records.columns)
 
 
 def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +58,8 @@ def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
     scope = loading.backfill_scope(listed, inputs.read("ohlcv_daily"))
     offered = loading.offered_days(inputs.read("provider_bars"), BACKFILL_DAYS)
     is_new = F.isnull("ticker_id").alias("is_new")
-    report = loading.load_report(scope, offered).select("symbol", is_new, "status", "rows_attempted")
-    return loading.with_total_attempted(report)
+    report = loading.load_report(scope, offered)
+    return loading.with_total_attempted(report.select("symbol", is_new, "status", "rows_attempted"))
 
 
 def daily_load_report(spark: SparkSession, folder: str) -> DataFrame:

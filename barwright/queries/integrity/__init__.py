@@ -19,6 +19,7 @@ FACT_INPUTS = {
     "predictions_daily": FORECASTS,
     "staged_forecasts": FORECASTS,
 }
+SCREENS = {"staged_bars": constraints.screen_bars, "staged_forecasts": constraints.screen_forecasts}
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +53,22 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """The unregistered tickers that stored or staged bars and forecasts refer to."""
     read = Inputs(spark, folder).read
-    tickers = read("tickers")
-    return _for_each_table(FACT_INPUTS, lambda name: constraints.unknown_tickers(read(name), tickers))
+
+    def check(name: str) -> DataFrame:
+        return constraints.unknown_tickers(read(name), read("tickers"))
+
+    return _for_each_table(FACT_INPUTS, check)
+
+
+def staged_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged bars and forecasts that their merges would turn away, each with the reason."""
+    read = Inputs(spark, folder).read
+
+    def check(name: str) -> DataFrame:
+        rejected = SCREENS[name](read(name), read("tickers")).rejected
+        return rejected.select("seq", "reason").distinct()
+
+    return _for_each_table(SCREENS, check)
 
 
 def ticker_cascade_delete(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ from barwright.operators.symbols import DETAILS
 from barwright.plans import loads, maintenance, training_table
 from barwright.queries import scenario
 from barwright.queries.scenario import BAR_VALUES, TODAY, TRAINING_VALUES, TrialStore
+from barwright.runtime.files import Location
+from barwright.runtime.scratch import scratch_folder
 from barwright.sources.database import Database
 from barwright.sources.feeds import LandedFeed
-from barwright.sources.files import Location
+from barwright.sources.inputs import Inputs
 from barwright.store import TableSpec
 from barwright.store.tables import BARS, CORE, FORECASTS, TICKERS, TRAINING
 
@@ -79,10 +81,9 @@ def bars_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def bars_database_export(spark: SparkSession, folder: str) -> DataFrame:
     """The valid staged bars, as a SQLite file in the shared folder holds them after an upsert."""
-    store = TrialStore(spark, folder, TICKERS)
-    database = Database.at(Location(spark, f"{store.location}/export.sqlite").uri)
-    bars = screen_bars(store.inputs.read("staged_bars"), store.read(TICKERS)).accepted
-    return database.upsert_bars(bars)
+    read = Inputs(spark, folder).read
+    database = Database.at(Location(spark, f"{scratch_folder(spark, 'export')}/bars.sqlite").uri)
+    return database.upsert_bars(screen_bars(read("staged_bars"), read("tickers")).accepted)
 
 
 def store_bulk_load(spark: SparkSession, folder: str) -> DataFrame:

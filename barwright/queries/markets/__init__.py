@@ -15,7 +15,8 @@ def stock_price_view(spark: SparkSession, folder: str) -> DataFrame:
 def adjusted_close_restate(spark: SparkSession, folder: str) -> DataFrame:
     """Closes adjusted afresh for dividends and splits, as daily loads leave old bars alone."""
     read = Inputs(spark, folder).read
-    return prices.restated_closes(read("ohlcv_daily"), read("tickers"), read("corporate_actions"))
+    bars = prices.restated_closes(read("ohlcv_daily"), read("tickers"), read("corporate_actions"))
+    return bars.select("ticker_id", "dt", "factor", "restated_close")
 
 
 def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:

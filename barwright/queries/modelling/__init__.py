@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.models import validation
-from barwright.models.examples import Settings, finite_examples, split_examples
+from barwright.models import ridge, ticker_trees, validation
+from barwright.models.examples import Settings, finite_examples, in_split, split_examples
 from barwright.models.ridge import RidgeSettings
 from barwright.models.trees import TreeSettings
 from barwright.plans import forecasting, training, tuning
 from barwright.queries.scenario import TEST_CUTOFF, TODAY, TUNING_FOLDS, TrialStore
+from barwright.runtime.session import local_frame
 from barwright.schemas import DATE, DOUBLE, LABEL, LONG, TRAINING_KEY, struct
-from barwright.session import local_frame
 from barwright.sources.feeds import LandedFeed
 from barwright.sources.inputs import Inputs
 from barwright.store.tables import BARS, TICKERS
@@ -30,13 +30,19 @@ def train_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_ridge_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """The held-out forecasts of each ticker's own ridge regression."""
-    forecasts = training.train_ticker_ridges(TrialStore(spark, folder, BARS), TEST_CUTOFF)
+    store = TrialStore(spark, folder, BARS)
+    examples = training.stored_examples(store, TEST_CUTOFF)
+    models = training.train_ticker_ridges(store, examples)
+    forecasts = ridge.predict_per_ticker(examples.where(in_split("test")), models)
     return forecasts.select(*TRAINING_KEY, "n_train", LABEL, "y_pred")
 
 
 def train_boosted_trees_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """The fitted values and held-out forecasts of each ticker's own boosted trees."""
-    forecasts = training.train_ticker_trees(TrialStore(spark, folder, BARS), TEST_CUTOFF)
+    store = TrialStore(spark, folder, BARS)
+    examples = training.stored_examples(store, TEST_CUTOFF)
+    models = training.train_ticker_trees(store, examples)
+    forecasts = ticker_trees.predict_per_ticker(examples.where(in_split("train", "test")), models)
     return forecasts.select(*TRAINING_KEY, "split", LABEL, "y_pred")
 
 
@@ -79,6 +85,12 @@ def predict_next_close(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.refit_and_forecast(store, holidays).drop("run_id")
 
 
+def predict_next_close_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's stored forecast from whichever of its own two models did better lately."""
+    store = TrialStore(spark, folder, TICKERS, BARS)
+    return forecasting.forecast_per_ticker(store, store.inputs.read("market_holidays"), TEST_CUTOFF)
+
+
 def daily_forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts of one daily cycle: load, train both models, and use the better one."""
     store = TrialStore(spark, folder, TICKERS, BARS)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from barwright.days import DayRange, months_before
 from barwright.operators.symbols import with_symbols
+from barwright.runtime.files import Location
+from barwright.runtime.scratch import scratch_folder
 from barwright.schemas import FEATURES, LABEL, MEASURES
-from barwright.sources.files import Location
 from barwright.sources.inputs import Inputs
-from barwright.sources.scratch import scratch_folder
 from barwright.store import Store, TableSpec, grain_for, tables
 
 TODAY = date(2025, 9, 6)

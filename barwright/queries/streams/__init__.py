@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwright.models.ridge import RidgeSettings
 from barwright.plans import training
 from barwright.queries.scenario import BAR_VALUES, TRAINING_VALUES, TrialStore
+from barwright.schemas import INPUTS
 from barwright.store import tables
 from barwright.store.tables import BARS, TICKERS
 from barwright.streaming import bars, forecasts, monitors
@@ -42,7 +43,7 @@ def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def stream_model_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's weekly errors after all forecasts have streamed past the stored bars."""
     store = TrialStore(spark, folder, BARS)
-    stream = replay(store.inputs.read("predictions_daily"))
+    stream = _replayed(store, "predictions_daily")
     monitors.start_weekly_errors(store, stream).awaitTermination()
     return store.read(tables.WEEKLY_ERRORS)
 
@@ -60,10 +61,14 @@ def stream_next_close(spark: SparkSession, folder: str) -> DataFrame:
 def stream_prediction_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed forecasts beside streamed prices, each side at its latest correction."""
     store = TrialStore(spark, folder, TICKERS)
-    staged = replay(store.inputs.read("staged_forecasts"))
+    staged = _replayed(store, "staged_forecasts")
     forecasts.start_live_evaluation(store, staged, _deliveries(store)).awaitTermination()
     return store.read(tables.LIVE_EVALUATION)
 
 
 def _deliveries(store: TrialStore) -> DataFrame:
-    return replay(store.inputs.read("provider_bars"))
+    return _replayed(store, "provider_bars")
+
+
+def _replayed(store: TrialStore, name: str) -> DataFrame:
+    return replay(store.spark, store.inputs.path(name), INPUTS[name])

@@ -33,7 +33,11 @@ def build_session(
 ) -> SparkSession:
     """A session with `SETTINGS`, overridden by `settings`. The launcher may choose the master."""
     builder = SparkSession.builder.appName("barwright").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 def local_frame(

@@ -9,8 +9,8 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from barwright.sources.files import Location
-from barwright.sources.scratch import scratch_folder
+from barwright.runtime.files import Location
+from barwright.runtime.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).parent
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()

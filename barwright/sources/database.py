@@ -9,6 +9,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, islice
+from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
 
@@ -16,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barwright.runtime.scratch import checkpointed
+from barwright.runtime.shipping import ship_package
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, PRICE_TYPES, STRING, struct
-from barwright.shipping import ship_package
-from barwright.sources.scratch import checkpointed
 
 EXPORT_SCHEMA = struct(ticker_id=LONG, dt=DATE, **PRICE_TYPES, volume=LONG, source=STRING)
 SQL_TYPES = {LONG: "BIGINT", DATE: "DATE", DOUBLE: "DOUBLE PRECISION", STRING: "TEXT"}
@@ -50,6 +51,7 @@ class Database:
         if parts.scheme in ("postgres", "postgresql"):
             return cls(partial(_connect_to_postgres, url), "%s", **options)
         if parts.scheme in ("", "file"):
+            Path(parts.path).parent.mkdir(parents=True, exist_ok=True)
             connect = partial(sqlite3.connect, parts.path, timeout=SQLITE_LOCK_WAIT_SECONDS)
             return cls(connect, "?", **options)
         raise ValueError(f"cannot open a database on {parts.scheme!r}")

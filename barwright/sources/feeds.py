@@ -20,8 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from barwright import schemas
 from barwright.days import DayRange
 from barwright.operators.ids import numbered
+from barwright.runtime.shipping import ship_package
 from barwright.schemas import DEFAULT_SOURCE, DOUBLE, MEASURES, PROVIDER_HEADINGS, STRING
-from barwright.shipping import ship_package
 
 # Downloads a symbol from the first date up to but not including the second, indexed by date.
 Download = Callable[[str, date, date], pd.DataFrame | None]
@@ -99,6 +99,8 @@ def _with_retries(download: Download, attempts: int, first_pause_seconds: float)
         for attempt in range(attempts - 1):
             try:
                 return download(symbol, first, end)
+            except ImportError:
+                raise
             except Exception:
                 time.sleep(first_pause_seconds * 2**attempt)
         return download(symbol, first, end)

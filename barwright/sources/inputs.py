@@ -8,8 +8,8 @@ import yaml
 from pyspark.sql import DataFrame, SparkSession
 
 from barwright import schemas
-from barwright.session import local_frame
-from barwright.sources.files import Location
+from barwright.runtime.files import Location
+from barwright.runtime.session import local_frame
 
 
 @dataclass(frozen=True)
@@ -37,9 +37,9 @@ def read_symbol_list(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith((".yaml", ".yml")):
         return spark.read.schema(schemas.SYMBOL_LIST).parquet(path)
     settings = yaml.load(Location(spark, path).read_text(), _VerbatimLoader) or {}
-    symbols = settings.get("tickers") or []
+    symbols = (settings.get("tickers") or []) if isinstance(settings, dict) else None
     if not isinstance(symbols, list):
-        raise ValueError(f"'tickers' in {path} must be a list")
+        raise ValueError(f"{path} must list its symbols under the key 'tickers'")
     entries = ({"list_pos": place, "symbol": symbol} for place, symbol in enumerate(symbols))
     return local_frame(spark, entries, schemas.SYMBOL_LIST)
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators import ids, merge
-from barwright.operators.constraints import with_defaults
+from barwright.operators.constraints import all_present, with_defaults
+from barwright.runtime.files import Location
+from barwright.runtime.scratch import checkpointed
+from barwright.runtime.session import concurrently
 from barwright.schemas import DEFAULT_SOURCE
-from barwright.session import concurrently
-from barwright.sources.scratch import checkpointed
 from barwright.store import checks, tables
 from barwright.store.table import Extent, Table, TableSpec
 
@@ -26,6 +27,11 @@ class Store:
     def __init__(self, spark: SparkSession, location: str, grain: str = "month") -> None:
         self.spark, self.location, self.grain = spark, location.rstrip("/"), grain
 
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been written to this location."""
+        return Location(self.spark, self.location).exists()
+
     def table(self, spec: TableSpec, like: Table | None = None) -> Table:
         """The table at its newest version. If new, it is partitioned `like` another one."""
         grain = like.grain if like else self.grain
@@ -60,24 +66,33 @@ class Store:
         """
         table = self.table(spec)
         batch, extent, next_id = self._prepare(table, batch, now)
-        if extent:
-            keep = (spec.id_column, "created_at")
-            merged = merge.upsert(table.read(extent), batch, spec.key, keep, newer_by)
-            table.replace(merged, extent, next_id)
+        if not extent:
+            return
+        stored, matchable = table.read(extent), all_present(spec.key)
+        keep = (spec.id_column, "created_at")
+        merged = merge.upsert(stored.where(matchable), batch, spec.key, keep, newer_by)
+        if not set(spec.key) <= set(spec.required):
+            # Any number of rows may share a key with a null, and an outer join can't split them.
+            merged = merged.unionByName(stored.where(~matchable))
+        table.replace(merged, extent, next_id)
 
     def bulk_load(self, spec: TableSpec, rows: DataFrame) -> None:
         """Fill an empty table with rows that bring their own ids. A filled one is left alone."""
         table = self.table(spec)
-        if table.read().isEmpty():
-            aggregates = [*table.extent_aggregates(), F.max(spec.id_column).alias("highest_id")]
-            found = checks.inspect(spec, rows, self._tickers_for(spec), [spec.id_column], aggregates)
-            next_id = max(table.next_id(), (found["highest_id"] or 0) + 1)
-            table.append(merge.with_columns_of(rows, spec.schema), Extent.measured(found), next_id)
+        if not table.read().isEmpty():
+            return
+        aggregates = [*table.extent_aggregates(), F.max(spec.id_column).alias("highest_id")]
+        found = checks.inspect(spec, rows, self._tickers_for(spec), [spec.id_column], aggregates)
+        next_id = max(table.next_id(), (found["highest_id"] or 0) + 1)
+        table.append(merge.with_columns_of(rows, spec.schema), Extent.measured(found), next_id)
 
     def set_aside(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows to a log of rejects, once each, however often they are offered."""
-        table = self.table(spec)
-        table.append(merge.new_rows(table.read(), rows.dropDuplicates([*spec.key]), spec.key))
+        """Add landed rows to a log of rejects, once per `seq`, however often they are offered."""
+        table, rows = self.table(spec), checkpointed(rows.dropDuplicates(["seq"]))
+        lowest = rows.agg(F.min("seq")).first()[0]
+        if lowest is not None:
+            recent = table.read().where(F.col("seq") >= lowest)
+            table.append(merge.new_rows(recent, rows, ["seq"]))
 
     def _tickers_for(self, spec: TableSpec) -> DataFrame | None:
         return self.read(tables.TICKERS) if spec.checks_ticker else None

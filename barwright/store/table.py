@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.days import DayRange
-from barwright.session import local_frame
-from barwright.sources.files import Location
+from barwright.runtime.files import Location
+from barwright.runtime.session import local_frame
 
 # The spans of dates that a partition can have, with their rough length in days.
 GRAINS = {"day": 1, "week": 7, "month": 30, "quarter": 91, "year": 365}
@@ -192,9 +192,11 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to clear."""
         used = {folder for folders in self._manifest.folders.values() for folder in folders}
-        writes = Location(self.spark, f"{self.path}/data").names()
-        found = (folder for write in writes for folder in self._folders_in(write).values())
-        return [f"{self.path}/{folder}" for folder in found if folder not in used]
+        unused = []
+        for write in Location(self.spark, f"{self.path}/data").names():
+            written = set(self._folders_in(write).values())
+            unused += sorted(written - used) if written & used else [f"data/{write}"]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _period(self) -> Column:
         return F.expr(self._period_sql())

@@ -10,9 +10,9 @@ from barwright.operators.normalize import unusable_deliveries, usable_bars
 from barwright.operators.symbols import resolve_ticker_ids
 from barwright.plans import training_table
 from barwright.plans.loads import register_symbols
+from barwright.runtime.scratch import checkpointed
+from barwright.runtime.session import concurrently
 from barwright.schemas import DELIVERY_KEY
-from barwright.session import concurrently
-from barwright.sources.scratch import checkpointed
 from barwright.store import Store, tables
 from barwright.streaming import runner
 

@@ -13,8 +13,8 @@ from barwright.operators.features import FEATURE_INPUTS, recent_features
 from barwright.operators.normalize import usable_bars
 from barwright.operators.symbols import with_symbols
 from barwright.operators.views import absolute_error
+from barwright.runtime.scratch import checkpointed
 from barwright.schemas import DELIVERY_KEY, FEATURES
-from barwright.sources.scratch import checkpointed
 from barwright.store import Store, tables
 from barwright.streaming import runner
 

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barwright.operators import profiles, revisions, scoring
 from barwright.operators.merge import new_rows
 from barwright.operators.normalize import usable_bars
-from barwright.sources.scratch import checkpointed
+from barwright.runtime.scratch import checkpointed
 from barwright.store import Store, TableSpec, tables
 from barwright.streaming import runner
 

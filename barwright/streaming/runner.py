@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from barwright.sources.scratch import scratch_folder
+from barwright.runtime.scratch import scratch_folder
 from barwright.store import Store
 
 
@@ -21,14 +21,18 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def replay(archive: DataFrame, n_batches: int = 3) -> DataFrame:
-    """Land archived rows in a fresh folder, and stream them from it in about `n_batches`."""
-    spark = archive.sparkSession
-    folder = scratch_folder(spark, "landing")
-    rows_per_batch = math.ceil(archive.count() / n_batches)
-    archive.write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    n_files = len(spark.read.schema(archive.schema).parquet(folder).inputFiles())
-    return read_landing(spark, folder, archive.schema, max(math.ceil(n_files / n_batches), 1))
+def replay(spark: SparkSession, archive: str, schema: StructType, n_batches: int = 3) -> DataFrame:
+    """An archived Parquet table as a stream of about `n_batches`.
+
+    A batch is made of whole files, so an archive of too few is first landed anew in smaller ones.
+    """
+    reader = spark.read.schema(schema)
+    rows = reader.parquet(archive)
+    if len(rows.inputFiles()) < max(n_batches, 2):
+        archive = scratch_folder(spark, "landing")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(archive)
+        rows = reader.parquet(archive)
+    return read_landing(spark, archive, schema, max(len(rows.inputFiles()) // n_batches, 1))
 
 
 def start(

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from barwright.session import build_session
+from barwright.runtime.session import build_session
 from barwright.store import Store
 from tests.support import awkward
 

@@ -167,6 +167,7 @@ def _frame(random: Random) -> dict:
 
 def _staged_bars(random: Random, bars: list[dict]) -> list[dict]:
     rows = random.sample(bars, 40) + [{**bar, "open": 1.0} for bar in random.sample(bars, 10)]
+    rows += [{**bar, "adj_close": None} for bar in random.sample(bars, 10)]
     for _ in range(50):
         key = {
             "ticker_id": _mostly(random, random.choice([*TICKERS]), (None, 99)),
@@ -228,7 +229,7 @@ def _holidays(random: Random) -> list[dict]:
 
 
 def _run(random: Random, number: int) -> dict:
-    settings = [("alpha", "1"), ("alpha", "1.0"), ("depth", "3"), ("depth", None), (None, "1"), None]
+    settings = [("alpha", "1"), ("alpha", "1.0"), ("rate", "1"), ("rate", None), (None, "1"), None]
     started_at = _near_midnight(random, date(2025, 8, 1))
     return {
         "run_id": f"run {number}",

@@ -15,12 +15,16 @@ def examples(folder: str, bars: str = "SELECT * FROM ohlcv_daily") -> pd.DataFra
     """The split training rows of the bars that a statement gives, with nulls as NaN."""
     rows = f"""SELECT * FROM ({plain_sql("training_dataset_build")})
         JOIN ({plain_sql("chronological_split")}) USING (ticker_id, asof_date)"""
-    return run_sql(folder, on_bars(bars, rows)).to_pandas()
+    on_given = f"WITH given AS ({bars}) FROM (WITH ohlcv_daily AS (FROM given) FROM ({rows}))"
+    return run_sql(folder, on_given).to_pandas()
 
 
-def on_bars(bars: str, statement: str) -> str:
-    """The statement with other bars in place of the stored ones."""
-    return f"WITH given AS ({bars}) FROM (WITH ohlcv_daily AS (FROM given) FROM ({statement}))"
+def newest_by_symbol(bars: str) -> str:
+    """The features to forecast each `series` from, for the bars of the named statement."""
+    return forecastable(
+        f"""WITH histories AS (SELECT symbol AS series, * FROM ({plain_sql(bars)}))
+        FROM ({plain_sql("history_features")}) QUALIFY dt = max(dt) OVER (PARTITION BY series)"""
+    )
 
 
 def forecastable(features: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwright import schemas
-from barwright.session import local_frame
+from barwright.runtime.session import local_frame
 from barwright.store import Store, tables
 
 FETCHED_AT = datetime(2024, 6, 1, tzinfo=UTC)

@@ -31,6 +31,11 @@ def test_a_malformed_date_is_refused(capsys):
     assert "--logical-date" in capsys.readouterr().err
 
 
+def test_a_mistyped_store_is_not_taken_for_an_empty_one(run):
+    with pytest.raises(SystemExit, match="no store at"):
+        run("build-training {store}")
+
+
 def test_a_new_store_goes_from_backfill_to_training_table(run, store, sample_inputs, tmp_path):
     sources = (
         f"--symbols {sample_inputs}/symbol_universe.parquet "

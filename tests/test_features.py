@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from barwright.models.examples import split_examples
-from barwright.operators import features
-from tests.support.compare import assert_same_rows, tuples
+from barwright.operators import features, incremental
+from tests.support.compare import assert_same_rows
 from tests.support.rows import day, deliveries, delivery, history
 
 RAMP = [100.0 + place for place in range(1, 26)], [1000 * place for place in range(1, 26)]
@@ -40,12 +40,13 @@ def test_ramp_matches_its_closed_form(spark):
 )
 def test_short_and_holed_histories(spark, prices, step, expected):
     rows = features.training_rows(history(prices, step=step))
-    assert_same_rows(rows.select("lag_close_1", "ma_20", "std_20", "vol_z20", "y_price_next"), expected)
+    columns = ["lag_close_1", "ma_20", "std_20", "vol_z20", "y_price_next"]
+    assert_same_rows(rows.select(columns), expected)
 
 
 def test_nan_leaves_the_features_with_its_window(spark):
     rows = features.daily_features(history([1.0, math.nan] + [1.0] * 25))
-    assert tuples(rows.where(F.isnan("ma_5")).select("dt")) == tuples((day(n),) for n in range(2, 7))
+    assert_same_rows(rows.where(F.isnan("ma_5")).select("dt"), [(day(n),) for n in range(2, 7)])
     assert rows.where(F.isnan("std_20")).count() == 20
 
 
@@ -54,10 +55,15 @@ def test_strict_warm_up_does_not_bridge_a_zero_fill(spark):
     assert_same_rows(rows.select("asof_date"), [(day(20),), (day(21),), (day(43),)])
 
 
-def test_a_change_affects_the_row_before_it_and_the_long_window_after(spark):
-    bars = history([float(price) for price in range(1, 61)])
-    rows = features.affected_training_rows(bars, bars.where(F.col("dt") == day(30)))
-    assert_same_rows(rows.select("asof_date"), [(day(number),) for number in range(29, 50)])
+@pytest.mark.parametrize(("step", "n_read"), [(1, 111), (3, 71), (4, 150)])
+def test_a_change_affects_the_row_before_it_and_the_long_window_after(spark, step, n_read):
+    bars = history([float(price**2) for price in range(150)], step=step)
+    changed = bars.where(F.col("dt") == day(1 + 99 * step))
+    needed = incremental.surrounding_bars(bars.union(history([1, 2, 3], ticker_id=2)), changed)
+    affected = F.col("asof_date").between(day(1 + 98 * step), day(1 + 118 * step))
+    expected = features.training_rows(bars).where(affected)
+    assert needed.count() == n_read
+    assert_same_rows(incremental.affected_training_rows(needed, changed), expected)
 
 
 def test_the_row_whose_label_crosses_the_cutoff_is_purged(spark):

@@ -37,7 +37,7 @@ class RecordingFeed(LandedFeed):
 def test_new_tickers_get_ids_above_all_others_in_list_order(spark, inputs):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         result = ticker_register(spark, inputs)
-    stored = run_sql(inputs, "SELECT symbol, ticker_id, name, exchange, currency, false FROM tickers")
+    stored = run_sql(inputs, "SELECT symbol, * EXCLUDE (symbol), false FROM tickers")
     assert_same_rows(result.where("NOT is_new"), stored)
 
     added = result.where("is_new").orderBy("ticker_id").collect()
@@ -46,7 +46,8 @@ def test_new_tickers_get_ids_above_all_others_in_list_order(spark, inputs):
         f"""SELECT DISTINCT ON (symbol) symbol, name, exchange, currency
         FROM ({plain_sql("listed_entries")}) ANTI JOIN tickers USING (symbol) ORDER BY list_pos""",
     )
-    assert [{c: row[c] for c in first_entries.column_names} for row in added] == first_entries.to_pylist()
+    details = [{name: row[name] for name in first_entries.column_names} for row in added]
+    assert details == first_entries.to_pylist()
     assert len({row.ticker_id for row in added}) == len(added) > 0
     assert added[0].ticker_id > max(stored["ticker_id"].to_pylist())
 
@@ -123,7 +124,8 @@ def test_invalid_corrections_are_set_aside_once_with_their_reason(store):
 
 
 def test_loading_succeeds_and_logs_when_every_download_fails(store):
-    downloads = frame(schemas.FRAMES, "seq symbol error_text", (1, "AAA", "refused"), (2, "AAA", None))
+    refused, blank = (1, "AAA", "refused"), (2, "AAA", None)
+    downloads = frame(schemas.FRAMES, "seq symbol error_text", refused, blank)
     loads.upsert_frames(store, symbol_list("AAA"), downloads)
     assert prices(store) == []
     assert tuples(store.read(tables.FAILED_DOWNLOADS)) == [(1, "AAA", "download_error", "refused")]
@@ -157,7 +159,8 @@ def test_a_stopped_refresh_ends_up_like_a_full_rebuild(store, stop_at):
     with stopped_before_commit(stop_at):
         training_table.correct_and_refresh(store, batch)
     assert training_table.correct_and_refresh(store, batch).count() == 22
-    assert_same_rows(store.read(TRAINING).select(*TRAINING_COLUMNS), training_rows(store.read(BARS)))
+    rebuilt = training_rows(store.read(BARS))
+    assert_same_rows(store.read(TRAINING).select(*TRAINING_COLUMNS), rebuilt)
 
 
 def test_removing_a_ticker_never_leaves_orphans_and_clears_whole_partitions(store):

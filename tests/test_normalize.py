@@ -16,7 +16,8 @@ from tests.support.rows import day, deliveries, delivery, frame, symbol_list
 def test_symbols_are_stripped_but_keep_their_case(spark):
     listed = symbol_list(" AAA ", "", "\tBBB\u3000", "aaa", "AAA\n", None, "\xa0", "\u200bC", "0 7")
     expected = [("AAA", 0, 2), ("BBB", 2, 1), ("aaa", 3, 1), ("\u200bC", 7, 1), ("0 7", 8, 1)]
-    assert_same_rows(symbols.clean_symbols(listed).select("symbol", "list_pos", "n_entries"), expected)
+    cleaned = symbols.clean_symbols(listed)
+    assert_same_rows(cleaned.select("symbol", "list_pos", "n_entries"), expected)
 
 
 def test_a_symbol_without_a_ticker_fails_to_resolve(spark):

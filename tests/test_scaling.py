@@ -1,4 +1,4 @@
-"""The plans have the shape that large inputs need, and hot keys are split without changing results."""
+"""Plans have the shape that large inputs need, and splitting hot keys changes no result."""
 
 import re
 
@@ -61,9 +61,10 @@ def test_a_day_range_reaches_the_scan_of_the_deliveries(read, capsys):
 def test_keys_are_only_broadcast_when_small(spark, capsys, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 100).alias("key")
-    rows = spark.range(0, 40_000, 1, 8).select(key, "id")
+    rows = spark.range(0, 40_000, 1, 8).select(key, F.md5(F.col("id").cast("string")))
     with settings(spark, AS_IF_LARGE):
-        restricted = joins.restricted_to(rows, rows.where("key < 50"), ["key"])
+        keys = joins.as_lookup(rows.where("key < 50").select("key").distinct())
+        restricted = rows.join(keys, "key", "left_semi")
         assert len(restricted.collect()) == 30_000
         assert strategy in plan_of(restricted, capsys)
 
@@ -84,4 +85,5 @@ def test_versions_of_a_polled_bar_may_span_many_slices(spark):
     with settings(spark, MANY_TASKS):
         usable = normalize.usable_bars(deliveries(*polls, *polls[::3], *[polls[5]] * 100))
         versions = revisions.revision_history(usable, max_deliveries_per_task=10)
-        assert_same_rows(versions.select("version_no", "from_seq", "to_seq", "n_deliveries"), expected)
+        found = versions.select("version_no", "from_seq", "to_seq", "n_deliveries")
+        assert_same_rows(found, expected)

@@ -7,11 +7,11 @@ from types import SimpleNamespace
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from barwright.days import DayRange
 from barwright.plans import loads
-from barwright.sources import csv_files, scratch
+from barwright.runtime import scratch
+from barwright.sources import csv_files
 from barwright.sources.database import EXPORT_SCHEMA, Database
 from barwright.sources.feeds import LiveFeed
 from barwright.sources.inputs import read_symbol_list
@@ -25,7 +25,8 @@ WEEK = DayRange(day(1), day(7))
 @pytest.mark.parametrize(
     ("text", "symbols"),
     [
-        ("tickers:\n  - AAA\n  - 005930\n  - ON\n  - 1.50\n  -\n", ["AAA", "005930", "ON", "1.50", None]),
+        ("tickers:\n  - AAA\n  -\n", ["AAA", None]),
+        ("tickers: [005930, 0700, ON, 1.50]", ["005930", "0700", "ON", "1.50"]),
         ("tickers:\n", []),
         ("other: 1\n", []),
         ("", []),
@@ -37,6 +38,13 @@ def test_a_yaml_symbol_list_is_read_as_written(spark, tmp_path, text, symbols):
     assert tuples(listed.select("list_pos", "symbol")) == list(enumerate(symbols))
 
 
+@pytest.mark.parametrize("text", ["- AAA", "tickers: AAA"])
+def test_a_yaml_file_of_another_shape_is_refused(spark, tmp_path, text):
+    (tmp_path / "list.yaml").write_text(text)
+    with pytest.raises(ValueError, match="under the key 'tickers'"):
+        read_symbol_list(spark, str(tmp_path / "list.yaml"))
+
+
 def test_csv_files_return_odd_symbols_and_numbers_unchanged(spark, tmp_path):
     symbols = ["007", " pad ", "ØRE B", 'a,"b"', "two\r\nlines", "back\\slash", "#hash", "null", ""]
     numbers = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e300, 5e-324, -0.0, 12.9]
@@ -88,9 +96,9 @@ def test_a_live_backfill_retries_isolates_errors_and_downloads_once(spark, store
     assert tuples(bars) == [(day(5), 10, 0, 12)] * 2
     assert [len(log.read_text()) for log in sorted(calls.iterdir())] == [3, 1, 2, 1, 1]
 
-    earlier = spark.read.parquet(feed.landing_folder).agg(F.count_distinct("seq"), F.max("seq")).first()
-    assert earlier[0] == 4
-    assert feed.deliveries(symbol_list("FINE"), WEEK).first().seq > earlier[1]
+    earlier = {row.seq for row in spark.read.parquet(feed.landing_folder).collect()}
+    assert len(earlier) == 4
+    assert feed.deliveries(symbol_list("FINE"), WEEK).first().seq > max(earlier)
 
 
 def test_a_missing_provider_library_fails_the_job(spark, tmp_path):

@@ -14,7 +14,12 @@ from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import stopped_before_commit
 from tests.support.rows import add_tickers, day, frame
 
-STORED = [(11, 1, day(-2), 9.0), (12, 1, day(2), 10.0), (13, 1, day(3), 11.0), (14, 1, day(4), 12.0)]
+STORED = [
+    (11, 1, day(-2), 9.0),
+    (12, 1, day(2), 10.0),
+    (13, 1, day(3), 11.0),
+    (14, 1, day(4), 12.0),
+]
 
 
 def stored_bars():
@@ -52,7 +57,8 @@ def test_upsert_takes_nulls_keeps_ids_and_can_be_repeated(filled):
     filled.upsert(BARS, batch())
     once = tuples(filled.read(BARS))
     assert closes(filled) == [9, 10, 99, None, 13]
-    assert_same_rows(filled.read(BARS).where("id <= 14").select("id", "dt"), [r[::2] for r in STORED])
+    kept = filled.read(BARS).where("id <= 14").select("id", "ticker_id", "dt")
+    assert_same_rows(kept, [row[:3] for row in STORED])
     filled.upsert(BARS, batch())
     assert tuples(filled.read(BARS)) == once
 
@@ -61,6 +67,7 @@ def test_a_stop_before_the_commit_changes_nothing(filled):
     with stopped_before_commit(BARS):
         filled.upsert(BARS, batch())
     assert closes(filled) == [9, 10, 11, 12]
+    assert [Path(name).parent.name for name in filled.table(BARS).unused_folders()] == ["data"]
     filled.upsert(BARS, batch())
     assert closes(filled) == [9, 10, 99, None, 13]
 
@@ -119,7 +126,8 @@ def test_created_at_is_set_once_and_a_null_key_never_conflicts(store):
     clocks = datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 2, 1, tzinfo=UTC)
     for price, now in enumerate(clocks):
         rows = [(1, day(1), day(2), model, float(price)) for model in ("ridge", None)]
-        store.upsert(FORECASTS, frame(schemas.FORECASTS, columns, *rows).select(columns.split()), now)
+        made = frame(schemas.FORECASTS, columns, *rows).select(columns.split())
+        store.upsert(FORECASTS, made, now)
     expected = [("ridge", 1.0, clocks[0]), (None, 0.0, clocks[0]), (None, 1.0, clocks[1])]
     assert_same_rows(store.read(FORECASTS).select("model_name", "y_pred", "created_at"), expected)
 

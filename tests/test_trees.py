@@ -10,7 +10,7 @@ from barwright.models import ticker_trees
 from barwright.models.examples import in_split, rmse, split_examples
 from barwright.models.ticker_trees import TickerTreeSettings
 from barwright.models.trees import TREES_PER_BLOCK, TreeSettings, errors_while_boosting
-from barwright.plans import training
+from barwright.plans import forecasting, training, tuning
 from barwright.queries import modelling
 from barwright.queries.scenario import TEST_CUTOFF, TrialStore
 from barwright.schemas import LABEL
@@ -51,7 +51,8 @@ def test_per_ticker_trees_explain_most_of_their_training_rows(spark, inputs):
     n_train = (rows.split == "train").groupby(rows.ticker_id).transform("sum")
     rows = rows[(n_train >= 30) & (rows.split != "purged")]
     result = modelling.train_boosted_trees_per_ticker(spark, inputs)
-    assert_same_rows(result.drop("y_pred"), zip(rows.ticker_id, rows.asof_date, rows.split, rows[LABEL]))
+    expected = zip(rows.ticker_id, rows.asof_date, rows.split, rows[LABEL])
+    assert_same_rows(result.drop("y_pred"), expected)
 
     found = result.toPandas()
     train = found[found.split == "train"]
@@ -65,7 +66,7 @@ def test_per_ticker_trees_explain_most_of_their_training_rows(spark, inputs):
 def test_per_ticker_trees_learn_each_tickers_own_rule(spark):
     def examples(values):
         rows = [
-            (ticker_id, day(place), value, noise, 50.0 + ticker_id * (10 if (value or 0) > 4 else 0))
+            (ticker_id, day(place), value, noise, 50.0 + 10 * ticker_id * ((value or 0) > 4))
             for ticker_id in (-1, 0, 1)
             for place, (value, noise) in enumerate(zip(values, [1.0, 7.0, 3.0] * len(values)))
         ]
@@ -78,3 +79,19 @@ def test_per_ticker_trees_learn_each_tickers_own_rule(spark):
     assert unseen.count() == 18
     assert unseen.agg(F.max(F.abs(F.col("y_pred") - F.col(LABEL)))).first()[0] < 0.01
     assert ticker_trees.fit_per_ticker(seen, settings, min_train=43).isEmpty()
+
+
+def test_each_ticker_is_forecast_by_its_better_model(spark, sample_inputs):
+    store = TrialStore(spark, sample_inputs, tables.TICKERS, tables.BARS)
+    tuned = tuning.tune_ticker_alphas(store, TEST_CUTOFF).where("is_best").toPandas()
+    made = forecasting.forecast_per_ticker(store, store.inputs.read("market_holidays"), TEST_CUTOFF)
+
+    held_out = split_examples(store.read(tables.BARS), TEST_CUTOFF).where(in_split("test"))
+    by_trees = ticker_trees.predict_per_ticker(held_out, store.read(tables.TICKER_TREE_MODELS))
+    ridge_errors, expected = dict(zip(tuned.ticker_id, tuned.rmse)), []
+    for ticker_id, rows in by_trees.toPandas().groupby("ticker_id"):
+        trees = brute_force.rmse(rows.y_pred, rows), "ticker_trees"
+        expected.append((ticker_id, *min(trees, (ridge_errors[ticker_id], "ticker_ridge"))))
+    assert_same_rows(made.select("ticker_id", "rmse", "model_name"), expected)
+    forecasts = made.drop("rmse")
+    assert_same_rows(store.read(tables.FORECASTS).select(forecasts.columns), forecasts)
