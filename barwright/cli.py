@@ -28,6 +28,7 @@ from barwright.plans import (
 )
 from barwright.queries.catalog import ready_made_queries
 from barwright.runtime.session import build_session
+from barwright.sources.csv_files import read_csv
 from barwright.sources.database import Database
 from barwright.sources.feeds import Feed, LandedFeed, LiveFeed
 from barwright.sources.inputs import Inputs, read_symbol_list
@@ -55,8 +56,11 @@ DELIVERY_STREAMS = {
 # A command has the options that its function has parameters for, required unless they default.
 OPTIONS = {
     "symbols": {"help": "symbol list: a YAML file with a 'tickers' list, or a Parquet table"},
-    "deliveries": {"help": "Parquet folder in which the provider's bars land"},
-    "live": {"action": "store_true", "help": "download from the provider into that folder"},
+    "deliveries": {"help": "folder in which the provider's bars land"},
+    "feed": {
+        "choices": ("parquet", "csv", "live"),
+        "help": "read the files that have landed there, or download into it",
+    },
     "downloads": {"help": "Parquet table of whole downloads in the provider's layout"},
     "staged": {"help": "Parquet table of typed rows that wait to be merged"},
     "holidays": {"help": "Parquet table of exchange holidays"},
@@ -100,13 +104,13 @@ def backfill(
     store: Store,
     symbols: str,
     deliveries: str,
-    live: bool = False,
+    feed: str = "parquet",
     today: date | None = None,
     years: int = 3,
 ) -> DataFrame:
     """Set up the store and load the history of listed symbols that have none."""
-    symbol_list, feed = read_symbol_list(store.spark, symbols), _feed(store, deliveries, live)
-    return _totals(loads.backfill(store, symbol_list, feed, today, years))
+    sources = read_symbol_list(store.spark, symbols), _feed(store, deliveries, feed)
+    return _totals(loads.backfill(store, *sources, today, years))
 
 
 @command
@@ -115,23 +119,22 @@ def daily(
     symbols: str,
     deliveries: str,
     logical_date: date,
-    live: bool = False,
+    feed: str = "parquet",
     source: str = schemas.DEFAULT_SOURCE,
     lookback_days: int = 1,
 ) -> DataFrame:
     """Merge the previous day's bars of all listed symbols."""
-    symbol_list, feed = read_symbol_list(store.spark, symbols), _feed(store, deliveries, live)
-    report = loads.daily_upsert(store, symbol_list, feed, logical_date, source, lookback_days)
-    return _totals(report)
+    sources = read_symbol_list(store.spark, symbols), _feed(store, deliveries, feed)
+    return _totals(loads.daily_upsert(store, *sources, logical_date, source, lookback_days))
 
 
 @command
 def catch_up(
-    store: Store, symbols: str, deliveries: str, first: date, last: date, live: bool = False
+    store: Store, symbols: str, deliveries: str, first: date, last: date, feed: str = "parquet"
 ) -> DataFrame:
     """Make up or replay the daily runs of a range of logical dates."""
-    symbol_list, feed = read_symbol_list(store.spark, symbols), _feed(store, deliveries, live)
-    return _totals(loads.catch_up(store, symbol_list, feed, DayRange(first, last)))
+    sources = read_symbol_list(store.spark, symbols), _feed(store, deliveries, feed)
+    return _totals(loads.catch_up(store, *sources, DayRange(first, last)))
 
 
 @command
@@ -180,12 +183,12 @@ def cycle(
     deliveries: str,
     holidays: str,
     logical_date: date,
-    live: bool = False,
+    feed: str = "parquet",
 ) -> DataFrame:
     """Load a day, train both models, and store the better one's forecasts."""
-    symbol_list, feed = read_symbol_list(store.spark, symbols), _feed(store, deliveries, live)
+    sources = read_symbol_list(store.spark, symbols), _feed(store, deliveries, feed)
     calendar = _read(store, holidays, schemas.HOLIDAYS)
-    return forecasting.daily_cycle(store, symbol_list, feed, calendar, logical_date)
+    return forecasting.daily_cycle(store, *sources, calendar, logical_date)
 
 
 @command
@@ -355,8 +358,12 @@ def _read(store: Store, path: str, schema: StructType) -> DataFrame:
     return store.spark.read.schema(schema).parquet(path)
 
 
-def _feed(store: Store, folder: str, live: bool) -> Feed:
-    return LiveFeed(folder) if live else LandedFeed(_read(store, folder, schemas.DELIVERIES))
+def _feed(store: Store, folder: str, kind: str) -> Feed:
+    if kind == "live":
+        return LiveFeed(folder)
+    if kind == "csv":
+        return LandedFeed(read_csv(store.spark, folder))
+    return LandedFeed(_read(store, folder, schemas.DELIVERIES))
 
 
 def _past_months(today: date | None, count: int) -> list[DayRange]:

@@ -1,19 +1,26 @@
 """Joins that stay safe when a table of keys grows or one key holds much of the other side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from barwright.runtime.scratch import checkpointed
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_VALUE = 16
+MAX_BROADCAST_BYTES = 8 * 2**20
+# What a value takes in a hash table, apart from any text.
+_BYTES_PER_VALUE = 32
+
+
+def fits_broadcast(columns: StructType) -> Column:
+    """Aggregate: whether these columns of plain values measure little enough to be broadcast."""
+    texts = (column.name for column in columns if isinstance(column.dataType, StringType))
+    text_bytes = sum(F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts)
+    return F.count("*") * (len(columns) * _BYTES_PER_VALUE) + text_bytes <= MAX_BROADCAST_BYTES
 
 
 def is_small(keys: DataFrame) -> bool:
-    """Whether a table of plain values measures little enough to be broadcast."""
-    widths = (F.coalesce(F.octet_length(keys[c].cast("string")), F.lit(0)) for c in keys.columns)
-    size = keys.agg(F.sum(sum(width + _BYTES_PER_VALUE for width in widths))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    """Measure whether a table of plain values may be broadcast."""
+    return keys.agg(fits_broadcast(keys.schema)).first()[0]
 
 
 def as_lookup(keys: DataFrame) -> DataFrame:

@@ -48,10 +48,9 @@ def offered_days(
     )
 
 
-def bars_to_load(scope: DataFrame, offered: DataFrame) -> DataFrame:
-    """The offered bars that aren't withheld, for the symbols of `scope` that aren't `skipped`."""
-    loaded = offered.join(scope, "symbol").where(~F.col("withheld") & ~F.col("skipped"))
-    return loaded.select(*BAR_KEY, *MEASURES)
+def bars_to_load(offered: DataFrame) -> DataFrame:
+    """The bars among offered days with a `ticker_id` that aren't withheld."""
+    return offered.where(~F.col("withheld")).select(*BAR_KEY, *MEASURES)
 
 
 def load_report(scope: DataFrame, offered: DataFrame) -> DataFrame:

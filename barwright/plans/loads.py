@@ -22,13 +22,16 @@ from barwright.store import Store, tables
 logger = logging.getLogger(__name__)
 
 
-def register_symbols(store: Store, entries: DataFrame, order: str = "list_pos") -> DataFrame:
-    """Add the distinct symbols that are new, with ids rising in `order`; return all tickers.
+def register_symbols(store: Store, entries: DataFrame) -> DataFrame:
+    """Add those of the distinct symbols that are new, and return all tickers.
 
-    A known ticker is never changed, not even to fill in details that it lacks.
+    Ids rise with `list_pos` if the entries have one. A known ticker is never changed, not even to
+    fill in details that it lacks.
     """
     unknown = entries.join(store.read(tables.TICKERS), "symbol", "left_anti")
-    store.insert_ignore(tables.TICKERS, unknown.orderBy(order))
+    if "list_pos" in entries.columns:
+        unknown = unknown.orderBy("list_pos")
+    store.insert_ignore(tables.TICKERS, unknown)
     return store.read(tables.TICKERS)
 
 
@@ -54,13 +57,13 @@ def backfill(
     days = DayRange.backfill(today or datetime.now(UTC).date(), years)
     listed = register_listed(store, symbol_list)
     scope = checkpointed(loading.backfill_scope(listed, store.read(tables.BARS)))
-    wanted = scope.where(~F.col("skipped")).select("symbol")
+    wanted = scope.where(~F.col("skipped")).drop("skipped")
     deliveries = feed.deliveries(wanted, days)
     if is_small(wanted):
         # Usually few symbols lack history, and the others' deliveries need not be shuffled.
         deliveries = deliveries.join(F.broadcast(wanted), "symbol", "left_semi")
-    offered = checkpointed(loading.offered_days(deliveries, days, F.min_by))
-    store.insert_ignore(tables.BARS, loading.bars_to_load(scope, offered))
+    offered = checkpointed(loading.offered_days(deliveries, days, F.min_by).join(wanted, "symbol"))
+    store.insert_ignore(tables.BARS, loading.bars_to_load(offered))
     return _log_load(store, "backfill", days, loading.load_report(scope, offered), deliveries)
 
 
@@ -141,12 +144,13 @@ def _upsert_days(
     source: str,
     unit: tuple[str, ...],
 ) -> DataFrame:
-    scope = register_listed(store, symbol_list).withColumn("skipped", F.lit(False))
-    deliveries = feed.deliveries(scope, days)
-    offered = checkpointed(loading.offered_days(deliveries, days, F.max_by, unit))
-    bars = loading.bars_to_load(scope, offered).withColumn("source", F.lit(source))
-    store.upsert(tables.BARS, bars)
-    return _log_load(store, job, days, loading.load_report(scope, offered), deliveries)
+    listed = register_listed(store, symbol_list)
+    deliveries = feed.deliveries(listed, days)
+    latest = loading.offered_days(deliveries, days, F.max_by, unit)
+    offered = checkpointed(latest.join(listed, "symbol"))
+    store.upsert(tables.BARS, loading.bars_to_load(offered).withColumn("source", F.lit(source)))
+    report = loading.load_report(listed.withColumn("skipped", F.lit(False)), offered)
+    return _log_load(store, job, days, report, deliveries)
 
 
 def _log_load(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.days import DayRange
+from barwright.functions.dates import leading_date
 from barwright.operators import frames, loading, normalize, symbols
 from barwright.operators.joins import as_lookup
 from barwright.plans import loads
@@ -46,9 +47,9 @@ def landed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Land the deliveries as CSV files, and read back the listed symbols' backfill range."""
     inputs, landing = Inputs(spark, folder), scratch_folder(spark, "csv")
     csv_files.write_csv(inputs.read("provider_bars"), landing)
-    records = csv_files.read_csv(spark, landing, BACKFILL_DAYS)
-    listed = as_lookup(_listed(inputs).select("symbol"))
-    return records.join(listed, "symbol", "left_semi").select(*records.columns)
+    records = normalize.dated_within(csv_files.read_csv(spark, landing), BACKFILL_DAYS)
+    wanted = records.join(as_lookup(_listed(inputs).select("symbol")), "symbol", "left_semi")
+    return wanted.select("seq", "symbol", leading_date(F.col("bar_date")).alias("dt"), *MEASURES)
 
 
 def backfill_report(spark: SparkSession, folder: str) -> DataFrame:

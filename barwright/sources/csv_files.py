@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.days import DayRange
-from barwright.functions.dates import leading_date
+from barwright.operators.merge import with_columns_of
 from barwright.operators.normalize import standard_columns
-from barwright.schemas import DOUBLE, LONG, MEASURES, PROVIDER_HEADINGS, STRING, struct
+from barwright.schemas import DELIVERIES, DOUBLE, LONG, MEASURES, PROVIDER_HEADINGS, STRING, struct
 
 CSV_SCHEMA = struct(
     seq=LONG, symbol=STRING, Date=STRING, **dict.fromkeys(PROVIDER_HEADINGS.values(), DOUBLE)
@@ -38,16 +37,12 @@ def write_csv(deliveries: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, folder: str, days: DayRange) -> DataFrame:
-    """The records dated within `days`, with the measures under their standard names.
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all files as deliveries, with their values as they were written.
 
     A file whose header differs from `CSV_SCHEMA` fails the read rather than swapping prices.
     """
     records = spark.read.options(**CSV_DIALECT).csv(
         folder, schema=CSV_SCHEMA, enforceSchema=False, mode="FAILFAST"
     )
-    return (
-        standard_columns(records.fillna({"symbol": ""}))
-        .select("seq", "symbol", leading_date(F.col("bar_date")).alias("dt"), *MEASURES)
-        .where(days.covers("dt"))
-    )
+    return with_columns_of(standard_columns(records.fillna({"symbol": ""})), DELIVERIES)

@@ -7,13 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.operators import ids, merge
-from barwright.operators.constraints import all_present, with_defaults
+from barwright.operators import merge
 from barwright.runtime.files import Location
 from barwright.runtime.scratch import checkpointed
-from barwright.runtime.session import concurrently
-from barwright.schemas import DEFAULT_SOURCE
 from barwright.store import checks, tables
+from barwright.store.batch import Batch
 from barwright.store.table import Extent, Table, TableSpec
 
 
@@ -46,17 +44,18 @@ class Store:
         for spec in tables.CORE:
             self.table(spec).create()
 
-    def insert_ignore(self, spec: TableSpec, batch: DataFrame, now: datetime | None = None) -> None:
-        """Insert the rows whose key is new. Their ids rise in the order of a sorted batch."""
-        table = self.table(spec)
-        batch, extent, next_id = self._prepare(table, batch, now)
-        if extent:
-            table.append(merge.new_rows(table.read(extent), batch, spec.key), extent, next_id)
+    def insert_ignore(self, spec: TableSpec, rows: DataFrame, now: datetime | None = None) -> None:
+        """Insert the rows whose key is new. If the rows are sorted, ids rise in their order."""
+        batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
+        if batch.extent:
+            rivals, _ = batch.split_stored()
+            fresh = merge.new_rows(rivals, batch.rows, spec.key)
+            batch.table.append(fresh, batch.extent, batch.next_id)
 
     def upsert(
         self,
         spec: TableSpec,
-        batch: DataFrame,
+        rows: DataFrame,
         now: datetime | None = None,
         newer_by: str | None = None,
     ) -> None:
@@ -64,17 +63,12 @@ class Store:
 
         With `newer_by`, a stored row only gives way to one that is higher in that column.
         """
-        table = self.table(spec)
-        batch, extent, next_id = self._prepare(table, batch, now)
-        if not extent:
-            return
-        stored, matchable = table.read(extent), all_present(spec.key)
-        keep = (spec.id_column, "created_at")
-        merged = merge.upsert(stored.where(matchable), batch, spec.key, keep, newer_by)
-        if not set(spec.key) <= set(spec.required):
-            # Any number of rows may share a key with a null, and an outer join can't split them.
-            merged = merged.unionByName(stored.where(~matchable))
-        table.replace(merged, extent, next_id)
+        batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
+        if batch.extent:
+            rivals, bystanders = batch.split_stored()
+            keep = (spec.id_column, "created_at")
+            merged = merge.upsert(rivals, batch.rows, spec.key, keep, newer_by)
+            batch.table.replace(merged, batch.extent, batch.next_id, keeping=bystanders)
 
     def bulk_load(self, spec: TableSpec, rows: DataFrame) -> None:
         """Fill an empty table with rows that bring their own ids. A filled one is left alone."""
@@ -96,21 +90,3 @@ class Store:
 
     def _tickers_for(self, spec: TableSpec) -> DataFrame | None:
         return self.read(tables.TICKERS) if spec.checks_ticker else None
-
-    def _prepare(
-        self, table: Table, batch: DataFrame, now: datetime | None
-    ) -> tuple[DataFrame, Extent, int]:
-        """Compute the batch once, check it, and give it defaults and unused ids."""
-        spec = table.spec
-        given = [c for c in spec.schema.names if c in batch.columns and c != spec.id_column]
-        slotted = ids.with_slots(batch.select(*given))
-        batch, next_id = concurrently(self.spark, lambda: checkpointed(slotted), table.next_id)
-        aggregates = table.extent_aggregates() + ids.slot_aggregates()
-        measured = checks.inspect(spec, batch, self._tickers_for(spec), ids.SLOT, aggregates)
-        block = ids.IdBlock.measured(measured, next_id)
-        defaults = {
-            "source": F.lit(DEFAULT_SOURCE),
-            "created_at": F.lit(now) if now else F.current_timestamp(),
-            spec.id_column: block.id_of_slot(),
-        }
-        return with_defaults(batch, spec.schema, defaults), Extent.measured(measured), block.end

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ MAX_FOLDERS_PER_PERIOD = 32
 
 # Rows for more partitions than this are regrouped first, or each task would write many tiny files.
 _MAX_FAN_OUT = 4
-_WRITERS_PER_PERIOD = 8
+_LANES_PER_PERIOD = 8
 _UNDATED = "all"
 
 
@@ -45,8 +46,8 @@ class ConcurrentWriteError(RuntimeError):
 class TableSpec:
     """What a table holds and which rules its rows obey.
 
-    `date_column` partitions the table. It is never null, and where there is a `key` the key
-    decides it, so an update never moves a row. `id_column` is filled in when a row is inserted.
+    `date_column` partitions the table. It is never null and the `key` decides it, so an update
+    never moves a row. `id_column` is filled in when a row is inserted.
     With `checks_ticker`, the `ticker_id` of every written row must be registered.
     """
 
@@ -116,7 +117,7 @@ class Table:
         manifest = self._manifest
         if manifest.next_id or not (manifest.adopted and self.spec.id_column):
             return manifest.next_id or 1
-        highest = self._scan([manifest.adopted]).agg(F.max(self.spec.id_column)).first()[0]
+        highest = self._scan(manifest.adopted).agg(F.max(self.spec.id_column)).first()[0]
         return max(highest or 0, 0) + 1
 
     def create(self) -> None:
@@ -163,30 +164,39 @@ class Table:
         Naming the `extent` that the rows lie in can save a shuffle.
         """
         folders = dict(self._manifest.folders)
-        for period, written in self._write(rows, extent).items():
+        for period, written in self._write(self._grouped(rows, extent)).items():
             folders[period] = folders.get(period, []) + written
         self._commit(folders=folders, next_id=next_id or self._manifest.next_id)
         crowded = Extent(frozenset(p for p in folders if len(folders[p]) > MAX_FOLDERS_PER_PERIOD))
         if crowded:
             self.replace(self.read(crowded).hint("rebalance"), crowded)
 
-    def replace(self, rows: DataFrame, extent: Extent, next_id: int | None = None) -> None:
-        """Put `rows`, which lie within `extent`, in the place of all stored rows within it."""
+    def replace(
+        self,
+        rows: DataFrame,
+        extent: Extent,
+        next_id: int | None = None,
+        keeping: DataFrame | None = None,
+    ) -> None:
+        """Put `rows`, which lie within `extent`, in the place of all stored rows within it.
+
+        `keeping` are stored rows that stay. They come grouped by partition, so aren't shuffled.
+        """
         manifest = self._manifest
+        parts = [self._grouped(rows, extent), *([] if keeping is None else [keeping])]
         if extent.days and manifest.grain != "day":
             other_days = ~extent.days.covers(self.spec.date_column)
-            carried_over = self._read_periods(extent.periods).where(other_days)
-            rows = rows.select(*self.spec.schema.names).unionByName(carried_over)
+            parts.append(self._read_periods(extent.periods).where(other_days))
         kept = {p: folders for p, folders in manifest.folders.items() if p not in extent.periods}
         self._commit(
-            folders=kept | self._write(rows, extent),
+            folders=kept | self._write(*parts),
             superseded=sorted({*manifest.superseded, *extent.periods}) if manifest.adopted else [],
             next_id=next_id or manifest.next_id,
         )
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        folders = self._write(rows, None)
+        folders = self._write(self._grouped(rows, None))
         self._commit(folders=folders, next_id=self.next_id(), adopted=None, superseded=[])
 
     def unused_folders(self) -> list[str]:
@@ -212,39 +222,51 @@ class Table:
         listed = ", ".join(f"{kind} '{period}'" for period in sorted(periods))
         return F.expr(f"{self._period_sql()} IN ({listed})")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return local_frame(self.spark, [], self.spec.schema)
+    def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def _read_periods(self, periods: frozenset[str] | None) -> DataFrame:
-        manifest = self._manifest
-        wanted = [p for p in manifest.folders if periods is None or p in periods]
-        rows = self._scan([f"{self.path}/{name}" for p in wanted for name in manifest.folders[p]])
-        if not manifest.adopted or (periods is not None and periods <= {*manifest.superseded}):
+        folders = self._manifest.folders
+        wanted = (period for period in folders if periods is None or period in periods)
+        paths = [f"{self.path}/{name}" for period in wanted for name in folders[period]]
+        parts = [self._scan(*paths) if paths else None, self._read_adopted(periods)]
+        present = [part for part in parts if part is not None]
+        if not present:
+            return local_frame(self.spark, [], self.spec.schema)
+        return reduce(DataFrame.union, present)
+
+    def _read_adopted(self, periods: frozenset[str] | None) -> DataFrame | None:
+        path, superseded = self._manifest.adopted, set(self._manifest.superseded)
+        if not path or (periods is not None and periods <= superseded):
+            return None
+        rows = self._scan(path).select(*self.spec.schema.names)
+        if periods is None:
+            return rows.where(~self._in_periods(superseded)) if superseded else rows
+        if self.spec.date_column:
+            # Unlike the list of periods, a plain bound reaches the Parquet reader.
+            rows = rows.where(F.col(self.spec.date_column) >= F.lit(min(periods)).cast("date"))
+        return rows.where(self._in_periods(periods - superseded))
+
+    def _grouped(self, rows: DataFrame, extent: Extent | None) -> DataFrame:
+        """The rows, spread over tasks so that each task writes to few partitions."""
+        spec = self.spec
+        if not spec.date_column or (extent is not None and len(extent.periods) <= _MAX_FAN_OUT):
             return rows
-        adopted = self._scan([manifest.adopted])
-        if periods is not None:
-            adopted = adopted.where(self._in_periods(periods - {*manifest.superseded}))
-            if self.spec.date_column:
-                # Unlike the test above, a plain bound reaches the Parquet reader.
-                earliest = F.lit(min(periods)).cast("date")
-                adopted = adopted.where(F.col(self.spec.date_column) >= earliest)
-        elif manifest.superseded:
-            adopted = adopted.where(~self._in_periods(manifest.superseded))
-        return rows.unionByName(adopted)
-
-    def _write(self, rows: DataFrame, extent: Extent | None) -> dict[str, list[str]]:
+        series = (name for name in spec.key if name != spec.date_column)
+        groups = {"period": self._period(), "lane": F.pmod(F.xxhash64(*series), _LANES_PER_PERIOD)}
+        # Adaptive execution splits large groups further and merges small ones.
+        return rows.withColumns(groups).hint("rebalance", *groups)
+
+    def _write(self, *parts: DataFrame) -> dict[str, list[str]]:
         """Write rows to a fresh folder, sorted by key, and return its subfolder for each period."""
-        spec, write = self.spec, uuid.uuid4().hex
-        rows = rows.select(*spec.schema.names, self._period().alias("period"))
-        if spec.date_column and (extent is None or len(extent.periods) > _MAX_FAN_OUT):
-            # Adaptive execution splits large groups further and merges small ones.
-            series = (name for name in spec.key if name != spec.date_column)
-            rows = rows.withColumn("writer", F.pmod(F.xxhash64(*series), _WRITERS_PER_PERIOD))
-            rows = rows.hint("rebalance", "period", "writer").drop("writer")
-        writer = rows.sortWithinPartitions("period", *spec.key).write.partitionBy("period")
-        writer.parquet(f"{self.path}/data/{write}")
+        write = uuid.uuid4().hex
+        (
+            reduce(DataFrame.union, (part.select(*self.spec.schema.names) for part in parts))
+            .withColumn("period", self._period())
+            .sortWithinPartitions("period", *self.spec.key)
+            .write.partitionBy("period")
+            .parquet(f"{self.path}/data/{write}")
+        )
         return {period: [folder] for period, folder in self._folders_in(write).items()}
 
     def _folders_in(self, write: str) -> dict[str, str]:

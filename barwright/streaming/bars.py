@@ -48,7 +48,7 @@ def ingest(store: Store, deliveries: DataFrame) -> DataFrame:
     def merge_usable() -> DataFrame:
         usable = usable_bars(deliveries).drop("fetched_at")
         latest = checkpointed(last_per_key(usable, DELIVERY_KEY))
-        tickers = register_symbols(store, latest.select("symbol").distinct(), order="symbol")
+        tickers = register_symbols(store, latest.select("symbol").distinct())
         bars = resolve_ticker_ids(latest, tickers)
         store.upsert(tables.BARS, bars, newer_by="seq")
         return bars

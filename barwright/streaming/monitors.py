@@ -14,6 +14,7 @@ from barwright.operators.merge import new_rows
 from barwright.operators.normalize import usable_bars
 from barwright.runtime.scratch import checkpointed
 from barwright.store import Store, TableSpec, tables
+from barwright.store.table import Extent
 from barwright.streaming import runner
 
 
@@ -30,9 +31,13 @@ class Monitor:
         ledger = store.table(self.ledger)
         summary = store.table(self.summary, like=ledger)
         rows = checkpointed(rows.select(*self.ledger.schema.names).distinct())
-        extent = ledger.extent_of(rows)
+        # Rows are numbered as they arrive, so a lower bound skips most of the ledger's files.
+        number = F.col(self.ledger.key[-1])
+        found = rows.agg(*ledger.extent_aggregates(), F.min(number).alias("lowest")).first()
+        extent = Extent.measured(found)
         if extent:
-            ledger.append(new_rows(ledger.read(extent), rows, self.ledger.key), extent)
+            seen = ledger.read(extent).where(number >= found["lowest"])
+            ledger.append(new_rows(seen, rows, self.ledger.key), extent)
             summary.replace(self.summarize(ledger.read(extent)), extent)
 
 

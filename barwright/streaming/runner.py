@@ -32,7 +32,7 @@ def replay(spark: SparkSession, archive: str, schema: StructType, n_batches: int
         archive = scratch_folder(spark, "landing")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(archive)
         rows = reader.parquet(archive)
-    return read_landing(spark, archive, schema, max(len(rows.inputFiles()) // n_batches, 1))
+    return read_landing(spark, archive, schema, math.ceil(len(rows.inputFiles()) / n_batches))
 
 
 def start(

@@ -8,8 +8,10 @@ from barwright import cli
 from barwright.operators.symbols import with_symbols
 from barwright.queries.scenario import TRAINING_VALUES
 from barwright.queries.sql import plain_sql
+from barwright.sources.csv_files import write_csv
 from barwright.store import tables
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.rows import deliveries, delivery
 
 
 @pytest.fixture
@@ -54,6 +56,14 @@ def test_a_new_store_goes_from_backfill_to_training_table(run, store, sample_inp
     assert n_exported == store.read(tables.BARS).where("dt >= '2025-09-01'").count() > 0
 
 
+def test_a_backfill_reads_a_yaml_list_and_csv_files(run, store, tmp_path):
+    (tmp_path / "list.yaml").write_text("tickers: [007]")
+    write_csv(deliveries(delivery(1, "007", 1, 9.5), delivery(2, "7", 1, 1.0)), f"{tmp_path}/csv")
+    sources = f"--symbols {tmp_path}/list.yaml --deliveries {tmp_path}/csv --feed csv"
+    run("backfill {store} --today 2024-01-01 " + sources)
+    assert_same_rows(store.read(tables.BARS).select("adj_close", "open"), [(9.5, 0.0)])
+
+
 def test_a_bulk_loaded_store_publishes_and_streams(run, spark, store, sample_inputs, tmp_path):
     run("bulk-load {store} --grain year --inputs " + sample_inputs)
     for _ in range(2):

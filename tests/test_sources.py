@@ -46,12 +46,12 @@ def test_a_yaml_file_of_another_shape_is_refused(spark, tmp_path, text):
 
 
 def test_csv_files_return_odd_symbols_and_numbers_unchanged(spark, tmp_path):
-    symbols = ["007", " pad ", "ØRE B", 'a,"b"', "two\r\nlines", "back\\slash", "#hash", "null", ""]
+    symbols = ["007", " pad ", "ØRE B", 'a,"b"', "two\r\nlines", "back\\slash", "#a\rb", "null", ""]
     numbers = [None, math.nan, math.inf, -math.inf, 0.1 + 0.2, 1e300, 5e-324, -0.0, 12.9]
     records = list(zip(range(9), symbols, numbers))
     landed = deliveries(*(delivery(seq, symbol, 1, number) for seq, symbol, number in records))
     csv_files.write_csv(landed.repartition(3), str(tmp_path))
-    read_back = csv_files.read_csv(spark, str(tmp_path), WEEK)
+    read_back = csv_files.read_csv(spark, str(tmp_path))
     assert_same_rows(read_back.select("seq", "symbol", "adj_close"), records, tolerance=0)
 
 
@@ -59,14 +59,14 @@ def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
     header = "seq,symbol,Date,Close,High,Low,Open,Adj Close,Volume"
     (tmp_path / "bars.csv").write_text(f"{header}\n1,A,2024-01-01,1,2,3,4,5,6\n")
     with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, str(tmp_path), WEEK).collect()
+        csv_files.read_csv(spark, str(tmp_path)).collect()
 
 
 def test_csv_files_may_end_their_lines_either_way(spark, tmp_path):
     lines = [",".join(csv_files.CSV_SCHEMA.names), "1,A,2024-01-01,1,2,3,4,5,6", ""]
     (tmp_path / "unix.csv").write_bytes("\n".join(lines).encode())
     (tmp_path / "windows.csv").write_bytes("\r\n".join(lines).encode())
-    assert tuples(csv_files.read_csv(spark, str(tmp_path), WEEK).select("volume")) == [(6,), (6,)]
+    assert tuples(csv_files.read_csv(spark, str(tmp_path)).select("volume")) == [(6,), (6,)]
 
 
 def test_a_live_backfill_retries_isolates_errors_and_downloads_once(spark, store, tmp_path):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barwright import schemas
 from barwright.days import DayRange
+from barwright.operators import joins
 from barwright.plans import maintenance
 from barwright.store import ConcurrentWriteError, ConstraintError, Store, grain_for, tables
 from barwright.store import table as table_module
@@ -35,6 +36,12 @@ def closes(store):
     return [close for _, close in sorted(tuples(store.read(BARS).select("dt", "close")))]
 
 
+@pytest.fixture(params=["few keys", "many keys"])
+def either_join(request, monkeypatch):
+    if request.param == "many keys":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture(params=["loaded", "adopted"])
 def filled(request, store, tmp_path):
     add_tickers(store, AAA=1)
@@ -46,14 +53,14 @@ def filled(request, store, tmp_path):
     return store
 
 
-def test_insert_ignore_keeps_stored_rows_and_fills_in_the_default_source(filled):
+def test_insert_ignore_keeps_stored_rows_and_fills_in_the_default_source(filled, either_join):
     for _ in range(2):
         filled.insert_ignore(BARS, batch())
         assert closes(filled) == [9, 10, 11, 12, 13]
     assert tuples(filled.read(BARS).where("id > 14").select("source")) == [("yfinance",)]
 
 
-def test_upsert_takes_nulls_keeps_ids_and_can_be_repeated(filled):
+def test_upsert_takes_nulls_keeps_ids_and_can_be_repeated(filled, either_join):
     filled.upsert(BARS, batch())
     once = tuples(filled.read(BARS))
     assert closes(filled) == [9, 10, 99, None, 13]
@@ -120,7 +127,7 @@ def test_a_batch_that_breaks_a_rule_is_refused_whole(store, rows, complaint):
     assert closes(store) == []
 
 
-def test_created_at_is_set_once_and_a_null_key_never_conflicts(store):
+def test_created_at_is_set_once_and_a_null_key_never_conflicts(store, either_join):
     add_tickers(store, AAA=1)
     columns = "ticker_id dt target_date model_name y_pred"
     clocks = datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 2, 1, tzinfo=UTC)

@@ -13,10 +13,11 @@ from barwright.models.trees import TREES_PER_BLOCK, TreeSettings, errors_while_b
 from barwright.plans import forecasting, training, tuning
 from barwright.queries import modelling
 from barwright.queries.scenario import TEST_CUTOFF, TrialStore
+from barwright.queries.sql import plain_sql
 from barwright.schemas import LABEL
 from barwright.store import tables
 from tests.support import brute_force
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.rows import day, frame
 
 
@@ -81,17 +82,20 @@ def test_per_ticker_trees_learn_each_tickers_own_rule(spark):
     assert ticker_trees.fit_per_ticker(seen, settings, min_train=43).isEmpty()
 
 
-def test_each_ticker_is_forecast_by_its_better_model(spark, sample_inputs):
-    store = TrialStore(spark, sample_inputs, tables.TICKERS, tables.BARS)
+def test_each_ticker_is_forecast_by_its_better_model(spark, awkward_inputs):
+    store = TrialStore(spark, awkward_inputs, tables.TICKERS, tables.BARS)
     tuned = tuning.tune_ticker_alphas(store, TEST_CUTOFF).where("is_best").toPandas()
     made = forecasting.forecast_per_ticker(store, store.inputs.read("market_holidays"), TEST_CUTOFF)
 
     held_out = split_examples(store.read(tables.BARS), TEST_CUTOFF).where(in_split("test"))
     by_trees = ticker_trees.predict_per_ticker(held_out, store.read(tables.TICKER_TREE_MODELS))
     ridge_errors, expected = dict(zip(tuned.ticker_id, tuned.rmse)), []
+    current = run_sql(awkward_inputs, brute_force.forecastable(plain_sql("latest_features")))
+    by_trees = by_trees.where(F.col("ticker_id").isin(current["ticker_id"].to_pylist()))
     for ticker_id, rows in by_trees.toPandas().groupby("ticker_id"):
         trees = brute_force.rmse(rows.y_pred, rows), "ticker_trees"
         expected.append((ticker_id, *min(trees, (ridge_errors[ticker_id], "ticker_ridge"))))
+    assert expected
     assert_same_rows(made.select("ticker_id", "rmse", "model_name"), expected)
     forecasts = made.drop("rmse")
     assert_same_rows(store.read(tables.FORECASTS).select(forecasts.columns), forecasts)
