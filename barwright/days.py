@@ -9,6 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import date_literal
+
 DAYS_PER_YEAR = 365
 ONE_DAY = timedelta(days=1)
 
@@ -44,12 +46,14 @@ class DayRange:
         """The first day after the range."""
         return self.last + ONE_DAY
 
+    @property
+    def n_days(self) -> int:
+        """How many days the range has."""
+        return (self.last - self.first).days + 1
+
     def covers(self, column: str) -> Column:
         """Whether the date in `column` lies in the range."""
-        return F.col(column).between(self.first, self.last)
-
-    def __len__(self) -> int:
-        return (self.end - self.first).days
+        return F.col(column).between(date_literal(self.first), date_literal(self.last))
 
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"

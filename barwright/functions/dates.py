@@ -1,5 +1,7 @@
 """Reading dates from text and timestamps, and counting in weekdays."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ FRIDAY, SATURDAY = 4, 5
 EPOCH_WEEKDAY = 3
 
 
+def date_literal(day: date) -> Column:
+    """The day as a constant. `F.lit` shifts or refuses days before the Gregorian reform."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def leading_date(text: Column) -> Column:
     """The yyyy-MM-dd date that the text starts with, or null.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwright.functions.dates import date_literal
 from barwright.operators.features import LONG_WINDOW, history, reach, training_rows
 from barwright.operators.joins import as_lookup
 from barwright.schemas import BAR_KEY, LABEL, TRAINING_KEY
@@ -22,7 +23,7 @@ def surrounding_bars(bars: DataFrame, changed: DataFrame) -> DataFrame:
     earliest = starts.agg(F.min("first_change")).first()[0]
     if earliest is None:
         return bars.limit(0)
-    recent = bars.where(day >= F.date_sub(F.lit(earliest), LOOK_BACK_DAYS))
+    recent = bars.where(day >= F.date_sub(date_literal(earliest), LOOK_BACK_DAYS))
     near = recent.join(starts, "ticker_id").where(day >= since)
     looked_back = near.where(day < F.col("first_change")).groupBy("ticker_id").count()
     short = starts.join(looked_back.where(F.col("count") >= LONG_WINDOW), "ticker_id", "left_anti")

@@ -9,10 +9,11 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+import barwright
 from barwright.runtime.files import Location
 from barwright.runtime.scratch import scratch_folder
 
-_PACKAGE = Path(__file__).parent
+_PACKAGE = Path(barwright.__file__).parent
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _lock = threading.Lock()
 

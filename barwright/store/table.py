@@ -34,7 +34,7 @@ _UNDATED = "all"
 
 def grain_for(n_bytes: int, days: DayRange) -> str:
     """The finest grain at which that much data over those days still fills its partitions."""
-    per_day = n_bytes / len(days)
+    per_day = n_bytes / days.n_days
     return next((g for g, span in GRAINS.items() if span * per_day >= MIN_PARTITION_BYTES), "year")
 
 
@@ -147,7 +147,7 @@ class Table:
     def extent_of_days(self, days: DayRange) -> Extent:
         """The part of this table that holds a range of days."""
         day = F.date_add(F.lit(days.first), F.col("id").cast("int")).alias(self.spec.date_column)
-        return self.extent_of(self.spark.range(len(days)).select(day))
+        return self.extent_of(self.spark.range(days.n_days).select(day))
 
     def read(self, extent: Extent | None = None) -> DataFrame:
         """The stored rows, or those within `extent`. Other partitions are not even listed."""

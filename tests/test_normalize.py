@@ -28,7 +28,7 @@ def test_a_symbol_without_a_ticker_fails_to_resolve(spark):
 
 def test_day_ranges():
     assert DayRange.backfill(date(2025, 9, 6), 3) == DayRange(date(2022, 9, 7), date(2025, 9, 6))
-    assert len(DayRange.backfill(date(2025, 9, 6), 3)) == 1096
+    assert DayRange.backfill(date(2025, 9, 6), 3).n_days == 1096
     assert DayRange.daily(date(2024, 3, 1)) == DayRange(date(2024, 2, 29), date(2024, 2, 29))
     assert months_before(date(2024, 2, 1), 2) == [DayRange.month(2023, 12), DayRange.month(2024, 1)]
     with pytest.raises(ValueError):

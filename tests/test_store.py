@@ -107,6 +107,15 @@ def test_a_table_keeps_the_grain_it_was_created_with(spark, tmp_path, grain):
     assert table.read(table.extent_of_days(DayRange(day(1), day(4)))).count() == 3
 
 
+def test_dates_at_the_ends_of_the_calendar_are_stored(store):
+    add_tickers(store, AAA=1)
+    # The Julian calendar, which parts of the JVM still use, has no 10 October 1582.
+    for days in ([date.min, date.max], [date(1582, 10, 10)]):
+        for close in (1.0, 2.0):
+            store.upsert(BARS, batch(*((1, dt, close) for dt in days)))
+    assert closes(store) == [2, 2, 2]
+
+
 def test_more_data_gets_a_finer_grain():
     days = DayRange.backfill(date(2025, 1, 1), years=3)
     assert [grain_for(size, days) for size in (0, 10**10, 10**14)] == ["year", "month", "day"]
