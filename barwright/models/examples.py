@@ -22,11 +22,15 @@ class Model(Protocol):
         """Write the model to a new folder."""
 
 
-class Settings(Protocol):
-    """The hyperparameters of one kind of model, as a dataclass."""
+class Hyperparameters(Protocol):
+    """A dataclass with the hyperparameters of one kind of model."""
 
     model_name: ClassVar[str]
 
+
+class Settings(Hyperparameters, Protocol):
+    """The hyperparameters of a model for all tickers."""
+
     def fit(self, examples: DataFrame) -> Model:
         """Fit a model to all the given examples, of which there must be some."""
 

@@ -7,6 +7,7 @@ Spark spreads the tickers over tasks instead, and each history is boosted in mem
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from barwright.schemas import DOUBLE, FEATURES, LABEL, TICKER_TREE_MODELS, TRAIN
 class TickerTreeSettings:
     """The hyperparameters that all tickers' ensembles share."""
 
+    model_name: ClassVar[str] = "ticker_trees"
     n_trees: int = 20
     depth: int = 3
     learning_rate: float = 0.25

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.dates import utc_date
 from barwright.functions.text import label_if_true
+from barwright.operators.scoring import bars_since
 from barwright.schemas import BAR_KEY
 
 
@@ -19,7 +20,7 @@ def timing_faults(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     }
     fault = F.explode(F.array(label_if_true(faults))).alias("fault")
     return (
-        forecasts.join(_base_days(forecasts, bars), [*BAR_KEY])
+        forecasts.join(_base_days(forecasts, bars_since(bars, forecasts, "dt")), [*BAR_KEY])
         .select(F.col("id").alias("forecast_id"), fault, "ticker_id", "model_name")
         .where(F.isnotnull("fault"))
     )
@@ -27,6 +28,7 @@ def timing_faults(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
 
 def forecast_coverage(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """For each model and trading day in its span, the share of that day's tickers it forecast."""
+    bars = bars_since(bars, forecasts, "target_date")
     targets = forecasts.where(F.isnotnull("model_name")).select(
         "model_name", "ticker_id", F.col("target_date").alias("dt")
     )

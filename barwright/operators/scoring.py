@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numbers import is_finite, root_mean_square
+from barwright.schemas import BAR_KEY
 
 # Scores this close, relative to the lowest, are tied; the order of summing must not pick a winner.
 TIE_TOLERANCE = 1e-9
@@ -14,9 +15,18 @@ ROLLING_WINDOW = 20
 _TRACK_RECORD = ("ticker_id", "model_name")
 
 
+def bars_since(bars: DataFrame, forecasts: DataFrame, day: str) -> DataFrame:
+    """The bars from the earliest `day` of the forecasts on.
+
+    Histories reach back much further than forecasts do, and this keeps the rest out of a join.
+    """
+    return bars.where(F.col("dt") >= forecasts.agg(F.min(day)).scalar())
+
+
 def with_true_close(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """The forecasts whose target day has an adjusted close, which is added as `true_close`."""
-    realized = bars.where(F.isnotnull("adj_close")).select(
+    priced = bars_since(bars, forecasts, "target_date").where(F.isnotnull("adj_close"))
+    realized = priced.select(
         "ticker_id", F.col("dt").alias("target_date"), F.col("adj_close").alias("true_close")
     )
     return forecasts.join(realized, ["ticker_id", "target_date"])
@@ -93,13 +103,14 @@ def weekly_errors(scored: DataFrame) -> DataFrame:
     )
 
 
-def against_last_price(scored: DataFrame, bars: DataFrame) -> DataFrame:
+def against_last_price(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """Each model's monthly RMSE beside that of repeating the last price, and its `hit_rate`."""
-    bases = bars.where(is_finite("adj_close")).select("ticker_id", "dt", "adj_close")
+    bases = bars_since(bars, forecasts, "dt").where(is_finite("adj_close"))
     forecast_move = F.col("y_pred") - F.col("adj_close")
     true_move = F.col("true_close") - F.col("adj_close")
     return (
-        scored.join(bases, ["ticker_id", "dt"])
+        scored_forecasts(forecasts, bars)
+        .join(bases.select(*BAR_KEY, "adj_close"), [*BAR_KEY])
         .groupBy("model_name", F.trunc("target_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("n_scored"),

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.days import months_before
 from barwright.functions.numbers import root_mean_square
-from barwright.models import ridge, ticker_trees
 from barwright.models.examples import Model, can_forecast, in_split
 from barwright.models.ridge import RidgeSettings
 from barwright.models.trees import TreeSettings
@@ -55,8 +54,7 @@ def forecast(
 ) -> DataFrame:
     """Forecast every ticker's next session, store the forecasts under `run`, and return them."""
     inputs = forecast_inputs(store.read(tables.BARS), store.read(tables.TICKERS), holidays)
-    origin = {"model_name": F.lit(run.settings.model_name), "run_id": F.lit(run.run_id)}
-    forecasts = model.predict(inputs.where(can_forecast())).withColumns(origin)
+    forecasts = model.predict(inputs.where(can_forecast())).withColumns(_origin(run))
     forecasts = checkpointed(forecasts.select(*_MADE.names))
     store.upsert(tables.FORECASTS, forecasts, now)
     return forecasts
@@ -108,32 +106,32 @@ def forecast_per_ticker(
     Tickers without such examples, or with too few before it, are left to the pooled models.
     """
     examples = training.stored_examples(store, cutoff)
-    ridges, ensembles = concurrently(
-        store.spark,
-        lambda: training.train_ticker_ridges(store, examples),
-        lambda: training.train_ticker_trees(store, examples),
-    )
+    ridges = training.train_ticker_ridges(store, examples)
+    ensembles = training.train_ticker_trees(store, examples)
     newest = forecast_inputs(store.read(tables.BARS), store.read(tables.TICKERS), holidays)
     held_out = examples.where(in_split("test")).select("ticker_id", *FEATURES, LABEL)
     upcoming = newest.where(can_forecast())
     rows = checkpointed(held_out.unionByName(upcoming, allowMissingColumns=True))
-    entries = _contest_entries(ridge.predict_per_ticker(rows, ridges), "ticker_ridge").unionByName(
-        _contest_entries(ticker_trees.predict_per_ticker(rows, ensembles), "ticker_trees")
-    )
+    entries = _contest_entries(ridges, rows).unionByName(_contest_entries(ensembles, rows))
     winners = checkpointed(first_per_key(entries, ["ticker_id"], F.struct("rmse", "model_name")))
     store.upsert(tables.FORECASTS, winners, now)
     return winners
 
 
-def _contest_entries(predicted: DataFrame, model_name: str) -> DataFrame:
+def _contest_entries(models: training.TickerModels, rows: DataFrame) -> DataFrame:
     """Each ticker's forecast from its one unlabelled row, and the RMSE over its labelled rows."""
     return (
-        predicted.groupBy("ticker_id")
+        models.predict(rows)
+        .groupBy("ticker_id")
         .agg(
             *(F.max(name).alias(name) for name in ("dt", "target_date")),
-            F.lit(model_name).alias("model_name"),
             F.max_by("y_pred", "dt").alias("y_pred"),
             root_mean_square(F.col("y_pred") - F.col(LABEL)).alias("rmse"),
         )
         .dropna()
+        .withColumns(_origin(models.run))
     )
+
+
+def _origin(run: Run) -> dict[str, Column]:
+    return {"model_name": F.lit(run.settings.model_name), "run_id": F.lit(run.run_id)}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
@@ -11,12 +11,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from barwright.models import ridge, ticker_trees
-from barwright.models.examples import Model, Settings, in_split, rmse, split_examples
+from barwright.models.examples import (
+    Hyperparameters,
+    Model,
+    Settings,
+    in_split,
+    rmse,
+    split_examples,
+)
+from barwright.models.ridge import TickerRidgeSettings
 from barwright.models.ticker_trees import TickerTreeSettings
 from barwright.plans.tracking import Run, log_runs
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently
-from barwright.store import Store, tables
+from barwright.store import Store, TableSpec, tables
 
 # A ticker with fewer 'train' examples gets no model of its own.
 MIN_TICKER_EXAMPLES = 30
@@ -36,6 +44,14 @@ class Trained:
         return self.run.metrics["test_rmse"]
 
 
+@dataclass(frozen=True)
+class TickerModels:
+    """A saved model per ticker. `predict` gives the rows of tickers with a model, with `y_pred`."""
+
+    predict: Callable[[DataFrame], DataFrame]
+    run: Run
+
+
 def stored_examples(store: Store, cutoff: date | None) -> DataFrame:
     """The split examples of the stored bars, computed once for the passes that fitting makes."""
     return checkpointed(split_examples(store.read(tables.BARS), cutoff))
@@ -68,20 +84,32 @@ def train(
     return results
 
 
-def train_ticker_ridges(store: Store, examples: DataFrame, alpha: float = 1.0) -> DataFrame:
-    """Fit, save and return a ridge model per ticker. `alpha` is for those without a tuned one."""
+def train_ticker_ridges(
+    store: Store, examples: DataFrame, settings: TickerRidgeSettings = TickerRidgeSettings()
+) -> TickerModels:
+    """Fit and save a ridge model for each ticker, with its tuned penalty if it has one."""
     tuned = store.read(tables.TICKER_ALPHAS).select("ticker_id", "alpha")
-    penalized = examples.join(tuned, "ticker_id", "left").fillna({"alpha": alpha})
-    models = store.table(tables.TICKER_RIDGE_MODELS)
-    models.replace_all(ridge.fit_per_ticker(penalized, MIN_TICKER_EXAMPLES))
-    return models.read()
+    penalized = examples.join(tuned, "ticker_id", "left").fillna({"alpha": settings.alpha})
+    fits = ridge.fit_per_ticker(penalized, MIN_TICKER_EXAMPLES)
+    saved, run = _save_ticker_models(store, tables.TICKER_RIDGE_MODELS, fits, settings)
+    return TickerModels(partial(ridge.predict_per_ticker, models=saved), run)
 
 
 def train_ticker_trees(
-    store: Store, examples: DataFrame, settings: TickerTreeSettings | None = None
-) -> DataFrame:
-    """Fit, save and return an ensemble of boosted trees per ticker."""
-    settings, fitted = settings or TickerTreeSettings(), examples.where(in_split("train"))
-    models = store.table(tables.TICKER_TREE_MODELS)
-    models.replace_all(ticker_trees.fit_per_ticker(fitted, settings, MIN_TICKER_EXAMPLES))
-    return models.read()
+    store: Store, examples: DataFrame, settings: TickerTreeSettings = TickerTreeSettings()
+) -> TickerModels:
+    """Fit and save an ensemble of boosted trees for each ticker."""
+    fitted = examples.where(in_split("train"))
+    fits = ticker_trees.fit_per_ticker(fitted, settings, MIN_TICKER_EXAMPLES)
+    saved, run = _save_ticker_models(store, tables.TICKER_TREE_MODELS, fits, settings)
+    return TickerModels(partial(ticker_trees.predict_per_ticker, models=saved), run)
+
+
+def _save_ticker_models(
+    store: Store, spec: TableSpec, fits: DataFrame, settings: Hyperparameters
+) -> tuple[DataFrame, Run]:
+    started_at, table = datetime.now(UTC), store.table(spec)
+    table.replace_all(fits)
+    run = Run("train_per_ticker", settings, started_at, {}, table.path)
+    log_runs(store, [run])
+    return table.read(), run

@@ -58,8 +58,8 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_vs_last_price(spark: SparkSession, folder: str) -> DataFrame:
     """Month by month, whether each model beats repeating the last price and finds the direction."""
-    inputs = Inputs(spark, folder)
-    return scoring.against_last_price(_scored(inputs), inputs.read("ohlcv_daily"))
+    read = Inputs(spark, folder).read
+    return scoring.against_last_price(read("predictions_daily"), read("ohlcv_daily"))
 
 
 def rolling_model_rmse(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.models import ridge, ticker_trees, validation
+from barwright.models import validation
 from barwright.models.examples import Settings, finite_examples, in_split, split_examples
 from barwright.models.ridge import RidgeSettings
 from barwright.models.trees import TreeSettings
@@ -33,7 +33,7 @@ def train_ridge_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     store = TrialStore(spark, folder, BARS)
     examples = training.stored_examples(store, TEST_CUTOFF)
     models = training.train_ticker_ridges(store, examples)
-    forecasts = ridge.predict_per_ticker(examples.where(in_split("test")), models)
+    forecasts = models.predict(examples.where(in_split("test")))
     return forecasts.select(*TRAINING_KEY, "n_train", LABEL, "y_pred")
 
 
@@ -42,7 +42,7 @@ def train_boosted_trees_per_ticker(spark: SparkSession, folder: str) -> DataFram
     store = TrialStore(spark, folder, BARS)
     examples = training.stored_examples(store, TEST_CUTOFF)
     models = training.train_ticker_trees(store, examples)
-    forecasts = ticker_trees.predict_per_ticker(examples.where(in_split("train", "test")), models)
+    forecasts = models.predict(examples.where(in_split("train", "test")))
     return forecasts.select(*TRAINING_KEY, "split", LABEL, "y_pred")
 
 
@@ -88,7 +88,8 @@ def predict_next_close(spark: SparkSession, folder: str) -> DataFrame:
 def predict_next_close_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's stored forecast from whichever of its own two models did better lately."""
     store = TrialStore(spark, folder, TICKERS, BARS)
-    return forecasting.forecast_per_ticker(store, store.inputs.read("market_holidays"), TEST_CUTOFF)
+    holidays = store.inputs.read("market_holidays")
+    return forecasting.forecast_per_ticker(store, holidays, TEST_CUTOFF).drop("run_id")
 
 
 def daily_forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
