@@ -342,7 +342,7 @@ def _parser() -> argparse.ArgumentParser:
         if subject.name == "store":
             subparser.add_argument("--store", required=True, help="location of the store")
             subparser.add_argument(
-                "--grain", choices=GRAINS, default="month", help="partition size of new tables"
+                "--grain", choices=GRAINS, default="month", help="partition size of a new store"
             )
         for parameter in parameters:
             optional = parameter.default is not parameter.empty

@@ -32,8 +32,8 @@ def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def new_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of `batch` whose key isn't stored, in the layout of `stored`."""
-    return with_columns_of(batch.join(stored.select(*key), [*key], "left_anti"), stored.schema)
+    """The rows of `batch` whose key isn't stored."""
+    return batch.join(stored.select(*key), [*key], "left_anti")
 
 
 def changed_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

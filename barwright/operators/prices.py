@@ -55,11 +55,12 @@ def restated_closes(bars: DataFrame, tickers: DataFrame, notices: DataFrame) ->
     )
 
 
-def adjustment_breaks(restated: DataFrame, tolerance: float = 0.1) -> DataFrame:
+def adjustment_breaks(restated: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The restated bars on which the stored adjusted close makes a move that the market didn't.
 
-    `distortion` is the stored move over the restated one, so an unrestated two-for-one split shows
-    as 0.5. Features and labels take such a step for real. Bars without both prices are passed over.
+    `distortion` is the stored move over the restated one, so a two-for-one split that was never
+    restated shows as 0.5, and a dividend as a little below 1. Features and labels take such a step
+    for real. Bars without both prices are passed over.
     """
     drift = F.try_divide("adj_close", "restated_close")
     return (

@@ -163,6 +163,6 @@ def _log_load(
         "first_day": F.lit(days.first),
         "last_day": F.lit(days.last),
     }
-    store.table(tables.LOAD_LOG).append(report.withColumns(run))
+    store.table(tables.LOAD_LOG).write(report.withColumns(run))
     logger.info("%s of %s is done; see %s for each symbol", job, days, tables.LOAD_LOG.name)
     return report

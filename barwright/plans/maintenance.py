@@ -48,4 +48,5 @@ def _delete(store: Store, spec: TableSpec, doomed: DataFrame) -> None:
         return
     extent = table.extent_of(table.read().join(doomed, "ticker_id", "left_semi"))
     if extent:
-        table.replace(table.read(extent).join(doomed, "ticker_id", "left_anti"), extent)
+        survivors = table.read(extent).join(doomed, "ticker_id", "left_anti")
+        table.write(survivors, within=extent, replacing=extent)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.operators import merge
-from barwright.runtime.files import Location
 from barwright.runtime.scratch import checkpointed
 from barwright.store import checks, tables
 from barwright.store.batch import Batch
-from barwright.store.table import Extent, Table, TableSpec
+from barwright.store.table import GRAINS, Extent, Table, TableSpec, grain_in_use
 
 
 class Store:
@@ -20,20 +19,23 @@ class Store:
 
     Every write is atomic and can be repeated, so the way to recover from a stop is to run the job
     again. An update rewrites the partitions it touches, so the more data, the finer the `grain`.
+    It only applies to a new store; an existing one keeps its own.
     """
 
     def __init__(self, spark: SparkSession, location: str, grain: str = "month") -> None:
-        self.spark, self.location, self.grain = spark, location.rstrip("/"), grain
+        if grain not in GRAINS:
+            raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+        self.spark, self.location = spark, location.rstrip("/")
+        self.grain = grain_in_use(spark, self.location) or grain
 
     @property
     def exists(self) -> bool:
-        """Whether anything has been written to this location."""
-        return Location(self.spark, self.location).exists()
+        """Whether a table has been created at this location."""
+        return grain_in_use(self.spark, self.location) is not None
 
-    def table(self, spec: TableSpec, like: Table | None = None) -> Table:
-        """The table at its newest version. If new, it is partitioned `like` another one."""
-        grain = like.grain if like else self.grain
-        return Table(self.spark, f"{self.location}/{spec.name}", spec, grain)
+    def table(self, spec: TableSpec) -> Table:
+        """The table at its newest version."""
+        return Table(self.spark, f"{self.location}/{spec.name}", spec, self.grain)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows that the table holds now. Later writes don't change the DataFrame."""
@@ -48,9 +50,9 @@ class Store:
         """Insert the rows whose key is new. If the rows are sorted, ids rise in their order."""
         batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
         if batch.extent:
-            rivals, _ = batch.split_stored()
-            fresh = merge.new_rows(rivals, batch.rows, spec.key)
-            batch.table.append(fresh, batch.extent, batch.next_id)
+            fresh = merge.new_rows(batch.conflicts(), batch.rows, spec.key)
+            fresh = merge.with_columns_of(fresh, spec.schema)
+            batch.table.write(fresh, within=batch.extent, next_id=batch.next_id)
 
     def upsert(
         self,
@@ -61,14 +63,22 @@ class Store:
     ) -> None:
         """Insert new keys and update known ones, which keep their id and `created_at`.
 
-        With `newer_by`, a stored row only gives way to one that is higher in that column.
+        With `newer_by`, a stored row only gives way to one that is higher in that column. Only the
+        partitions that hold a known key are rewritten; the others are just added to.
         """
-        batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
-        if batch.extent:
-            rivals, bystanders = batch.split_stored()
-            keep = (spec.id_column, "created_at")
-            merged = merge.upsert(rivals, batch.rows, spec.key, keep, newer_by)
-            batch.table.replace(merged, batch.extent, batch.next_id, keeping=bystanders)
+        table = self.table(spec)
+        batch = Batch.prepare(table, rows, self._tickers_for(spec), now)
+        if not batch.extent:
+            return
+        updated = table.extent_of(batch.conflicts())
+        rivals, others = batch.split(table.read(updated))
+        table.write(
+            merge.upsert(rivals, batch.rows, spec.key, (spec.id_column, "created_at"), newer_by),
+            within=batch.extent,
+            replacing=updated,
+            keeping=others,
+            next_id=batch.next_id,
+        )
 
     def bulk_load(self, spec: TableSpec, rows: DataFrame) -> None:
         """Fill an empty table with rows that bring their own ids. A filled one is left alone."""
@@ -78,7 +88,8 @@ class Store:
         aggregates = [*table.extent_aggregates(), F.max(spec.id_column).alias("highest_id")]
         found = checks.inspect(spec, rows, self._tickers_for(spec), [spec.id_column], aggregates)
         next_id = max(table.next_id(), (found["highest_id"] or 0) + 1)
-        table.append(merge.with_columns_of(rows, spec.schema), Extent.measured(found), next_id)
+        completed = merge.with_columns_of(rows, spec.schema)
+        table.write(completed, within=Extent.measured(found), next_id=next_id)
 
     def set_aside(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add landed rows to a log of rejects, once per `seq`, however often they are offered."""
@@ -86,7 +97,7 @@ class Store:
         lowest = rows.agg(F.min("seq")).first()[0]
         if lowest is not None:
             recent = table.read().where(F.col("seq") >= lowest)
-            table.append(merge.new_rows(recent, rows, ["seq"]))
+            table.write(merge.new_rows(recent, rows, ["seq"]))
 
     def _tickers_for(self, spec: TableSpec) -> DataFrame | None:
         return self.read(tables.TICKERS) if spec.checks_ticker else None

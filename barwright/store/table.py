@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -30,6 +31,8 @@ MAX_FOLDERS_PER_PERIOD = 32
 _MAX_FAN_OUT = 4
 _LANES_PER_PERIOD = 8
 _UNDATED = "all"
+# Spark can shift an earlier date when it hands a filter to the Parquet reader, and so lose rows.
+_GREGORIAN_REFORM = date(1582, 10, 15)
 
 
 def grain_for(n_bytes: int, days: DayRange) -> str:
@@ -70,7 +73,8 @@ class Extent:
     @classmethod
     def measured(cls, row: Row) -> Extent:
         """The extent in a row that holds the results of `Table.extent_aggregates`."""
-        days = DayRange(row["first_day"], row["last_day"]) if row["first_day"] else None
+        first = row["first_day"]
+        days = DayRange(first, row["last_day"]) if first and first >= _GREGORIAN_REFORM else None
         return cls(frozenset(row["periods"]), days)
 
     def __bool__(self) -> bool:
@@ -89,15 +93,20 @@ class _Manifest:
     superseded: list[str] = field(default_factory=list)
 
 
-class Table:
-    """A table as it was when this object was made, plus the writes made through the object.
+def grain_in_use(spark: SparkSession, location: str) -> str | None:
+    """The grain that the tables under a location share; None if there are none yet."""
+    first = Location(spark, _manifest_path(f"{location}/*", 1)).last_match()
+    return json.loads(first.read_text())["grain"] if first else None
 
-    The `grain` only applies to a new table; an existing one keeps its own.
-    """
+
+def _manifest_path(table_path: str, version: int) -> str:
+    return f"{table_path}/_versions/{version:012d}.json"
+
+
+class Table:
+    """A table as it was when this object was made, plus the writes made through the object."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, grain: str) -> None:
-        if grain not in GRAINS:
-            raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
         self.spark, self.path, self.spec = spark, path, spec
         newest = Location(spark, f"{path}/_versions/*.json").last_match()
         self._manifest = _Manifest(**json.loads(newest.read_text())) if newest else _Manifest(grain)
@@ -107,11 +116,6 @@ class Table:
         """Whether the table has been created. Until then it reads as empty."""
         return self._manifest.version > 0
 
-    @property
-    def grain(self) -> str:
-        """The span of dates per partition. Only tables of the same grain can share an `Extent`."""
-        return self._manifest.grain
-
     def next_id(self) -> int:
         """An id above all that the table has ever held. Adopted files are scanned for it once."""
         manifest = self._manifest
@@ -156,47 +160,37 @@ class Table:
         rows = self._read_periods(extent.periods)
         return rows.where(extent.days.covers(self.spec.date_column)) if extent.days else rows
 
-    def append(
-        self, rows: DataFrame, extent: Extent | None = None, next_id: int | None = None
-    ) -> None:
-        """Add rows, and compact any partition in which many appends have piled up.
-
-        Naming the `extent` that the rows lie in can save a shuffle.
-        """
-        folders = dict(self._manifest.folders)
-        for period, written in self._write(self._grouped(rows, extent)).items():
-            folders[period] = folders.get(period, []) + written
-        self._commit(folders=folders, next_id=next_id or self._manifest.next_id)
-        crowded = Extent(frozenset(p for p in folders if len(folders[p]) > MAX_FOLDERS_PER_PERIOD))
-        if crowded:
-            self.replace(self.read(crowded).hint("rebalance"), crowded)
-
-    def replace(
+    def write(
         self,
         rows: DataFrame,
-        extent: Extent,
-        next_id: int | None = None,
+        *,
+        within: Extent | None = None,
+        replacing: Extent | None = None,
         keeping: DataFrame | None = None,
+        next_id: int | None = None,
     ) -> None:
-        """Put `rows`, which lie within `extent`, in the place of all stored rows within it.
+        """Add rows, and in the same step drop the stored rows of the extent they are `replacing`.
 
-        `keeping` are stored rows that stay. They come grouped by partition, so aren't shuffled.
+        `keeping` are those of the dropped rows that stay after all. They come grouped by partition
+        and aren't shuffled; nor are `rows` if they are known to lie `within` few partitions.
         """
         manifest = self._manifest
-        parts = [self._grouped(rows, extent), *([] if keeping is None else [keeping])]
-        if extent.days and manifest.grain != "day":
-            other_days = ~extent.days.covers(self.spec.date_column)
-            parts.append(self._read_periods(extent.periods).where(other_days))
-        kept = {p: folders for p, folders in manifest.folders.items() if p not in extent.periods}
-        self._commit(
-            folders=kept | self._write(*parts),
-            superseded=sorted({*manifest.superseded, *extent.periods}) if manifest.adopted else [],
-            next_id=next_id or manifest.next_id,
-        )
+        dropped = replacing.periods if replacing else frozenset()
+        parts = [self._grouped(rows, within), *([] if keeping is None else [keeping])]
+        if replacing and replacing.days and manifest.grain != "day":
+            other_days = ~replacing.days.covers(self.spec.date_column)
+            parts.append(self._read_periods(dropped).where(other_days))
+
+        folders = {p: names for p, names in manifest.folders.items() if p not in dropped}
+        for period, written in self._write_files(*parts).items():
+            folders[period] = folders.get(period, []) + written
+        superseded = sorted({*manifest.superseded, *dropped}) if manifest.adopted else []
+        self._commit(folders=folders, superseded=superseded, next_id=next_id or manifest.next_id)
+        self._compact()
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        folders = self._write(self._grouped(rows, None))
+        folders = self._write_files(self._grouped(rows, None))
         self._commit(folders=folders, next_id=self.next_id(), adopted=None, superseded=[])
 
     def unused_folders(self) -> list[str]:
@@ -208,6 +202,14 @@ class Table:
             unused += sorted(written - used) if written & used else [f"data/{write}"]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _compact(self) -> None:
+        """Rewrite the partitions in which many additions have piled up."""
+        folders = self._manifest.folders
+        crowded = Extent(frozenset(p for p in folders if len(folders[p]) > MAX_FOLDERS_PER_PERIOD))
+        if crowded:
+            rows = self.read(crowded)
+            self.write(rows if self.spec.date_column else rows.hint("rebalance"), replacing=crowded)
+
     def _period(self) -> Column:
         return F.expr(self._period_sql())
 
@@ -257,7 +259,7 @@ class Table:
         # Adaptive execution splits large groups further and merges small ones.
         return rows.withColumns(groups).hint("rebalance", *groups)
 
-    def _write(self, *parts: DataFrame) -> dict[str, list[str]]:
+    def _write_files(self, *parts: DataFrame) -> dict[str, list[str]]:
         """Write rows to a fresh folder, sorted by key, and return its subfolder for each period."""
         write = uuid.uuid4().hex
         (
@@ -276,7 +278,7 @@ class Table:
 
     def _commit(self, **changes: object) -> None:
         manifest = replace(self._manifest, version=self._manifest.version + 1, **changes)
-        target = Location(self.spark, f"{self.path}/_versions/{manifest.version:012d}.json")
+        target = Location(self.spark, _manifest_path(self.path, manifest.version))
         try:
             target.create(json.dumps(asdict(manifest)))
         except FileExistsError as error:

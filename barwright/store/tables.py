@@ -247,11 +247,16 @@ WEEKLY_ERRORS = TableSpec(
     key=("model_name", "week_start"),
     date_column="week_start",
 )
-# A forecast price under its model's name, or with a null model the price that came true.
+FORECAST_LEDGER = TableSpec(
+    "forecast_ledger",
+    struct(ticker=STRING, date=DATE, model=STRING, seq=LONG, pred_close=DOUBLE),
+    key=("ticker", "date", "model"),
+    date_column="date",
+)
 PRICE_LEDGER = TableSpec(
     "price_ledger",
-    struct(ticker=STRING, date=DATE, model=STRING, seq=LONG, price=DOUBLE),
-    key=("date", "ticker", "model"),
+    struct(ticker=STRING, date=DATE, seq=LONG, true_close=DOUBLE),
+    key=("ticker", "date"),
     date_column="date",
 )
 LIVE_EVALUATION = TableSpec(

@@ -12,10 +12,12 @@ from barwright.operators.constraints import is_sound_forecast
 from barwright.operators.features import FEATURE_INPUTS, recent_features
 from barwright.operators.normalize import usable_bars
 from barwright.operators.symbols import with_symbols
-from barwright.operators.views import absolute_error
+from barwright.operators.views import PUBLIC_NAMES, absolute_error
 from barwright.runtime.scratch import checkpointed
+from barwright.runtime.session import concurrently
 from barwright.schemas import DELIVERY_KEY, FEATURES
-from barwright.store import Store, tables
+from barwright.store import Store, TableSpec, tables
+from barwright.store.table import Extent
 from barwright.streaming import runner
 
 _RECENT_BAR = ("dt", "seq", *FEATURE_INPUTS)
@@ -55,26 +57,29 @@ def start_live_evaluation(
     store: Store, forecasts: DataFrame, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Pair staged forecasts with delivered prices, whichever comes first or is corrected later."""
-    ledger_spec = tables.PRICE_LEDGER
-    predicted = with_symbols(forecasts.where(is_sound_forecast()), store.read(tables.TICKERS))
-    no_model = F.lit(None).cast("string")
-    prices = (
-        predicted.select("symbol", "target_date", "model_name", "seq", "y_pred")
-        .union(usable_bars(deliveries).select("symbol", "dt", no_model, "seq", "adj_close"))
-        .toDF(*ledger_spec.schema.names)
+    sound = with_symbols(forecasts.where(is_sound_forecast()), store.read(tables.TICKERS))
+    predicted = sound.withColumnsRenamed(PUBLIC_NAMES).select(tables.FORECAST_LEDGER.schema.names)
+    realized = usable_bars(deliveries).select("symbol", "dt", "seq", "adj_close")
+    both = predicted.unionByName(
+        realized.toDF(*tables.PRICE_LEDGER.schema.names), allowMissingColumns=True
     )
 
+    def remember(spec: TableSpec, rows: DataFrame) -> None:
+        latest = merge.last_per_key(rows.select(spec.schema.names), spec.key)
+        store.upsert(spec, latest, newer_by="seq")
+
     def on_batch(batch: DataFrame) -> None:
-        ledger = store.table(ledger_spec)
-        arrived = checkpointed(merge.last_per_key(batch, ledger_spec.key))
-        extent = ledger.extent_of(arrived)
-        if extent:
-            offered = ledger.read(extent).unionByName(arrived)
-            ledger.replace(merge.last_per_key(offered, ledger_spec.key), extent)
-            evaluation = store.table(tables.LIVE_EVALUATION, like=ledger)
-            evaluation.replace(_paired(ledger.read(extent)), extent)
+        evaluation = store.table(tables.LIVE_EVALUATION)
+        *_, touched = concurrently(
+            store.spark,
+            lambda: remember(tables.FORECAST_LEDGER, batch.where(F.isnotnull("model"))),
+            lambda: remember(tables.PRICE_LEDGER, batch.where(F.isnull("model"))),
+            lambda: evaluation.extent_of(batch),
+        )
+        if touched:
+            evaluation.write(_paired(store, touched), within=touched, replacing=touched)
 
-    return runner.start(store, "live_evaluation", prices, on_batch, every)
+    return runner.start(store, "live_evaluation", both, on_batch, every)
 
 
 def _forecasts_from(bars: DataFrame, model: Model) -> DataFrame:
@@ -91,8 +96,8 @@ def _forecasts_from(bars: DataFrame, model: Model) -> DataFrame:
     return model.predict(newest).select("symbol", "dt", forecast, "recent_bars")
 
 
-def _paired(prices: DataFrame) -> DataFrame:
-    day, price = ["ticker", "date"], F.col("price")
-    predicted = prices.where(F.isnotnull("model")).select(*day, "model", price.alias("pred_close"))
-    realized = prices.where(F.isnull("model")).select(*day, price.alias("true_close"))
-    return predicted.join(realized, day).withColumn("abs_error", absolute_error())
+def _paired(store: Store, extent: Extent) -> DataFrame:
+    predicted = store.table(tables.FORECAST_LEDGER).read(extent)
+    realized = store.table(tables.PRICE_LEDGER).read(extent)
+    recent = realized.where(F.col("date") >= predicted.agg(F.min("date")).scalar())
+    return predicted.join(recent, ["ticker", "date"]).withColumn("abs_error", absolute_error())

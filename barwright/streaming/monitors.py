@@ -28,8 +28,7 @@ class Monitor:
 
     def update(self, store: Store, rows: DataFrame) -> None:
         """Enter the unseen rows in the ledger, and summarize again the days that `rows` touch."""
-        ledger = store.table(self.ledger)
-        summary = store.table(self.summary, like=ledger)
+        ledger, summary = store.table(self.ledger), store.table(self.summary)
         rows = checkpointed(rows.select(*self.ledger.schema.names).distinct())
         # Rows are numbered as they arrive, so a lower bound skips most of the ledger's files.
         number = F.col(self.ledger.key[-1])
@@ -37,8 +36,8 @@ class Monitor:
         extent = Extent.measured(found)
         if extent:
             seen = ledger.read(extent).where(number >= found["lowest"])
-            ledger.append(new_rows(seen, rows, self.ledger.key), extent)
-            summary.replace(self.summarize(ledger.read(extent)), extent)
+            ledger.write(new_rows(seen, rows, self.ledger.key), within=extent)
+            summary.write(self.summarize(ledger.read(extent)), within=extent, replacing=extent)
 
 
 CORRECTIONS = Monitor(tables.DELIVERY_LEDGER, tables.CORRECTIONS, revisions.redelivered_bars)

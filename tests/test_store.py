@@ -96,11 +96,23 @@ def test_only_touched_partitions_are_rewritten_and_no_file_is_removed(store):
     assert_same_rows(before.select("id", "ticker_id", "dt", "close"), STORED)
 
 
+def test_partitions_that_only_gain_rows_are_not_rewritten(store, either_join):
+    add_tickers(store, AAA=1, BBB=2)
+    store.bulk_load(BARS, stored_bars())
+    before = store.read(BARS).inputFiles()
+    store.upsert(BARS, batch((2, day(-2), 1.0), (2, day(3), 2.0), (1, day(3), 3.0)))
+    shared = set(before) & set(store.read(BARS).inputFiles())
+    assert {Path(name).parent.name for name in shared} == {"period=2023-12-01"}
+    assert closes(store) == [1, 9, 10, 2, 3, 12]
+
+
 @pytest.mark.parametrize("grain", ["day", "week", "year"])
-def test_a_table_keeps_the_grain_it_was_created_with(spark, tmp_path, grain):
-    creator, later = Store(spark, str(tmp_path), grain), Store(spark, str(tmp_path), "month")
+def test_a_store_keeps_the_grain_it_was_created_with(spark, tmp_path, grain):
+    creator = Store(spark, str(tmp_path), grain)
     add_tickers(creator, AAA=1)
     creator.bulk_load(BARS, stored_bars())
+    later = Store(spark, str(tmp_path), "month")
+    assert later.grain == grain
     later.upsert(BARS, batch((1, day(-2), 1.0), *((1, day(n), 2.0) for n in range(4, 9))))
     assert closes(later) == [1, 10, 11, 2, 2, 2, 2, 2]
     table = later.table(BARS)
@@ -160,9 +172,9 @@ def test_ids_are_the_tables_own_across_partitions_and_writes(spark, store):
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(store):
     first, second = store.table(BARS), store.table(BARS)
     rows = stored_bars().withColumn("seq", F.lit(0).cast("long"))
-    first.append(rows)
+    first.write(rows)
     with pytest.raises(ConcurrentWriteError):
-        second.append(rows.limit(1))
+        second.write(rows.limit(1))
     assert len(closes(store)) == len(STORED)
 
 
