@@ -21,6 +21,7 @@ from barwright.plans import (
     loads,
     maintenance,
     publishing,
+    reports,
     tracking,
     training,
     training_table,
@@ -85,8 +86,9 @@ OPTIONS = {
     "refresh_training": {"action": "store_true", "help": "refresh the affected training rows too"},
     "view": {"choices": PUBLISHERS},
     "job": {"choices": DELIVERY_STREAMS},
-    "table": {"choices": tables.BY_NAME, "metavar": "NAME"},
-    "name": {"choices": ready_made_queries(), "metavar": "NAME"},
+    "on": {"choices": reports.REPORTS, "metavar": "NAME", "help": "one of %(choices)s"},
+    "table": {"choices": tables.BY_NAME, "metavar": "NAME", "help": "one of %(choices)s"},
+    "name": {"choices": ready_made_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 
 Command = Callable[..., DataFrame | None]
@@ -106,7 +108,7 @@ def backfill(
     deliveries: str,
     feed: str = "parquet",
     today: date | None = None,
-    years: int = 3,
+    years: int = loads.BACKFILL_YEARS,
 ) -> DataFrame:
     """Set up the store and load the history of listed symbols that have none."""
     sources = read_symbol_list(store.spark, symbols), _feed(store, deliveries, feed)
@@ -296,6 +298,15 @@ def stream_errors(store: Store, landing: str, every: str | None = None) -> None:
     monitors.start_weekly_errors(store, landed, every).awaitTermination()
 
 
+@command
+def report(
+    store: Store, on: str, inputs: str | None = None, output: str | None = None
+) -> DataFrame | None:
+    """Audit the store, score its forecasts or derive a view from it, without changing it."""
+    others = Inputs(store.spark, inputs) if inputs else None
+    return _deliver(reports.report(store, on, others), output)
+
+
 @command
 def show(store: Store, table: str, output: str | None = None) -> DataFrame | None:
     """Print the first rows of a table, or copy all of it to plain Parquet."""

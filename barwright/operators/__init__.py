@@ -2,5 +2,6 @@
 
 A table with one row per ticker and day has no hot ticker: the calendar bounds each history, so
 windows over one are safe. Landed rows have no such bound, and are reduced by aggregates that
-combine on the map side before any window sees them.
+combine on the map side before any window sees them. Where they must be joined row by row, both
+sides reach the join through a shuffle of their own, which lets adaptive execution split a hot key.
 """

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.dates import date_literal
 from barwright.operators.features import LONG_WINDOW, history, reach, training_rows
-from barwright.operators.joins import as_lookup
+from barwright.operators.joins import as_lookup, broadcast_if_small
+from barwright.runtime.scratch import checkpointed
 from barwright.schemas import BAR_KEY, LABEL, TRAINING_KEY
 
 # So many calendar days hold a long window of bars unless a ticker is new or was halted.
@@ -19,12 +20,12 @@ def surrounding_bars(bars: DataFrame, changed: DataFrame) -> DataFrame:
     but only for the few tickers whose look-back turns out to be short.
     """
     day, since = F.col("dt"), F.date_sub("first_change", LOOK_BACK_DAYS)
-    starts = as_lookup(changed.groupBy("ticker_id").agg(F.min(day).alias("first_change")))
+    starts = checkpointed(changed.groupBy("ticker_id").agg(F.min(day).alias("first_change")))
     earliest = starts.agg(F.min("first_change")).first()[0]
     if earliest is None:
         return bars.limit(0)
     recent = bars.where(day >= F.date_sub(date_literal(earliest), LOOK_BACK_DAYS))
-    near = recent.join(starts, "ticker_id").where(day >= since)
+    near = recent.join(broadcast_if_small(starts), "ticker_id").where(day >= since)
     looked_back = near.where(day < F.col("first_change")).groupBy("ticker_id").count()
     short = starts.join(looked_back.where(F.col("count") >= LONG_WINDOW), "ticker_id", "left_anti")
     far = bars.join(as_lookup(short), "ticker_id").where(day < since)

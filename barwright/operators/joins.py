@@ -23,11 +23,15 @@ def is_small(keys: DataFrame) -> bool:
     return keys.agg(fits_broadcast(keys.schema)).first()[0]
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if it measures little enough."""
+    return F.broadcast(keys) if is_small(keys) else keys
+
+
 def as_lookup(keys: DataFrame) -> DataFrame:
     """Compute a table of keys once, ready to be joined to a much larger one.
 
     If it is small it is broadcast, and the large side isn't shuffled. Otherwise the checkpoint
     matters: adaptive execution only splits a hot key if neither side of a join hides an aggregate.
     """
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if is_small(keys) else keys
+    return broadcast_if_small(checkpointed(keys))

@@ -19,6 +19,8 @@ from barwright.schemas import DEFAULT_SOURCE, DELIVERY_KEY, MEASURES
 from barwright.sources.feeds import Feed
 from barwright.store import Store, tables
 
+BACKFILL_YEARS = 3
+
 logger = logging.getLogger(__name__)
 
 
@@ -47,7 +49,11 @@ def register_listed(store: Store, symbol_list: DataFrame) -> DataFrame:
 
 
 def backfill(
-    store: Store, symbol_list: DataFrame, feed: Feed, today: date | None = None, years: int = 3
+    store: Store,
+    symbol_list: DataFrame,
+    feed: Feed,
+    today: date | None = None,
+    years: int = BACKFILL_YEARS,
 ) -> DataFrame:
     """Load the history of each listed symbol that has no bar yet, and return the load's report.
 

@@ -30,7 +30,7 @@ def ticker_register(spark: SparkSession, folder: str) -> DataFrame:
 def backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table after loading three years for each listed symbol that had no bar."""
     store = TrialStore(spark, folder, TICKERS, BARS)
-    loads.backfill(store, _symbol_list(store), _feed(store), TODAY, scenario.BACKFILL_YEARS)
+    loads.backfill(store, _symbol_list(store), _feed(store), TODAY)
     return store.by_symbol(store.read(BARS), *BAR_VALUES)
 
 
@@ -52,7 +52,7 @@ def first_run_to_training(spark: SparkSession, folder: str) -> DataFrame:
     """The training table of a store that began empty, after a backfill and one daily run."""
     store = TrialStore(spark, folder)
     symbol_list, feed = _symbol_list(store), _feed(store)
-    loads.backfill(store, symbol_list, feed, scenario.FIRST_RUN_DAY, scenario.BACKFILL_YEARS)
+    loads.backfill(store, symbol_list, feed, scenario.FIRST_RUN_DAY)
     loads.daily_upsert(store, symbol_list, feed, TODAY)
     training_table.build(store)
     return store.by_symbol(store.read(TRAINING), *TRAINING_VALUES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwright.days import DayRange, months_before
 from barwright.operators.symbols import with_symbols
+from barwright.plans.loads import BACKFILL_YEARS
 from barwright.runtime.files import Location
 from barwright.runtime.scratch import scratch_folder
 from barwright.schemas import FEATURES, LABEL, MEASURES
@@ -15,7 +16,6 @@ from barwright.store import Store, TableSpec, grain_for, tables
 
 TODAY = date(2025, 9, 6)
 FIRST_RUN_DAY = date(2025, 9, 4)
-BACKFILL_YEARS = 3
 BACKFILL_DAYS = DayRange.backfill(TODAY, BACKFILL_YEARS)
 MISSED_RUNS = DayRange(date(2025, 8, 1), date(2025, 10, 1))
 TEST_CUTOFF = date(2025, 6, 1)

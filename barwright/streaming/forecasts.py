@@ -15,8 +15,8 @@ from barwright.operators.symbols import with_symbols
 from barwright.operators.views import PUBLIC_NAMES, absolute_error
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently
-from barwright.schemas import DELIVERY_KEY, FEATURES
-from barwright.store import Store, TableSpec, tables
+from barwright.schemas import DELIVERY_KEY, FEATURES, FORECAST_KEY
+from barwright.store import Store, tables
 from barwright.store.table import Extent
 from barwright.streaming import runner
 
@@ -57,24 +57,29 @@ def start_live_evaluation(
     store: Store, forecasts: DataFrame, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Pair staged forecasts with delivered prices, whichever comes first or is corrected later."""
-    sound = with_symbols(forecasts.where(is_sound_forecast()), store.read(tables.TICKERS))
-    predicted = sound.withColumnsRenamed(PUBLIC_NAMES).select(tables.FORECAST_LEDGER.schema.names)
-    realized = usable_bars(deliveries).select("symbol", "dt", "seq", "adj_close")
-    both = predicted.unionByName(
-        realized.toDF(*tables.PRICE_LEDGER.schema.names), allowMissingColumns=True
+    both = forecasts.select(F.struct("*").alias("forecast")).unionByName(
+        usable_bars(deliveries).select(F.struct("symbol", "dt", "seq", "adj_close").alias("bar")),
+        allowMissingColumns=True,
     )
 
-    def remember(spec: TableSpec, rows: DataFrame) -> None:
-        latest = merge.last_per_key(rows.select(spec.schema.names), spec.key)
+    def remember_forecasts(staged: DataFrame) -> None:
+        latest = merge.last_per_key(staged.where(is_sound_forecast()), FORECAST_KEY)
+        named = with_symbols(latest, store.read(tables.TICKERS)).withColumnsRenamed(PUBLIC_NAMES)
+        store.upsert(tables.FORECAST_LEDGER, named, newer_by="seq")
+
+    def remember_prices(bars: DataFrame) -> None:
+        spec = tables.PRICE_LEDGER
+        latest = merge.last_per_key(bars, DELIVERY_KEY).toDF(*spec.schema.names)
         store.upsert(spec, latest, newer_by="seq")
 
     def on_batch(batch: DataFrame) -> None:
         evaluation = store.table(tables.LIVE_EVALUATION)
-        *_, touched = concurrently(
+        days = batch.select(F.coalesce("forecast.target_date", "bar.dt").alias("date"))
+        touched, *_ = concurrently(
             store.spark,
-            lambda: remember(tables.FORECAST_LEDGER, batch.where(F.isnotnull("model"))),
-            lambda: remember(tables.PRICE_LEDGER, batch.where(F.isnull("model"))),
-            lambda: evaluation.extent_of(batch),
+            lambda: evaluation.extent_of(days),
+            lambda: remember_forecasts(batch.where(F.isnotnull("forecast")).select("forecast.*")),
+            lambda: remember_prices(batch.where(F.isnotnull("bar")).select("bar.*")),
         )
         if touched:
             evaluation.write(_paired(store, touched), within=touched, replacing=touched)

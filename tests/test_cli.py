@@ -71,6 +71,9 @@ def test_a_bulk_loaded_store_publishes_and_streams(run, spark, store, sample_inp
     run(f"show {{store}} --table stock_pred_eval --output {tmp_path}/copy")
     expected = run_sql(sample_inputs, plain_sql("prediction_eval"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), expected)
+    run(f"report {{store}} --on missing_sessions --inputs {sample_inputs} --output {tmp_path}/gaps")
+    expected = run_sql(sample_inputs, plain_sql("missing_sessions"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/gaps"), expected)
 
     (tmp_path / "landing").mkdir()
     shutil.copy(f"{sample_inputs}/provider_bars.parquet", tmp_path / "landing")

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.days import DayRange
-from barwright.operators import features, indicators, joins, normalize, revisions
+from barwright.operators import features, frames, indicators, joins, normalize, revisions, views
+from barwright.operators.constraints import screen_bars
+from barwright.operators.forecast_audits import timing_faults
 from barwright.queries.sql import plain_sql
 from barwright.sources.inputs import Inputs
 from tests.support.compare import assert_same_rows, run_sql
@@ -21,6 +23,7 @@ MANY_TASKS = {
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
 
@@ -69,6 +72,37 @@ def test_keys_are_only_broadcast_when_small(spark, capsys, monkeypatch, limit, s
         assert strategy in plan_of(restricted, capsys)
 
 
+ROW_BY_ROW_JOINS = {
+    "combined batch": lambda read: frames.combined_batch(
+        read("provider_bars"), read("provider_frames"), read("tickers")
+    ),
+    "rejects": lambda read: screen_bars(read("staged_bars"), read("tickers")).rejected,
+    "evaluation": lambda read: views.evaluated_forecasts(
+        read("predictions_daily"), read("ohlcv_daily"), read("tickers")
+    ),
+    "timing audit": lambda read: timing_faults(read("predictions_daily"), read("ohlcv_daily")),
+}
+
+
+@pytest.mark.parametrize("name", ROW_BY_ROW_JOINS)
+def test_every_join_of_unreduced_rows_splits_a_hot_key(spark, read, capsys, name):
+    numbered = {"provider_bars": "seq", "staged_bars": "seq", "predictions_daily": "id"}
+
+    def read_with_hot_key(table):
+        rows = read(table)
+        if table not in numbered:
+            return rows
+        values = {c: F.lit(value) for c, value in rows.dropna(thresh=8).first().asDict().items()}
+        repeats = values | {numbered[table]: F.xxhash64("id")}
+        return rows.unionByName(spark.range(0, 60_000, 1, 8).withColumns(repeats)[rows.columns])
+
+    with settings(spark, AS_IF_LARGE):
+        result = ROW_BY_ROW_JOINS[name](read_with_hot_key)
+        result.toArrow()
+        executed = plan_of(result, capsys).split("== Initial Plan ==")[0]
+    assert executed.count("SortMergeJoin(skew=true)") == executed.count("Join") > 0
+
+
 def test_sliced_revision_history_equals_the_plain_one(spark, awkward_inputs):
     usable = normalize.usable_bars(Inputs(spark, awkward_inputs).read("provider_bars"))
     with settings(spark, MANY_TASKS):
