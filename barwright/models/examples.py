@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numbers import root_mean_square
 from barwright.functions.text import first_label_that_applies
-from barwright.operators.features import labelled_bars, none_non_finite
+from barwright.operators.features import finite_or_null, labelled_bars
 from barwright.schemas import FEATURES, LABEL, TRAINING_KEY
 
 
@@ -40,7 +40,7 @@ class Settings(Hyperparameters, Protocol):
 
 def finite_examples(bars: DataFrame) -> DataFrame:
     """The training rows without NaN or infinity, each with the `label_date` its label is from."""
-    usable = labelled_bars(bars).where(none_non_finite([*FEATURES, LABEL]))
+    usable = labelled_bars(bars).where(finite_or_null([*FEATURES, LABEL]))
     return usable.select(*TRAINING_KEY, "label_date", *FEATURES, LABEL)
 
 
@@ -63,7 +63,7 @@ def in_split(*names: str) -> Column:
 
 def can_forecast() -> Column:
     """Whether a bar's features are like those of an example: finite, and not of a first bar."""
-    return F.isnotnull("lag_close_1") & none_non_finite(FEATURES)
+    return F.isnotnull("lag_close_1") & finite_or_null(FEATURES)
 
 
 def model_inputs() -> list[Column]:

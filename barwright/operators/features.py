@@ -135,6 +135,6 @@ def features_as_known(deliveries: DataFrame, snapshots: Sequence[date]) -> DataF
     return newest.select("known_on", *DELIVERY_KEY, "n_bars", *FEATURES)
 
 
-def none_non_finite(columns: Sequence[str]) -> Column:
+def finite_or_null(columns: Sequence[str]) -> Column:
     """Whether each of the columns is either null or finite."""
     return reduce(operator.and_, (F.isnull(name) | is_finite(name) for name in columns))

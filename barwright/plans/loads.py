@@ -97,8 +97,7 @@ def catch_up(
     source: str = DEFAULT_SOURCE,
 ) -> DataFrame:
     """Do the work of one daily upsert per logical date in a single merge, and return the report."""
-    first, last = DayRange.daily(logical_dates.first), DayRange.daily(logical_dates.last)
-    days = DayRange(first.first, last.last)
+    days = DayRange.daily(logical_dates.last, lookback_days=logical_dates.n_days)
     return _upsert_days(store, "catch_up", symbol_list, feed, days, source, loading.SINGLE_DAY)
 
 

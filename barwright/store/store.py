@@ -51,8 +51,8 @@ class Store:
         batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
         if batch.extent:
             fresh = merge.new_rows(batch.conflicts(), batch.rows, spec.key)
-            fresh = merge.with_columns_of(fresh, spec.schema)
-            batch.table.write(fresh, within=batch.extent, next_id=batch.next_id)
+            completed = merge.with_columns_of(fresh, spec.schema)
+            batch.table.write(completed, within=batch.extent, next_id=batch.next_id)
 
     def upsert(
         self,

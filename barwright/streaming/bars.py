@@ -44,18 +44,13 @@ def ingest(store: Store, deliveries: DataFrame) -> DataFrame:
 
     Returns the bars that were offered, one per ticker and day.
     """
-
-    def merge_usable() -> DataFrame:
-        usable = usable_bars(deliveries).drop("fetched_at")
-        latest = checkpointed(last_per_key(usable, DELIVERY_KEY))
-        tickers = register_symbols(store, latest.select("symbol").distinct())
-        bars = resolve_ticker_ids(latest, tickers)
-        store.upsert(tables.BARS, bars, newer_by="seq")
-        return bars
-
-    bars, _ = concurrently(
+    usable = usable_bars(deliveries).drop("fetched_at")
+    latest, tickers, _ = concurrently(
         store.spark,
-        merge_usable,
+        lambda: checkpointed(last_per_key(usable, DELIVERY_KEY)),
+        lambda: register_symbols(store, usable.select("symbol").distinct()),
         lambda: store.set_aside(tables.REJECTED_DELIVERIES, unusable_deliveries(deliveries)),
     )
+    bars = resolve_ticker_ids(latest, tickers)
+    store.upsert(tables.BARS, bars, newer_by="seq")
     return bars
