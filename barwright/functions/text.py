@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from barwright.functions.numbers import is_finite
 
-OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+# Unicode's white space and the four information separators, as Python's `str.strip` has it.
+OUTER_WHITE_SPACE = r"\A[\p{IsWhite_Space}\x1C-\x1F]+|[\p{IsWhite_Space}\x1C-\x1F]+\z"
 DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
