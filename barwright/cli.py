@@ -30,7 +30,7 @@ from barwright.plans import (
 from barwright.queries.catalog import ready_made_queries
 from barwright.runtime.session import build_session
 from barwright.sources.csv_files import read_csv
-from barwright.sources.database import Database
+from barwright.sources.database import Database, with_fidelity
 from barwright.sources.feeds import Feed, LandedFeed, LiveFeed
 from barwright.sources.inputs import Inputs, read_symbol_list
 from barwright.store import Store, tables
@@ -42,9 +42,9 @@ DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 PUBLISHERS = {
     tables.FEATURES.name: publishing.publish_features,
-    tables.PUBLISHED_FORECASTS.name: publishing.publish_forecasts,
-    tables.EVALUATION.name: publishing.publish_evaluation,
-    tables.DASHBOARD.name: publishing.publish_dashboard,
+    publishing.PREDICTIONS: publishing.publish_forecasts,
+    publishing.EVALUATION: publishing.publish_evaluation,
+    publishing.DASHBOARD: publishing.publish_dashboard,
     tables.RUN_OUTCOMES.name: publishing.publish_run_outcomes,
 }
 DELIVERY_STREAMS = {
@@ -63,6 +63,10 @@ OPTIONS = {
         "help": "read the files that have landed there, or download into it",
     },
     "downloads": {"help": "Parquet table of whole downloads in the provider's layout"},
+    "files": {"help": "folder of downloads named <seq>_<symbol>.csv"},
+    "dump": {"help": "folder that holds each core table as <name>.parquet"},
+    "actions": {"help": "Parquet table of dividends and splits"},
+    "place": {"help": "folder to publish under; default: 'published' in the store"},
     "staged": {"help": "Parquet table of typed rows that wait to be merged"},
     "holidays": {"help": "Parquet table of exchange holidays"},
     "inputs": {"help": "folder that holds each input as <name>.parquet"},
@@ -172,6 +176,25 @@ def bulk_load(store: Store, inputs: str) -> None:
     maintenance.bulk_load(store, {name: Inputs(store.spark, inputs).read(name) for name in names})
 
 
+@command
+def import_dump(store: Store, dump: str) -> DataFrame:
+    """Fill an empty store from a dump of all four tables, setting aside rows that break a rule."""
+    verdicts = maintenance.import_dump(store, dump).groupBy("table_name", "verdict")
+    return verdicts.count().orderBy("table_name", "verdict")
+
+
+@command
+def load_files(store: Store, files: str, source: str = schemas.DEFAULT_SOURCE) -> DataFrame:
+    """Merge a folder of downloaded CSV files, whatever their columns, and log unreadable ones."""
+    return loads.load_provider_files(store, files, source).groupBy("status").count()
+
+
+@command
+def compact(store: Store) -> None:
+    """Fold updates into their partitions, which speeds up later reads."""
+    maintenance.compact(store)
+
+
 @command
 def remove_unlisted(store: Store, symbols: str) -> None:
     """Remove the tickers that are no longer listed, with all their rows."""
@@ -233,7 +256,7 @@ def tune_grid(
 
 @command
 def tune_adaptively(
-    store: Store, today: date | None = None, folds: int = 2, trials: int = 20
+    store: Store, today: date | None = None, folds: int = 2, trials: int = tuning.DEFAULT_TRIALS
 ) -> DataFrame:
     """Search for settings guided by earlier scores, resuming a search that was stopped."""
     return tuning.adaptive_search(store, _past_months(today, folds), n_trials=trials)
@@ -260,10 +283,17 @@ def publish(store: Store, view: str) -> None:
 
 
 @command
-def export(store: Store, url: str, first: date, last: date) -> None:
-    """Upsert the stored bars of a range of days into an outside database."""
-    table = store.table(tables.BARS)
-    Database.at(url).upsert_bars(table.read(table.extent_of_days(DayRange(first, last))))
+def publish_all(store: Store, actions: str, place: str | None = None) -> None:
+    """Publish prices, forecasts, evaluations and the dashboard as plain Parquet folders."""
+    notices = _read(store, actions, schemas.INPUTS["corporate_actions"])
+    publishing.publish_all(store, notices, place)
+
+
+@command
+def export(store: Store, url: str, first: date, last: date) -> DataFrame:
+    """Upsert the bars of a range of days into an outside database, and show any that it alters."""
+    sent = store.table(tables.BARS).read_days(DayRange(first, last))
+    return with_fidelity(Database.at(url).upsert_bars(sent), sent).where("is_altered")
 
 
 @command
@@ -337,7 +367,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     function, subject = COMMANDS[options.pop("command")], build_session()
     if "store" in options:
         subject = Store(subject, options.pop("store"), options.pop("grain"))
-        if not subject.exists and function not in (backfill, bulk_load, stream):
+        creates_store = function in (backfill, bulk_load, import_dump, load_files, stream)
+        if not subject.exists and not creates_store:
             raise SystemExit(f"no store at {subject.location}; start with backfill or bulk-load")
     result = function(subject, **options)
     if result is not None:

@@ -11,6 +11,8 @@ from barwright.functions.text import first_label_that_applies
 from barwright.operators.features import finite_or_null, labelled_bars
 from barwright.schemas import FEATURES, LABEL, TRAINING_KEY
 
+EXAMPLE_COLUMNS = (*TRAINING_KEY, "label_date", *FEATURES, LABEL)
+
 
 class Model(Protocol):
     """A fitted model for all tickers."""
@@ -40,8 +42,7 @@ class Settings(Hyperparameters, Protocol):
 
 def finite_examples(bars: DataFrame) -> DataFrame:
     """The training rows without NaN or infinity, each with the `label_date` its label is from."""
-    usable = labelled_bars(bars).where(finite_or_null([*FEATURES, LABEL]))
-    return usable.select(*TRAINING_KEY, "label_date", *FEATURES, LABEL)
+    return split_examples(bars, None).drop("split")
 
 
 def split_examples(bars: DataFrame, cutoff: date | None) -> DataFrame:
@@ -50,10 +51,16 @@ def split_examples(bars: DataFrame, cutoff: date | None) -> DataFrame:
     The rest are 'purged': they predate the cutoff, but their label would leak the test period.
     Without a cutoff all are 'train'.
     """
+    return split_labelled(labelled_bars(bars), cutoff)
+
+
+def split_labelled(labelled: DataFrame, cutoff: date | None) -> DataFrame:
+    """`split_examples` of bars that have their features and labels already."""
+    examples = labelled.where(finite_or_null([*FEATURES, LABEL])).select(*EXAMPLE_COLUMNS)
     if cutoff is None:
-        return finite_examples(bars).withColumn("split", F.lit("train"))
+        return examples.withColumn("split", F.lit("train"))
     splits = {"test": F.col("asof_date") >= cutoff, "train": F.col("label_date") < cutoff}
-    return finite_examples(bars).withColumn("split", first_label_that_applies(splits, "purged"))
+    return examples.withColumn("split", first_label_that_applies(splits, "purged"))
 
 
 def in_split(*names: str) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from barwright.functions.dates import leading_date
 from barwright.functions.numbers import fits_int64
 from barwright.functions.text import decimal_number, first_label_that_applies
+from barwright.operators.merge import last_per_key
 from barwright.operators.normalize import usable_bars
 from barwright.operators.symbols import with_ticker_ids
-from barwright.schemas import DEFAULT_SOURCE, MEASURES, PRICES, PROVIDER_HEADINGS
+from barwright.schemas import DEFAULT_SOURCE, DELIVERY_KEY, MEASURES, PRICES, PROVIDER_HEADINGS
 
 # Cell texts that, like null, mean the provider has no value.
 MISSING_CELLS = ("", "NaN")
@@ -60,6 +61,11 @@ def frame_bars(parsed: DataFrame) -> DataFrame:
     )
 
 
+def latest_frame_bars(parsed: DataFrame) -> DataFrame:
+    """For each symbol and day, the last of its `frame_bars` in the last download that has one."""
+    return last_per_key(frame_bars(parsed), DELIVERY_KEY, F.struct("seq", "row_no"))
+
+
 def combined_batch(deliveries: DataFrame, frames: DataFrame, tickers: DataFrame) -> DataFrame:
     """The usable bars of both layouts, each with its `feed` and ticker id. Overlaps stay."""
     single = (

@@ -1,35 +1,63 @@
 """Working out what a few changed bars mean for the training rows, without redoing all history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwright.functions.dates import date_literal
-from barwright.operators.features import LONG_WINDOW, history, reach, training_rows
-from barwright.operators.joins import as_lookup, broadcast_if_small
+from barwright.days import DayRange
+from barwright.operators.features import FEATURE_INPUTS, LONG_WINDOW, history, reach, training_rows
+from barwright.operators.joins import fits_broadcast
 from barwright.runtime.scratch import checkpointed
-from barwright.schemas import BAR_KEY, LABEL, TRAINING_KEY
+from barwright.runtime.session import local_frame
+from barwright.schemas import BAR_KEY, BARS, LABEL, TRAINING_KEY
+
+# So many calendar days hold a long window of bars unless a ticker was halted.
+MARGIN_DAYS = 60
 
-# So many calendar days hold a long window of bars unless a ticker is new or was halted.
-LOOK_BACK_DAYS = 60
+BarReader = Callable[[DayRange], DataFrame]
 
 
-def surrounding_bars(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    """Each changed ticker's bars, from at least a long window before its first change onwards.
+def surrounding_bars(read: BarReader, spans: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each changed ticker's bars, from a long window before its changes to one after them.
 
-    Windows count bars, so no date is early enough for everyone. Older bars are therefore read too,
-    but only for the few tickers whose look-back turns out to be short.
+    Windows count bars, so no margin of days suits everyone. Where it turns out too short and the
+    ticker's span of `first_dt` to `last_dt` goes on, the rest of that side is read too.
     """
-    day, since = F.col("dt"), F.date_sub("first_change", LOOK_BACK_DAYS)
-    starts = checkpointed(changed.groupBy("ticker_id").agg(F.min(day).alias("first_change")))
-    earliest = starts.agg(F.min("first_change")).first()[0]
-    if earliest is None:
-        return bars.limit(0)
-    recent = bars.where(day >= F.date_sub(date_literal(earliest), LOOK_BACK_DAYS))
-    near = recent.join(broadcast_if_small(starts), "ticker_id").where(day >= since)
-    looked_back = near.where(day < F.col("first_change")).groupBy("ticker_id").count()
-    short = starts.join(looked_back.where(F.col("count") >= LONG_WINDOW), "ticker_id", "left_anti")
-    far = bars.join(as_lookup(short), "ticker_id").where(day < since)
-    return near.unionByName(far).select(*bars.columns)
+    day = F.col("dt")
+    changes = changed.groupBy("ticker_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    margins = {
+        "since": F.greatest(F.date_sub("first", MARGIN_DAYS), "first_dt"),
+        "until": F.least(F.date_add("last", MARGIN_DAYS), "last_dt"),
+    }
+    nearby = checkpointed(changes.join(spans, "ticker_id").withColumns(margins))
+    near = _bars_within(read, nearby)
+
+    sides = {"n_before": day < F.col("first"), "n_after": day > F.col("last")}
+    counts = near.groupBy("ticker_id").agg(*(F.count_if(c).alias(n) for n, c in sides.items()))
+    counted = nearby.join(counts, "ticker_id", "left").fillna(dict.fromkeys(sides, 0))
+    earlier = counted.where(F.col("n_before") < LONG_WINDOW).select(
+        "ticker_id", F.col("first_dt").alias("since"), F.date_sub("since", 1).alias("until")
+    )
+    later = counted.where(F.col("n_after") < LONG_WINDOW).select(
+        "ticker_id", F.date_add("until", 1), "last_dt"
+    )
+    far = _bars_within(read, checkpointed(earlier.union(later)))
+    columns = [*BAR_KEY, *FEATURE_INPUTS]
+    return near.select(columns).union(far.select(columns))
+
+
+def _bars_within(read: BarReader, ranges: DataFrame) -> DataFrame:
+    """Each ticker's bars from `since` to `until`. The scan is bounded by day and by ticker."""
+    ranges = ranges.where("since <= until")
+    bounds = (F.min("since"), F.max("until"), F.min("ticker_id"), F.max("ticker_id"))
+    since, until, lowest, highest, few = ranges.agg(*bounds, fits_broadcast(ranges.schema)).first()
+    bars = read(DayRange(since, until)) if since else local_frame(ranges.sparkSession, [], BARS)
+    return (
+        bars.where(F.col("ticker_id").between(lowest, highest))
+        .join(F.broadcast(ranges) if few else ranges, "ticker_id")
+        .where("dt BETWEEN since AND until")
+    )
 
 
 def affected_training_rows(bars: DataFrame, changed: DataFrame) -> DataFrame:

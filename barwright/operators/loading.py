@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barwright.days import DayRange
 from barwright.functions.dates import date_list
 from barwright.functions.text import first_label_that_applies
-from barwright.operators.normalize import classify, dated_within, failure_reason, has_failed
+from barwright.operators.normalize import classify, dated_within, failure_reason
 from barwright.runtime.scratch import checkpointed
 from barwright.schemas import BAR_KEY, DELIVERY_KEY, MEASURES
 
@@ -32,25 +32,31 @@ def offered_days(
     pick: Callable[..., Column] = F.max_by,
     unit: Sequence[str] = WHOLE_SYMBOL,
 ) -> DataFrame:
-    """One row per symbol and day with deliveries, holding the measures that `pick` chose by `seq`.
+    """One row per symbol and day with deliveries, holding the `seq` and measures that `pick` chose.
 
-    `failed_seq` is its first failed delivery, and it is `withheld` if any in its unit failed.
+    `failed_seq` is its first failed delivery and `reason` the cause. It is `withheld` if any in its
+    unit failed. Measures are reduced before they are shuffled, and copies are counted without them.
     """
-    return (
-        classify(dated_within(deliveries, days))
+    rows = classify(dated_within(deliveries, days).withColumn("reason", failure_reason()))
+    chosen = rows.groupBy(*DELIVERY_KEY).agg(*(pick(c, "seq").alias(c) for c in ("seq", *MEASURES)))
+    failed_seq = F.when(F.isnotnull("reason"), F.col("seq"))
+    counted = (
+        rows.select(*DELIVERY_KEY, "seq", "reason")
+        .distinct()
         .groupBy(*DELIVERY_KEY)
         .agg(
-            F.count_distinct("seq").alias("n_deliveries"),
-            F.min(F.when(F.col("status") == "failed", F.col("seq"))).alias("failed_seq"),
-            *(pick(measure, "seq").alias(measure) for measure in MEASURES),
+            F.count("*").alias("n_deliveries"),
+            F.min(failed_seq).alias("failed_seq"),
+            F.min_by("reason", failed_seq).alias("reason"),
         )
-        .withColumn("withheld", F.count("failed_seq").over(Window.partitionBy(*unit)) > 0)
     )
+    withheld = F.count("failed_seq").over(Window.partitionBy(*unit)) > 0
+    return chosen.join(counted, [*DELIVERY_KEY]).withColumn("withheld", withheld)
 
 
 def bars_to_load(offered: DataFrame) -> DataFrame:
     """The bars among offered days with a `ticker_id` that aren't withheld."""
-    return offered.where(~F.col("withheld")).select(*BAR_KEY, *MEASURES)
+    return offered.where(~F.col("withheld")).select(*BAR_KEY, "seq", *MEASURES)
 
 
 def load_report(scope: DataFrame, offered: DataFrame) -> DataFrame:
@@ -58,16 +64,17 @@ def load_report(scope: DataFrame, offered: DataFrame) -> DataFrame:
 
     `status` is the first that applies of 'skipped', 'failed', 'empty' and 'loaded'.
     `rows_attempted` counts the distinct deliveries offered for the days in `dates`, not the rows
-    that change. `failed_dates` and the earliest `failed_seq` point to what went wrong.
+    that change. `failed_dates` and the `reason` of the earliest failure say what went wrong.
     """
     day, loads, failed = F.col("dt"), ~F.col("withheld"), F.isnotnull("failed_seq")
     tallies = offered.groupBy("symbol").agg(
         F.sum(F.when(loads, F.col("n_deliveries"))).alias("rows_attempted"),
         date_list(F.collect_list(F.when(loads, day))).alias("dates"),
         date_list(F.collect_list(F.when(failed, day))).alias("failed_dates"),
-        F.min("failed_seq").alias("failed_seq"),
+        F.min_by("reason", "failed_seq").alias("reason"),
     )
-    statuses = {"skipped": F.col("skipped"), "failed": failed, "empty": F.isnull("dates")}
+    has_reason = F.isnotnull("reason")
+    statuses = {"skipped": F.col("skipped"), "failed": has_reason, "empty": F.isnull("dates")}
 
     def unless_skipped(name: str, otherwise: object) -> Column:
         return F.coalesce(F.when(~F.col("skipped"), F.col(name)), F.lit(otherwise)).alias(name)
@@ -78,19 +85,10 @@ def load_report(scope: DataFrame, offered: DataFrame) -> DataFrame:
         unless_skipped("rows_attempted", 0),
         unless_skipped("dates", ""),
         unless_skipped("failed_dates", ""),
-        unless_skipped("failed_seq", None),
+        unless_skipped("reason", None),
     )
 
 
-def with_reasons(report: DataFrame, deliveries: DataFrame, days: DayRange) -> DataFrame:
-    """Add the `reason` of each failure in a report."""
-    failures = dated_within(deliveries.where(has_failed()), days)
-    reasons = failures.select(
-        "symbol", F.col("seq").alias("failed_seq"), failure_reason().alias("reason")
-    )
-    return report.join(reasons.distinct(), ["symbol", "failed_seq"], "left")
-
-
 def with_total_attempted(report: DataFrame) -> DataFrame:
     """Repeat the run's total of `rows_attempted` in every row of its report."""
     report = checkpointed(report)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+IS_UPDATE = "is_update"
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str = "seq") -> DataFrame:
     """Each key's row that is lowest in `order`. Rows that tie must be copies of each other."""
@@ -60,15 +62,40 @@ def upsert(
     the batch lacks. With `newer_by` it only happens if the stored value there is lower or null.
     A key with a null in it matches nothing.
     """
+    return _merged(stored, batch, key, keep, newer_by, "full_outer").select(*stored.columns)
+
+
+def upserted_rows(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    keep: Collection[str | None] = (),
+    newer_by: str | None = None,
+) -> DataFrame:
+    """Only the rows that `upsert` inserts or really changes, the latter marked as `is_update`."""
+    merged = _merged(stored, batch, key, keep, newer_by, "right_outer")
+    return merged.where(F.isnull("old") | F.col(IS_UPDATE)).drop("old")
+
+
+def _merged(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    keep: Collection[str | None],
+    newer_by: str | None,
+    how: str,
+) -> DataFrame:
     values = [name for name in stored.columns if name not in key]
     offered = [name for name in values if name in batch.columns]
     pairs = stored.select(*key, F.struct(*values).alias("old")).join(
-        batch.select(*key, F.struct(*offered).alias("new")), [*key], "full_outer"
+        batch.select(*key, F.struct(*offered).alias("new")), [*key], how
     )
     inserted, overwritten = F.isnull("old"), F.isnotnull("new")
     if newer_by:
         old_version, new_version = F.col(f"old.{newer_by}"), F.col(f"new.{newer_by}")
         overwritten &= old_version.isNull() | (new_version > old_version)
+    same = (f"old.`{name}` <=> new.`{name}`" for name in offered if name not in keep)
+    is_update = ~inserted & overwritten & ~F.expr(" AND ".join(["true", *same]))
 
     def merged(name: str) -> Column:
         old = F.col(f"old.{name}")
@@ -77,4 +104,5 @@ def upsert(
         takes_new = inserted if name in keep else overwritten
         return F.when(takes_new, F.col(f"new.{name}")).otherwise(old).alias(name)
 
-    return pairs.select(*(name if name in key else merged(name) for name in stored.columns))
+    columns = (name if name in key else merged(name) for name in stored.columns)
+    return pairs.select(*columns, "old", is_update.alias(IS_UPDATE))

@@ -15,24 +15,35 @@ MAX_DELIVERIES_PER_TASK = 50_000
 _SLICE = (*DELIVERY_KEY, "slice")
 
 
-def redelivered_bars(delivered: DataFrame) -> DataFrame:
-    """The bars with several deliveries, and whether the last one `corrected` the first.
+def delivery_tallies(delivered: DataFrame) -> DataFrame:
+    """Each bar's number of deliveries, and the `seq` and measures of the `first` and `last`.
 
     `delivered` holds usable bars without copies.
     """
-    first = F.struct(*(F.min_by(name, "seq").alias(name) for name in MEASURES))
-    last = F.struct(*(F.max_by(name, "seq").alias(name) for name in MEASURES))
-    return (
-        delivered.groupBy(*DELIVERY_KEY)
-        .agg(
-            F.count("*").alias("n_deliveries"),
-            F.min("seq").alias("first_seq"),
-            F.max("seq").alias("last_seq"),
-            first["adj_close"].alias("first_adj_close"),
-            last["adj_close"].alias("last_adj_close"),
-            (first != last).alias("corrected"),
-        )
-        .where(F.col("n_deliveries") > 1)
+    ends = {"first_seq": F.col("seq"), "last_seq": F.col("seq"), "n_deliveries": F.lit(1)}
+    measures = dict.fromkeys(("first", "last"), F.struct(*MEASURES))
+    return combined_delivery_tallies(delivered.withColumns(ends | measures))
+
+
+def combined_delivery_tallies(tallies: DataFrame) -> DataFrame:
+    """The `delivery_tallies` of several batches as one."""
+    first = (F.min_by(f"first.{name}", "first_seq").alias(name) for name in MEASURES)
+    last = (F.max_by(f"last.{name}", "last_seq").alias(name) for name in MEASURES)
+    return tallies.groupBy(*DELIVERY_KEY).agg(
+        F.sum("n_deliveries").alias("n_deliveries"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
+        F.struct(*first).alias("first"),
+        F.struct(*last).alias("last"),
+    )
+
+
+def redelivered_bars(tallies: DataFrame) -> DataFrame:
+    """The tallied bars with several deliveries, and whether the last one `corrected` the first."""
+    return tallies.where(F.col("n_deliveries") > 1).select(
+        *(*DELIVERY_KEY, "n_deliveries", "first_seq", "last_seq"),
+        *(F.col(f"{end}.adj_close").alias(f"{end}_adj_close") for end in ("first", "last")),
+        (F.col("first") != F.col("last")).alias("corrected"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.functions.numbers import is_finite, root_mean_square
@@ -32,10 +32,14 @@ def with_true_close(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     return forecasts.join(realized, ["ticker_id", "target_date"])
 
 
+def is_scorable() -> Column:
+    """Whether a forecast is finite and names its model."""
+    return F.isnotnull("model_name") & is_finite("y_pred")
+
+
 def scored_forecasts(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """The forecasts of a named model where both prices are finite, with their `error`."""
-    named = forecasts.where(F.isnotnull("model_name") & is_finite("y_pred"))
-    paired = with_true_close(named, bars.where(is_finite("adj_close")))
+    paired = with_true_close(forecasts.where(is_scorable()), bars.where(is_finite("adj_close")))
     return paired.withColumn("error", F.col("y_pred") - F.col("true_close"))
 
 
@@ -103,6 +107,16 @@ def weekly_errors(scored: DataFrame) -> DataFrame:
     )
 
 
+def combined_weekly_errors(errors: DataFrame) -> DataFrame:
+    """The `weekly_errors` of several batches as one."""
+    n_scored, rmse = F.col("n_scored"), F.col("rmse")
+    return errors.groupBy("model_name", "week_start").agg(
+        F.sum(n_scored).alias("n_scored"),
+        F.sqrt(F.sum(n_scored * rmse * rmse) / F.sum(n_scored)).alias("rmse"),
+        F.max("max_abs_error").alias("max_abs_error"),
+    )
+
+
 def against_last_price(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """Each model's monthly RMSE beside that of repeating the last price, and its `hit_rate`."""
     bases = bars_since(bars, forecasts, "dt").where(is_finite("adj_close"))

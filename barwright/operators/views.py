@@ -32,7 +32,8 @@ def absolute_error() -> Column:
 def evaluated_forecasts(forecasts: DataFrame, bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each forecast whose target day has a price, beside that price. No nearby day stands in."""
     paired = forecasts_by_symbol(with_true_close(forecasts, bars), tickers, "true_close")
-    return paired.withColumn("abs_error", absolute_error())
+    prices = ("pred_close", "true_close", absolute_error().alias("abs_error"))
+    return paired.select("forecast_id", "date", "ticker", *prices, "model")
 
 
 def dashboard(tickers: DataFrame, bars: DataFrame, forecasts: DataFrame) -> DataFrame:

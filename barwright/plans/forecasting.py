@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 
 from barwright.days import months_before
 from barwright.functions.numbers import root_mean_square
-from barwright.models.examples import Model, can_forecast, in_split
+from barwright.models.examples import (
+    EXAMPLE_COLUMNS,
+    Model,
+    Settings,
+    can_forecast,
+    in_split,
+    split_labelled,
+)
 from barwright.models.ridge import RidgeSettings
 from barwright.models.trees import TreeSettings
 from barwright.operators.constraints import screen_forecasts
-from barwright.operators.features import newest_features
-from barwright.operators.merge import first_per_key
+from barwright.operators.features import labelled_bars, newest_features
+from barwright.operators.merge import first_per_key, new_rows
 from barwright.operators.sessions import with_target_date
-from barwright.plans import loads, training, training_table
+from barwright.plans import loads, training
 from barwright.plans.tracking import Run, tuned
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently, local_frame
@@ -83,12 +90,12 @@ def daily_cycle(
     unless there are examples both to fit on and to judge by.
     """
     loads.daily_upsert(store, symbol_list, feed, logical_date)
-    rivals = [tuned(store, RidgeSettings()), tuned(store, TreeSettings())]
-    cutoff = months_before(logical_date, HELD_OUT_MONTHS)[0].first
+    labelled = checkpointed(labelled_bars(store.read(tables.BARS)).select(*EXAMPLE_COLUMNS))
+    examples = split_labelled(labelled, months_before(logical_date, HELD_OUT_MONTHS)[0].first)
     _, trained = concurrently(
         store.spark,
-        lambda: training_table.build(store, now),
-        lambda: training.train(store, rivals, cutoff, job="daily_cycle"),
+        lambda: store.upsert(tables.TRAINING, labelled, now),
+        lambda: training.train_on(store, _rivals(store), examples, "daily_cycle"),
     )
     if not trained or trained[0].test_rmse is None:
         return local_frame(store.spark, [], extended(_MADE, **_CYCLE_ERRORS))
@@ -103,7 +110,8 @@ def forecast_per_ticker(
     """Fit both kinds of model for each ticker by itself, and store the better one's forecast.
 
     Returns the forecasts with the winner's `rmse` on the ticker's examples from `cutoff` on.
-    Tickers without such examples, or with too few before it, are left to the pooled models.
+    Tickers without such examples, or with too few before it, are forecast by the better of the two
+    models for all tickers; without such examples their `rmse` is null.
     """
     examples = training.stored_examples(store, cutoff)
     ridges = training.train_ticker_ridges(store, examples)
@@ -113,9 +121,27 @@ def forecast_per_ticker(
     upcoming = newest.where(can_forecast())
     rows = checkpointed(held_out.unionByName(upcoming, allowMissingColumns=True))
     entries = _contest_entries(ridges, rows).unionByName(_contest_entries(ensembles, rows))
-    winners = checkpointed(first_per_key(entries, ["ticker_id"], F.struct("rmse", "model_name")))
-    store.upsert(tables.FORECASTS, winners, now)
-    return winners
+    winners = first_per_key(entries.dropna(), ["ticker_id"], F.struct("rmse", "model_name"))
+    made = checkpointed(winners)
+    if pooled := _best_pooled(store, examples):
+        others = _contest_entries(pooled, new_rows(made, rows, ["ticker_id"]))
+        made = made.unionByName(checkpointed(others))
+    store.upsert(tables.FORECASTS, made, now)
+    return made
+
+
+def _rivals(store: Store) -> list[Settings]:
+    return [tuned(store, RidgeSettings()), tuned(store, TreeSettings())]
+
+
+def _best_pooled(store: Store, examples: DataFrame) -> training.TickerModels | None:
+    """The model for all tickers with the lower held-out error; ridge if they can't be compared."""
+    rivals, job = _rivals(store), "forecast_per_ticker"
+    trained = training.train_on(store, rivals, examples, job) or training.train_on(
+        store, rivals[:1], examples.withColumn("split", F.lit("train")), job
+    )
+    best = min(trained, key=lambda rival: rival.test_rmse or 0, default=None)
+    return best and training.TickerModels(best.model.predict, best.run)
 
 
 def _contest_entries(models: training.TickerModels, rows: DataFrame) -> DataFrame:
@@ -128,7 +154,7 @@ def _contest_entries(models: training.TickerModels, rows: DataFrame) -> DataFram
             F.max_by("y_pred", "dt").alias("y_pred"),
             root_mean_square(F.col("y_pred") - F.col(LABEL)).alias("rmse"),
         )
-        .dropna()
+        .dropna(subset="y_pred")
         .withColumns(_origin(models.run))
     )
 

@@ -12,10 +12,11 @@ from barwright.days import DayRange
 from barwright.operators import frames, loading, normalize, symbols
 from barwright.operators.constraints import screen_bars
 from barwright.operators.joins import is_small
-from barwright.operators.merge import first_per_key, last_per_key
+from barwright.operators.merge import first_per_key
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently
-from barwright.schemas import DEFAULT_SOURCE, DELIVERY_KEY, MEASURES
+from barwright.schemas import BAR_KEY, DEFAULT_SOURCE, DELIVERY_KEY, MEASURES
+from barwright.sources.csv_files import read_provider_files
 from barwright.sources.feeds import Feed
 from barwright.store import Store, tables
 
@@ -70,7 +71,7 @@ def backfill(
         deliveries = deliveries.join(F.broadcast(wanted), "symbol", "left_semi")
     offered = checkpointed(loading.offered_days(deliveries, days, F.min_by).join(wanted, "symbol"))
     store.insert_ignore(tables.BARS, loading.bars_to_load(offered))
-    return _log_load(store, "backfill", days, loading.load_report(scope, offered), deliveries)
+    return _log_load(store, "backfill", days, loading.load_report(scope, offered))
 
 
 def daily_upsert(
@@ -110,9 +111,33 @@ def upsert_frames(
         lambda: register_listed(store, symbol_list),
         lambda: screen_frames(store, downloads),
     )
-    latest = last_per_key(frames.frame_bars(parsed), DELIVERY_KEY, F.struct("seq", "row_no"))
-    bars = latest.select(*DELIVERY_KEY, *MEASURES, F.lit(source).alias("source"))
-    store.upsert(tables.BARS, bars.join(listed, "symbol"))
+    _upsert_framed(store, frames.latest_frame_bars(parsed).join(listed, "symbol"), source)
+
+
+def load_provider_files(store: Store, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Merge a folder of downloaded CSV files, registering the symbol of every file.
+
+    Returns each bar that was taken as it is now stored, with `status` 'loaded' and the `seq` and
+    `row_no` it came from. A file that is empty or unreadable is logged, and gives one row with
+    its status and `row_no` 0.
+    """
+    store.create()
+    parsed = checkpointed(frames.parse_frames(read_provider_files(store.spark, folder)))
+    failed = frames.frame_verdicts(parsed).where(F.col("status") != "ok")
+    tickers, _ = concurrently(
+        store.spark,
+        lambda: register_symbols(store, parsed.select("symbol").dropna().distinct()),
+        lambda: store.set_aside(tables.FAILED_DOWNLOADS, failed),
+    )
+    latest = checkpointed(symbols.resolve_ticker_ids(frames.latest_frame_bars(parsed), tickers))
+    _upsert_framed(store, latest, source)
+
+    bars = store.table(tables.BARS)
+    stored = latest.drop(*MEASURES).join(bars.read(bars.extent_of(latest)).drop("seq"), [*BAR_KEY])
+    origin = ("seq", "row_no", "symbol", "status")
+    loaded = stored.withColumn("status", F.lit("loaded")).select(*origin, "dt", *MEASURES)
+    refused = failed.withColumn("row_no", F.lit(0)).select(*origin)
+    return loaded.unionByName(refused, allowMissingColumns=True)
 
 
 def screen_frames(store: Store, downloads: DataFrame) -> DataFrame:
@@ -126,7 +151,7 @@ def screen_frames(store: Store, downloads: DataFrame) -> DataFrame:
 def fill_holes(store: Store, deliveries: DataFrame) -> None:
     """Insert the first usable delivery of each bar that a registered ticker lacks."""
     usable = normalize.usable_bars(deliveries).select(*DELIVERY_KEY, "seq", *MEASURES)
-    earliest = first_per_key(usable, DELIVERY_KEY).drop("seq")
+    earliest = first_per_key(usable, DELIVERY_KEY)
     store.insert_ignore(tables.BARS, earliest.join(store.read(tables.TICKERS), "symbol"))
 
 
@@ -140,6 +165,11 @@ def apply_corrections(store: Store, staged: DataFrame) -> None:
     )
 
 
+def _upsert_framed(store: Store, bars: DataFrame, source: str) -> None:
+    """Whole downloads are numbered apart from deliveries, so their `seq` isn't stored."""
+    store.upsert(tables.BARS, bars.select(*BAR_KEY, *MEASURES, F.lit(source).alias("source")))
+
+
 def _upsert_days(
     store: Store,
     job: str,
@@ -155,13 +185,10 @@ def _upsert_days(
     offered = checkpointed(latest.join(listed, "symbol"))
     store.upsert(tables.BARS, loading.bars_to_load(offered).withColumn("source", F.lit(source)))
     report = loading.load_report(listed.withColumn("skipped", F.lit(False)), offered)
-    return _log_load(store, job, days, report, deliveries)
+    return _log_load(store, job, days, report)
 
 
-def _log_load(
-    store: Store, job: str, days: DayRange, report: DataFrame, deliveries: DataFrame
-) -> DataFrame:
-    report = loading.with_reasons(report, deliveries, days)
+def _log_load(store: Store, job: str, days: DayRange, report: DataFrame) -> DataFrame:
     run = {
         "job": F.lit(job),
         "logged_at": F.current_timestamp(),

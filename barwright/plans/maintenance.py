@@ -1,14 +1,16 @@
-"""Jobs that set up a store from existing data and remove tickers from it."""
+"""Jobs that set up a store from existing data, tidy it and remove tickers from it."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.operators.joins import as_lookup
 from barwright.operators.symbols import clean_symbols
+from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently
-from barwright.store import Store, TableSpec, tables
+from barwright.store import Store, TableSpec, checks, tables
 
 
 def bulk_load(store: Store, contents: Mapping[str, DataFrame]) -> None:
@@ -23,6 +25,44 @@ def bulk_load(store: Store, contents: Mapping[str, DataFrame]) -> None:
         concurrently(store.spark, *(partial(store.bulk_load, s, contents[s.name]) for s in given))
 
 
+def import_dump(store: Store, folder: str) -> DataFrame:
+    """Fill an empty store from `<table>.parquet` for all four core tables, keeping their ids.
+
+    Rows that break a rule go to `refused_imports` and hold up nothing. Returns the `table_name`,
+    `id`, `ticker_id` and `verdict` of every row. A table that an earlier try filled is left alone,
+    and one that holds other rows stops the import.
+    """
+
+    def judged(spec: TableSpec, tickers: DataFrame | None = None) -> DataFrame:
+        rows = store.spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
+        return checkpointed(checks.with_verdicts(spec, rows, tickers))
+
+    def sound(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("verdict") == "loaded").drop("verdict")
+
+    def listed(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        content = F.to_json(F.struct(*spec.schema.names))
+        columns = (F.lit(spec.name), spec.id_column, "ticker_id", "verdict", content)
+        return rows.select(*columns).toDF(*tables.REFUSED_IMPORTS.schema.names)
+
+    tickers, facts = judged(tables.TICKERS), tables.CORE[1:]
+    others = concurrently(store.spark, *(partial(judged, spec, sound(tickers)) for spec in facts))
+    dump = dict(zip(tables.CORE, [tickers, *others]))
+    for spec, rows in dump.items():
+        stored = store.read(spec)
+        if not stored.isEmpty() and not sound(rows).exceptAll(stored).isEmpty():
+            raise ValueError(f"{spec.name} already holds other rows than those of the dump")
+    verdicts = reduce(DataFrame.union, (listed(spec, rows) for spec, rows in dump.items()))
+    store.table(tables.REFUSED_IMPORTS).replace_all(verdicts.where(F.col("verdict") != "loaded"))
+    bulk_load(store, {spec.name: sound(rows) for spec, rows in dump.items()})
+    return verdicts.drop("content")
+
+
+def compact(store: Store) -> None:
+    """Fold the revisions of every table into its partitions, so that reads need no join."""
+    concurrently(store.spark, *(store.table(spec).compact for spec in tables.BY_NAME.values()))
+
+
 def remove_tickers(store: Store, ticker_ids: DataFrame) -> None:
     """Delete tickers with all their rows, rewriting only the partitions that hold some.
 
@@ -49,4 +89,4 @@ def _delete(store: Store, spec: TableSpec, doomed: DataFrame) -> None:
     extent = table.extent_of(table.read().join(doomed, "ticker_id", "left_semi"))
     if extent:
         survivors = table.read(extent).join(doomed, "ticker_id", "left_anti")
-        table.write(survivors, within=extent, replacing=extent)
+        table.write(survivors, replacing=extent)

@@ -1,52 +1,74 @@
-"""Jobs that rebuild the tables which people and applications read. Each returns its table."""
+"""Jobs that rebuild derived tables from the core tables. Each returns what it wrote.
+
+The tables for people and applications are plain Parquet folders under a `place`, by default the
+folder `published` of the store. Features and run outcomes stay tables of the store.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barwright.operators import experiments, features, views
+from barwright.operators import experiments, features, prices, views
+from barwright.runtime.session import concurrently
+from barwright.sources.plain_tables import publish_table
 from barwright.store import Store, TableSpec
-from barwright.store.tables import (
-    BARS,
-    DASHBOARD,
-    EVALUATION,
-    FEATURES,
-    FORECASTS,
-    PUBLISHED_FORECASTS,
-    RUN_OUTCOMES,
-    RUNS,
-    TICKERS,
-)
+from barwright.store.tables import BARS, FEATURES, FORECASTS, RUN_OUTCOMES, RUNS, TICKERS
 
+PRICES, PREDICTIONS, EVALUATION = "stock_price", "stock_pred", "stock_pred_eval"
+DASHBOARD = "dashboard_snapshot"
 
-def publish_features(store: Store) -> DataFrame:
-    """The features of every stored bar, without labels."""
-    return _publish(store, FEATURES, features.daily_features(store.read(BARS)))
+
+def publish_all(store: Store, actions: DataFrame, place: str | None = None) -> dict[str, DataFrame]:
+    """The four tables for outside readers, by name. `actions` has the dividends and splits."""
+    jobs = {
+        PRICES: partial(publish_prices, store, actions, place),
+        PREDICTIONS: partial(publish_forecasts, store, place),
+        EVALUATION: partial(publish_evaluation, store, place),
+        DASHBOARD: partial(publish_dashboard, store, place),
+    }
+    return dict(zip(jobs, concurrently(store.spark, *jobs.values())))
+
+
+def publish_prices(store: Store, actions: DataFrame, place: str | None = None) -> DataFrame:
+    """The stored bars by symbol, with each day's dividend and split."""
+    rows = prices.price_history(store.read(BARS), store.read(TICKERS), actions)
+    return publish_table(rows, _folder(store, place, PRICES), "date", "ticker")
 
 
-def publish_forecasts(store: Store) -> DataFrame:
+def publish_forecasts(store: Store, place: str | None = None) -> DataFrame:
     """The stored forecasts by symbol."""
     rows = views.forecasts_by_symbol(store.read(FORECASTS), store.read(TICKERS))
-    return _publish(store, PUBLISHED_FORECASTS, rows)
+    return publish_table(rows, _folder(store, place, PREDICTIONS), "date", "forecast_id")
 
 
-def publish_evaluation(store: Store) -> DataFrame:
+def publish_evaluation(store: Store, place: str | None = None) -> DataFrame:
     """Each stored forecast beside the price that came true."""
     rows = views.evaluated_forecasts(store.read(FORECASTS), store.read(BARS), store.read(TICKERS))
-    return _publish(store, EVALUATION, rows)
+    return publish_table(rows, _folder(store, place, EVALUATION), "date", "forecast_id")
 
 
-def publish_dashboard(store: Store) -> DataFrame:
+def publish_dashboard(store: Store, place: str | None = None) -> DataFrame:
     """Each ticker's last price, best model and newest forecast."""
     rows = views.dashboard(store.read(TICKERS), store.read(BARS), store.read(FORECASTS))
-    return _publish(store, DASHBOARD, rows)
+    return publish_table(rows, _folder(store, place, DASHBOARD), "ticker_id")
+
+
+def publish_features(store: Store) -> DataFrame:
+    """The features of every stored bar, without labels."""
+    return _replace(store, FEATURES, features.daily_features(store.read(BARS)))
 
 
 def publish_run_outcomes(store: Store) -> DataFrame:
     """Each training run with its parameters and the real error of its forecasts."""
     rows = experiments.run_outcomes(store.read(RUNS), store.read(FORECASTS), store.read(BARS))
-    return _publish(store, RUN_OUTCOMES, rows)
+    return _replace(store, RUN_OUTCOMES, rows)
+
+
+def _folder(store: Store, place: str | None, name: str) -> str:
+    return f"{place or store.location + '/published'}/{name}"
 
 
-def _publish(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
+def _replace(store: Store, spec: TableSpec, rows: DataFrame) -> DataFrame:
     table = store.table(spec)
     table.replace_all(rows)
     return table.read()

@@ -19,6 +19,7 @@ from barwright.operators import (
     prices,
     scoring,
     sessions,
+    trading,
 )
 from barwright.plans.loads import BACKFILL_YEARS
 from barwright.sources.inputs import Inputs
@@ -59,6 +60,7 @@ REPORTS: dict[str, tuple] = {
     "forecast_coverage": (forecast_audits.forecast_coverage, FORECASTS, BARS),
     "model_rmse": (_chained(scoring.scored_forecasts, scoring.model_errors), FORECASTS, BARS),
     "model_vs_last_price": (scoring.against_last_price, FORECASTS, BARS),
+    "forecast_trading_backtest": (trading.trading_backtest, FORECASTS, BARS),
     "walk_forward_backtest": (_chained(finite_examples, validation.walk_forward), BARS),
 }
 

@@ -64,7 +64,13 @@ def train(
 
     Without a cutoff nothing is held out. Without examples to fit on, the result is empty.
     """
-    examples = stored_examples(store, cutoff)
+    return train_on(store, candidates, stored_examples(store, cutoff), job)
+
+
+def train_on(
+    store: Store, candidates: Sequence[Settings], examples: DataFrame, job: str
+) -> list[Trained]:
+    """`train` on split examples that have been computed already."""
     fitted, held_out = examples.where(in_split("train")), examples.where(in_split("test"))
     if fitted.isEmpty():
         return []

@@ -8,29 +8,25 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwright.operators import features, incremental, merge
 from barwright.operators.constraints import screen_bars
 from barwright.plans.loads import apply_corrections
 from barwright.runtime.scratch import checkpointed
-from barwright.schemas import BAR_KEY, TRAINING_KEY
-from barwright.store import Store, tables
+from barwright.schemas import BAR_KEY
+from barwright.store import Store, Table, tables
 
 
 def build(store: Store, now: datetime | None = None) -> None:
-    """Compute the training rows of all history and merge them in. New rows are stamped `now`.
-
-    Rows that are stored as they are drop out first, so settled partitions aren't rewritten.
-    """
-    rows = features.training_rows(store.read(tables.BARS))
-    changed = merge.changed_rows(store.read(tables.TRAINING), rows, TRAINING_KEY)
-    store.upsert(tables.TRAINING, changed, now)
+    """Compute the training rows of all history and merge them in. New rows are stamped `now`."""
+    store.upsert(tables.TRAINING, features.training_rows(store.read(tables.BARS)), now)
 
 
 def refresh(store: Store, changed: DataFrame, now: datetime | None = None) -> None:
     """Merge in only the rows that depend on the stored bars whose keys are in `changed`."""
-    bars = incremental.surrounding_bars(store.read(tables.BARS), changed)
-    store.upsert(tables.TRAINING, incremental.affected_training_rows(bars, changed), now)
+    affected = incremental.affected_training_rows(bars_around(store, changed), changed)
+    store.upsert(tables.TRAINING, affected, now)
 
 
 def correct_and_refresh(store: Store, staged: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -41,10 +37,30 @@ def correct_and_refresh(store: Store, staged: DataFrame, now: datetime | None =
     """
     columns = [*BAR_KEY, *features.FEATURE_INPUTS]
     batch = checkpointed(screen_bars(staged, store.read(tables.TICKERS)).accepted.select(columns))
-    stored = incremental.surrounding_bars(store.read(tables.BARS).select(columns), batch)
+    stored = bars_around(store, batch)
     corrected = merge.upsert(stored, batch, BAR_KEY)
     changed = merge.changed_rows(stored, batch, BAR_KEY)
     affected = checkpointed(incremental.affected_training_rows(corrected, changed))
     store.upsert(tables.TRAINING, affected, now)
     apply_corrections(store, staged)
     return affected
+
+
+def bars_around(store: Store, changed: DataFrame) -> DataFrame:
+    """The stored bars that the training rows near the keys in `changed` are computed from."""
+    bars = store.table(tables.BARS)
+    return incremental.surrounding_bars(bars.read_days, _current_spans(store, bars), changed)
+
+
+def _current_spans(store: Store, bars: Table) -> DataFrame:
+    """Each ticker's first and last day, after taking in the bars added since the last call."""
+    spans = store.read(tables.BAR_SPANS)
+    covered = spans.agg(F.max("bars_version")).first()[0] or 0
+    if covered == bars.version:
+        return spans
+    added = bars.read_added_since(covered).select("ticker_id", "dt", "dt", F.lit(bars.version))
+    ends = {"first_dt": F.min, "last_dt": F.max, "bars_version": F.max}
+    merged = spans.union(added).groupBy("ticker_id").agg(*(f(c).alias(c) for c, f in ends.items()))
+    merged = checkpointed(merged)
+    store.upsert(tables.BAR_SPANS, merged.where(F.col("bars_version") > covered))
+    return merged

@@ -1,14 +1,26 @@
 """Storing forecasts, publishing them, and judging models and runs by them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barwright.operators import experiments, scoring
-from barwright.plans import forecasting, publishing
+from barwright.functions.numbers import is_finite
+from barwright.operators import experiments, scoring, trading
+from barwright.plans import forecasting, loads, publishing
 from barwright.queries.scenario import FORECAST_MERGE_CLOCK, TrialStore
 from barwright.schemas import FORECAST_KEY
 from barwright.sources.inputs import Inputs
 from barwright.store.tables import BARS, FORECASTS, RUNS, TICKERS
 
+# The symbol, date and amount by which each published table is summed up.
+_PUBLISHED_COLUMNS = {
+    publishing.PRICES: ("ticker", "date", "close"),
+    publishing.PREDICTIONS: ("ticker", "date", "pred_close"),
+    publishing.EVALUATION: ("ticker", "date", "abs_error"),
+    publishing.DASHBOARD: ("symbol", "last_dt", "y_pred"),
+}
+
 
 def predictions_store(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast table after merging the valid staged forecasts."""
@@ -34,6 +46,30 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return publishing.publish_dashboard(TrialStore(spark, folder, TICKERS, BARS, FORECASTS))
 
 
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What outside readers find per table and symbol after a change and a second publication."""
+    store = TrialStore(spark, folder, TICKERS, BARS, FORECASTS)
+    read = store.inputs.read
+    publishing.publish_all(store, read("corporate_actions"))
+    loads.apply_corrections(store, read("staged_bars"))
+    forecasting.store_forecasts(store, read("staged_forecasts"), FORECAST_MERGE_CLOCK)
+    published = publishing.publish_all(store, read("corporate_actions"))
+
+    parts = (rows.select(F.lit(n), *_PUBLISHED_COLUMNS[n]) for n, rows in published.items())
+    rows = reduce(DataFrame.union, parts).toDF("table_name", "symbol", "day", "amount")
+    return rows.groupBy("table_name", "symbol").agg(
+        F.count("*").alias("n_rows"),
+        F.max("day").cast("date").alias("last_date"),
+        F.sum(F.when(is_finite("amount"), F.abs("amount")).otherwise(0.0)).alias("total"),
+    )
+
+
+def forecast_trading_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What holding the tickers that each model expects to rise would have earned, day by day."""
+    read = Inputs(spark, folder).read
+    return trading.trading_backtest(read("predictions_daily"), read("ohlcv_daily"))
+
+
 def experiment_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each training run with its duration, its number of forecasts and their real error."""
     store = TrialStore(spark, folder, BARS, FORECASTS, RUNS)

@@ -8,10 +8,11 @@ from barwright.functions.dates import leading_date
 from barwright.operators import frames, loading, normalize, symbols
 from barwright.operators.joins import as_lookup
 from barwright.plans import loads
-from barwright.queries.scenario import BACKFILL_DAYS, TODAY, TrialStore
+from barwright.queries.scenario import BACKFILL_DAYS, MISSED_RUNS, TODAY, TrialStore
 from barwright.runtime.scratch import scratch_folder
 from barwright.schemas import MEASURES
 from barwright.sources import csv_files
+from barwright.sources.feeds import rehearsal_feed
 from barwright.sources.inputs import Inputs
 
 
@@ -52,6 +53,14 @@ def landed_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return wanted.select("seq", "symbol", leading_date(F.col("bar_date")).alias("dt"), *MEASURES)
 
 
+def provider_fetch_live(spark: SparkSession, folder: str) -> DataFrame:
+    """What a download of two months for all listed symbols lands, answered from recordings."""
+    inputs, landing = Inputs(spark, folder), scratch_folder(spark, "landing")
+    feed = rehearsal_feed(landing, inputs.read("provider_bars"), MISSED_RUNS)
+    landed = feed.deliveries(_listed(inputs), MISSED_RUNS)
+    return landed.select("symbol", "bar_date", *MEASURES, "error_text")
+
+
 def backfill_report(spark: SparkSession, folder: str) -> DataFrame:
     """What a backfill would do with each listed symbol, without writing anything."""
     inputs = Inputs(spark, folder)
@@ -68,7 +77,7 @@ def daily_load_report(spark: SparkSession, folder: str) -> DataFrame:
     inputs, week = Inputs(spark, folder), DayRange.daily(TODAY, lookback_days=7)
     scope = _listed(inputs).select("symbol", F.lit(False).alias("skipped"))
     offered = loading.offered_days(inputs.read("provider_bars"), week)
-    report = loading.load_report(scope, offered).drop("failed_dates", "failed_seq")
+    report = loading.load_report(scope, offered).drop("failed_dates", "reason")
     return loading.with_total_attempted(report)
 
 

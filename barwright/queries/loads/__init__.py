@@ -12,7 +12,7 @@ from barwright.queries import scenario
 from barwright.queries.scenario import BAR_VALUES, TODAY, TRAINING_VALUES, TrialStore
 from barwright.runtime.files import Location
 from barwright.runtime.scratch import scratch_folder
-from barwright.sources.database import Database
+from barwright.sources.database import Database, with_fidelity
 from barwright.sources.feeds import LandedFeed
 from barwright.sources.inputs import Inputs
 from barwright.store import TableSpec
@@ -83,7 +83,8 @@ def bars_database_export(spark: SparkSession, folder: str) -> DataFrame:
     """The valid staged bars, as a SQLite file in the shared folder holds them after an upsert."""
     read = Inputs(spark, folder).read
     database = Database.at(Location(spark, f"{scratch_folder(spark, 'export')}/bars.sqlite").uri)
-    return database.upsert_bars(screen_bars(read("staged_bars"), read("tickers")).accepted)
+    sent = screen_bars(read("staged_bars"), read("tickers")).accepted
+    return with_fidelity(database.upsert_bars(sent), sent)
 
 
 def store_bulk_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,7 +86,7 @@ def predict_next_close(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_next_close_per_ticker(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's stored forecast from whichever of its own two models did better lately."""
+    """Each ticker's stored forecast from the better of its own models, or else a pooled one."""
     store = TrialStore(spark, folder, TICKERS, BARS)
     holidays = store.inputs.read("market_holidays")
     return forecasting.forecast_per_ticker(store, holidays, TEST_CUTOFF).drop("run_id")

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from barwright.days import DayRange, months_before
 from barwright.operators.symbols import with_symbols
 from barwright.plans.loads import BACKFILL_YEARS
-from barwright.runtime.files import Location
 from barwright.runtime.scratch import scratch_folder
 from barwright.schemas import FEATURES, LABEL, MEASURES
 from barwright.sources.inputs import Inputs
-from barwright.store import Store, TableSpec, grain_for, tables
+from barwright.store import Store, TableSpec, tables
+from barwright.store.table import DEFAULT_GRAIN
 
 TODAY = date(2025, 9, 6)
 FIRST_RUN_DAY = date(2025, 9, 4)
@@ -26,21 +26,21 @@ FIRST_BUILD_CLOCK = datetime(2025, 9, 6, tzinfo=UTC)
 REBUILD_CLOCK = datetime(2025, 10, 1, tzinfo=UTC)
 FORECAST_MERGE_CLOCK = datetime(2025, 10, 15, tzinfo=UTC)
 
-BAR_INPUTS = ("ohlcv_daily", "provider_bars")
+GRAIN = DEFAULT_GRAIN
+
 BAR_VALUES = ("dt", *MEASURES, "source")
 TRAINING_VALUES = ("asof_date", *FEATURES, LABEL)
 
 
 class TrialStore(Store):
-    """A fresh store, sized for the inputs, whose given tables start as the inputs of that name.
+    """A fresh store whose given tables start as the inputs of that name.
 
-    The inputs are adopted rather than copied: a partition is only copied when a job changes it.
+    The inputs are adopted rather than copied, and jobs write their changes beside them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *given: TableSpec) -> None:
         self.inputs = Inputs(spark, folder)
-        n_bytes = max(Location(spark, self.inputs.path(name)).size() for name in BAR_INPUTS)
-        super().__init__(spark, scratch_folder(spark, "store"), grain_for(n_bytes, BACKFILL_DAYS))
+        super().__init__(spark, scratch_folder(spark, "store"), GRAIN)
         for spec in given:
             self.table(spec).adopt(self.inputs.path(spec.name))
 

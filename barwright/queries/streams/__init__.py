@@ -1,6 +1,10 @@
 """The streaming jobs, each replaying whole inputs in several batches and returning its table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from barwright.models.ridge import RidgeSettings
 from barwright.plans import training
@@ -9,43 +13,44 @@ from barwright.schemas import INPUTS
 from barwright.store import tables
 from barwright.store.tables import BARS, TICKERS
 from barwright.streaming import bars, forecasts, monitors
-from barwright.streaming.runner import replay
+from barwright.streaming.runner import land_in_instalments, read_landing
+
+_INSTALMENTS = 3
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The bar table after all deliveries have streamed into it."""
     store = TrialStore(spark, folder, TICKERS, BARS)
-    bars.start_ingest(store, _deliveries(store)).awaitTermination()
+    _replay(store, bars.start_ingest, "provider_bars")
     return store.by_symbol(store.with_kept_ids(BARS), *BAR_VALUES, "kept_id")
 
 
 def stream_training_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The training table that was kept current while deliveries streamed into an empty store."""
     store = TrialStore(spark, folder)
-    bars.start_ingest_with_training(store, _deliveries(store)).awaitTermination()
+    _replay(store, bars.start_ingest_with_training, "provider_bars")
     return store.by_symbol(store.read(tables.TRAINING), *TRAINING_VALUES)
 
 
 def stream_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that the stream delivered more than once, and how their price moved."""
     store = TrialStore(spark, folder)
-    monitors.start_corrections(store, _deliveries(store)).awaitTermination()
+    _replay(store, monitors.start_corrections, "provider_bars")
     return store.read(tables.CORRECTIONS)
 
 
 def stream_load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The stream's deliveries, failures, unreadable dates and zero prices per day and channel."""
     store = TrialStore(spark, folder)
-    monitors.start_feed_health(store, _deliveries(store)).awaitTermination()
-    return store.read(tables.FEED_HEALTH)
+    _replay(store, monitors.start_feed_health, "provider_bars")
+    return monitors.FEED_HEALTH.read(store)
 
 
 def stream_model_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's weekly errors after all forecasts have streamed past the stored bars."""
     store = TrialStore(spark, folder, BARS)
-    stream = _replayed(store, "predictions_daily")
-    monitors.start_weekly_errors(store, stream).awaitTermination()
-    return store.read(tables.WEEKLY_ERRORS)
+    _replay(store, monitors.start_weekly_errors, "predictions_daily")
+    return monitors.WEEKLY_ERRORS.read(store)
 
 
 def stream_next_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,21 +59,24 @@ def stream_next_close(spark: SparkSession, folder: str) -> DataFrame:
     trained = training.train(store, [settings], cutoff=None)
     if trained:
         model = settings.load(spark, trained[0].run.model_path)
-        forecasts.start_live_forecasts(store, _deliveries(store), model).awaitTermination()
+        _replay(store, partial(forecasts.start_live_forecasts, model=model), "provider_bars")
     return forecasts.live_forecasts(store)
 
 
 def stream_prediction_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Streamed forecasts beside streamed prices, each side at its latest correction."""
     store = TrialStore(spark, folder, TICKERS)
-    staged = _replayed(store, "staged_forecasts")
-    forecasts.start_live_evaluation(store, staged, _deliveries(store)).awaitTermination()
+    _replay(store, forecasts.start_live_evaluation, "staged_forecasts", "provider_bars")
     return store.read(tables.LIVE_EVALUATION)
 
 
-def _deliveries(store: TrialStore) -> DataFrame:
-    return _replayed(store, "provider_bars")
-
-
-def _replayed(store: TrialStore, name: str) -> DataFrame:
-    return replay(store.spark, store.inputs.path(name), INPUTS[name])
+def _replay(store: TrialStore, start: Callable[..., StreamingQuery], *names: str) -> None:
+    """Land the named inputs in instalments, and let the job work off each from its checkpoint."""
+    folders = {name: f"{store.location}/landing/{name}" for name in names}
+    landings = (
+        land_in_instalments(store.inputs.read(name), INPUTS[name].names[0], folder, _INSTALMENTS)
+        for name, folder in folders.items()
+    )
+    for _ in zip(*landings):
+        streams = (read_landing(store.spark, folders[name], INPUTS[name]) for name in names)
+        start(store, *streams).awaitTermination()

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+def arrow_path(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's file system and path for a `Location.uri`, for tasks that open files themselves."""
+    return pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class Location:
     """A path or URI, resolved just as Spark's own readers and writers resolve it."""
 

@@ -1,11 +1,36 @@
-"""Folders of CSV files with the provider's headings."""
+"""Folders of CSV files with the provider's headings. Every file is read by its own header."""
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
+
+import csv
+import io
+import re
+import zlib
+from collections.abc import Iterator
+from itertools import zip_longest
+from typing import Any
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from barwright.functions.text import first_label_that_applies
+from barwright.operators.joins import as_lookup
 from barwright.operators.merge import with_columns_of
 from barwright.operators.normalize import standard_columns
-from barwright.schemas import DELIVERIES, DOUBLE, LONG, MEASURES, PROVIDER_HEADINGS, STRING, struct
+from barwright.runtime.shipping import ship_package
+from barwright.schemas import (
+    DELIVERIES,
+    DOUBLE,
+    FRAMES,
+    LONG,
+    MEASURES,
+    PROVIDER_HEADINGS,
+    STRING,
+    struct,
+)
 
 CSV_SCHEMA = struct(
     seq=LONG, symbol=STRING, Date=STRING, **dict.fromkeys(PROVIDER_HEADINGS.values(), DOUBLE)
@@ -25,6 +50,8 @@ CSV_DIALECT = {
 # A file whose records may span lines is read by a single task, so files are kept small.
 MAX_RECORDS_PER_FILE = 1_000_000
 
+_DOWNLOAD_NAME = re.compile(r"(?P<seq>-?[0-9]{1,19})_(?P<symbol>.*)\.csv")
+
 
 def write_csv(deliveries: DataFrame, folder: str) -> None:
     """Add the deliveries that didn't fail to a folder of CSV files, with values as they are."""
@@ -37,12 +64,91 @@ def write_csv(deliveries: DataFrame, folder: str) -> None:
     )
 
 
-def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv(spark: SparkSession, folder: str, max_columns: int = 24) -> DataFrame:
     """The records of all files as deliveries, with their values as they were written.
 
-    A file whose header differs from `CSV_SCHEMA` fails the read rather than swapping prices.
+    Columns may come in any order. Extra ones are ignored, of repeated ones the first counts, and a
+    missing measure is null. Without `symbol` a file is named for its symbol, and without `seq` its
+    records count from the time it was written. A record with an unreadable number becomes a failed
+    delivery, as do those of a file that has no `Date` or may have measures beyond `max_columns`.
     """
-    records = spark.read.options(**CSV_DIALECT).csv(
-        folder, schema=CSV_SCHEMA, enforceSchema=False, mode="FAILFAST"
+    as_text = struct(**{f"_{place}": STRING for place in range(max_columns + 1)})
+    files = spark.read.options(**CSV_DIALECT | {"header": False}).csv(folder, schema=as_text)
+    records = files.select(
+        *(f"_metadata.file_{detail}" for detail in ("path", "name", "modification_time")),
+        F.monotonically_increasing_id().alias("place"),
+        F.array(*as_text.names).alias("cells"),
+    )
+    spellings = {"seq": ["seq"], "symbol": ["symbol"], "Date": ["Date"]}
+    spellings |= {heading: [heading, measure] for measure, heading in PROVIDER_HEADINGS.items()}
+    header = F.min_by("cells", "place")
+
+    def position(names: list[str]) -> Column:
+        matches = F.transform(header, lambda heading: heading.isin(*names))
+        return F.array_position(matches, True).cast("int") - 1
+
+    layouts = (
+        records.where(F.array_contains("cells", "Date"))
+        .groupBy("file_path")
+        .agg(
+            F.min("place").alias("header_place"),
+            F.get(header, max_columns).isNotNull().alias("is_too_wide"),
+            *(position(names).alias(heading) for heading, names in spellings.items()),
+        )
+    )
+    cell = {heading: F.get("cells", F.col(heading)) for heading in spellings}
+    number = {heading: cell[heading].try_cast("double") for heading in PROVIDER_HEADINGS.values()}
+    faults = {
+        "the file has no Date column": F.isnull("Date"),
+        "the file has too many columns": F.col("is_too_wide") & (F.least(*number) < 0),
+        **{f"unreadable {name}": cell[name].isNotNull() & number[name].isNull() for name in number},
+    }
+    by_clock = F.unix_micros("file_modification_time") * 1000 + F.expr("place - header_place")
+    by_name = F.regexp_replace("file_name", r"\.csv(\.\w+)?$", "")
+    symbol = F.when(F.col("symbol") >= 0, F.coalesce(cell["symbol"], F.lit(""))).otherwise(by_name)
+    typed = (
+        records.join(as_lookup(layouts), "file_path", "left")
+        .where(~cell["Date"].eqNullSafe("Date"))
+        .select(
+            F.coalesce(cell["seq"].try_cast("long"), by_clock, "place").alias("seq"),
+            symbol.alias("symbol"),
+            cell["Date"].alias("Date"),
+            *(value.alias(heading) for heading, value in number.items()),
+            first_label_that_applies(faults, None).alias("error_text"),
+        )
     )
-    return with_columns_of(standard_columns(records.fillna({"symbol": ""})), DELIVERIES)
+    return with_columns_of(standard_columns(typed), DELIVERIES)
+
+
+def read_provider_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that each hold one download, as whole downloads with their cells still in text.
+
+    A file is named `<seq>_<symbol>.csv`, with the symbol percent-encoded. One that is named
+    otherwise, or isn't CSV in UTF-8, becomes a failed download.
+    """
+    ship_package(spark)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return files.select("path", "content").mapInArrow(_downloads, FRAMES)
+
+
+def _downloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        downloads = [_download(**file) for file in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(downloads, to_arrow_schema(FRAMES))
+
+
+def _download(path: str, content: bytes) -> dict[str, Any]:
+    name = path.rpartition("/")[2]
+    named = _DOWNLOAD_NAME.fullmatch(name)
+    if not (named and -(2**63) <= int(named["seq"]) < 2**63):
+        return {"seq": -(2**62) - zlib.crc32(name.encode()), "error_text": f"misnamed file {name}"}
+    origin = {"seq": int(named["seq"]), "symbol": unquote(named["symbol"])}
+    try:
+        csv.field_size_limit(len(content) + 1)
+        records = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
+        series = [{"header": [head], "cells": cells} for head, *cells in zip_longest(*records)]
+    except (UnicodeError, csv.Error) as error:
+        return origin | {"error_text": f"unreadable file: {error}"}
+    undated = [None] * len(series[0]["cells"]) if series else []
+    dates = next((one["cells"] for one in series if one["header"] == ["Date"]), undated)
+    return origin | {"bar_dates": dates, "series": series}

@@ -15,8 +15,10 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from barwright.operators.merge import changed_rows
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.shipping import ship_package
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, PRICE_TYPES, STRING, struct
@@ -103,6 +105,15 @@ class Database:
                 yield pa.RecordBatch.from_arrays(stored, schema.names).cast(schema)
 
 
+def with_fidelity(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """Add `is_altered` to exported bars: whether the database holds other values than it was sent.
+
+    SQLite, for one, has no NaN and keeps a null instead.
+    """
+    altered = changed_rows(sent, stored, BAR_KEY).select(*BAR_KEY, F.lit(True).alias("is_altered"))
+    return stored.join(altered, [*BAR_KEY], "left").fillna({"is_altered": False})
+
+
 def _connect_to_postgres(url: str) -> Any:
     import psycopg2
 

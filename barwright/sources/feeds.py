@@ -18,13 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barwright import schemas
-from barwright.days import DayRange
+from barwright.days import ONE_DAY, DayRange
+from barwright.functions.dates import leading_date
 from barwright.operators.ids import numbered
+from barwright.operators.merge import last_per_key, new_rows
+from barwright.operators.normalize import dated_within
+from barwright.runtime.files import Location
+from barwright.runtime.scratch import checkpointed
 from barwright.runtime.shipping import ship_package
 from barwright.schemas import DEFAULT_SOURCE, DOUBLE, MEASURES, PROVIDER_HEADINGS, STRING
 
 # Downloads a symbol from the first date up to but not including the second, indexed by date.
-Download = Callable[[str, date, date], pd.DataFrame | None]
+Download = Callable[..., pd.DataFrame | None]
 
 _DOWNLOADED = schemas.struct(
     symbol=STRING, bar_date=STRING, **dict.fromkeys(MEASURES, DOUBLE), error_text=STRING
@@ -60,7 +65,9 @@ def download_from_yfinance(symbol: str, first: date, end: date) -> pd.DataFrame:
 class LiveFeed:
     """Downloads on the executors and lands what it got, failures included, in a Parquet folder.
 
-    `connections` is the number of downloads in flight, which is what providers limit.
+    `connections` is the number of downloads in flight, which is what providers limit. Symbols are
+    landed in portions of about `symbols_per_task` per connection, so little is downloaded again
+    after a lost task or a stop. `arguments` may give further arguments of `download` by `symbol`.
     """
 
     landing_folder: str
@@ -69,52 +76,100 @@ class LiveFeed:
     connections: int = 8
     attempts: int = 3
     first_pause_seconds: float = 1.0
+    symbols_per_task: int = 100
+    arguments: DataFrame | None = None
 
     def deliveries(self, symbols: DataFrame, days: DayRange) -> DataFrame:
         """Download every symbol once and return the rows that were landed.
 
-        A symbol that keeps failing gives one row with its error, dated on the first of `days`.
+        If the last run for these days was stopped, this one only downloads what that one left.
+        A symbol that keeps failing gives a row with its error for each of `days`.
         """
-        ship_package(symbols.sparkSession)
-        fetch = partial(
-            _fetch_symbols,
-            download=_with_retries(self.download, self.attempts, self.first_pause_seconds),
-            first=days.first,
-            end=days.end,
-        )
+        spark = symbols.sparkSession
+        ship_package(spark)
+        runs = f"{self.landing_folder}/_runs/{days.first}_{days.last}"
+        began = int(max(Location(spark, runs).names(), default=0))
+        if not began or Location(spark, f"{runs}/{began}/finished").exists():
+            began = time.time_ns()
+        log, symbols = f"{runs}/{began}/landed", symbols.select("symbol")
+        if Location(spark, log).exists():
+            symbols = new_rows(spark.read.schema(symbols.schema).parquet(log), symbols, ["symbol"])
+
+        symbols = checkpointed(symbols)
+        n_portions = max(1, math.ceil(symbols.count() / self.connections / self.symbols_per_task))
+        for number in range(n_portions):
+            portion = symbols.where(F.pmod(F.xxhash64("symbol"), n_portions) == number)
+            self._downloaded(portion, days).write.parquet(self.landing_folder, mode="append")
+            portion.write.parquet(log, mode="append")
+        Location(spark, f"{runs}/{began}/finished").create("")
+        landed = spark.read.schema(schemas.DELIVERIES).parquet(self.landing_folder)
+        return landed.where(F.col("seq") >= began)
+
+    def _downloaded(self, symbols: DataFrame, days: DayRange) -> DataFrame:
+        if self.arguments is not None:
+            symbols = symbols.join(self.arguments, "symbol", "left")
+        download = _with_retries(self.download, self.attempts, self.first_pause_seconds)
         downloaded = (
-            symbols.select("symbol")
-            .repartition(self.connections, "symbol")
-            .mapInArrow(fetch, _DOWNLOADED)
+            symbols.repartition(self.connections, "symbol")
+            .mapInArrow(partial(_fetch_symbols, download=download, days=days), _DOWNLOADED)
             .withColumns({"source": F.lit(self.source), "fetched_at": F.current_timestamp()})
         )
         # Numbering from the clock puts these rows after all earlier runs' without reading those.
-        landed = numbered(downloaded, "seq", time.time_ns()).select(*schemas.DELIVERIES.names)
-        landed.write.parquet(self.landing_folder, mode="append")
-        return landed
+        return numbered(downloaded, "seq", time.time_ns()).select(*schemas.DELIVERIES.names)
+
+
+def rehearsal_feed(landing_folder: str, recorded: DataFrame, days: DayRange) -> LiveFeed:
+    """A live feed that is answered from recorded deliveries, to try out a load without a network.
+
+    A symbol's response is its last delivery of each day. If one of those had failed, so does it.
+    """
+    dated = dated_within(recorded, days).withColumn("dt", leading_date(F.col("bar_date")))
+    responses = (
+        last_per_key(dated, schemas.DELIVERY_KEY)
+        .groupBy("symbol")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("bar_date", *MEASURES))).alias("bars"),
+            F.min_by("error_text", F.when(F.isnotnull("error_text"), F.col("seq"))).alias("error"),
+        )
+    )
+    return LiveFeed(landing_folder, _replay, attempts=1, arguments=checkpointed(responses))
+
+
+def _replay(
+    symbol: str, first: date, end: date, bars: list[dict] | None, error: str | None
+) -> pd.DataFrame | None:
+    if error is not None:
+        raise ConnectionError(error)
+    if not bars:
+        return None
+    frame = pd.DataFrame(bars).set_index("bar_date").rename(columns=PROVIDER_HEADINGS)
+    frame.columns = pd.MultiIndex.from_product([frame.columns, [symbol]])
+    return frame[(frame.index >= first.isoformat()) & (frame.index < end.isoformat())]
 
 
 def _with_retries(download: Download, attempts: int, first_pause_seconds: float) -> Download:
-    def patient_download(symbol: str, first: date, end: date) -> pd.DataFrame | None:
+    def patient_download(*request: object, **arguments: object) -> pd.DataFrame | None:
         for attempt in range(attempts - 1):
             try:
-                return download(symbol, first, end)
+                return download(*request, **arguments)
             except ImportError:
                 raise
             except Exception:
                 time.sleep(first_pause_seconds * 2**attempt)
-        return download(symbol, first, end)
+        return download(*request, **arguments)
 
     return patient_download
 
 
 def _fetch_symbols(
-    batches: Iterator[pa.RecordBatch], download: Download, first: date, end: date
+    batches: Iterator[pa.RecordBatch], download: Download, days: DayRange
 ) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(_DOWNLOADED)
-    for symbol in chain.from_iterable(batch["symbol"].to_pylist() for batch in batches):
+    every_day = [str(days.first + ONE_DAY * number) for number in range(days.n_days)]
+    for arguments in chain.from_iterable(batch.to_pylist() for batch in batches):
+        symbol = arguments.pop("symbol")
         try:
-            frame = download(symbol, first, end)
+            frame = download(symbol, days.first, days.end, **arguments)
             if frame is None or frame.empty:
                 continue
             columns = _bar_columns(frame)
@@ -122,7 +177,7 @@ def _fetch_symbols(
             # A missing client library is a broken deployment, not a bad symbol.
             raise
         except Exception as error:
-            columns = {"bar_date": [first.isoformat()], "error_text": [repr(error)]}
+            columns = {"bar_date": every_day, "error_text": [repr(error)] * len(every_day)}
         n_rows = len(columns["bar_date"])
         blank = dict.fromkeys(schema.names, [None] * n_rows)
         yield pa.RecordBatch.from_pydict(blank | {"symbol": [symbol] * n_rows} | columns, schema)

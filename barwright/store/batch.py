@@ -50,22 +50,13 @@ class Batch:
         completed = with_defaults(slotted, spec.schema, defaults)
         return cls(table, completed, Extent.measured(found), block.end, found["has_few_keys"])
 
-    def conflicts(self) -> DataFrame:
-        """The keys of the batch that are stored already."""
-        key = [*self.table.spec.key]
-        return self.table.read(self.extent).join(self._keys(), key, "left_semi").select(key)
+    def rivals(self) -> DataFrame:
+        """The stored rows that may share a key with the batch.
 
-    def split(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Stored rows as those that may share a key with the batch, and those that can't.
-
-        Only the first need to be joined with it. A few keys pick them out exactly, without a
-        shuffle. Otherwise at least keys with a null are spared, which any number of rows may share.
+        A few keys pick them out exactly, without a shuffle. Otherwise at least keys with a null are
+        spared, which any number of rows may share.
         """
-        key = [*self.table.spec.key]
+        key, stored = [*self.table.spec.key], self.table.read(self.extent)
         if self.has_few_keys:
-            return tuple(stored.join(self._keys(), key, how) for how in ("left_semi", "left_anti"))
-        return stored.where(all_present(key)), stored.where(~all_present(key))
-
-    def _keys(self) -> DataFrame:
-        keys = self.rows.select(*self.table.spec.key)
-        return F.broadcast(keys) if self.has_few_keys else keys
+            return stored.join(F.broadcast(self.rows.select(key)), key, "left_semi")
+        return stored.where(all_present(key))

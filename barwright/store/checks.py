@@ -1,11 +1,14 @@
 """The checks that a batch must pass before it is written, since Parquet enforces none."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from barwright.operators.constraints import all_present, with_known_ticker
+from barwright.functions.text import first_label_that_applies
+from barwright.operators.constraints import all_present, repeated_keys, with_known_ticker
+from barwright.operators.joins import as_lookup
 from barwright.store.table import TableSpec
 
 
@@ -43,3 +46,29 @@ def inspect(
     if found:
         raise ConstraintError(f"cannot write to {spec.name}: {'; '.join(found)}")
     return results
+
+
+def inspect_ids(spec: TableSpec, batch: DataFrame) -> None:
+    """Check that the ids which a batch brings along are present and unique."""
+    inspect(replace(spec, key=(spec.id_column,), required=(spec.id_column,)), batch, None)
+
+
+def with_verdicts(spec: TableSpec, rows: DataFrame, tickers: DataFrame | None) -> DataFrame:
+    """Judge rows that bring their own ids one by one, where `inspect` would refuse them all.
+
+    The `verdict` is the first that applies of 'null_id', 'repeated_id', 'null_value',
+    'repeated_key', 'unknown_ticker' and 'loaded'. All rows that share an id or key are refused.
+    """
+    flagged = rows if tickers is None else with_known_ticker(rows, tickers)
+    for flag, key in {"repeated_id": [spec.id_column], "repeated_key": [*spec.key]}.items():
+        repeats = repeated_keys(rows, key).select(*key, F.lit(True).alias(flag))
+        flagged = flagged.join(as_lookup(repeats), key, "left")
+    faults = {
+        "null_id": F.isnull(spec.id_column),
+        "repeated_id": F.col("repeated_id"),
+        "null_value": ~all_present(spec.required),
+        "repeated_key": F.col("repeated_key"),
+        "unknown_ticker": F.lit(False) if tickers is None else ~F.col("known_ticker"),
+    }
+    verdict = first_label_that_applies(faults, "loaded").alias("verdict")
+    return flagged.select(*rows.columns, verdict)

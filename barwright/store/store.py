@@ -9,20 +9,21 @@ from pyspark.sql import functions as F
 
 from barwright.operators import merge
 from barwright.runtime.scratch import checkpointed
+from barwright.runtime.session import concurrently
 from barwright.store import checks, tables
 from barwright.store.batch import Batch
-from barwright.store.table import GRAINS, Extent, Table, TableSpec, grain_in_use
+from barwright.store.table import DEFAULT_GRAIN, GRAINS, Table, TableSpec, grain_in_use
 
 
 class Store:
     """The tables under one location.
 
     Every write is atomic and can be repeated, so the way to recover from a stop is to run the job
-    again. An update rewrites the partitions it touches, so the more data, the finer the `grain`.
-    It only applies to a new store; an existing one keeps its own.
+    again. `grain` is the span of dates that reads can skip and compaction rewrites as a whole. It
+    only applies to a new store; an existing one keeps its own.
     """
 
-    def __init__(self, spark: SparkSession, location: str, grain: str = "month") -> None:
+    def __init__(self, spark: SparkSession, location: str, grain: str = DEFAULT_GRAIN) -> None:
         if grain not in GRAINS:
             raise ValueError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
         self.spark, self.location = spark, location.rstrip("/")
@@ -50,9 +51,8 @@ class Store:
         """Insert the rows whose key is new. If the rows are sorted, ids rise in their order."""
         batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
         if batch.extent:
-            fresh = merge.new_rows(batch.conflicts(), batch.rows, spec.key)
-            completed = merge.with_columns_of(fresh, spec.schema)
-            batch.table.write(completed, within=batch.extent, next_id=batch.next_id)
+            fresh = merge.new_rows(batch.rivals(), batch.rows, spec.key)
+            batch.table.write(merge.with_columns_of(fresh, spec.schema), next_id=batch.next_id)
 
     def upsert(
         self,
@@ -64,32 +64,31 @@ class Store:
         """Insert new keys and update known ones, which keep their id and `created_at`.
 
         With `newer_by`, a stored row only gives way to one that is higher in that column. Only the
-        partitions that hold a known key are rewritten; the others are just added to.
+        rows that are new or really change are written.
         """
-        table = self.table(spec)
-        batch = Batch.prepare(table, rows, self._tickers_for(spec), now)
-        if not batch.extent:
-            return
-        updated = table.extent_of(batch.conflicts())
-        rivals, others = batch.split(table.read(updated))
-        table.write(
-            merge.upsert(rivals, batch.rows, spec.key, (spec.id_column, "created_at"), newer_by),
-            within=batch.extent,
-            replacing=updated,
-            keeping=others,
-            next_id=batch.next_id,
-        )
+        batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
+        if batch.extent:
+            keep = (spec.id_column, "created_at")
+            changes = merge.upserted_rows(batch.rivals(), batch.rows, spec.key, keep, newer_by)
+            batch.table.write(changes, next_id=batch.next_id)
 
     def bulk_load(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Fill an empty table with rows that bring their own ids. A filled one is left alone."""
+        """Fill an empty table with rows that bring their own ids. A filled one is left alone.
+
+        Ids must be present and unique, and every row must belong to a registered ticker.
+        """
         table = self.table(spec)
         if not table.read().isEmpty():
             return
-        aggregates = [*table.extent_aggregates(), F.max(spec.id_column).alias("highest_id")]
-        found = checks.inspect(spec, rows, self._tickers_for(spec), [spec.id_column], aggregates)
+        tickers = None if spec is tables.TICKERS else self.read(tables.TICKERS)
+        aggregates = [F.max(spec.id_column).alias("highest_id")]
+        found, _ = concurrently(
+            self.spark,
+            lambda: checks.inspect(spec, rows, tickers, [spec.id_column], aggregates),
+            lambda: checks.inspect_ids(spec, rows),
+        )
         next_id = max(table.next_id(), (found["highest_id"] or 0) + 1)
-        completed = merge.with_columns_of(rows, spec.schema)
-        table.write(completed, within=Extent.measured(found), next_id=next_id)
+        table.write(merge.with_columns_of(rows, spec.schema), next_id=next_id)
 
     def set_aside(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add landed rows to a log of rejects, once per `seq`, however often they are offered."""

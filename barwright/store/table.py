@@ -1,44 +1,45 @@
-"""A Parquet table whose partitions are replaced all together or not at all.
+"""A Parquet table whose writes take effect all at once or not at all.
 
 Overwriting partitions in place loses rows if a job stops between dropping the old files and moving
 in the new ones. So Spark writes every change to a fresh folder, and a small numbered manifest then
 says which folders make up the table. Nothing is ever changed in place or deleted.
+
+An update is written as a *revision*: a whole new row that hides the older rows with its key. So it
+costs what its batch costs, wherever in history it falls. Reads apply the revisions, and compaction
+folds them in.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.days import DayRange
+from barwright.operators.merge import IS_UPDATE, last_per_key, new_rows
 from barwright.runtime.files import Location
 from barwright.runtime.session import local_frame
+from barwright.schemas import LONG, extended
 
-# The spans of dates that a partition can have, with their rough length in days.
-GRAINS = {"day": 1, "week": 7, "month": 30, "quarter": 91, "year": 365}
-MIN_PARTITION_BYTES = 128 * 2**20
+# The spans of dates that a partition can have, with their greatest length in days.
+GRAINS = {"day": 1, "week": 7, "month": 31, "quarter": 92, "year": 366}
+DEFAULT_GRAIN = "month"
 MAX_FOLDERS_PER_PERIOD = 32
 
-# Rows for more partitions than this are regrouped first, or each task would write many tiny files.
-_MAX_FAN_OUT = 4
-_LANES_PER_PERIOD = 8
 _UNDATED = "all"
 # Spark can shift an earlier date when it hands a filter to the Parquet reader, and so lose rows.
 _GREGORIAN_REFORM = date(1582, 10, 15)
 
-
-def grain_for(n_bytes: int, days: DayRange) -> str:
-    """The finest grain at which that much data over those days still fills its partitions."""
-    per_day = n_bytes / days.n_days
-    return next((g for g, span in GRAINS.items() if span * per_day >= MIN_PARTITION_BYTES), "year")
+_Folders = dict[str, list[str]]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -88,7 +89,8 @@ class _Manifest:
     grain: str
     version: int = 0
     next_id: int | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: _Folders = field(default_factory=dict)
+    revisions: _Folders = field(default_factory=dict)
     adopted: str | None = None
     superseded: list[str] = field(default_factory=list)
 
@@ -103,13 +105,31 @@ def _manifest_path(table_path: str, version: int) -> str:
     return f"{table_path}/_versions/{version:012d}.json"
 
 
+def _newest_manifest(spark: SparkSession, table_path: str) -> _Manifest | None:
+    """Versions have no gaps, so the newest is found by bisection without listing them all."""
+
+    def is_absent(version: int) -> bool:
+        return not Location(spark, _manifest_path(table_path, version)).exists()
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 8
+    version = bisect_left(range(1, beyond), True, key=is_absent)
+    newest = Location(spark, _manifest_path(table_path, version))
+    return _Manifest(**json.loads(newest.read_text())) if version else None
+
+
 class Table:
     """A table as it was when this object was made, plus the writes made through the object."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, grain: str) -> None:
         self.spark, self.path, self.spec = spark, path, spec
-        newest = Location(spark, f"{path}/_versions/*.json").last_match()
-        self._manifest = _Manifest(**json.loads(newest.read_text())) if newest else _Manifest(grain)
+        self._manifest = _newest_manifest(spark, path) or _Manifest(grain)
+
+    @property
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._manifest.version
 
     @property
     def exists(self) -> bool:
@@ -121,7 +141,7 @@ class Table:
         manifest = self._manifest
         if manifest.next_id or not (manifest.adopted and self.spec.id_column):
             return manifest.next_id or 1
-        highest = self._scan(manifest.adopted).agg(F.max(self.spec.id_column)).first()[0]
+        highest = self._scan_adopted().agg(F.max(self.spec.id_column)).first()[0]
         return max(highest or 0, 0) + 1
 
     def create(self) -> None:
@@ -148,67 +168,88 @@ class Table:
         """The part of this table in which `rows` fall."""
         return Extent.measured(rows.agg(*self.extent_aggregates()).first())
 
-    def extent_of_days(self, days: DayRange) -> Extent:
-        """The part of this table that holds a range of days."""
-        day = F.date_add(F.lit(days.first), F.col("id").cast("int")).alias(self.spec.date_column)
-        return self.extent_of(self.spark.range(days.n_days).select(day))
-
     def read(self, extent: Extent | None = None) -> DataFrame:
         """The stored rows, or those within `extent`. Other partitions are not even listed."""
         if extent is None:
-            return self._read_periods(None)
-        rows = self._read_periods(extent.periods)
+            return self._read_periods(lambda _: True, self._read_adopted(None))
+        rows = self._read_periods(extent.periods.__contains__, self._read_adopted(extent.periods))
         return rows.where(extent.days.covers(self.spec.date_column)) if extent.days else rows
 
+    def read_days(self, days: DayRange) -> DataFrame:
+        """The stored rows of a range of days. Other partitions are not even listed."""
+
+        def overlaps(period: str) -> bool:
+            start = date.fromisoformat(period)
+            return start <= days.last and (days.first - start).days < GRAINS[self._manifest.grain]
+
+        rows, day = self._read_periods(overlaps, self._read_adopted(None)), self.spec.date_column
+        if days.first < _GREGORIAN_REFORM:
+            return rows.where(F.col(day).cast("string").between(str(days.first), str(days.last)))
+        return rows.where(days.covers(day))
+
+    def read_added_since(self, version: int) -> DataFrame:
+        """At least the rows whose keys are newer than `version`, perhaps with outdated values."""
+        if not version:
+            return self.read()
+        earlier = json.loads(Location(self.spark, _manifest_path(self.path, version)).read_text())
+        known = set(chain.from_iterable(earlier["folders"].values()))
+        return self._scan(set(chain.from_iterable(self._manifest.folders.values())) - known)
+
     def write(
-        self,
-        rows: DataFrame,
-        *,
-        within: Extent | None = None,
-        replacing: Extent | None = None,
-        keeping: DataFrame | None = None,
-        next_id: int | None = None,
+        self, rows: DataFrame, *, replacing: Extent | None = None, next_id: int | None = None
     ) -> None:
         """Add rows, and in the same step drop the stored rows of the extent they are `replacing`.
 
-        `keeping` are those of the dropped rows that stay after all. They come grouped by partition
-        and aren't shuffled; nor are `rows` if they are known to lie `within` few partitions.
+        Rows that are marked in a column `is_update` revise the stored row with their key.
         """
-        manifest = self._manifest
+        manifest, parts = self._manifest, [self._grouped(rows)]
         dropped = replacing.periods if replacing else frozenset()
-        parts = [self._grouped(rows, within), *([] if keeping is None else [keeping])]
-        if replacing and replacing.days and manifest.grain != "day":
+        if replacing and replacing.days:
             other_days = ~replacing.days.covers(self.spec.date_column)
-            parts.append(self._read_periods(dropped).where(other_days))
-
-        folders = {p: names for p, names in manifest.folders.items() if p not in dropped}
-        for period, written in self._write_files(*parts).items():
-            folders[period] = folders.get(period, []) + written
-        superseded = sorted({*manifest.superseded, *dropped}) if manifest.adopted else []
-        self._commit(folders=folders, superseded=superseded, next_id=next_id or manifest.next_id)
-        self._compact()
+            parts.append(self.read(Extent(dropped)).where(other_days))
+        added, revised = self._write_files(*parts)
+        if self.exists and not (added or revised or dropped):
+            return
+
+        def after(before: _Folders, written: _Folders) -> _Folders:
+            kept = {period: names for period, names in before.items() if period not in dropped}
+            return kept | {period: kept.get(period, []) + new for period, new in written.items()}
+
+        self._commit(
+            folders=after(manifest.folders, added),
+            revisions=after(manifest.revisions, revised),
+            superseded=sorted({*manifest.superseded, *dropped}) if manifest.adopted else [],
+            next_id=next_id or manifest.next_id,
+        )
+        self._rewrite(p for p in added | revised if self._n_folders(p) > MAX_FOLDERS_PER_PERIOD)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        folders = self._write_files(self._grouped(rows, None))
-        self._commit(folders=folders, next_id=self.next_id(), adopted=None, superseded=[])
+        folders, _ = self._write_files(self._grouped(rows))
+        fresh = {"revisions": {}, "adopted": None, "superseded": []}
+        self._commit(folders=folders, next_id=self.next_id(), **fresh)
+
+    def compact(self) -> None:
+        """Fold all revisions into their partitions. Writes only do so where many have piled up."""
+        self._rewrite(self._manifest.revisions)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention policy to clear."""
-        used = {folder for folders in self._manifest.folders.values() for folder in folders}
+        used = set(chain(*self._manifest.folders.values(), *self._manifest.revisions.values()))
         unused = []
         for write in Location(self.spark, f"{self.path}/data").names():
-            written = set(self._folders_in(write).values())
+            written = {name for kind in self._folders_in(write) for (name,) in kind.values()}
             unused += sorted(written - used) if written & used else [f"data/{write}"]
         return [f"{self.path}/{folder}" for folder in unused]
 
-    def _compact(self) -> None:
-        """Rewrite the partitions in which many additions have piled up."""
-        folders = self._manifest.folders
-        crowded = Extent(frozenset(p for p in folders if len(folders[p]) > MAX_FOLDERS_PER_PERIOD))
-        if crowded:
-            rows = self.read(crowded)
-            self.write(rows if self.spec.date_column else rows.hint("rebalance"), replacing=crowded)
+    def _n_folders(self, period: str) -> int:
+        manifest = self._manifest
+        return len(manifest.folders.get(period, [])) + len(manifest.revisions.get(period, []))
+
+    def _rewrite(self, periods: Iterable[str]) -> None:
+        if extent := Extent(frozenset(periods)):
+            rows = self.read(extent)
+            self.write(rows if self.spec.date_column else rows.hint("rebalance"), replacing=extent)
 
     def _period(self) -> Column:
         return F.expr(self._period_sql())
@@ -224,24 +265,35 @@ class Table:
         listed = ", ".join(f"{kind} '{period}'" for period in sorted(periods))
         return F.expr(f"{self._period_sql()} IN ({listed})")
 
-    def _scan(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
-
-    def _read_periods(self, periods: frozenset[str] | None) -> DataFrame:
-        folders = self._manifest.folders
-        wanted = (period for period in folders if periods is None or period in periods)
-        paths = [f"{self.path}/{name}" for period in wanted for name in folders[period]]
-        parts = [self._scan(*paths) if paths else None, self._read_adopted(periods)]
-        present = [part for part in parts if part is not None]
-        if not present:
-            return local_frame(self.spark, [], self.spec.schema)
-        return reduce(DataFrame.union, present)
+    def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        paths, schema = [f"{self.path}/{name}" for name in folders], schema or self.spec.schema
+        if not paths:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _scan_adopted(self) -> DataFrame:
+        schema = self.spec.schema
+        return self.spark.read.schema(schema).parquet(self._manifest.adopted).select(*schema.names)
+
+    def _read_periods(self, wanted: Callable[[str], bool], adopted: DataFrame | None) -> DataFrame:
+        """Only the partitions with revisions are joined with them."""
+        folders = {p: names for p, names in self._manifest.folders.items() if wanted(p)}
+        revised = {p: names for p, names in self._manifest.revisions.items() if wanted(p)}
+        settled = self._scan(name for p in folders if p not in revised for name in folders[p])
+        others = [] if adopted is None else [adopted]
+        if revised:
+            others.append(self._scan(name for p in revised for name in folders.get(p, [])))
+            schema, key = self.spec.schema, self.spec.key
+            revisions = self._scan(chain(*revised.values()), extended(schema, _version=LONG))
+            unrevised = new_rows(revisions, reduce(DataFrame.union, others), key)
+            others = [unrevised, last_per_key(revisions, key, "_version")]
+        return reduce(DataFrame.union, (rows.select(settled.columns) for rows in others), settled)
 
     def _read_adopted(self, periods: frozenset[str] | None) -> DataFrame | None:
         path, superseded = self._manifest.adopted, set(self._manifest.superseded)
         if not path or (periods is not None and periods <= superseded):
             return None
-        rows = self._scan(path).select(*self.spec.schema.names)
+        rows = self._scan_adopted()
         if periods is None:
             return rows.where(~self._in_periods(superseded)) if superseded else rows
         if self.spec.date_column:
@@ -249,32 +301,38 @@ class Table:
             rows = rows.where(F.col(self.spec.date_column) >= F.lit(min(periods)).cast("date"))
         return rows.where(self._in_periods(periods - superseded))
 
-    def _grouped(self, rows: DataFrame, extent: Extent | None) -> DataFrame:
+    def _grouped(self, rows: DataFrame) -> DataFrame:
         """The rows, spread over tasks so that each task writes to few partitions."""
-        spec = self.spec
-        if not spec.date_column or (extent is not None and len(extent.periods) <= _MAX_FAN_OUT):
+        if not self.spec.date_column:
             return rows
-        series = (name for name in spec.key if name != spec.date_column)
-        groups = {"period": self._period(), "lane": F.pmod(F.xxhash64(*series), _LANES_PER_PERIOD)}
-        # Adaptive execution splits large groups further and merges small ones.
-        return rows.withColumns(groups).hint("rebalance", *groups)
+        # Adaptive execution splits large periods and merges small ones.
+        return rows.withColumn("period", self._period()).hint("rebalance", "period")
+
+    def _write_files(self, *parts: DataFrame) -> tuple[_Folders, _Folders]:
+        """Write rows to a fresh folder, sorted by key, and return its subfolders."""
+
+        def marked(rows: DataFrame) -> DataFrame:
+            is_update = F.col(IS_UPDATE) if IS_UPDATE in rows.columns else F.lit(False)
+            return rows.select(*self.spec.schema.names, is_update.alias(IS_UPDATE))
 
-    def _write_files(self, *parts: DataFrame) -> dict[str, list[str]]:
-        """Write rows to a fresh folder, sorted by key, and return its subfolder for each period."""
         write = uuid.uuid4().hex
         (
-            reduce(DataFrame.union, (part.select(*self.spec.schema.names) for part in parts))
-            .withColumn("period", self._period())
-            .sortWithinPartitions("period", *self.spec.key)
-            .write.partitionBy("period")
+            reduce(DataFrame.union, map(marked, parts))
+            .withColumns({"period": self._period(), "_version": F.lit(self.version).cast("long")})
+            .sortWithinPartitions(IS_UPDATE, "period", *self.spec.key)
+            .write.partitionBy(IS_UPDATE, "period")
             .parquet(f"{self.path}/data/{write}")
         )
-        return {period: [folder] for period, folder in self._folders_in(write).items()}
+        return self._folders_in(write)
+
+    def _folders_in(self, write: str) -> tuple[_Folders, _Folders]:
+        """The folders of a write's new rows and those of its revisions, each by period."""
+
+        def below(parent: str) -> _Folders:
+            names = Location(self.spark, f"{self.path}/{parent}").names()
+            return {name.removeprefix("period="): [f"{parent}/{name}"] for name in names}
 
-    def _folders_in(self, write: str) -> dict[str, str]:
-        names = Location(self.spark, f"{self.path}/data/{write}").names()
-        partitions = (name for name in names if name.startswith("period="))
-        return {name.removeprefix("period="): f"data/{write}/{name}" for name in partitions}
+        return below(f"data/{write}/{IS_UPDATE}=false"), below(f"data/{write}/{IS_UPDATE}=true")
 
     def _commit(self, **changes: object) -> None:
         manifest = replace(self._manifest, version=self._manifest.version + 1, **changes)

@@ -28,7 +28,7 @@ from barwright.store.table import TableSpec
 TICKERS = TableSpec(
     "tickers", schemas.TICKERS, key=("symbol",), id_column="ticker_id", required=("symbol",)
 )
-# `seq` is the newest streamed delivery applied to a bar, so that a late older one can't undo it.
+# `seq` is the delivery that a bar was taken from, so that a late older one can't undo it.
 BARS = TableSpec(
     "ohlcv_daily",
     extended(schemas.BARS, seq=LONG),
@@ -38,7 +38,7 @@ BARS = TableSpec(
     required=BAR_KEY,
     checks_ticker=True,
 )
-# Training rows are made from stored bars, whose tickers have been checked.
+# Training rows are made from stored bars, so only a bulk load has to check their tickers.
 TRAINING = TableSpec(
     "training_dataset",
     struct(
@@ -97,50 +97,27 @@ REJECTED_BARS = TableSpec(
 REJECTED_FORECASTS = TableSpec(
     "rejected_forecasts", extended(schemas.STAGED_FORECASTS, reason=STRING), key=("seq",)
 )
+# `content` is the whole row as JSON.
+REFUSED_IMPORTS = TableSpec(
+    "refused_imports",
+    struct(table_name=STRING, id=LONG, ticker_id=LONG, verdict=STRING, content=STRING),
+    key=("table_name", "id"),
+)
 
-# Tables published for readers. Each is rebuilt from the core tables.
+# Tables that are derived from the core tables.
 
+# No ticker had a bar outside its span when the bar table was at the highest `bars_version`.
+BAR_SPANS = TableSpec(
+    "bar_spans",
+    struct(ticker_id=LONG, first_dt=DATE, last_dt=DATE, bars_version=LONG),
+    key=("ticker_id",),
+)
 FEATURES = TableSpec(
     "features_daily",
     struct(ticker_id=LONG, dt=DATE, **FEATURE_TYPES),
     key=BAR_KEY,
     date_column="dt",
 )
-PUBLISHED_FORECASTS = TableSpec(
-    "stock_pred",
-    struct(forecast_id=LONG, date=DATE, ticker=STRING, pred_close=DOUBLE, model=STRING),
-    key=("forecast_id",),
-    date_column="date",
-)
-_EVALUATED = {
-    "date": DATE,
-    "ticker": STRING,
-    "pred_close": DOUBLE,
-    "true_close": DOUBLE,
-    "abs_error": DOUBLE,
-    "model": STRING,
-}
-EVALUATION = TableSpec(
-    "stock_pred_eval",
-    struct(forecast_id=LONG, **_EVALUATED),
-    key=("forecast_id",),
-    date_column="date",
-)
-DASHBOARD = TableSpec(
-    "dashboard_snapshot",
-    struct(
-        ticker_id=LONG,
-        symbol=STRING,
-        name=STRING,
-        last_dt=DATE,
-        last_price=DOUBLE,
-        best_model=STRING,
-        rmse=DOUBLE,
-        target_date=DATE,
-        y_pred=DOUBLE,
-    ),
-    key=("ticker_id",),
-)
 RUN_OUTCOMES = TableSpec(
     "run_outcomes",
     struct(
@@ -191,12 +168,26 @@ TICKER_RIDGE_MODELS = TableSpec(
 )
 TICKER_TREE_MODELS = TableSpec("ticker_tree_models", schemas.TICKER_TREE_MODELS, key=("ticker_id",))
 
-# Tables that streams keep current. A ledger remembers the rows behind the summary that follows it.
+# Tables that streams keep current. A ledger remembers which rows the tallies after it have counted,
+# and `ledger_version` is the version that it had when a tally last grew.
 
+_MEASURES = struct(**PRICE_TYPES, volume=LONG)
 DELIVERY_LEDGER = TableSpec(
-    "delivery_ledger",
-    struct(seq=LONG, symbol=STRING, dt=DATE, **PRICE_TYPES, volume=LONG),
-    key=("dt", "seq"),
+    "delivery_ledger", struct(seq=LONG, dt=DATE), key=("dt", "seq"), date_column="dt"
+)
+DELIVERY_TALLIES = TableSpec(
+    "delivery_tallies",
+    struct(
+        symbol=STRING,
+        dt=DATE,
+        n_deliveries=LONG,
+        first_seq=LONG,
+        last_seq=LONG,
+        first=_MEASURES,
+        last=_MEASURES,
+        ledger_version=LONG,
+    ),
+    key=DELIVERY_KEY,
     date_column="dt",
 )
 CORRECTIONS = TableSpec(
@@ -216,7 +207,7 @@ CORRECTIONS = TableSpec(
 )
 FEED_LEDGER = TableSpec(
     "feed_ledger",
-    struct(seq=LONG, fetch_day=DATE, source=STRING, status=STRING, dt=DATE, zero_price=BOOLEAN),
+    struct(seq=LONG, fetch_day=DATE),
     key=("fetch_day", "seq"),
     date_column="fetch_day",
 )
@@ -231,22 +222,36 @@ FEED_HEALTH = TableSpec(
         n_undated=LONG,
         n_zero_price=LONG,
         newest_dt=DATE,
+        ledger_version=LONG,
     ),
     key=("fetch_day", "source"),
     date_column="fetch_day",
 )
 ERROR_LEDGER = TableSpec(
     "error_ledger",
-    struct(id=LONG, model_name=STRING, week_start=DATE, error=DOUBLE),
+    struct(id=LONG, week_start=DATE),
     key=("week_start", "id"),
     date_column="week_start",
 )
 WEEKLY_ERRORS = TableSpec(
     "weekly_errors",
-    struct(model_name=STRING, week_start=DATE, n_scored=LONG, rmse=DOUBLE, max_abs_error=DOUBLE),
+    struct(
+        model_name=STRING,
+        week_start=DATE,
+        n_scored=LONG,
+        rmse=DOUBLE,
+        max_abs_error=DOUBLE,
+        ledger_version=LONG,
+    ),
     key=("model_name", "week_start"),
     date_column="week_start",
 )
+UNSCORED_FORECASTS = TableSpec(
+    "unscored_forecasts",
+    struct(id=LONG, ticker_id=LONG, target_date=DATE, model_name=STRING, y_pred=DOUBLE),
+    key=("target_date", "id"),
+    date_column="target_date",
+)
 FORECAST_LEDGER = TableSpec(
     "forecast_ledger",
     struct(ticker=STRING, date=DATE, model=STRING, seq=LONG, pred_close=DOUBLE),
@@ -260,7 +265,17 @@ PRICE_LEDGER = TableSpec(
     date_column="date",
 )
 LIVE_EVALUATION = TableSpec(
-    "live_evaluation", struct(**_EVALUATED), key=("ticker", "date", "model"), date_column="date"
+    "live_evaluation",
+    struct(
+        date=DATE,
+        ticker=STRING,
+        pred_close=DOUBLE,
+        true_close=DOUBLE,
+        abs_error=DOUBLE,
+        model=STRING,
+    ),
+    key=("ticker", "date", "model"),
+    date_column="date",
 )
 LIVE_FORECASTS = TableSpec(
     "live_forecasts",

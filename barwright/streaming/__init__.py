@@ -2,6 +2,6 @@
 
 A correction may come years late and a copy may land at any time, so no watermark could ever expire
 streaming state. The jobs therefore keep none. What they must remember lies in date-partitioned
-tables, of which a micro-batch reads and rewrites only the part that it touches. Every step can be
+tables, of which a micro-batch reads the days and writes the keys that it touches. Every step can be
 repeated, so batch boundaries, batch order, replays and restarts don't change any result.
 """

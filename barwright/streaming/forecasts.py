@@ -10,6 +10,7 @@ from barwright.models.examples import Model, can_forecast
 from barwright.operators import merge
 from barwright.operators.constraints import is_sound_forecast
 from barwright.operators.features import FEATURE_INPUTS, recent_features
+from barwright.operators.joins import broadcast_if_small
 from barwright.operators.normalize import usable_bars
 from barwright.operators.symbols import with_symbols
 from barwright.operators.views import PUBLIC_NAMES, absolute_error
@@ -17,10 +18,10 @@ from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently
 from barwright.schemas import DELIVERY_KEY, FEATURES, FORECAST_KEY
 from barwright.store import Store, tables
-from barwright.store.table import Extent
 from barwright.streaming import runner
 
 _RECENT_BAR = ("dt", "seq", *FEATURE_INPUTS)
+_TICKER_DAY = ("ticker", "date")
 
 
 def start_live_forecasts(
@@ -37,12 +38,12 @@ def start_live_forecasts(
         store.table(spec).replace_all(_forecasts_from(stored, model))
 
     def on_batch(batch: DataFrame) -> None:
-        table = store.table(spec)
         delivered = checkpointed(merge.last_per_key(batch, DELIVERY_KEY))
-        touched = table.read().join(delivered, "symbol", "left_semi")
+        symbols = broadcast_if_small(delivered.select("symbol"))
+        touched = store.read(spec).join(symbols, "symbol", "left_semi")
         known = touched.select("symbol", F.inline("recent_bars"))
         bars = merge.upsert(known, delivered, DELIVERY_KEY, newer_by="seq")
-        table.replace_all(merge.upsert(table.read(), _forecasts_from(bars, model), spec.key))
+        store.upsert(spec, _forecasts_from(bars, model))
 
     stream = usable_bars(deliveries).select("symbol", *_RECENT_BAR)
     return runner.start(store, "live_forecasts", stream, on_batch, every)
@@ -62,27 +63,26 @@ def start_live_evaluation(
         allowMissingColumns=True,
     )
 
-    def remember_forecasts(staged: DataFrame) -> None:
+    def remember_forecasts(staged: DataFrame) -> DataFrame:
         latest = merge.last_per_key(staged.where(is_sound_forecast()), FORECAST_KEY)
         named = with_symbols(latest, store.read(tables.TICKERS)).withColumnsRenamed(PUBLIC_NAMES)
         store.upsert(tables.FORECAST_LEDGER, named, newer_by="seq")
+        return named.select(*_TICKER_DAY)
 
-    def remember_prices(bars: DataFrame) -> None:
+    def remember_prices(bars: DataFrame) -> DataFrame:
         spec = tables.PRICE_LEDGER
         latest = merge.last_per_key(bars, DELIVERY_KEY).toDF(*spec.schema.names)
         store.upsert(spec, latest, newer_by="seq")
+        return latest.select(*_TICKER_DAY)
 
     def on_batch(batch: DataFrame) -> None:
-        evaluation = store.table(tables.LIVE_EVALUATION)
-        days = batch.select(F.coalesce("forecast.target_date", "bar.dt").alias("date"))
-        touched, *_ = concurrently(
+        predicted, priced = concurrently(
             store.spark,
-            lambda: evaluation.extent_of(days),
             lambda: remember_forecasts(batch.where(F.isnotnull("forecast")).select("forecast.*")),
             lambda: remember_prices(batch.where(F.isnotnull("bar")).select("bar.*")),
         )
-        if touched:
-            evaluation.write(_paired(store, touched), within=touched, replacing=touched)
+        touched = checkpointed(predicted.union(priced))
+        store.upsert(tables.LIVE_EVALUATION, _paired(store, touched))
 
     return runner.start(store, "live_evaluation", both, on_batch, every)
 
@@ -94,15 +94,19 @@ def _forecasts_from(bars: DataFrame, model: Model) -> DataFrame:
         .groupBy("symbol")
         .agg(
             *(F.max_by(name, "dt").alias(name) for name in ("dt", *FEATURES)),
-            F.collect_list(F.struct(*_RECENT_BAR)).alias("recent_bars"),
+            F.sort_array(F.collect_list(F.struct(*_RECENT_BAR))).alias("recent_bars"),
         )
     )
     forecast = F.when(can_forecast(), F.col("y_pred")).alias("y_pred")
     return model.predict(newest).select("symbol", "dt", forecast, "recent_bars")
 
 
-def _paired(store: Store, extent: Extent) -> DataFrame:
-    predicted = store.table(tables.FORECAST_LEDGER).read(extent)
-    realized = store.table(tables.PRICE_LEDGER).read(extent)
-    recent = realized.where(F.col("date") >= predicted.agg(F.min("date")).scalar())
-    return predicted.join(recent, ["ticker", "date"]).withColumn("abs_error", absolute_error())
+def _paired(store: Store, touched: DataFrame) -> DataFrame:
+    """The remembered forecasts of the touched tickers and days, each beside its price."""
+    extent, key = store.table(tables.LIVE_EVALUATION).extent_of(touched), [*_TICKER_DAY]
+    wanted = broadcast_if_small(touched)
+    predicted, realized = (
+        store.table(ledger).read(extent).join(wanted, key, "left_semi")
+        for ledger in (tables.FORECAST_LEDGER, tables.PRICE_LEDGER)
+    )
+    return predicted.join(realized, key).withColumn("abs_error", absolute_error())

@@ -4,82 +4,131 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators import profiles, revisions, scoring
+from barwright.operators.joins import broadcast_if_small
 from barwright.operators.merge import new_rows
 from barwright.operators.normalize import usable_bars
 from barwright.runtime.scratch import checkpointed
-from barwright.store import Store, TableSpec, tables
+from barwright.runtime.session import concurrently
+from barwright.store import Store, Table, TableSpec, tables
 from barwright.store.table import Extent
 from barwright.streaming import runner
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Monitor:
-    """A summary table and the ledger of distinct rows behind it, partitioned by the same date."""
+    """Running `tallies`, the `ledger` of the rows they have counted, and `views` derived from them.
+
+    `tally` summarizes some rows, and `combine` merges several tallies of one key.
+    """
 
     ledger: TableSpec
-    summary: TableSpec
-    summarize: Callable[[DataFrame], DataFrame]
+    tallies: TableSpec
+    tally: Transform
+    combine: Transform
+    views: tuple[tuple[TableSpec, Transform], ...] = ()
+
+    def read(self, store: Store) -> DataFrame:
+        """The tallies so far."""
+        return store.read(self.tallies).drop("ledger_version")
 
     def update(self, store: Store, rows: DataFrame) -> None:
-        """Enter the unseen rows in the ledger, and summarize again the days that `rows` touch."""
-        ledger, summary = store.table(self.ledger), store.table(self.summary)
-        rows = checkpointed(rows.select(*self.ledger.schema.names).distinct())
+        """Add the unseen rows to the tallies of their keys, and then enter them in the ledger.
+
+        If the job stops in between, the replay finds tallies with the ledger's present version and
+        leaves them as they are.
+        """
+        ledger, rows = store.table(self.ledger), checkpointed(rows.distinct())
         # Rows are numbered as they arrive, so a lower bound skips most of the ledger's files.
         number = F.col(self.ledger.key[-1])
         found = rows.agg(*ledger.extent_aggregates(), F.min(number).alias("lowest")).first()
         extent = Extent.measured(found)
-        if extent:
-            seen = ledger.read(extent).where(number >= found["lowest"])
-            ledger.write(new_rows(seen, rows, self.ledger.key), within=extent)
-            summary.write(self.summarize(ledger.read(extent)), within=extent, replacing=extent)
-
-
-CORRECTIONS = Monitor(tables.DELIVERY_LEDGER, tables.CORRECTIONS, revisions.redelivered_bars)
-FEED_HEALTH = Monitor(tables.FEED_LEDGER, tables.FEED_HEALTH, profiles.feed_health)
-WEEKLY_ERRORS = Monitor(tables.ERROR_LEDGER, tables.WEEKLY_ERRORS, scoring.weekly_errors)
+        if not extent:
+            return
+        seen = ledger.read(extent).where(number >= found["lowest"])
+        unseen = new_rows(seen, rows, self.ledger.key)
+        fresh, key = checkpointed(self.tally(unseen)), [*self.tallies.key]
+        touched = broadcast_if_small(fresh.select(key))
+        known = store.table(self.tallies).read(extent).join(touched, key, "left_semi")
+        uncounted = new_rows(known.where(F.col("ledger_version") == ledger.version), fresh, key)
+        merged = self.combine(known.drop("ledger_version").unionByName(uncounted))
+        merged = checkpointed(merged.withColumn("ledger_version", F.lit(ledger.version)))
+        writes = [(self.tallies, merged), *((spec, view(merged)) for spec, view in self.views)]
+        concurrently(store.spark, *(partial(store.upsert, *write) for write in writes))
+        ledger.write(unseen)
+
+
+CORRECTIONS = Monitor(
+    tables.DELIVERY_LEDGER,
+    tables.DELIVERY_TALLIES,
+    revisions.delivery_tallies,
+    revisions.combined_delivery_tallies,
+    views=((tables.CORRECTIONS, revisions.redelivered_bars),),
+)
+FEED_HEALTH = Monitor(
+    tables.FEED_LEDGER, tables.FEED_HEALTH, profiles.feed_health, profiles.combined_feed_health
+)
+WEEKLY_ERRORS = Monitor(
+    tables.ERROR_LEDGER, tables.WEEKLY_ERRORS, scoring.weekly_errors, scoring.combined_weekly_errors
+)
 
 
 def start_corrections(
     store: Store, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Track which bars were delivered again, and how their price moved from first to latest."""
-
-    def on_batch(batch: DataFrame) -> None:
-        CORRECTIONS.update(store, batch)
-
-    return runner.start(store, "corrections", usable_bars(deliveries), on_batch, every)
+    bars = usable_bars(deliveries).drop("source", "fetched_at")
+    return runner.start(store, "corrections", bars, partial(CORRECTIONS.update, store), every)
 
 
 def start_feed_health(
     store: Store, deliveries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Tally deliveries, failures, unreadable dates and zero prices per day and channel."""
-
-    def on_batch(batch: DataFrame) -> None:
-        FEED_HEALTH.update(store, batch)
-
     outcomes = profiles.delivery_outcomes(deliveries)
-    return runner.start(store, "feed_health", outcomes, on_batch, every)
+    return runner.start(store, "feed_health", outcomes, partial(FEED_HEALTH.update, store), every)
 
 
 def start_weekly_errors(
     store: Store, forecasts: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Score forecasts against the bars stored when they pass, and keep each model's weekly RMSE.
+    """Score forecasts against the stored bars, and keep each model's weekly RMSE.
 
-    A batch reads only the bars of its target dates, where a stream-static join would scan all.
+    A forecast that comes before its bar waits. It is tried again when the stream starts, and before
+    any batch that finds the bar table changed. Only the bars of the target dates are read.
     """
+    waiting, tried_with = tables.UNSCORED_FORECASTS, None
+
+    def current_bars() -> Table:
+        nonlocal tried_with
+        bars, table = store.table(tables.BARS), store.table(waiting)
+        if table.exists and bars.version != tried_with:
+            scored = _score(store, bars, table.read())
+            if extent := table.extent_of(scored):
+                table.write(new_rows(scored, table.read(extent), waiting.key), replacing=extent)
+        tried_with = bars.version
+        return bars
 
     def on_batch(batch: DataFrame) -> None:
-        bars = store.table(tables.BARS)
-        targets = bars.extent_of(batch.select(F.col("target_date").alias("dt")))
-        scored = scoring.scored_forecasts(batch, bars.read(targets))
-        WEEKLY_ERRORS.update(store, scored.withColumn("week_start", F.trunc("target_date", "week")))
+        scored = _score(store, current_bars(), batch)
+        store.insert_ignore(waiting, new_rows(scored, batch, waiting.key).distinct())
+
+    current_bars()
+    scorable = forecasts.where(scoring.is_scorable() & F.isnotnull("target_date"))
+    return runner.start(store, "weekly_errors", scorable[waiting.schema.names], on_batch, every)
+
 
-    return runner.start(store, "weekly_errors", forecasts, on_batch, every)
+def _score(store: Store, bars: Table, forecasts: DataFrame) -> DataFrame:
+    """Add the forecasts that have their bar to the weekly errors, and return them."""
+    targets = bars.extent_of(forecasts.select(F.col("target_date").alias("dt")))
+    scored = checkpointed(scoring.scored_forecasts(forecasts, bars.read(targets)))
+    WEEKLY_ERRORS.update(store, scored.withColumn("week_start", F.trunc("target_date", "week")))
+    return scored

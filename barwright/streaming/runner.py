@@ -3,36 +3,40 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from barwright.runtime.scratch import scratch_folder
 from barwright.store import Store
 
+MAX_BATCH_BYTES = 16 * 2**30
+
 
 def read_landing(
-    spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that are in a folder or will land there, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    """The Parquet files that are in a folder or will land there, as a stream.
 
+    However large the backlog, a batch has at most `max_batch_bytes` of files, or a single file.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(folder)
 
-def replay(spark: SparkSession, archive: str, schema: StructType, n_batches: int = 3) -> DataFrame:
-    """An archived Parquet table as a stream of about `n_batches`.
 
-    A batch is made of whole files, so an archive of too few is first landed anew in smaller ones.
-    """
-    reader = spark.read.schema(schema)
-    rows = reader.parquet(archive)
-    if len(rows.inputFiles()) < max(n_batches, 2):
-        archive = scratch_folder(spark, "landing")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(archive)
-        rows = reader.parquet(archive)
-    return read_landing(spark, archive, schema, math.ceil(len(rows.inputFiles()) / n_batches))
+def land_in_instalments(
+    archive: DataFrame, arrival: str, folder: str, n_instalments: int
+) -> Iterator[int]:
+    """Copy an archive to a landing folder in order of `arrival`, pausing after each instalment."""
+    shares = [number / n_instalments for number in range(1, n_instalments)]
+    bounds = archive.approxQuantile(arrival, shares, 0.01) or [0] * len(shares)
+    for number, (after, until) in enumerate(pairwise([-math.inf, *bounds, math.inf])):
+        instalment = archive.where((F.col(arrival) > after) & (F.col(arrival) <= until))
+        instalment.write.parquet(folder, mode="append")
+        yield number
 
 
 def start(

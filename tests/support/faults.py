@@ -1,13 +1,16 @@
-"""Stopping jobs halfway, and changing session settings for a while."""
+"""Stopping jobs halfway, watching what they write, and changing session settings for a while."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from barwright.store import Table, TableSpec
+from barwright.store import Store, Table, TableSpec
 
 
 @contextmanager
@@ -30,6 +33,16 @@ def stopped_before_commit(spec: TableSpec, after: int = 0) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def counting_written_rows(store: Store) -> Iterator[Counter[str]]:
+    """After the block, the number of rows that it wrote to each table of a local store."""
+    root, written = Path(store.location), Counter()
+    before = set(root.glob("*/data/**/*.parquet"))
+    yield written
+    for file in set(root.glob("*/data/**/*.parquet")) - before:
+        written[file.relative_to(root).parts[0]] += pq.read_metadata(file).num_rows
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

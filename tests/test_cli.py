@@ -68,9 +68,10 @@ def test_a_bulk_loaded_store_publishes_and_streams(run, spark, store, sample_inp
     run("bulk-load {store} --grain year --inputs " + sample_inputs)
     for _ in range(2):
         run("publish {store} --view stock_pred_eval")
-    run(f"show {{store}} --table stock_pred_eval --output {tmp_path}/copy")
+    run(f"show {{store}} --table tickers --output {tmp_path}/copy")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), store.read(tables.TICKERS))
     expected = run_sql(sample_inputs, plain_sql("prediction_eval"))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), expected)
+    assert_same_rows(spark.read.parquet(f"{store.location}/published/stock_pred_eval"), expected)
     run(f"report {{store}} --on missing_sessions --inputs {sample_inputs} --output {tmp_path}/gaps")
     expected = run_sql(sample_inputs, plain_sql("missing_sessions"))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/gaps"), expected)
@@ -79,7 +80,7 @@ def test_a_bulk_loaded_store_publishes_and_streams(run, spark, store, sample_inp
     shutil.copy(f"{sample_inputs}/provider_bars.parquet", tmp_path / "landing")
     run(f"stream {{store}} --job feed-health --deliveries {tmp_path}/landing")
     expected = run_sql(sample_inputs, plain_sql("stream_load_monitor"))
-    assert_same_rows(store.read(tables.FEED_HEALTH), expected)
+    assert_same_rows(store.read(tables.FEED_HEALTH).drop("ledger_version"), expected)
 
 
 def test_a_ready_made_query_prints_its_result(run, sample_inputs, capsys):

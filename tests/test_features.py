@@ -55,11 +55,14 @@ def test_strict_warm_up_does_not_bridge_a_zero_fill(spark):
     assert_same_rows(rows.select("asof_date"), [(day(20),), (day(21),), (day(43),)])
 
 
-@pytest.mark.parametrize(("step", "n_read"), [(1, 111), (3, 71), (4, 150)])
+@pytest.mark.parametrize(("step", "n_read"), [(1, 111), (3, 41), (4, 150)])
 def test_a_change_affects_the_row_before_it_and_the_long_window_after(spark, step, n_read):
     bars = history([float(price**2) for price in range(150)], step=step)
     changed = bars.where(F.col("dt") == day(1 + 99 * step))
-    needed = incremental.surrounding_bars(bars.union(history([1, 2, 3], ticker_id=2)), changed)
+    both = bars.union(history([1, 2, 3], ticker_id=2))
+    ends = F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
+    spans = both.groupBy("ticker_id").agg(*ends)
+    needed = incremental.surrounding_bars(lambda days: both[days.covers("dt")], spans, changed)
     affected = F.col("asof_date").between(day(1 + 98 * step), day(1 + 118 * step))
     expected = features.training_rows(bars).where(affected)
     assert needed.count() == n_read

@@ -10,13 +10,17 @@ import pytest
 
 from barwright.days import DayRange
 from barwright.plans import loads
+from barwright.queries import ingest
+from barwright.queries.scenario import MISSED_RUNS
+from barwright.queries.sql import plain_sql
 from barwright.runtime import scratch
 from barwright.sources import csv_files
 from barwright.sources.database import EXPORT_SCHEMA, Database
-from barwright.sources.feeds import LiveFeed
+from barwright.sources.feeds import LandedFeed, LiveFeed
 from barwright.sources.inputs import read_symbol_list
 from barwright.store import tables
-from tests.support.compare import assert_same_rows, tuples
+from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.faults import stopped_before_commit
 from tests.support.rows import day, deliveries, delivery, frame, symbol_list
 
 WEEK = DayRange(day(1), day(7))
@@ -55,11 +59,54 @@ def test_csv_files_return_odd_symbols_and_numbers_unchanged(spark, tmp_path):
     assert_same_rows(read_back.select("seq", "symbol", "adj_close"), records, tolerance=0)
 
 
-def test_a_csv_file_with_swapped_columns_is_refused(spark, tmp_path):
-    header = "seq,symbol,Date,Close,High,Low,Open,Adj Close,Volume"
-    (tmp_path / "bars.csv").write_text(f"{header}\n1,A,2024-01-01,1,2,3,4,5,6\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_files.read_csv(spark, str(tmp_path)).collect()
+def test_csv_files_have_their_own_headers_and_a_bad_cell_fails_one_symbol(spark, store, tmp_path):
+    # The cell 'n/a' and the file without dates are broken on purpose.
+    files = {
+        "swapped.csv": "seq,symbol,Date,Close,Open,Adj Close\n1,A,2024-01-01,1,2,3\n",
+        "bad cell.csv": "symbol,Date,Close\nB,2024-01-01,n/a\nB,2024-01-02,1\nC,2024-01-01,4\n",
+        "D.csv": "Note,Close,Date,Close,adj_close\nfine,5,2024-01-01,99,6\n",
+        "E.csv": "Close\n7\n",
+    }
+    (tmp_path / "csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / "csv" / name).write_text(text)
+    landed = csv_files.read_csv(spark, str(tmp_path / "csv"))
+    report = loads.backfill(store, symbol_list(*"ABCD"), LandedFeed(landed), today=day(5))
+    stored = store.read(tables.BARS).select("close", "open", "adj_close")
+    assert tuples(stored) == [(1, 2, 3), (4, 0, 0), (5, 0, 6)]
+    failed = report.where("status != 'loaded'").select("symbol", "failed_dates", "reason")
+    assert tuples(failed) == [("B", "2024-01-01", "download error: unreadable Close")]
+    assert landed.where("symbol = 'E'").first().error_text == "the file has no Date column"
+
+
+def test_unreadable_provider_files_are_logged_and_the_others_load_once(store, tmp_path):
+    # All but the first two files are broken on purpose.
+    files = {
+        "1_A%2FB.csv": b"Close,Date,Other\n1,2024-01-01,x\n2,2024-01-02\n3,2024-01-02\n",
+        "2_A%2FB.csv": b"\xef\xbb\xbfDate,Close,Close\r\n2024-01-01,4,99\r\n\r\n",
+        "3_C.csv": b'Date,Close\n2024-01-01,"1,204.5"\n',
+        "4_D.csv": b"Close\n1\n",
+        "5_E.csv": b"Date,Close\n",
+        "6_F.csv": b"\xff\xfe",
+        "notes.csv": b"Date\n2024-01-01\n",
+    }
+    (tmp_path / "files").mkdir()
+    for name, content in files.items():
+        (tmp_path / "files" / name).write_bytes(content)
+    with stopped_before_commit(tables.BARS):
+        loads.load_provider_files(store, str(tmp_path / "files"))
+    for _ in range(2):
+        report = loads.load_provider_files(store, str(tmp_path / "files")).where("seq > 0")
+    assert tuples(report.select("seq", "row_no", "symbol", "status", "close")) == [
+        (1, 3, "A/B", "loaded", 3),
+        (2, 1, "A/B", "loaded", 4),
+        (3, 0, "C", "bad_number", None),
+        (4, 0, "D", "bad_date", None),
+        (5, 0, "E", "empty", None),
+        (6, 0, "F", "download_error", None),
+    ]
+    specs = (tables.BARS, tables.TICKERS, tables.FAILED_DOWNLOADS)
+    assert [store.read(spec).count() for spec in specs] == [2, 5, 5]
 
 
 def test_csv_files_may_end_their_lines_either_way(spark, tmp_path):
@@ -97,10 +144,55 @@ def test_a_live_backfill_retries_isolates_errors_and_downloads_once(spark, store
     assert [len(log.read_text()) for log in sorted(calls.iterdir())] == [3, 1, 2, 1, 1]
 
     earlier = {row.seq for row in spark.read.parquet(feed.landing_folder).collect()}
-    assert len(earlier) == 4
+    assert len(earlier) == 2 + 2 * DayRange.backfill(day(5), loads.BACKFILL_YEARS).n_days
     assert feed.deliveries(symbol_list("FINE"), WEEK).first().seq > max(earlier)
 
 
+def test_a_failed_live_catch_up_reports_every_day(store, tmp_path):
+    def download(symbol, first, end):
+        raise ConnectionError("no answer")
+
+    feed = LiveFeed(str(tmp_path / "landing"), download, attempts=1)
+    report = loads.catch_up(store, symbol_list("AAA"), feed, DayRange(day(2), day(4)))
+    assert report.first().failed_dates == "2024-01-01, 2024-01-02, 2024-01-03"
+
+
+def test_a_stopped_download_goes_on_with_the_symbols_that_are_left(spark, tmp_path, monkeypatch):
+    calls, listed = tmp_path / "calls", symbol_list(*"ABCDEFGHIJKL")
+
+    def download(symbol, first, end):
+        with calls.open("a") as log:
+            log.write(symbol)
+        return pd.DataFrame({"Close": [1.0]}, [first])
+
+    feed = LiveFeed(str(tmp_path / "landing"), download, connections=2, symbols_per_task=2)
+    first_portion_only = iter([LiveFeed._downloaded])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(LiveFeed, "_downloaded", lambda *given: next(first_portion_only)(*given))
+        feed.deliveries(listed, WEEK)
+    assert 0 < len(calls.read_text()) < 12
+    for n_runs in (1, 2):
+        assert feed.deliveries(listed, WEEK).count() == 12
+        assert sorted(calls.read_text()) == sorted("ABCDEFGHIJKL" * n_runs)
+
+
+def test_a_rehearsal_lands_the_recorded_bars_and_errors(spark, inputs):
+    recorded = f"""
+        SELECT p.*, count(p.error_text) OVER (PARTITION BY p.symbol) > 0 AS fails
+        FROM (SELECT DISTINCT * FROM provider_bars) p
+        WHERE symbol IN (SELECT symbol FROM ({plain_sql("clean_symbols")})) AND seq IN (
+            SELECT max(seq) FROM ({plain_sql("normalize_bars")})
+            WHERE dt BETWEEN '{MISSED_RUNS.first}' AND '{MISSED_RUNS.last}' GROUP BY symbol, dt
+        )"""
+    landed = ingest.provider_fetch_live(spark, inputs)
+    bars = f"SELECT symbol, bar_date, coalesce(close, 'NaN') FROM ({recorded}) WHERE NOT fails"
+    sound = landed.where("error_text IS NULL").select("symbol", "bar_date", "close")
+    assert_same_rows(sound, run_sql(inputs, bars))
+    failed = landed.where("error_text IS NOT NULL").select("symbol").distinct()
+    failures = f"SELECT DISTINCT symbol FROM ({recorded}) WHERE fails"
+    assert_same_rows(failed, run_sql(inputs, failures))
+
+
 def test_a_missing_provider_library_fails_the_job(spark, tmp_path):
     def download(symbol, first, end):
         raise ModuleNotFoundError("no client")

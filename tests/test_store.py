@@ -8,12 +8,12 @@ from barwright import schemas
 from barwright.days import DayRange
 from barwright.operators import joins
 from barwright.plans import maintenance
-from barwright.store import ConcurrentWriteError, ConstraintError, Store, grain_for, tables
+from barwright.store import ConcurrentWriteError, ConstraintError, Store, tables
 from barwright.store import table as table_module
 from barwright.store.tables import BARS, FORECASTS
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.faults import stopped_before_commit
-from tests.support.rows import add_tickers, day, frame
+from tests.support.faults import counting_written_rows, stopped_before_commit
+from tests.support.rows import add_tickers, day, frame, history
 
 STORED = [
     (11, 1, day(-2), 9.0),
@@ -85,25 +85,63 @@ def test_ids_of_deleted_rows_are_not_used_again(filled):
     assert filled.read(BARS).agg(F.min("id")).first()[0] > 14
 
 
-def test_only_touched_partitions_are_rewritten_and_no_file_is_removed(store):
+def test_an_upsert_writes_only_the_rows_that_it_changes(store, either_join):
     add_tickers(store, AAA=1)
-    store.bulk_load(BARS, stored_bars())
+    store.bulk_load(BARS, history([1.0] * 400).withColumn("source", F.lit(schemas.DEFAULT_SOURCE)))
     before = store.read(BARS)
-    store.upsert(BARS, batch())
-    shared = set(before.inputFiles()) & set(store.read(BARS).inputFiles())
-    assert {Path(name).parent.name for name in shared} == {"period=2023-12-01"}
-    assert [Path(name).name for name in store.table(BARS).unused_folders()] == ["period=2024-01-01"]
-    assert_same_rows(before.select("id", "ticker_id", "dt", "close"), STORED)
+    corrections = [(1, day(number), float(number)) for number in range(1, 400, 40)]
+    for n_expected in (len(corrections), 0):
+        with counting_written_rows(store) as written:
+            store.upsert(BARS, batch(*corrections, (1, day(2), 500.0)))
+        assert written[BARS.name] == n_expected
+    assert_same_rows(store.read(BARS).where("close < 500")["ticker_id", "dt", "close"], corrections)
+    assert set(before.inputFiles()) < set(store.read(BARS).inputFiles())
+    assert before.where("close = 500").count() == store.read(BARS).count() == 400
 
 
-def test_partitions_that_only_gain_rows_are_not_rewritten(store, either_join):
+def test_a_losing_version_is_not_written(store):
+    add_tickers(store, AAA=1)
+    rows = (1, day(1), 1.0, 9), (1, day(1), 2.0, 5)
+    versions = frame(BARS.schema, "ticker_id dt close seq", *rows)
+    store.upsert(BARS, versions.where("seq = 9"), newer_by="seq")
+    with counting_written_rows(store) as written:
+        store.upsert(BARS, versions.where("seq = 5"), newer_by="seq")
+    assert not written and closes(store) == [1]
+
+
+def test_compaction_folds_in_the_newest_revisions(filled, capsys):
+    for close in (1.0, 2.0):
+        filled.upsert(BARS, batch((1, day(3), close), (1, day(5), close)))
+    revised = tuples(filled.read(BARS))
+    assert closes(filled) == [9, 10, 2, 12, 2]
+    maintenance.compact(filled)
+    assert tuples(filled.read(BARS)) == revised
+    filled.read(BARS).explain()
+    assert "Join" not in capsys.readouterr().out
+    unused = filled.table(BARS).unused_folders()
+    assert unused and not any(u in name for u in unused for name in filled.read(BARS).inputFiles())
+
+
+def test_removing_a_ticker_removes_its_revisions_and_keeps_the_others(store):
     add_tickers(store, AAA=1, BBB=2)
-    store.bulk_load(BARS, stored_bars())
-    before = store.read(BARS).inputFiles()
-    store.upsert(BARS, batch((2, day(-2), 1.0), (2, day(3), 2.0), (1, day(3), 3.0)))
-    shared = set(before) & set(store.read(BARS).inputFiles())
-    assert {Path(name).parent.name for name in shared} == {"period=2023-12-01"}
-    assert closes(store) == [1, 9, 10, 2, 3, 12]
+    for close in (1.0, 2.0):
+        store.upsert(BARS, batch((1, day(3), close), (2, day(3), close), (2, day(9), close)))
+    maintenance.remove_tickers(store, store.read(tables.TICKERS).where("ticker_id = 1"))
+    assert tuples(store.read(BARS).select("ticker_id", "close")) == [(2, 2), (2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("ids", "complaint"), [((1, 1), "2 rows share their key"), ((1, None), "1 rows lack one of")]
+)
+def test_a_bulk_load_refuses_repeated_and_missing_ids(store, ids, complaint):
+    with pytest.raises(ConstraintError, match=complaint):
+        add_tickers(store, AAA=ids[0], BBB=ids[1])
+
+
+def test_a_bulk_load_refuses_training_rows_of_unknown_tickers(store):
+    rows = frame(tables.TRAINING.schema, "id ticker_id asof_date y_price_next", (1, 7, day(1), 1.0))
+    with pytest.raises(ConstraintError, match="unknown ticker"):
+        store.bulk_load(tables.TRAINING, rows)
 
 
 @pytest.mark.parametrize("grain", ["day", "week", "year"])
@@ -115,8 +153,7 @@ def test_a_store_keeps_the_grain_it_was_created_with(spark, tmp_path, grain):
     assert later.grain == grain
     later.upsert(BARS, batch((1, day(-2), 1.0), *((1, day(n), 2.0) for n in range(4, 9))))
     assert closes(later) == [1, 10, 11, 2, 2, 2, 2, 2]
-    table = later.table(BARS)
-    assert table.read(table.extent_of_days(DayRange(day(1), day(4)))).count() == 3
+    assert later.table(BARS).read_days(DayRange(day(1), day(4))).count() == 3
 
 
 def test_dates_at_the_ends_of_the_calendar_are_stored(store):
@@ -128,11 +165,6 @@ def test_dates_at_the_ends_of_the_calendar_are_stored(store):
     assert closes(store) == [2, 2, 2]
 
 
-def test_more_data_gets_a_finer_grain():
-    days = DayRange.backfill(date(2025, 1, 1), years=3)
-    assert [grain_for(size, days) for size in (0, 10**10, 10**14)] == ["year", "month", "day"]
-
-
 @pytest.mark.parametrize(
     ("rows", "complaint"),
     [

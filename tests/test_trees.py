@@ -1,5 +1,6 @@
 """Boosted trees have no closed form, so they are held to their accuracy and to not leaking."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -18,6 +19,7 @@ from barwright.schemas import LABEL
 from barwright.store import tables
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.faults import settings as session_settings
 from tests.support.rows import day, frame
 
 
@@ -40,13 +42,25 @@ def test_a_saved_model_reads_back_and_its_run_is_logged(spark, sample_inputs):
 
 def test_boosting_in_blocks_equals_one_fit_that_never_saw_the_test_rows(spark, sample_inputs):
     bars = spark.read.parquet(f"{sample_inputs}/ohlcv_daily.parquet")
-    examples = split_examples(bars, TEST_CUTOFF).coalesce(1)
+    examples = split_examples(bars, TEST_CUTOFF)
     settings = TreeSettings(n_trees=TREES_PER_BLOCK + 2, max_depth=2)
     *_, last = errors_while_boosting(examples, settings)
     in_one_go = settings.fit(examples.where(in_split("train")))
     assert last.test_rmse == pytest.approx(rmse(in_one_go, examples.where(in_split("test"))))
 
 
+def test_held_out_rows_never_shape_the_pooled_trees(spark, tmp_path):
+    whole = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    bars = spark.read.parquet(f"{whole}/ohlcv_daily.parquet")
+    bars.where("dt < '2025-06-12'").write.parquet(f"{tmp_path}/ohlcv_daily.parquet")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        from_all = modelling.train_boosted_trees(spark, whole)
+        from_fewer = modelling.train_boosted_trees(spark, str(tmp_path))
+    common = from_all.join(from_fewer, ["ticker_id", "asof_date"], "left_semi")
+    assert not from_fewer.isEmpty()
+    assert_same_rows(from_fewer, common, tolerance=1e-9)
+
+
 def test_per_ticker_trees_explain_most_of_their_training_rows(spark, inputs):
     rows = brute_force.examples(inputs)
     n_train = (rows.split == "train").groupby(rows.ticker_id).transform("sum")
@@ -96,6 +110,14 @@ def test_each_ticker_is_forecast_by_its_better_model(spark, awkward_inputs):
         trees = brute_force.rmse(rows.y_pred, rows), "ticker_trees"
         expected.append((ticker_id, *min(trees, (ridge_errors[ticker_id], "ticker_ridge"))))
     assert expected
-    assert_same_rows(made.select("ticker_id", "rmse", "model_name"), expected)
+    by_own_models = made.where(F.col("model_name").startswith("ticker_"))
+    assert_same_rows(by_own_models.select("ticker_id", "rmse", "model_name"), expected)
     forecasts = made.drop("rmse")
     assert_same_rows(store.read(tables.FORECASTS).select(forecasts.columns), forecasts)
+
+
+def test_tickers_without_models_of_their_own_get_a_pooled_forecast(spark, sample_inputs):
+    made = modelling.predict_next_close_per_ticker(spark, sample_inputs)
+    current = run_sql(sample_inputs, brute_force.forecastable(plain_sql("latest_features")))
+    assert_same_rows(made.select("ticker_id"), current.select(["ticker_id"]))
+    assert not made.where("model_name IN ('ridge', 'boosted_trees')").isEmpty()
