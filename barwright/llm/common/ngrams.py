@@ -51,7 +51,7 @@ def hashed_grams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass(frozen=True)
 class GramScorer:
-    """Log odds as a bias plus the mean weight of a text's n-grams; the bias alone if it has none."""
+    """Log odds as a bias plus the mean weight of a text's n-grams; the bias alone without any."""
 
     weights: np.ndarray
     bias: float

@@ -43,5 +43,5 @@ def _large_star(downward: DataFrame, lowest: DataFrame) -> DataFrame:
 def _small_star(downward: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the lowest of them."""
     lowest = summary_by(downward, "node", F.min("neighbour").alias("lowest"))
-    moved = F.when(F.col("neighbour") == F.col("lowest"), F.col("node")).otherwise(F.col("neighbour"))
+    moved = F.expr("if(neighbour = lowest, node, neighbour)")
     return downward.join(lowest, "node").select(moved, "lowest").toDF("node", "neighbour")

@@ -35,7 +35,7 @@ SEPARATORS = " *,-./_|~·\u00ad\u200b\u200c\u200d"
 _LOOK_ALIKE_COST = 3.0
 _SPACING_COST, _LONE_SEPARATOR_COST, _WORD_BREAK_COST = 1.0, 5.0, 3.0
 _STRETCHING_COST, _DOUBLING_COST = 0.5, 6.0
-# The model knows only classes of digits, marks and foreign letters. This pays for naming the member.
+# The model knows only classes of digits, marks and foreign letters. This pays for the member.
 _CLASS_MEMBER_COST = 2.3
 
 _ORDER, _SYMBOL_BITS = 4, 5

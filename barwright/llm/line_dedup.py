@@ -61,10 +61,10 @@ def remove_similar_lines(
 ) -> DataFrame:
     """Remove each line whose words have a Jaccard similarity of `min_percent` with an earlier one.
 
-    Lines end at `\\n`, and their words are compared as sets with A to Z in lower case. Earlier means
-    in a document with a smaller id or further up in the same one; of rows with equal ids, the one
-    that is read first. Lines are judged on the input, so a removed line still removes its matches.
-    Lines without a word always stay.
+    Lines end at `\\n`, and their words are compared as sets with A to Z in lower case. Earlier
+    means in a document with a smaller id or further up in the same one; of rows with equal ids, the
+    one that is read first. Lines are judged on the input, so a removed line still removes its
+    matches. Lines without a word always stay.
 
     Returns every row with the remaining lines as its `text` (a null stays null), `n_lines`, the
     lines with a word that it had, and `n_removed_lines`.
@@ -96,7 +96,7 @@ def remove_similar_lines(
 
 
 def drop_similar_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
-    """`remove_similar_lines` with the columns of `docs`, less the rows that lose all their words."""
+    """`remove_similar_lines` with the columns of `docs`, less the rows that lose every word."""
     carried = Carried(docs)
     text = carried.number_of("text")
     rows = carried.beside(doc_id=F.col("doc_id")).withColumnRenamed(text, "text")
@@ -193,8 +193,8 @@ class _Join:
             texts = _Lines(docs, self.text).texts
             sizes = pc.binary_length(texts).take(wanted["earlier_line"]).fill_null(0).to_numpy()
             for part in map(wanted.__getitem__, arrays.portions(sizes, SHARD_BYTES)):
-                quoted = texts.take(part["earlier_line"])
-                yield pa.table({"to": part["shard"], "text": quoted, "lines": part["line_distinct"]})
+                quoted, lines = texts.take(part["earlier_line"]), part["line_distinct"]
+                yield pa.table({"to": part["shard"], "text": quoted, "lines": lines})
 
     def remove(self, docs: pa.Table, *evidence: pa.Table) -> Iterator[pa.Table]:
         """The shard's documents without their copied and matched lines."""
@@ -269,9 +269,9 @@ class _Group:
         self.words, self.keys, self.percent = words.take(order), keys[order], percent
         self.asking = np.flatnonzero(order >= first_asking)
         self.size = size[order].astype(np.int64)
-        self.reach, self.low_bits, self.high_bits, self.rank, self.shard, self.line = (
-            arrays.columns_of(self.words, "reach", "low_bits", "high_bits", "rank", "sender", "line")
-        )
+        columns = partial(arrays.columns_of, self.words)
+        self.reach, self.low_bits, self.high_bits = columns("reach", "low_bits", "high_bits")
+        self.rank, self.shard, self.line = columns("rank", "sender", "line")
 
     def candidates(self, limit: int | None) -> Iterator[pa.Table]:
         """Scan the lines of a fitting length, nearest first, until `limit` pass the filters."""
@@ -315,8 +315,8 @@ class _Group:
         pairs = np.flatnonzero(excess <= 0)
         later, other = later[pairs], other[pairs]
         is_earlier = self.line[other] < self.line[later]
-        for order in (self.shard, self.rank):
-            is_earlier = np.where(order[other] == order[later], is_earlier, order[other] < order[later])
+        for key in (self.shard, self.rank):
+            is_earlier = np.where(key[other] == key[later], is_earlier, key[other] < key[later])
         passing = is_earlier & (self.reach[other] >= self.size[later])
         return pairs[passing][np.lexsort((excess[pairs[passing]], later[passing]))]
 

@@ -25,7 +25,7 @@ class Mixture:
 
     `target_entropy` is the entropy of the weights as a share of that of equal weights. Sources are
     evened out just enough to reach it, but never so far that one is read more than `max_epochs`
-    times. `token_budget` defaults to the size of the corpus, and is at most `max_epochs` times that.
+    times. `token_budget` defaults to the corpus's size, and is at most `max_epochs` times that.
     """
 
     target_entropy: float = 0.98

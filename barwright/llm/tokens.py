@@ -51,8 +51,8 @@ class Tokenizer:
 
     def count(self, text: Column) -> Column:
         """The number of ids of a document, with its end."""
-        counted = text_function(lambda texts: pa.array(self.encode(texts)[1]), "long", PORTION_BYTES)
-        return counted(text)
+        count = text_function(lambda texts: pa.array(self.encode(texts)[1]), "long", PORTION_BYTES)
+        return count(text)
 
 
 class _Encoder:
@@ -90,7 +90,7 @@ class _Encoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
 
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        """The ids of each word. Words are remembered until the limit, and common ones come early."""
+        """The ids of each word. Words are remembered up to a limit; common ones come early."""
         wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)

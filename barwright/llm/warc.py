@@ -22,7 +22,6 @@ from typing import Any, BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from barwright.llm.common.columns import rank_of, text_or_empty
 from barwright.operators.joins import as_lookup
-from barwright.runtime.files import Location
+from barwright.runtime.files import Location, arrow_path
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.shipping import ship_package
 
@@ -60,7 +59,7 @@ _VERSION = b"WARC/1.1\r\n"
 _RECORD_END = b"\r\n\r\n"
 _HTTP_RESPONSE = "application/http;msgtype=response"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 _MAX_HEAD_BYTES = 2**22
@@ -276,7 +275,7 @@ def _read_archive(uri: str, chunk_bytes: int) -> Iterator[dict[str, Any]]:
 
 @contextmanager
 def _decompressed(uri: str) -> Iterator[BinaryIO]:
-    files, path = _resolved(uri)
+    files, path = arrow_path(uri)
     with io.BufferedReader(files.open_input_stream(path, compression=None), 2**20) as stream:
         is_zipped = stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
         yield gzip.GzipFile(fileobj=stream, mode="rb") if is_zipped else stream
@@ -300,7 +299,7 @@ def _write_partition(
     chunks = chain.from_iterable(part.to_pylist() for part in few_at_a_time)
     if (first := next(chunks, None)) is None:
         return
-    files, path = _resolved(folder)
+    files, path = arrow_path(folder)
     name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
     draft = f"{path}/.{name}.{uuid.uuid4().hex}.draft"
     files.create_dir(path)
@@ -334,11 +333,6 @@ def _payload_of(opening: dict[str, Any], later: Iterator[dict[str, Any]]) -> Ite
     raise ArchiveError(f"the chunks of {opening['record_id']} are incomplete or out of order")
 
 
-def _resolved(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """PyArrow's file system and path for a location as Hadoop writes it."""
-    return pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _record_id(rank: str, url: str) -> Column:
     """A name-based UUID, so that a revisit can name its response and retries agree."""
     digits = F.md5(F.concat_ws(" ", rank, url, "sha1"))

@@ -14,7 +14,8 @@ def test_groups_of_edited_lines_and_odd_rows_match_brute_force(spark):
     rows = corpus.odd_rows()
     for doc_id in generator.sample(range(1000), 250):
         chosen = generator.choices(originals, k=4)
-        lines = [corpus.edited(generator, s, generator.randint(0, len(s) // 30 + 1)) for s in chosen]
+        n_edits = [generator.randint(0, len(line) // 30 + 1) for line in chosen]
+        lines = [corpus.edited(generator, *edit) for edit in zip(chosen, n_edits)]
         rows.append((doc_id, "\n".join([*lines, "", corpus.prose(generator, 12)])))
     cleaned = remove_similar_lines(corpus.frame(spark, rows), shard_bytes=50_000)
     assert corpus.bag(cleaned, "doc_id", "text") == Counter(corpus.without_similar_lines(rows))

@@ -58,7 +58,7 @@ def test_each_source_fills_its_budget_in_whole_epochs_and_a_rest(spark):
     assert drawn.groupby("source").epoch.max().to_dict() == {"": 2, "?": 3, "web": 0}
 
     again = mix_sources(lopsided(spark, 7), F.col("size"), mixture)
-    assert corpus.bag(again, "doc_id", "token_offset") == corpus.bag(mixed, "doc_id", "token_offset")
+    assert corpus.bag(again, "*") == corpus.bag(mixed, "*")
 
 
 def test_a_budget_beyond_the_repetition_limit_is_cut(spark):

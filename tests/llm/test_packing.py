@@ -62,7 +62,8 @@ def test_remembering_words_never_changes_the_ids(spark, name):
     texts = [None, *("".join(generator.choices(parts, k=n % 30)) for n in range(900))]
     for _ in range(2):
         ids, counts = tokenizer.encode(pa.array(texts))
-        assert [own.tolist() for own in np.split(ids, counts.cumsum()[:-1])] == plain_ids(texts, name)
+        documents = np.split(ids, counts.cumsum()[:-1])
+        assert [own.tolist() for own in documents] == plain_ids(texts, name)
 
 
 def test_odd_rows_come_back_from_their_sequences(spark):
@@ -72,7 +73,8 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     pieces = packed.orderBy("start").collect()
     assert max(sequence_lengths(pieces)) == 256
 
-    sequences = {s.sequence_id: np.frombuffer(s.ids, "<u4") for s in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     documents = defaultdict(list)
     for piece in pieces:
         ids = documents[piece.doc_id, piece.row_id]
@@ -83,7 +85,7 @@ def test_odd_rows_come_back_from_their_sequences(spark):
 
 
 @pytest.mark.parametrize("max_slack, n_sequences", [(0.01, 60), (1, 100)])
-def test_documents_that_fit_badly_are_cut_only_if_the_slack_forbids_it(spark, max_slack, n_sequences):
+def test_ill_fitting_documents_are_cut_only_if_the_slack_demands_it(spark, max_slack, n_sequences):
     docs = corpus.frame(spark, [(n, "a " * 59) for n in range(100)])
     pieces = pack_documents(docs, queries.default_tokenizer(spark), 100, max_slack).collect()
     assert sequence_lengths(pieces) == [6000 // n_sequences] * n_sequences

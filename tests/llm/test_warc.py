@@ -48,7 +48,8 @@ def chunks_of(spark, **options):
 @pytest.mark.parametrize("min_revisit_bytes", [0, 1])
 def test_odd_pages_survive_being_archived_twice(spark, tmp_path, min_revisit_bytes):
     first, second = str(tmp_path / "first copy%20"), str(tmp_path / "second")
-    warc.write_archives(chunks_of(spark, min_revisit_bytes=min_revisit_bytes, chunk_bytes=500), first)
+    chunks = chunks_of(spark, min_revisit_bytes=min_revisit_bytes, chunk_bytes=500)
+    warc.write_archives(chunks, first)
     written = warc.write_archives(warc.read_archives(spark, first, chunk_bytes=777), second)
     assert sum(row.n_records for row in written.collect()) == len(PAGES)
     pages = warc.archived_pages(warc.read_archives(spark, second, chunk_bytes=1000))
@@ -59,7 +60,7 @@ def test_odd_pages_survive_being_archived_twice(spark, tmp_path, min_revisit_byt
 
 def test_chunks_are_bounded_and_carry_the_digest_so_far(spark, tmp_path):
     warc.write_archives(chunks_of(spark), str(tmp_path))
-    chunks = warc.read_archives(spark, str(tmp_path), chunk_bytes=4096).orderBy("chunk_no").collect()
+    chunks = warc.read_archives(spark, str(tmp_path), 4096).orderBy("chunk_no").collect()
     opening = next(c for c in chunks if c.headers.get(warc.PAGE_ID_HEADER) == "8")
     payload = b""
     for chunk in (c for c in chunks if c.record_id == opening.record_id):
