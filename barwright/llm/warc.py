@@ -59,7 +59,8 @@ _VERSION = b"WARC/1.1\r\n"
 _RECORD_END = b"\r\n\r\n"
 _HTTP_RESPONSE = "application/http;msgtype=response"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML = "text/html; charset=utf-8"
+_HTTP_HEAD = f"HTTP/1.1 200 OK\r\nContent-Type: {_HTML}\r\nContent-Length: %d\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 _MAX_HEAD_BYTES = 2**22
