@@ -32,6 +32,7 @@ _ROW = "group long, sender long, n_bytes long, records binary"
 _ARROW_ROW = pa.schema(
     {"group": pa.int64(), "sender": pa.int64(), "n_bytes": pa.int64(), "records": pa.binary()}
 )
+_COMPRESSION_LEVEL = 3
 _SLOTS_PER_GROUP = 2**15
 
 
@@ -161,11 +162,11 @@ def slot_counts(
 
 
 def _bundle(groups: Iterable[int], sender: int, parts: Iterable[pa.Table]) -> pa.RecordBatch:
-    sizes, contents = [], []
+    codec, sizes, contents = pa.Codec("zstd", _COMPRESSION_LEVEL), [], []
     for part in parts:
         plain = part.combine_chunks().to_batches()[0].serialize()
         sizes.append(plain.size)
-        contents.append(pa.compress(plain, "zstd", asbytes=True))
+        contents.append(codec.compress(plain, asbytes=True))
     return pa.record_batch([groups, [sender] * len(sizes), sizes, contents], _ARROW_ROW)
 
 
