@@ -152,12 +152,14 @@ def slot_counts(
         slots, counts = arrays.columns_of(partial, "slot", "count")
         totals = np.zeros(np.ptp(slots) + 1, np.int64)
         np.add.at(totals, slots - slots.min(), counts)
-        yield pa.table({"first_slot": [slots.min()], "totals": [totals.tobytes()]})
+        content = pa.compress(totals.tobytes(), "zstd", asbytes=True)
+        yield pa.table({"first": [slots.min()], "size": [len(totals)], "content": [content]})
 
     partials = Bundles.from_rows(texts, count, pa.schema({"slot": pa.int32(), "count": pa.int64()}))
     table = np.zeros(n_slots, np.int64)
-    for first_slot, totals in partials.to_rows(add, "first_slot int, totals binary").collect():
-        table[first_slot : first_slot + len(totals) // 8] = np.frombuffer(totals, np.int64)
+    for part in partials.to_rows(add, "first int, size int, content binary").collect():
+        totals = pa.decompress(part.content, part.size * table.itemsize, "zstd", asbytes=True)
+        table[part.first : part.first + part.size] = np.frombuffer(totals, np.int64)
     return table
 
 

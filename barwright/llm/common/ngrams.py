@@ -79,16 +79,16 @@ class MiniBatch:
         doc = np.concatenate([arrays.owners(np.diff(offsets)) for _, offsets in kinds])
         encoded = pa.array(grams.astype(np.int32)).dictionary_encode()
         self.labels, self.buckets = labels, encoded.dictionary.to_numpy().copy()
-        counts = np.bincount(doc * len(self.buckets) + encoded.indices.to_numpy())
-        self._cells = np.flatnonzero(counts).astype(np.int32)
-        n_grams = np.bincount(doc)[self._cells // max(len(self.buckets), 1)]
-        self._shares = (counts[self._cells] / n_grams).astype(np.float32)
+        cells = doc * len(self.buckets) + encoded.indices.to_numpy()
+        shares = np.bincount(cells, 1 / np.bincount(doc)[doc], len(labels) * len(self.buckets))
+        # Most shares are zero, and all batches of a sample are kept between passes.
+        self._shares = pa.compress(shares.astype(np.float32).tobytes(), "zstd", asbytes=True)
 
     def shares(self) -> np.ndarray:
         """A row per text with each bucket's share of its n-grams."""
-        shares = np.zeros((len(self.labels), len(self.buckets)), np.float32)
-        shares.put(self._cells, self._shares)
-        return shares
+        shape = len(self.labels), len(self.buckets)
+        plain = pa.decompress(self._shares, 4 * shape[0] * shape[1], "zstd")
+        return np.frombuffer(plain, np.float32).reshape(shape)
 
 
 def descent_steps(sample: Sample, n_steps: int, seed: int) -> Iterator[tuple[MiniBatch, float]]:

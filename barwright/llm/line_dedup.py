@@ -80,7 +80,7 @@ def remove_similar_lines(
 
     # Any order of the words gives the same matches, so words may share a counter.
     counts = slot_counts(docs.select(text_or_empty()), _word_slots, 2**_SLOT_BITS)
-    levels = np.rint(np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING).astype(np.uint8)
+    levels = np.concatenate([_levels(part) for part in np.split(counts, 64)])
     lane_size = max(1.0, _LANE_SHARE * counts.sum() / n_groups)
     join = _Join(text, min_percent, spark.sparkContext.broadcast(levels), lane_size, n_groups)
 
@@ -328,6 +328,10 @@ class _Group:
         return pa.table({"to": self.shard[earlier], "earlier_line": self.line[earlier], **asker})
 
 
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return np.rint(np.log2(np.maximum(counts, 1)) * _LEVELS_PER_DOUBLING).astype(np.uint8)
+
+
 def _smallest_match(sizes: np.ndarray, percent: int) -> np.ndarray:
     return -(-sizes * percent // 100)
 
