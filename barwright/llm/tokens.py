@@ -47,6 +47,8 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all documents one after the other, and the number that each has."""
         ids, offsets = _encoder(self.definition.value).encode(texts)
+        # A worker lives on after this stage, and would otherwise keep its peak of Arrow memory.
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
     def count(self, text: Column) -> Column:
