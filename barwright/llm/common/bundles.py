@@ -2,17 +2,21 @@
 
 A few bytes per word of a corpus would be mostly row overhead. So a task puts all its records for
 one group into a single row, as a compressed Arrow batch, and Spark groups and shuffles those rows.
+Between very many groups they are regrouped on the way, which keeps the rows full; see `Route`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +28,7 @@ from barwright.runtime.scratch import checkpointed
 from barwright.runtime.shipping import ship_package
 
 SHARD_BYTES = 16 * 2**20
+FAN_OUT = 4096
 
 # A step yields tables of records. Where they are sent on, a column `to` names each one's group.
 Step = Callable[..., Iterable[pa.Table]]
@@ -32,6 +37,7 @@ _ROW = "group long, sender long, n_bytes long, records binary"
 _ARROW_ROW = pa.schema(
     {"group": pa.int64(), "sender": pa.int64(), "n_bytes": pa.int64(), "records": pa.binary()}
 )
+_SENDER, _RECEIVER = pa.field("sender", pa.int64()), pa.field("receiver", pa.int64())
 _COMPRESSION_LEVEL = 3
 _SLOTS_PER_GROUP = 2**15
 
@@ -41,12 +47,76 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@dataclass(frozen=True)
+class Route:
+    """How records travel between about `n_groups` groups, of which none writes to over `fan_out`.
+
+    If every group wrote to every other, the rows would grow with the square of the corpus until
+    each held one record. So records are partitioned a digit at a time, as in a radix sort: each
+    relay on their way is named by one more digit of the receiver and one fewer of the sender.
+    What arrives is the same for any `fan_out`. By default one relay serves 16 million groups.
+    """
+
+    n_groups: int = 1
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    @property
+    def n_relays(self) -> int:
+        """How often a record is regrouped before it arrives, at the cost of a shuffle each."""
+        return next(n for n in count() if self.fan_out ** (n + 1) >= self.n_groups)
+
+    def sent(
+        self, tables: Iterable[pa.Table], schema: pa.Schema, sender: int
+    ) -> Iterator[pa.RecordBatch]:
+        """In a task: bundle records for the first stop on the way to their group `to`."""
+        if not self.n_relays:
+            yield from _sent(tables, schema, sender)
+            return
+        for table in filter(len, tables):
+            labelled = (
+                table.select(schema.names)
+                .append_column(_SENDER, [np.full(len(table), sender)])
+                .append_column(_RECEIVER, table["to"].cast(_RECEIVER.type))
+            )
+            yield from _sent(self._forwarded(labelled, 0), self._schema_at(0, schema), sender)
+
+    def delivered(self, rows: DataFrame, schema: pa.Schema) -> Bundles:
+        """Take the rows that tasks have `sent` through the relays."""
+        moving = Bundles(rows, self._schema_at(0, schema))
+        for stop in range(1, self.n_relays + 1):
+            forward = partial(self._forwarded, stop=stop)
+            moving = moving.grouped(forward, self._schema_at(stop, schema))
+        return moving.routed(self)
+
+    def _schema_at(self, stop: int, schema: pa.Schema) -> pa.Schema:
+        if stop < self.n_relays:
+            return schema.append(_SENDER).append(_RECEIVER)
+        return schema.append(_SENDER) if self.n_relays else schema
+
+    def _forwarded(self, records: pa.Table, stop: int) -> Iterator[pa.Table]:
+        sender, to = arrays.columns_of(records, "sender", "receiver")
+        if stop < self.n_relays:
+            base = ceil(self.n_groups ** (1 / (self.n_relays + 1)))
+            n_ahead, n_behind = base ** (stop + 1), base ** (self.n_relays - stop)
+            ahead, behind = (arrays.mix(ids.astype(np.uint64)) for ids in (to, sender))
+            to = ahead % n_ahead * n_behind + behind % n_behind
+        yield records.append_column("to", [to])
+
+
 @dataclass(frozen=True)
 class Bundles:
-    """Records of one schema, bundled by the group they are for and the group that sent them."""
+    """Records of one schema, bundled by the group they are for and the group that sent them.
+
+    The records that steps make of them travel by `route`.
+    """
 
     rows: DataFrame
     schema: pa.Schema
+    route: Route = Route()
 
     @classmethod
     def shards(cls, docs: DataFrame, text: str, shard_bytes: int) -> Bundles:
@@ -71,25 +141,35 @@ class Bundles:
         return cls(docs.mapInArrow(cut, _ROW).withColumns(numbers), schema).checkpointed()
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, step: Step, schema: pa.Schema) -> Bundles:
+    def from_rows(
+        cls, rows: DataFrame, step: Step, schema: pa.Schema, route: Route = Route()
+    ) -> Bundles:
         """The records that `step` makes of each partition's Arrow batches."""
         ship_package(rows.sparkSession)
-        return cls(rows.mapInArrow(lambda batches: _sent(step(batches), schema, 0), _ROW), schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return route.sent(step(batches), schema, TaskContext.get().partitionId())
+
+        return route.delivered(rows.mapInArrow(run, _ROW), schema)
+
+    def routed(self, route: Route) -> Bundles:
+        """The same records, with another route for what is made of them."""
+        return replace(self, route=route)
 
     def checkpointed(self) -> Bundles:
         """The same records, computed once."""
-        return Bundles(checkpointed(self.rows), self.schema)
+        return replace(self, rows=checkpointed(self.rows))
 
     def each(self, step: Step, schema: pa.Schema) -> Bundles:
         """The records that `step` makes of each bundle, without a shuffle."""
-        own = self.schema
+        own, route = self.schema, self.route
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for place, group in enumerate(batch["group"].to_pylist()):
-                    yield from _sent(step(_opened(batch.slice(place, 1), own)), schema, group)
+                    yield from route.sent(step(_opened(batch.slice(place, 1), own)), schema, group)
 
-        return Bundles(self.rows.mapInArrow(run, _ROW), schema)
+        return route.delivered(self.rows.mapInArrow(run, _ROW), schema)
 
     def grouped(self, step: Step, schema: pa.Schema, *others: Bundles) -> Bundles:
         """The records that `step` makes of each group.
@@ -97,11 +177,12 @@ class Bundles:
         It gets one table of these records and one for each of the `others`. The tables have a
         further column `sender`, by which they are sorted.
         """
+        route = self.route
 
         def run(group: int, tables: list[pa.Table]) -> pa.Table:
-            return pa.Table.from_batches(_sent(step(*tables), schema, group), _ARROW_ROW)
+            return pa.Table.from_batches(route.sent(step(*tables), schema, group), _ARROW_ROW)
 
-        return Bundles(self._applied(run, _ROW, others), schema)
+        return route.delivered(self._applied(run, _ROW, others), schema)
 
     def to_rows(self, step: Step, schema: StructType | str, *others: Bundles) -> DataFrame:
         """As `grouped`, but what `step` yields becomes ordinary rows."""
@@ -140,7 +221,7 @@ def slot_counts(
 ) -> np.ndarray:
     """How often `slots_of` names each slot of a fixed-size table, over a whole column of texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         counts = np.zeros(n_slots, np.int64)
         for batch in batches:
             for portion in text_portions(batch[0]):
@@ -148,14 +229,14 @@ def slot_counts(
         slots = np.flatnonzero(counts)
         yield pa.table({"to": slots // _SLOTS_PER_GROUP, "slot": slots, "count": counts[slots]})
 
-    def add(partial: pa.Table) -> Iterator[pa.Table]:
-        slots, counts = arrays.columns_of(partial, "slot", "count")
+    def add(tallies: pa.Table) -> Iterator[pa.Table]:
+        slots, counts = arrays.columns_of(tallies, "slot", "count")
         totals = np.zeros(np.ptp(slots) + 1, np.int64)
         np.add.at(totals, slots - slots.min(), counts)
         content = pa.compress(totals.tobytes(), "zstd", asbytes=True)
         yield pa.table({"first": [slots.min()], "size": [len(totals)], "content": [content]})
 
-    partials = Bundles.from_rows(texts, count, pa.schema({"slot": pa.int32(), "count": pa.int64()}))
+    partials = Bundles.from_rows(texts, tally, pa.schema({"slot": pa.int32(), "count": pa.int64()}))
     table = np.zeros(n_slots, np.int64)
     for part in partials.to_rows(add, "first int, size int, content binary").collect():
         totals = pa.decompress(part.content, part.size * table.itemsize, "zstd", asbytes=True)
@@ -188,5 +269,8 @@ def _opened(rows: pa.Table | pa.RecordBatch, schema: pa.Schema) -> pa.Table:
     order = np.argsort(senders, kind="stable")
     plain = (pa.decompress(rows["records"][at].as_buffer(), sizes[at], "zstd") for at in order)
     batches = [pa.ipc.read_record_batch(content, schema) for content in plain]
+    records = pa.Table.from_batches(batches, schema).combine_chunks()
+    if _SENDER.name in schema.names:
+        return records.sort_by(_SENDER.name)
     sender = np.repeat(senders[order], np.array([len(batch) for batch in batches], np.int64))
-    return pa.Table.from_batches(batches, schema).combine_chunks().append_column("sender", [sender])
+    return records.append_column(_SENDER, [sender])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.common import arrays
-from barwright.llm.common.bundles import Bundles, shuffle_partitions
+from barwright.llm.common.bundles import Bundles, Route, shuffle_partitions
 from barwright.llm.common.columns import Carried, rank_of, stored, text_or_empty
 from barwright.llm.common.groups import summary_by
 
@@ -83,7 +83,7 @@ def possibly_repeated(rows: DataFrame, value_hash: Column, max_filter_bytes: int
     spark, n_rows = rows.sparkSession, max(rows.count(), 1)
     n_slices = max(-(-n_rows // _ROWS_PER_SLICE), shuffle_partitions(spark))
     bloom = _BloomFilter(n_slices, -(-n_rows * _BITS_PER_ROW // n_slices))
-    set_bits = Bundles.from_rows(rows.select(value_hash), bloom.fill, _SET_BITS)
+    set_bits = Bundles.from_rows(rows.select(value_hash), bloom.fill, _SET_BITS, Route(n_slices))
 
     n_words = -(-min(n_rows, max_filter_bytes) // 8)
     folded = (

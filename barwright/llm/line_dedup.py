@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.llm.common import arrays
-from barwright.llm.common.bundles import SHARD_BYTES, Bundles, shuffle_partitions, slot_counts
+from barwright.llm.common.bundles import (
+    FAN_OUT,
+    SHARD_BYTES,
+    Bundles,
+    Route,
+    shuffle_partitions,
+    slot_counts,
+)
 from barwright.llm.common.columns import Carried, rank_of, text_or_empty
 from barwright.llm.common.texts import Texts, text_portions
 
@@ -57,7 +64,7 @@ _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def remove_similar_lines(
-    docs: DataFrame, min_percent: int = 80, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_percent: int = 80, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Remove each line whose words have a Jaccard similarity of `min_percent` with an earlier one.
 
@@ -67,7 +74,8 @@ def remove_similar_lines(
     matches. Lines without a word always stay.
 
     Returns every row with the remaining lines as its `text` (a null stays null), `n_lines`, the
-    lines with a word that it had, and `n_removed_lines`.
+    lines with a word that it had, and `n_removed_lines`. The result depends neither on
+    `shard_bytes`, the text that a task holds at once, nor on the `fan_out` of the `Route`.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -77,6 +85,7 @@ def remove_similar_lines(
     rows, text = carried.beside(rank=rank_of()), carried.number_of("text")
     shards = Bundles.shards(rows, text, shard_bytes)
     n_groups = max(shards.rows.count(), shuffle_partitions(spark))
+    shards = shards.routed(Route(n_groups, fan_out))
 
     # Any order of the words gives the same matches, so words may share a counter.
     counts = slot_counts(docs.select(text_or_empty()), _word_slots, 2**_SLOT_BITS)

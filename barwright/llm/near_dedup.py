@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwright.llm.common import arrays
-from barwright.llm.common.bundles import Bundles, shuffle_partitions
+from barwright.llm.common.bundles import Bundles, Route, shuffle_partitions
 from barwright.llm.common.columns import LAST_RANK, Carried, rank_of, stored, text_or_empty
 from barwright.llm.common.groups import summary_by
 from barwright.llm.common.texts import Texts, phrase_hashes, text_function, text_portions
@@ -237,8 +237,9 @@ def _linkable(members: DataFrame, seats: DataFrame, minhash: MinHash) -> DataFra
         yield pa.table(np.unique_counts(held["row"].to_numpy()), ["row", "n_private"])
 
     texts = members.join(sizes, "row", "left_semi").select("row", "text")
+    holdings = pa.schema({"shingle": pa.uint64(), "row": pa.int64()})
     counts = (
-        Bundles.from_rows(texts, holders, pa.schema({"shingle": pa.uint64(), "row": pa.int64()}))
+        Bundles.from_rows(texts, holders, holdings, Route(n_groups))
         .grouped(private, pa.schema({"row": pa.int64()}))
         .to_rows(counted, "row long, n_private long")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from barwright.llm.common import arrays
-from barwright.llm.common.bundles import SHARD_BYTES, Bundles, shuffle_partitions
+from barwright.llm.common.bundles import FAN_OUT, SHARD_BYTES, Bundles, Route, shuffle_partitions
 from barwright.llm.common.columns import LAST_RANK, Carried, rank_of, text_or_empty
 from barwright.llm.common.texts import Spans, Texts, byte_lengths
 
@@ -49,7 +49,7 @@ _EXCERPTS_AT_ONCE = 2**18
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_length: int = 50, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_length: int = 50, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Remove every byte of each `min_length`-byte string that an earlier document holds too.
 
@@ -58,7 +58,7 @@ def remove_repeated_strings(
 
     Returns every row with `text` replaced by `kept`, the remaining UTF-8 bytes, and `removed`, the
     maximal removed runs. A cut may split a character, which `make_valid_utf8` mends. A task needs
-    about fifteen times `shard_bytes` of memory, and larger shards shuffle fewer rows.
+    about fifteen times `shard_bytes` of memory, and writes to about `fan_out` others at most.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
@@ -66,6 +66,7 @@ def remove_repeated_strings(
     rows = carried.beside(rank=rank_of(), text=text_or_empty())
     shards = Bundles.shards(rows, "text", shard_bytes)
     n_groups = max(2 * shards.rows.count(), shuffle_partitions(docs.sparkSession))
+    shards = shards.routed(Route(n_groups, fan_out))
     shard_of = partial(_Shard, length=min_length, n_groups=n_groups)
 
     anchors = shards.each(lambda docs: shard_of(docs).anchors(), _ANCHORS)

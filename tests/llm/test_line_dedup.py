@@ -4,11 +4,13 @@ from collections import Counter
 import pytest
 
 from barwright.llm import queries
+from barwright.llm.common.bundles import FAN_OUT
 from barwright.llm.line_dedup import drop_similar_lines, remove_similar_lines
 from tests.llm import corpus
 
 
-def test_groups_of_edited_lines_and_odd_rows_match_brute_force(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 4])
+def test_groups_of_edited_lines_and_odd_rows_match_brute_force(spark, fan_out):
     generator = random.Random(2)
     originals = [corpus.prose(generator, n) for n in (1, 3, 5, 9, 10, 20, 45, 400)]
     rows = corpus.odd_rows()
@@ -17,7 +19,7 @@ def test_groups_of_edited_lines_and_odd_rows_match_brute_force(spark):
         n_edits = [generator.randint(0, len(line) // 30 + 1) for line in chosen]
         lines = [corpus.edited(generator, *edit) for edit in zip(chosen, n_edits)]
         rows.append((doc_id, "\n".join([*lines, "", corpus.prose(generator, 12)])))
-    cleaned = remove_similar_lines(corpus.frame(spark, rows), shard_bytes=50_000)
+    cleaned = remove_similar_lines(corpus.frame(spark, rows), shard_bytes=50_000, fan_out=fan_out)
     assert corpus.bag(cleaned, "doc_id", "text") == Counter(corpus.without_similar_lines(rows))
 
 

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barwright.llm import queries
+from barwright.llm.common.bundles import FAN_OUT
 from barwright.llm.common.texts import Texts
 from barwright.llm.substring_dedup import bucket_pointers, remove_repeated_strings
 from tests.llm import corpus
@@ -21,7 +22,8 @@ def test_bucket_pointers_are_the_ranks_of_the_cut_suffixes(texts, depth):
     assert bucket_pointers(Texts.of(pa.array(texts)), depth).tolist() == expected
 
 
-def test_planted_passages_and_odd_rows_match_brute_force(spark):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3])
+def test_planted_passages_and_odd_rows_match_brute_force(spark, fan_out):
     generator = random.Random(1)
     passage = corpus.prose(generator, 80)
     rows = corpus.odd_rows()
@@ -30,7 +32,7 @@ def test_planted_passages_and_odd_rows_match_brute_force(spark):
         planted = passage[start : start + generator.choice([45, 48, 49, 50, 51, 120, 1000])]
         around = [corpus.prose(generator, generator.randrange(12)) for _ in range(2)]
         rows.append((doc_id, planted.join(around)))
-    cut = remove_repeated_strings(corpus.frame(spark, rows), shard_bytes=20_000)
+    cut = remove_repeated_strings(corpus.frame(spark, rows), shard_bytes=20_000, fan_out=fan_out)
     expected = corpus.without_repeated_strings(rows, 50)
     assert corpus.bag(cut, "doc_id", "kept") == Counter(expected)
 
