@@ -39,7 +39,6 @@ _ARROW_ROW = pa.schema(
 )
 _SENDER, _RECEIVER = pa.field("sender", pa.int64()), pa.field("receiver", pa.int64())
 _COMPRESSION_LEVEL = 3
-_SLOTS_PER_GROUP = 2**15
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -216,34 +215,6 @@ class Bundles:
         return self.rows.groupBy("group").cogroup(more).applyInArrow(together, result)
 
 
-def slot_counts(
-    texts: DataFrame, slots_of: Callable[[pa.Array], np.ndarray], n_slots: int
-) -> np.ndarray:
-    """How often `slots_of` names each slot of a fixed-size table, over a whole column of texts."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        counts = np.zeros(n_slots, np.int64)
-        for batch in batches:
-            for portion in text_portions(batch[0]):
-                np.add.at(counts, slots_of(batch[0][portion]), 1)
-        slots = np.flatnonzero(counts)
-        yield pa.table({"to": slots // _SLOTS_PER_GROUP, "slot": slots, "count": counts[slots]})
-
-    def add(tallies: pa.Table) -> Iterator[pa.Table]:
-        slots, counts = arrays.columns_of(tallies, "slot", "count")
-        totals = np.zeros(np.ptp(slots) + 1, np.int64)
-        np.add.at(totals, slots - slots.min(), counts)
-        content = pa.compress(totals.tobytes(), "zstd", asbytes=True)
-        yield pa.table({"first": [slots.min()], "size": [len(totals)], "content": [content]})
-
-    partials = Bundles.from_rows(texts, tally, pa.schema({"slot": pa.int32(), "count": pa.int64()}))
-    table = np.zeros(n_slots, np.int64)
-    for part in partials.to_rows(add, "first int, size int, content binary").collect():
-        totals = pa.decompress(part.content, part.size * table.itemsize, "zstd", asbytes=True)
-        table[part.first : part.first + part.size] = np.frombuffer(totals, np.int64)
-    return table
-
-
 def _bundle(groups: Iterable[int], sender: int, parts: Iterable[pa.Table]) -> pa.RecordBatch:
     codec, sizes, contents = pa.Codec("zstd", _COMPRESSION_LEVEL), [], []
     for part in parts:

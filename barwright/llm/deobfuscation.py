@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from barwright.llm.common import arrays
-from barwright.llm.common.bundles import slot_counts
 from barwright.llm.common.columns import text_or_empty
+from barwright.llm.common.counters import slot_counts
 from barwright.llm.common.texts import Spans, Texts
 
 # The letters that a digit, a sign or a Cyrillic letter may be written for.

@@ -25,15 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.llm.common import arrays
-from barwright.llm.common.bundles import (
-    FAN_OUT,
-    SHARD_BYTES,
-    Bundles,
-    Route,
-    shuffle_partitions,
-    slot_counts,
-)
+from barwright.llm.common.bundles import FAN_OUT, SHARD_BYTES, Bundles, Route, shuffle_partitions
 from barwright.llm.common.columns import Carried, rank_of, text_or_empty
+from barwright.llm.common.counters import slot_counts
 from barwright.llm.common.texts import Texts, text_portions
 
 # `reach` is the size of the largest set that can still match if this is the first shared word.
