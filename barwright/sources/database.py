@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from barwright.operators.merge import changed_rows
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.shipping import ship_package
 from barwright.schemas import BAR_KEY, DATE, DOUBLE, LONG, PRICE_TYPES, STRING, struct
@@ -30,7 +29,7 @@ SQLITE_LOCK_WAIT_SECONDS = 600
 
 @dataclass(frozen=True)
 class Database:
-    """A bar table in a database that knows `ON CONFLICT` and `RETURNING`.
+    """A bar table in a database that knows `ON CONFLICT`.
 
     `connect` opens a DB-API connection on an executor, and `placeholder` is how that client marks
     a parameter. `connections` is how many writers the database is asked to serve at once.
@@ -59,20 +58,21 @@ class Database:
         raise ValueError(f"cannot open a database on {parts.scheme!r}")
 
     def upsert_bars(self, bars: DataFrame) -> DataFrame:
-        """Upsert bars with unique keys, and return them as the database now holds them.
+        """Upsert bars with unique keys, then read those keys back through new connections.
 
         Each statement commits by itself and can be repeated, so a retried task does no harm. No
         two connections write the same key, so they can't deadlock.
         """
         ship_package(bars.sparkSession)
         self._create_table()
-        return checkpointed(
+        written_keys = checkpointed(
             bars.select(*EXPORT_SCHEMA.names)
             .withColumn("dt", bars["dt"].cast("string"))
             .repartition(self.connections, *BAR_KEY)
             .sortWithinPartitions(*BAR_KEY)
-            .mapInArrow(self._send, EXPORT_SCHEMA)
+            .mapInArrow(self._send, "ticker_id long, dt string")
         )
+        return checkpointed(written_keys.mapInArrow(self._fetch, EXPORT_SCHEMA))
 
     def _create_table(self) -> None:
         columns = ", ".join(f"{c.name} {SQL_TYPES[c.dataType]}" for c in EXPORT_SCHEMA)
@@ -83,35 +83,60 @@ class Database:
             )
             connection.commit()
 
-    def _statement(self, n_rows: int) -> str:
+    def _upsert_statement(self, n_rows: int) -> str:
         names = EXPORT_SCHEMA.names
-        row = f"({', '.join([self.placeholder] * len(names))})"
+        row = _tuple_of(self.placeholder, len(names))
         updates = ", ".join(f"{name} = excluded.{name}" for name in names if name not in BAR_KEY)
         return (
             f"INSERT INTO {self.table} ({', '.join(names)}) VALUES {', '.join([row] * n_rows)} "
-            f"ON CONFLICT ({', '.join(BAR_KEY)}) DO UPDATE SET {updates} "
-            f"RETURNING {', '.join(names)}"
+            f"ON CONFLICT ({', '.join(BAR_KEY)}) DO UPDATE SET {updates}"
+        )
+
+    def _select_statement(self, n_keys: int) -> str:
+        # SQLite won't search its index for a list of pairs, but does for the tickers alone.
+        return (
+            f"SELECT {', '.join(EXPORT_SCHEMA.names)} FROM {self.table} "
+            f"WHERE ticker_id IN {_tuple_of(self.placeholder, n_keys)} "
+            f"AND (ticker_id, dt) IN {_tuple_of(_tuple_of(self.placeholder, 2), n_keys)}"
         )
 
     def _send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = to_arrow_schema(EXPORT_SCHEMA)
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
         with closing(self.connect()) as connection:
             cursor = connection.cursor()
-            while page := list(islice(rows, self.rows_per_statement)):
-                cursor.execute(self._statement(len(page)), list(chain.from_iterable(page)))
-                stored = [pa.array(column) for column in zip(*cursor.fetchall())]
+            for page in self._pages(batches):
+                cursor.execute(self._upsert_statement(len(page)), list(chain.from_iterable(page)))
                 connection.commit()
-                yield pa.RecordBatch.from_arrays(stored, schema.names).cast(schema)
+                ticker_ids, days, *_ = zip(*page)
+                yield pa.record_batch({"ticker_id": ticker_ids, "dt": days})
+
+    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = to_arrow_schema(EXPORT_SCHEMA)
+        with closing(self.connect()) as connection:
+            cursor = connection.cursor()
+            for keys in self._pages(batches):
+                parameters = [*(ticker_id for ticker_id, _ in keys), *chain.from_iterable(keys)]
+                cursor.execute(self._select_statement(len(keys)), parameters)
+                if stored := [pa.array(column) for column in zip(*cursor.fetchall())]:
+                    yield pa.RecordBatch.from_arrays(stored, schema.names).cast(schema)
+
+    def _pages(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        while page := list(islice(rows, self.rows_per_statement)):
+            yield page
 
 
 def with_fidelity(stored: DataFrame, sent: DataFrame) -> DataFrame:
     """Add `is_altered` to exported bars: whether the database holds other values than it was sent.
 
-    SQLite, for one, has no NaN and keeps a null instead.
+    SQLite, for one, has no NaN and keeps a null instead. A bar that is gone has only its key.
     """
-    altered = changed_rows(sent, stored, BAR_KEY).select(*BAR_KEY, F.lit(True).alias("is_altered"))
-    return stored.join(altered, [*BAR_KEY], "left").fillna({"is_altered": False})
+    unmatched = sent.select(stored.columns).subtract(stored)
+    altered = unmatched.select(*BAR_KEY, F.lit(True).alias("is_altered"))
+    return stored.join(altered, [*BAR_KEY], "full").fillna({"is_altered": False})
+
+
+def _tuple_of(item: str, length: int) -> str:
+    return f"({', '.join([item] * length)})"
 
 
 def _connect_to_postgres(url: str) -> Any:

@@ -15,7 +15,7 @@ from barwright.queries.scenario import MISSED_RUNS
 from barwright.queries.sql import plain_sql
 from barwright.runtime import scratch
 from barwright.sources import csv_files
-from barwright.sources.database import EXPORT_SCHEMA, Database
+from barwright.sources.database import EXPORT_SCHEMA, Database, with_fidelity
 from barwright.sources.feeds import LandedFeed, LiveFeed
 from barwright.sources.inputs import read_symbol_list
 from barwright.store import tables
@@ -222,6 +222,23 @@ def test_the_database_export_upserts_in_statements_of_a_thousand(spark, tmp_path
         assert totals.fetchone() == (2501, 2500, 2**40)
 
 
+def test_bars_that_the_database_changes_or_loses_after_the_write_are_reported(spark, tmp_path):
+    database = Database.at(str(tmp_path / "bars.sqlite"), connections=2)
+    database.upsert_bars(frame(EXPORT_SCHEMA, "ticker_id dt close", (1, day(1), 9.0)))
+    with closing(database.connect()) as connection:
+        connection.executescript(
+            """CREATE TRIGGER tidy AFTER INSERT ON ohlcv_daily BEGIN
+                UPDATE ohlcv_daily SET close = 100 WHERE close > 100;
+                DELETE FROM ohlcv_daily WHERE close < 0;
+            END"""
+        )
+    bars = [(1, day(2), 5.0), (2, day(2), 500.0), (3, day(2), -5.0)]
+    sent = frame(EXPORT_SCHEMA, "ticker_id dt close", *bars)
+    report = with_fidelity(database.upsert_bars(sent), sent)
+    expected = [(1, 5.0, False), (2, 100.0, True), (3, None, True)]
+    assert_same_rows(report.select("ticker_id", "close", "is_altered"), expected)
+
+
 def test_a_table_name_cannot_carry_sql():
     with pytest.raises(ValueError):
         Database.at("bars.sqlite", table="bars; DROP TABLE bars")
