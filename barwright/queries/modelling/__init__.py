@@ -52,8 +52,9 @@ def ridge_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosting_early_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """The errors after each added tree, until more trees no longer help."""
-    return tuning.tune_tree_count(TrialStore(spark, folder, BARS), TEST_CUTOFF)
+    """The errors of the mean label and after each added tree, until more trees no longer help."""
+    store = TrialStore(spark, folder, BARS)
+    return tuning.tune_tree_count(store, TEST_CUTOFF, defaults=TreeSettings(from_average=False))
 
 
 def weekly_tuning(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,20 @@ def test_pooled_trees_beat_the_mean_on_every_held_out_row(spark, inputs):
     assert brute_force.rmse(found.y_pred, found) < brute_force.rmse(train[LABEL].mean(), test)
 
 
+def test_trees_that_correct_the_average_forecast_price_levels_they_never_saw(spark):
+    def examples(levels):
+        rows = [
+            (level, day(place), float(level), gap, level + gap)
+            for level in levels
+            for place, gap in enumerate([-1.0, 1.0] * 5)
+        ]
+        return frame(tables.TRAINING.schema, f"ticker_id asof_date ma_5 ma_gap {LABEL}", *rows)
+
+    seen, unseen = examples([10, 20, 30]), examples([15, 5000])
+    assert rmse(TreeSettings(n_trees=2).fit(seen), unseen) < 1e-9
+    assert rmse(TreeSettings(n_trees=2, from_average=False).fit(seen), unseen) > 1000
+
+
 def test_a_saved_model_reads_back_and_its_run_is_logged(spark, sample_inputs):
     store, settings = TrialStore(spark, sample_inputs, tables.BARS), TreeSettings(n_trees=2)
     (trained,) = training.train(store, [settings], TEST_CUTOFF)
