@@ -2,9 +2,11 @@
 
 import random
 import re
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 
 SYLLABLES = "an ble ch ed er ha ing ly nd on ou re sh st th ti wh zu ö é".split()
@@ -71,7 +73,8 @@ def ascii_words(text):
 
 
 def is_similar(one, other, percent=80):
-    return bool(one) and 100 * len(one & other) >= percent * len(one | other)
+    n_shared = len(one & other)
+    return bool(one) and 100 * n_shared >= percent * (len(one) + len(other) - n_shared)
 
 
 def without_repeated_strings(rows, length):
@@ -92,17 +95,20 @@ def without_repeated_strings(rows, length):
 
 
 def without_similar_lines(rows, percent=80):
-    """Each row's id and remaining text."""
-    holders, results = {}, []
+    """Each row's id and remaining text. Every line is compared with every earlier one."""
+    holders, sizes, results = defaultdict(lambda: array("q")), array("q"), []
     for doc_id, text in sorted(rows, key=lambda row: rank(row[0])):
         left = []
         for line in (text or "").split("\n"):
-            own = frozenset(ascii_words(line))
-            shared = Counter(other for word in own for other in holders.get(word, ()))
-            if not any(100 * n >= percent * (len(own) + len(s) - n) for s, n in shared.items()):
+            own = set(ascii_words(line))
+            sharing = np.frombuffer(b"".join(holders[word] for word in own), np.int64)
+            n_shared = np.bincount(sharing, minlength=len(sizes))
+            n_either = len(own) + np.array(sizes) - n_shared
+            if not (own and np.any(100 * n_shared >= percent * n_either)):
                 left.append(line)
             for word in own:
-                holders.setdefault(word, set()).add(own)
+                holders[word].append(len(sizes))
+            sizes.append(len(own))
         results.append((doc_id, None if text is None else "\n".join(left)))
     return results
 
