@@ -8,6 +8,7 @@ Between very many groups they are regrouped on the way, which keeps the rows ful
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import count
@@ -166,7 +167,9 @@ class Bundles:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for place, group in enumerate(batch["group"].to_pylist()):
-                    yield from route.sent(step(_opened(batch.slice(place, 1), own)), schema, group)
+                    records = _opened(batch.slice(place, 1), own)
+                    with _freed_memory_returned():
+                        yield from route.sent(step(records), schema, group)
 
         return route.delivered(self.rows.mapInArrow(run, _ROW), schema)
 
@@ -179,7 +182,8 @@ class Bundles:
         route = self.route
 
         def run(group: int, tables: list[pa.Table]) -> pa.Table:
-            return pa.Table.from_batches(route.sent(step(*tables), schema, group), _ARROW_ROW)
+            with _freed_memory_returned():
+                return pa.Table.from_batches(route.sent(step(*tables), schema, group), _ARROW_ROW)
 
         return route.delivered(self._applied(run, _ROW, others), schema)
 
@@ -188,8 +192,9 @@ class Bundles:
         columns = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
         def run(_: int, tables: list[pa.Table]) -> pa.Table:
-            parts = (part.select(columns.names).cast(columns) for part in step(*tables))
-            return pa.concat_tables([columns.empty_table(), *parts])
+            with _freed_memory_returned():
+                parts = (part.select(columns.names).cast(columns) for part in step(*tables))
+                return pa.concat_tables([columns.empty_table(), *parts])
 
         return self._applied(run, schema, others)
 
@@ -215,6 +220,14 @@ class Bundles:
         return self.rows.groupBy("group").cogroup(more).applyInArrow(together, result)
 
 
+@contextmanager
+def _freed_memory_returned() -> Iterator[None]:
+    """Around a step: Arrow would keep what it has freed, where NumPy and the JVM can't use it."""
+    pa.default_memory_pool().release_unused()
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def _bundle(groups: Iterable[int], sender: int, parts: Iterable[pa.Table]) -> pa.RecordBatch:
     codec, sizes, contents = pa.Codec("zstd", _COMPRESSION_LEVEL), [], []
     for part in parts:
