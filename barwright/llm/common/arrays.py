@@ -43,6 +43,29 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit keys, none negative, in ascending order, and the place that each came from.
+
+    Where the places fit into the keys' unused bits, a plain sort does this several times faster.
+    """
+    n_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + n_bits > 64:
+        order = np.argsort(keys)
+        return keys[order], order
+    both = keys.view(np.uint64) << n_bits
+    both |= np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    return (both >> n_bits).view(keys.dtype), (both & (2**n_bits - 1)).view(np.int64)
+
+
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """For each key, none negative, the number of distinct smaller ones."""
+    ordered, order = sorted_with_order(keys.astype(np.uint64))
+    ranks = np.empty_like(order)
+    ranks[order] = np.cumsum(run_starts(ordered)) - 1
+    return ranks
+
+
 def reduce_items(
     operation: np.ufunc, values: np.ndarray, offsets: np.ndarray, dtype: type | None = None
 ) -> np.ndarray:

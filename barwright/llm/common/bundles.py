@@ -132,10 +132,10 @@ class Bundles:
             for batch in filter(len, batches):
                 waiting = pa.concat_tables([waiting, pa.table(batch).cast(schema)])
                 *full, rest = text_portions(waiting[text], shard_bytes)
-                yield from (_bundle([0], 0, [waiting[portion]]) for portion in full)
+                yield from (_bundle([0], 0, [_whole(waiting[portion])]) for portion in full)
                 waiting = waiting[rest]
             if len(waiting):
-                yield _bundle([0], 0, [waiting])
+                yield _bundle([0], 0, [_whole(waiting)])
 
         numbers = dict.fromkeys(("group", "sender"), F.monotonically_increasing_id())
         return cls(docs.mapInArrow(cut, _ROW).withColumns(numbers), schema).checkpointed()
@@ -228,10 +228,14 @@ def _freed_memory_returned() -> Iterator[None]:
     pa.default_memory_pool().release_unused()
 
 
-def _bundle(groups: Iterable[int], sender: int, parts: Iterable[pa.Table]) -> pa.RecordBatch:
+def _whole(records: pa.Table) -> pa.RecordBatch:
+    return records.combine_chunks().to_batches()[0]
+
+
+def _bundle(groups: Iterable[int], sender: int, parts: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     codec, sizes, contents = pa.Codec("zstd", _COMPRESSION_LEVEL), [], []
     for part in parts:
-        plain = part.combine_chunks().to_batches()[0].serialize()
+        plain = part.serialize()
         sizes.append(plain.size)
         contents.append(codec.compress(plain, asbytes=True))
     return pa.record_batch([groups, [sender] * len(sizes), sizes, contents], _ARROW_ROW)
@@ -240,9 +244,9 @@ def _bundle(groups: Iterable[int], sender: int, parts: Iterable[pa.Table]) -> pa
 def _sent(tables: Iterable[pa.Table], schema: pa.Schema, sender: int) -> Iterator[pa.RecordBatch]:
     """Bundle records by their column `to`. Those for one group keep their order."""
     for table in filter(len, tables):
-        ordered = table.sort_by("to")
-        groups = ordered["to"].to_numpy().astype(np.int64)
-        records = ordered.select(schema.names).cast(schema)
+        order = pc.sort_indices(table["to"].combine_chunks())
+        groups = table["to"].take(order).to_numpy().astype(np.int64)
+        records = _whole(table.select(schema.names).cast(schema)).take(order)
         starts = np.flatnonzero(arrays.run_starts(groups))
         parts = map(records.slice, starts, np.diff(starts, append=len(groups)))
         yield _bundle(groups[starts], sender, parts)
@@ -251,7 +255,8 @@ def _sent(tables: Iterable[pa.Table], schema: pa.Schema, sender: int) -> Iterato
 def _opened(rows: pa.Table | pa.RecordBatch, schema: pa.Schema) -> pa.Table:
     senders, sizes = arrays.columns_of(rows, "sender", "n_bytes")
     order = np.argsort(senders, kind="stable")
-    plain = (pa.decompress(rows["records"][at].as_buffer(), sizes[at], "zstd") for at in order)
+    codec, contents = pa.Codec("zstd"), [content.as_buffer() for content in rows["records"]]
+    plain = (codec.decompress(contents[at], sizes[at]) for at in order.tolist())
     batches = [pa.ipc.read_record_batch(content, schema) for content in plain]
     records = pa.Table.from_batches(batches, schema).combine_chunks()
     if _SENDER.name in schema.names:

@@ -1,6 +1,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -63,3 +64,28 @@ def test_the_query_reports_on_what_is_left(spark, sample_inputs):
     )
     report = queries.substring_dedup(spark, sample_inputs)
     assert corpus.bag(report, "doc_id", "n_bytes", "n_removed", "kept_sha256") == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab\0", max_size=90), min_size=1, max_size=4), st.integers(1, 60))
+def test_windows_are_ordered_without_refining_the_shorter_suffixes(texts, depth):
+    texts = [*texts, *(text[1:] + "a" for text in texts)]
+    suffixes = [text[at : at + depth] for text in texts for at in range(len(text) + 1)]
+    pointers = bucket_pointers(Texts.of(pa.array(texts)), depth, skip_short=True).tolist()
+    windows = sorted({pair for pair in zip(suffixes, pointers) if len(pair[0]) == depth})
+    assert all(a < b and at_a < at_b for (a, at_a), (b, at_b) in pairwise(windows))
+
+
+def test_repeats_within_a_document_share_the_verdict_on_one_of_them(spark):
+    generator = random.Random(2)
+    known, own = corpus.prose(generator, 40), corpus.prose(generator, 40)
+    rows = [(1, known), (2, known * 5 + own * 5), (2, own), (3, own * 3)]
+    for shard_bytes in (100, 100_000):
+        cut = remove_repeated_strings(corpus.frame(spark, rows, 1), shard_bytes=shard_bytes)
+        expected = corpus.without_repeated_strings(rows, 50)
+        assert corpus.bag(cut, "doc_id", "kept") == Counter(expected)
+
+
+def test_cutting_needs_only_the_verdicts(spark, capsys):
+    remove_repeated_strings(corpus.frame(spark, [(1, "some text")], 1)).explain()
+    assert "Union" not in capsys.readouterr().out
