@@ -1,13 +1,16 @@
 """Boosted trees have no closed form, so they are held to their accuracy and to not leaking."""
 
 import os
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from barwright.models import ticker_trees
+from barwright.models import boosting, ticker_trees
 from barwright.models.examples import in_split, rmse, split_examples
 from barwright.models.ticker_trees import TickerTreeSettings
 from barwright.models.trees import TREES_PER_BLOCK, TreeSettings, errors_while_boosting
@@ -15,7 +18,7 @@ from barwright.plans import forecasting, training, tuning
 from barwright.queries import modelling
 from barwright.queries.scenario import TEST_CUTOFF, TrialStore
 from barwright.queries.sql import plain_sql
-from barwright.schemas import LABEL
+from barwright.schemas import FEATURES, LABEL
 from barwright.store import tables
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, run_sql
@@ -45,6 +48,31 @@ def test_trees_that_correct_the_average_forecast_price_levels_they_never_saw(spa
     assert rmse(TreeSettings(n_trees=2, from_average=False).fit(seen), unseen) > 1000
 
 
+def test_binned_examples_give_the_trees_that_mllib_fits(spark, tmp_path, monkeypatch):
+    limits = {"MIN_EXAMPLES_PER_TASK": 500, "_HISTOGRAMS_PER_SUM": 2, "_TREES_PER_LINEAGE": 2}
+    for name, limit in limits.items():
+        monkeypatch.setattr(boosting, name, limit)
+    random = np.random.default_rng(3)
+    features = random.normal(size=(2000, len(FEATURES)))
+    features[:, 0], features[:, 1] = features[:, 0].round(), features[:, 1].clip(0)
+    labels = np.sin(features).sum(axis=1) + features[:, 0] * features[:, 1]
+    rows = np.column_stack([features, labels]).tolist()
+    examples = frame(tables.TRAINING.schema, " ".join([*FEATURES, LABEL]), *rows)
+    vectors = VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(examples)
+    by_mllib = GBTRegressor(
+        labelCol=LABEL, maxIter=4, maxDepth=3, stepSize=0.3, maxBins=32, minInstancesPerNode=5
+    ).fit(vectors)
+    by_mllib.save(f"{tmp_path}/model")
+    expected = by_mllib.transform(vectors).drop("features")
+
+    settings = TreeSettings(4, 3, learning_rate=0.6, max_bins=32, from_average=False)
+    with closing(settings.binned(examples)) as binned:
+        fitted = settings.fit_binned(binned)
+    for model in (fitted, settings.load(spark, f"{tmp_path}/model")):
+        gap = F.max(F.abs(F.col("y_pred") - F.col("prediction")))
+        assert model.predict(expected).agg(gap).first()[0] < 1e-9
+
+
 def test_a_saved_model_reads_back_and_its_run_is_logged(spark, sample_inputs):
     store, settings = TrialStore(spark, sample_inputs, tables.BARS), TreeSettings(n_trees=2)
     (trained,) = training.train(store, [settings], TEST_CUTOFF)
