@@ -20,11 +20,12 @@ from datetime import date
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barwright.days import DayRange
+from barwright.operators.constraints import all_present
 from barwright.operators.merge import IS_UPDATE, last_per_key, new_rows
 from barwright.runtime.files import Location
 from barwright.runtime.session import local_frame
@@ -175,6 +176,24 @@ class Table:
         rows = self._read_periods(extent.periods.__contains__, self._read_adopted(extent.periods))
         return rows.where(extent.days.covers(self.spec.date_column)) if extent.days else rows
 
+    def read_by_key(self, extent: Extent) -> DataFrame:
+        """As `read`, for a join on the key: one shuffle serves both it and the revisions.
+
+        Rows with a null in their key, which such a join never matches, are left out.
+        """
+        manifest, spec = self._manifest, self.spec
+        revised = [name for p in extent.periods for name in manifest.revisions.get(p, [])]
+        if manifest.adopted or not revised:
+            return self.read(extent).where(all_present(spec.key))
+        added = [name for p in extent.periods for name in manifest.folders.get(p, [])]
+        versions = self._scan(added + revised, extended(spec.schema, _version=LONG))
+        if extent.days:
+            versions = versions.where(extent.days.covers(spec.date_column))
+        # A key has one row per folder at most, and compaction bounds those.
+        age = F.row_number().over(Window.partitionBy(*spec.key).orderBy(F.desc("_version")))
+        aged = versions.where(all_present(spec.key)).withColumn("_age", age)
+        return aged.where(F.col("_age") == 1).select(*spec.schema.names)
+
     def read_days(self, days: DayRange) -> DataFrame:
         """The stored rows of a range of days. Other partitions are not even listed."""
 
@@ -321,7 +340,7 @@ class Table:
             .withColumns({"period": self._period(), "_version": F.lit(self.version).cast("long")})
             .sortWithinPartitions(IS_UPDATE, "period", *self.spec.key)
             .write.partitionBy(IS_UPDATE, "period")
-            .parquet(f"{self.path}/data/{write}")
+            .parquet(f"{self.path}/data/{write}", compression="zstd")
         )
         return self._folders_in(write)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barwright.operators import profiles, revisions, scoring
+from barwright.operators.constraints import with_defaults
 from barwright.operators.joins import broadcast_if_small
-from barwright.operators.merge import new_rows
+from barwright.operators.merge import IS_UPDATE, new_rows
 from barwright.operators.normalize import usable_bars
 from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently
@@ -54,17 +55,40 @@ class Monitor:
         if not extent:
             return
         seen = ledger.read(extent).where(number >= found["lowest"])
-        unseen = new_rows(seen, rows, self.ledger.key)
-        fresh, key = checkpointed(self.tally(unseen)), [*self.tallies.key]
-        touched = broadcast_if_small(fresh.select(key))
-        known = store.table(self.tallies).read(extent).join(touched, key, "left_semi")
-        uncounted = new_rows(known.where(F.col("ledger_version") == ledger.version), fresh, key)
-        merged = self.combine(known.drop("ledger_version").unionByName(uncounted))
-        merged = checkpointed(merged.withColumn("ledger_version", F.lit(ledger.version)))
-        writes = [(self.tallies, merged), *((spec, view(merged)) for spec, view in self.views)]
-        concurrently(store.spark, *(partial(store.upsert, *write) for write in writes))
+        unseen = new_rows(broadcast_if_small(seen), rows, self.ledger.key)
+
+        tallies = store.table(self.tallies)
+        changed, counted = self._merged(self.tally(unseen), tallies, extent, ledger.version)
+        touched = changed.drop(IS_UPDATE).unionByName(counted)
+        views = (partial(store.upsert, spec, view(touched)) for spec, view in self.views)
+        concurrently(store.spark, partial(tallies.write, changed), *views)
         ledger.write(unseen)
 
+    def _merged(
+        self, fresh: DataFrame, tallies: Table, extent: Extent, ledger_version: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """The tallies that `fresh` adds or revises, and those which have counted it already.
+
+        The batch meets the stored tallies once, and only the keys in both are combined.
+        """
+        key, version = [*self.tallies.key], F.lit(ledger_version)
+
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.select(*key, F.struct(*rows.drop(*key).columns).alias(name))
+
+        def stamped(rows: DataFrame, is_update: bool) -> DataFrame:
+            complete = with_defaults(rows, self.tallies.schema, {"ledger_version": version})
+            return complete.withColumn(IS_UPDATE, F.lit(is_update))
+
+        known = packed(tallies.read_by_key(extent), "old")
+        pairs = checkpointed(packed(fresh, "new").join(known, key, "left"))
+        is_counted = F.col("old.ledger_version") == version
+        both = F.inline(F.array(F.col("old").dropFields("ledger_version"), "new"))
+        revised = self.combine(pairs.where(~is_counted).select(*key, both))
+        added = pairs.where(F.isnull("old")).select(*key, "new.*")
+        changed = stamped(added, is_update=False).unionByName(stamped(revised, is_update=True))
+        return changed, pairs.where(is_counted).select(*key, "old.*")
+
 
 CORRECTIONS = Monitor(
     tables.DELIVERY_LEDGER,

@@ -35,7 +35,7 @@ def land_in_instalments(
     bounds = archive.approxQuantile(arrival, shares, 0.01) or [0] * len(shares)
     for number, (after, until) in enumerate(pairwise([-math.inf, *bounds, math.inf])):
         instalment = archive.where((F.col(arrival) > after) & (F.col(arrival) <= until))
-        instalment.write.parquet(folder, mode="append")
+        instalment.write.parquet(folder, mode="append", compression="zstd")
         yield number
 
 

@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +11,7 @@ from barwright.models.ridge import LinearModel
 from barwright.operators import features
 from barwright.plans import loads, training_table
 from barwright.sources.feeds import LandedFeed
-from barwright.store.tables import BARS, TRAINING, UNSCORED_FORECASTS
+from barwright.store.tables import BARS, CORRECTIONS, DELIVERY_TALLIES, TRAINING, UNSCORED_FORECASTS
 from barwright.streaming import bars, forecasts, monitors, runner
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import counting_written_rows, settings
@@ -53,6 +54,21 @@ def test_one_correction_writes_only_the_keys_that_it_affects(store, stream, star
     assert written == expected
 
 
+def test_stored_tallies_are_shuffled_once_per_batch(spark, store, stream, capsys):
+    for seq in (1, 2):
+        stream(monitors.start_corrections, deliveries(delivery(seq, "A", 1, float(seq))))
+    with patch.object(store, "upsert", wraps=store.upsert) as upsert:
+        stream(monitors.start_corrections, deliveries(delivery(3, "A", 1, 3.0)))
+    assert [call.args[0] for call in upsert.call_args_list] == [CORRECTIONS]
+    assert tuples(store.read(CORRECTIONS)) == [("A", day(1), 3, 1, 3, 1.0, 3.0, True)]
+
+    tallies = store.table(DELIVERY_TALLIES)
+    current = tallies.read_by_key(tallies.extent_of(tallies.read()))
+    assert current.collect() == tallies.read().collect()
+    current.groupBy(*DELIVERY_TALLIES.key).count().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_refresh_bounds_every_scan_by_date_even_for_new_and_halted_tickers(spark, store, capsys):
     add_tickers(store, OLD=1, NEW=2, HALTED=3)
     store.bulk_load(BARS, history([1.0] * 400).union(history([2.0, 3.0, 4.0], ticker_id=3)))
