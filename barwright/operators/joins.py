@@ -35,3 +35,17 @@ def as_lookup(keys: DataFrame) -> DataFrame:
     matters: adaptive execution only splits a hot key if neither side of a join hides an aggregate.
     """
     return broadcast_if_small(checkpointed(keys))
+
+
+def with_membership(rows: DataFrame, members: DataFrame, id_column: str, flag: str) -> DataFrame:
+    """Add `flag`: whether a row's whole-number id is among those of `members`. Null never is.
+
+    The ids are joined as the bits of 64-bit words. So up to 64 times as many can be broadcast,
+    which spares the rows a shuffle.
+    """
+    word = F.shiftright(id_column, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(id_column, 64).cast("int"))
+    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_member = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    joined = rows.withColumn("_word", word).join(as_lookup(words), "_word", "left")
+    return joined.select(*rows.columns, is_member.alias(flag))

@@ -54,7 +54,10 @@ def import_dump(store: Store, folder: str) -> DataFrame:
             raise ValueError(f"{spec.name} already holds other rows than those of the dump")
     verdicts = reduce(DataFrame.union, (listed(spec, rows) for spec, rows in dump.items()))
     store.table(tables.REFUSED_IMPORTS).replace_all(verdicts.where(F.col("verdict") != "loaded"))
-    bulk_load(store, {spec.name: sound(rows) for spec, rows in dump.items()})
+    store.create()
+    # Tickers go first, so that a stop leaves no row without its ticker.
+    store.load_judged(tables.TICKERS, tickers)
+    concurrently(store.spark, *(partial(store.load_judged, spec, dump[spec]) for spec in facts))
     return verdicts.drop("content")
 
 
