@@ -24,7 +24,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     The status is the first that applies of 'download_error', 'empty', 'bad_date', 'bad_number' and
     'ok'. It depends on that download alone, and never on a series that no measure is read from.
     """
-    typed = frames.dropDuplicates(["seq"]).select(
+    typed = frames.select(
         "seq",
         "symbol",
         "error_text",
@@ -38,7 +38,9 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         "bad_date": F.exists("dt", F.isnull),
         "bad_number": unreadable | F.exists("volume", lambda volume: ~fits_int64(volume)),
     }
-    return typed.withColumn("status", first_label_that_applies(faults, "ok"))
+    # Copies go only now, so that the shuffle moves neither text nor series that nobody reads.
+    distinct = typed.dropDuplicates(["seq"])
+    return distinct.withColumn("status", first_label_that_applies(faults, "ok"))
 
 
 def frame_verdicts(parsed: DataFrame) -> DataFrame:

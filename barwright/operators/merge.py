@@ -24,7 +24,11 @@ def _one_per_key(
 ) -> DataFrame:
     # Unlike a ranking window, an aggregate shuffles at most one row per key from each task.
     values = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*(pick(name, order).alias(name) for name in values))
+    if isinstance(order, str):
+        return rows.groupBy(*key).agg(*(pick(name, order).alias(name) for name in values))
+    # Every pick shuffles its own copy of the order, and a compound one outweighs the value.
+    picked = rows.groupBy(*key).agg(pick(F.struct(*values), order).alias("_row"))
+    return picked.select(*key, "_row.*")
 
 
 def with_columns_of(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -60,6 +60,23 @@ def test_a_day_range_reaches_the_scan_of_the_deliveries(read, capsys):
     assert pushed in plan_of(one_day, capsys)
 
 
+def shuffled_columns(plan: str) -> list[list[str]]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
+def test_downloads_are_typed_before_they_are_shuffled(read, capsys):
+    plan = plan_of(frames.parse_frames(read("provider_frames")), capsys)
+    before, after = re.split(r"^\(\d+\) Exchange$", plan, flags=re.MULTILINE)
+    assert all(text in before and text not in after for text in ("series#", "bar_dates#"))
+
+
+def test_a_framed_bar_is_shuffled_with_one_copy_of_its_origin(read, capsys):
+    latest = frames.latest_frame_bars(frames.parse_frames(read("provider_frames")))
+    by_bar = shuffled_columns(plan_of(latest, capsys))[-1]
+    assert by_bar[:2] == ["symbol", "dt"] and len(by_bar) == 4
+
+
 @pytest.mark.parametrize(("limit", "strategy"), [(10**6, "BroadcastHashJoin"), (10, "skew=true")])
 def test_keys_are_only_broadcast_when_small(spark, capsys, monkeypatch, limit, strategy):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)

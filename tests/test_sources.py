@@ -109,6 +109,29 @@ def test_unreadable_provider_files_are_logged_and_the_others_load_once(store, tm
     assert [store.read(spec).count() for spec in specs] == [2, 5, 5]
 
 
+def test_copies_of_provider_files_count_once_and_empty_cells_are_zero(store, tmp_path):
+    # Made up for the test; the last two files are broken on purpose.
+    files = {
+        "1_A.csv": "Date,Open,Close\n2024-01-01,1,2\n2024-01-02,3,4\n",
+        "2_A.csv": "Date,Open,Close\n2024-01-02,7,8\n2024-01-02,,NaN\n",
+        "3_.csv": "Date,Close\n2024-01-01,5\n",
+        "4_A.csv": "Date,Close\n2024-01-01,9\n,9\n",
+        "5_B.csv": "Date\n",
+    }
+    for folder in (tmp_path / "files", tmp_path / "files" / "again"):
+        folder.mkdir()
+        for name, text in files.items():
+            (folder / name).write_text(text)
+    report = loads.load_provider_files(store, str(tmp_path / "files"))
+    assert tuples(report.select("seq", "row_no", "symbol", "status", "dt", "open", "close")) == [
+        (1, 1, "A", "loaded", day(1), 1, 2),
+        (2, 2, "A", "loaded", day(2), 0, 0),
+        (3, 1, "", "loaded", day(1), 0, 5),
+        (4, 0, "A", "bad_date", None, None, None),
+        (5, 0, "B", "empty", None, None, None),
+    ]
+
+
 def test_csv_files_may_end_their_lines_either_way(spark, tmp_path):
     lines = [",".join(csv_files.CSV_SCHEMA.names), "1,A,2024-01-01,1,2,3,4,5,6", ""]
     (tmp_path / "unix.csv").write_bytes("\n".join(lines).encode())
