Read and pair forecasts once per publication in publish_tables

Symptom: publish_tables read 34.7 million rows to publish a store of 2.5 million bars and forecasts twice.
Evidence: Each publication scanned the forecasts six times, applying their revisions anew each time, and joined them with the bars once for the evaluation and again for the dashboard.
Fix: publish_all checkpoints the five forecast columns it needs and their join with the true closes, and the three forecast tables are built from those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1565 -> 1288 s, shuffle 6.21 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.03 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6427 -> 5667 s, shuffle 44.61 -> 36.76 GB, spill 0.00 -> 0.00 GB, read 19.57 -> 12.88 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 654 -> 403 MB; with hot keys, at 1 GB of input CPU 1229 -> 1285 s, shuffle 5.89 -> 5.44 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.07 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -24,7 +24,12 @@ def bars_since(bars: DataFrame, forecasts: DataFrame, day: str) -> DataFrame:
 
 
 def with_true_close(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
-    """The forecasts whose target day has an adjusted close, which is added as `true_close`."""
+    """The forecasts whose target day has an adjusted close, which is added as `true_close`.
+
+    Forecasts that already have it are not paired again, so several results can share one join.
+    """
+    if "true_close" in forecasts.columns:
+        return forecasts
     priced = bars_since(bars, forecasts, "target_date").where(F.isnotnull("adj_close"))
     realized = priced.select(
         "ticker_id", F.col("dt").alias("target_date"), F.col("adj_close").alias("true_close")
@@ -39,7 +44,7 @@ def is_scorable() -> Column:
 
 def scored_forecasts(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     """The forecasts of a named model where both prices are finite, with their `error`."""
-    paired = with_true_close(forecasts.where(is_scorable()), bars.where(is_finite("adj_close")))
+    paired = with_true_close(forecasts.where(is_scorable()), bars).where(is_finite("true_close"))
     return paired.withColumn("error", F.col("y_pred") - F.col("true_close"))
 
 

@@ -16,6 +16,8 @@ PUBLIC_NAMES = {
     "y_pred": "pred_close",
     "model_name": "model",
 }
+# All that these layouts take from a stored forecast.
+FORECAST_COLUMNS = ("id", "ticker_id", "target_date", "y_pred", "model_name")
 
 
 def forecasts_by_symbol(forecasts: DataFrame, tickers: DataFrame, *extra: str) -> DataFrame:
@@ -36,15 +38,21 @@ def evaluated_forecasts(forecasts: DataFrame, bars: DataFrame, tickers: DataFram
     return paired.select("forecast_id", "date", "ticker", *prices, "model")
 
 
-def dashboard(tickers: DataFrame, bars: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Every ticker with its last price, its best model and that model's newest forecast."""
+def dashboard(
+    tickers: DataFrame, bars: DataFrame, forecasts: DataFrame, paired: DataFrame | None = None
+) -> DataFrame:
+    """Every ticker with its last price, its best model and that model's newest forecast.
+
+    A caller that already has the forecasts `with_true_close` passes those as `paired`.
+    """
     track = ["ticker_id", "model_name"]
     newest = last_per_key(
         forecasts.select(*track, "target_date", "y_pred", "id"),
         track,
         order=F.struct("target_date", "id"),
     )
-    served = best_models(scored_forecasts(forecasts, bars)).join(newest, track)
+    scored = scored_forecasts(forecasts if paired is None else paired, bars)
+    served = best_models(scored).join(newest, track)
     return (
         tickers.join(last_prices(bars), "ticker_id", "left")
         .join(served, "ticker_id", "left")

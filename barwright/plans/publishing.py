@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from barwright.operators import experiments, features, prices, views
+from barwright.operators import experiments, features, prices, scoring, views
+from barwright.runtime.scratch import checkpointed
 from barwright.runtime.session import concurrently
 from barwright.sources.plain_tables import publish_table
 from barwright.store import Store, TableSpec
@@ -19,12 +20,17 @@ DASHBOARD = "dashboard_snapshot"
 
 
 def publish_all(store: Store, actions: DataFrame, place: str | None = None) -> dict[str, DataFrame]:
-    """The four tables for outside readers, by name. `actions` has the dividends and splits."""
+    """The four tables for outside readers, by name. `actions` has the dividends and splits.
+
+    The forecasts are read once and paired with their prices once, for all tables that need them.
+    """
+    forecasts = checkpointed(store.read(FORECASTS).select(*views.FORECAST_COLUMNS))
+    paired = checkpointed(scoring.with_true_close(forecasts, store.read(BARS)))
     jobs = {
         PRICES: partial(publish_prices, store, actions, place),
-        PREDICTIONS: partial(publish_forecasts, store, place),
-        EVALUATION: partial(publish_evaluation, store, place),
-        DASHBOARD: partial(publish_dashboard, store, place),
+        PREDICTIONS: partial(publish_forecasts, store, place, forecasts),
+        EVALUATION: partial(publish_evaluation, store, place, paired),
+        DASHBOARD: partial(publish_dashboard, store, place, forecasts, paired),
     }
     return dict(zip(jobs, concurrently(store.spark, *jobs.values())))
 
@@ -35,21 +41,32 @@ def publish_prices(store: Store, actions: DataFrame, place: str | None = None) -
     return publish_table(rows, _folder(store, place, PRICES), "date", "ticker")
 
 
-def publish_forecasts(store: Store, place: str | None = None) -> DataFrame:
-    """The stored forecasts by symbol."""
-    rows = views.forecasts_by_symbol(store.read(FORECASTS), store.read(TICKERS))
+def publish_forecasts(
+    store: Store, place: str | None = None, forecasts: DataFrame | None = None
+) -> DataFrame:
+    """The stored forecasts by symbol. Pass them as `forecasts` if they have been read already."""
+    rows = views.forecasts_by_symbol(_forecasts(store, forecasts), store.read(TICKERS))
     return publish_table(rows, _folder(store, place, PREDICTIONS), "date", "forecast_id")
 
 
-def publish_evaluation(store: Store, place: str | None = None) -> DataFrame:
-    """Each stored forecast beside the price that came true."""
-    rows = views.evaluated_forecasts(store.read(FORECASTS), store.read(BARS), store.read(TICKERS))
+def publish_evaluation(
+    store: Store, place: str | None = None, paired: DataFrame | None = None
+) -> DataFrame:
+    """Each stored forecast beside the price that came true, which `paired` may hold already."""
+    forecasts = _forecasts(store, paired)
+    rows = views.evaluated_forecasts(forecasts, store.read(BARS), store.read(TICKERS))
     return publish_table(rows, _folder(store, place, EVALUATION), "date", "forecast_id")
 
 
-def publish_dashboard(store: Store, place: str | None = None) -> DataFrame:
+def publish_dashboard(
+    store: Store,
+    place: str | None = None,
+    forecasts: DataFrame | None = None,
+    paired: DataFrame | None = None,
+) -> DataFrame:
     """Each ticker's last price, best model and newest forecast."""
-    rows = views.dashboard(store.read(TICKERS), store.read(BARS), store.read(FORECASTS))
+    forecasts = _forecasts(store, forecasts)
+    rows = views.dashboard(store.read(TICKERS), store.read(BARS), forecasts, paired)
     return publish_table(rows, _folder(store, place, DASHBOARD), "ticker_id")
 
 
@@ -64,6 +81,10 @@ def publish_run_outcomes(store: Store) -> DataFrame:
     return _replace(store, RUN_OUTCOMES, rows)
 
 
+def _forecasts(store: Store, at_hand: DataFrame | None) -> DataFrame:
+    return store.read(FORECASTS) if at_hand is None else at_hand
+
+
 def _folder(store: Store, place: str | None, name: str) -> str:
     return f"{place or store.location + '/published'}/{name}"
 

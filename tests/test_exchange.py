@@ -1,13 +1,18 @@
 """Tables that leave the store for other programs, and dumps that come from them."""
 
+import math
+from collections import Counter
+from unittest.mock import patch
+
 import duckdb
 import pytest
 
-from barwright.plans import maintenance
+from barwright import schemas
+from barwright.plans import maintenance, publishing
 from barwright.sources import plain_tables
 from barwright.sources.plain_tables import publish_table
 from barwright.store import Store, checks, tables
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import settings, stopped_before_commit
 from tests.support.rows import add_tickers, day, frame
 
@@ -29,6 +34,69 @@ def test_a_folder_with_other_files_is_not_published_to(spark, tmp_path):
     assert (tmp_path / "part-000000.parquet").read_text() == "mine"
 
 
+@pytest.fixture
+def odd_store(store, tmp_path):
+    """Made-up tables with nulls, NaNs, repeated keys and symbols, and an unregistered ticker."""
+    contents = {
+        tables.TICKERS: ("ticker_id symbol", (1, "A"), (2, "A"), (3, "C")),
+        tables.BARS: (
+            "id ticker_id dt adj_close",
+            (1, 1, day(1), 10.0),
+            (2, 1, day(1), 12.0),
+            (3, 1, day(2), 20.0),
+            (4, 1, day(3), math.nan),
+            (5, 2, day(1), None),
+            (6, None, day(1), 1.0),
+            (7, 9, day(1), 1.0),
+        ),
+        tables.FORECASTS: (
+            "id ticker_id target_date model_name y_pred",
+            (1, 1, day(1), "ridge", 11.0),
+            (2, 1, day(2), None, 20.0),
+            (3, 1, day(2), "trees", math.inf),
+            (4, 1, day(3), "ridge", 5.0),
+            (5, 1, day(4), "ridge", 6.0),
+            (6, 1, day(4), "ridge", 7.0),
+            (7, 2, day(1), "ridge", 1.0),
+            (8, 9, day(1), "ridge", 1.0),
+        ),
+    }
+    for spec, rows in contents.items():
+        frame(spec.schema, *rows).write.parquet(f"{tmp_path}/given/{spec.name}")
+        store.table(spec).adopt(f"{tmp_path}/given/{spec.name}")
+    return store
+
+
+def test_a_publication_reads_and_pairs_the_forecasts_once(spark, odd_store, capsys):
+    with patch.object(publishing, "publish_table") as publish:
+        with patch.object(odd_store, "read", wraps=odd_store.read) as read:
+            publishing.publish_all(odd_store, frame(schemas.CORPORATE_ACTIONS, "seq"))
+    assert Counter(call.args[0].name for call in read.call_args_list)["predictions_daily"] == 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for call in publish.call_args_list:
+            call.args[0].explain()
+    plans = capsys.readouterr().out
+    assert [plans.count(f"given/{name}") for name in ("predictions_daily", "ohlcv_daily")] == [0, 2]
+
+
+def test_tables_published_together_equal_those_published_alone(odd_store, tmp_path):
+    together = publishing.publish_all(odd_store, frame(schemas.CORPORATE_ACTIONS, "seq"))
+    alone = {
+        publishing.PREDICTIONS: publishing.publish_forecasts,
+        publishing.EVALUATION: publishing.publish_evaluation,
+        publishing.DASHBOARD: publishing.publish_dashboard,
+    }
+    for name, publish in alone.items():
+        assert_same_rows(together[name], publish(odd_store, f"{tmp_path}/alone"))
+    evaluated = together[publishing.EVALUATION].select("forecast_id")
+    assert tuples(evaluated) == [(1,), (1,), (2,), (3,), (4,)]
+    assert tuples(together[publishing.DASHBOARD].drop("name")) == [
+        (1, "A", day(2), 20, "ridge", 1, day(4), 7),
+        (2, "A", *[None] * 6),
+        (3, "C", *[None] * 6),
+    ]
+
+
 def test_an_import_sets_broken_rows_aside_and_survives_a_stop(spark, store, tmp_path):
     dump = {
         tables.TICKERS: ("ticker_id symbol", (1, "A"), (2, "B"), (2, "C"), (None, "D"), (4, "D")),
