@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwright.days import DayRange
@@ -32,21 +32,27 @@ def surrounding_bars(read: BarReader, spans: DataFrame, changed: DataFrame) -> D
     }
     nearby = checkpointed(changes.join(spans, "ticker_id").withColumns(margins))
     near = _bars_within(read, nearby)
-
-    sides = {"n_before": day < F.col("first"), "n_after": day > F.col("last")}
-    counts = near.groupBy("ticker_id").agg(*(F.count_if(c).alias(n) for n, c in sides.items()))
-    counted = nearby.join(counts, "ticker_id", "left").fillna(dict.fromkeys(sides, 0))
-    earlier = counted.where(F.col("n_before") < LONG_WINDOW).select(
-        "ticker_id", F.col("first_dt").alias("since"), F.date_sub("since", 1).alias("until")
-    )
-    later = counted.where(F.col("n_after") < LONG_WINDOW).select(
-        "ticker_id", F.date_add("until", 1), "last_dt"
-    )
-    far = _bars_within(read, checkpointed(earlier.union(later)))
+    far = _bars_within(read, checkpointed(_beyond_short_margins(read, nearby)))
     columns = [*BAR_KEY, *FEATURE_INPUTS]
     return near.select(columns).union(far.select(columns))
 
 
+def _beyond_short_margins(read: BarReader, nearby: DataFrame) -> DataFrame:
+    """The rest of a span, `since` to `until`, wherever a margin holds less than a long window.
+
+    Both sides are counted in one pass, and a margin that reaches the end of its span not at all.
+    """
+    names = ("ticker_id", "since", "until", "rest_since", "rest_until")
+    before = ("since", F.date_sub("first", 1), "first_dt", F.date_sub("since", 1))
+    after = (F.date_add("last", 1), "until", F.date_add("until", 1), "last_dt")
+    earlier, later = (nearby.select("ticker_id", *side).toDF(*names) for side in (before, after))
+    margins = earlier.union(later).where("rest_since <= rest_until")
+    rest = ["ticker_id", "rest_since", "rest_until"]
+    counts = _bars_within(read, margins).groupBy(rest).count()
+    short = margins.join(counts, rest, "left").where(F.coalesce("count", F.lit(0)) < LONG_WINDOW)
+    return short.select(rest).toDF("ticker_id", "since", "until")
+
+
 def _bars_within(read: BarReader, ranges: DataFrame) -> DataFrame:
     """Each ticker's bars from `since` to `until`. The scan is bounded by day and by ticker."""
     ranges = ranges.where("since <= until")
@@ -61,9 +67,17 @@ def _bars_within(read: BarReader, ranges: DataFrame) -> DataFrame:
 
 
 def affected_training_rows(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    """The training rows that depend on one of the bars whose distinct keys are in `changed`."""
-    marks = changed.select(*BAR_KEY, F.lit(True).alias("changed"))
-    marked = bars.join(marks, [*BAR_KEY], "left")
+    """The training rows that depend on one of the bars whose distinct keys are in `changed`.
+
+    The keys meet their bars in the shuffle and sort of the features, so no join adds its own.
+    """
+    marks = changed.select(*BAR_KEY, F.lit(True).alias("is_mark")).dropna()
+    same_day = history().rangeBetween(Window.currentRow, Window.currentRow)
+    marked = (
+        bars.unionByName(marks, allowMissingColumns=True)
+        .withColumn("changed", F.max("is_mark").over(same_day))
+        .where(F.isnull("is_mark"))
+    )
     return training_rows(marked, only=F.count("changed").over(reach()) > 0)
 
 

@@ -60,17 +60,19 @@ class Store:
         rows: DataFrame,
         now: datetime | None = None,
         newer_by: str | None = None,
-    ) -> None:
+    ) -> DataFrame:
         """Insert new keys and update known ones, which keep their id and `created_at`.
 
         With `newer_by`, a stored row only gives way to one that is higher in that column. Only the
-        rows that are new or really change are written.
+        rows that are new or really change are written. Returns all offered rows, without id and
+        `created_at`, so that a later step need not compute them again.
         """
         batch = Batch.prepare(self.table(spec), rows, self._tickers_for(spec), now)
+        keep = (spec.id_column, "created_at")
         if batch.extent:
-            keep = (spec.id_column, "created_at")
             changes = merge.upserted_rows(batch.rivals(), batch.rows, spec.key, keep, newer_by)
             batch.table.write(changes, next_id=batch.next_id)
+        return batch.rows.select([name for name in batch.rows.columns if name not in keep])
 
     def bulk_load(self, spec: TableSpec, rows: DataFrame) -> None:
         """Fill an empty table with rows that bring their own ids. A filled one is left alone.

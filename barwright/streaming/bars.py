@@ -45,12 +45,10 @@ def ingest(store: Store, deliveries: DataFrame) -> DataFrame:
     Returns the bars that were offered, one per ticker and day.
     """
     usable = usable_bars(deliveries).drop("fetched_at")
-    latest, tickers, _ = concurrently(
+    latest, _ = concurrently(
         store.spark,
         lambda: checkpointed(last_per_key(usable, DELIVERY_KEY)),
-        lambda: register_symbols(store, usable.select("symbol").distinct()),
         lambda: store.set_aside(tables.REJECTED_DELIVERIES, unusable_deliveries(deliveries)),
     )
-    bars = resolve_ticker_ids(latest, tickers)
-    store.upsert(tables.BARS, bars, newer_by="seq")
-    return bars
+    tickers = register_symbols(store, latest.select("symbol").distinct())
+    return store.upsert(tables.BARS, resolve_ticker_ids(latest, tickers), newer_by="seq")

@@ -69,6 +69,20 @@ def test_a_change_affects_the_row_before_it_and_the_long_window_after(spark, ste
     assert_same_rows(incremental.affected_training_rows(needed, changed), expected)
 
 
+def test_changes_are_marked_in_one_shuffle_and_keys_without_a_bar_mark_nothing(spark, capsys):
+    stored = history([float(price) for price in range(60)], step=2)
+    first_three = stored.where(F.col("dt") <= day(5))
+    undated = stored.where(F.col("dt") == day(1)).withColumn("dt", F.lit(None).cast("date"))
+    bars = stored.union(undated).union(first_three.withColumn("ticker_id", F.lit(None)))
+    keys = [(1, day(115)), (1, day(40)), (2, day(3)), (1, None), (None, day(3))]
+    changed = spark.createDataFrame(keys, "ticker_id long, dt date")
+    affected = incremental.affected_training_rows(bars, changed)
+    affected.explain()
+    assert_same_rows(affected, features.training_rows(bars).where(F.col("asof_date") >= day(113)))
+    assert affected.count() == 3
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_the_row_whose_label_crosses_the_cutoff_is_purged(spark):
     examples = split_examples(history([1, 2, 3, 4, 5], step=10), cutoff=day(25))
     expected = [(day(11), "train"), (day(21), "purged"), (day(31), "test")]

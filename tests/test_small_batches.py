@@ -2,16 +2,26 @@
 
 import re
 from functools import partial
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
 from barwright import schemas
+from barwright.days import DayRange
 from barwright.models.ridge import LinearModel
-from barwright.operators import features
+from barwright.operators import features, incremental
 from barwright.plans import loads, training_table
 from barwright.sources.feeds import LandedFeed
-from barwright.store.tables import BARS, CORRECTIONS, DELIVERY_TALLIES, TRAINING, UNSCORED_FORECASTS
+from barwright.store.checks import ConstraintError
+from barwright.store.tables import (
+    BAR_SPANS,
+    BARS,
+    CORRECTIONS,
+    DELIVERY_TALLIES,
+    TICKERS,
+    TRAINING,
+    UNSCORED_FORECASTS,
+)
 from barwright.streaming import bars, forecasts, monitors, runner
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.faults import counting_written_rows, settings
@@ -87,6 +97,50 @@ def test_a_refresh_bounds_every_scan_by_date_even_for_new_and_halted_tickers(spa
     assert_same_rows(store.read(TRAINING).select(rebuilt.columns), rebuilt)
 
 
+@pytest.mark.parametrize(
+    ("first", "last", "counted"),
+    [(1, 300, []), (200, 300, [(140, 199)]), (150, 160, [(90, 220)])],
+)
+def test_only_margins_that_end_inside_a_span_are_counted_and_in_one_scan(
+    store, capsys, first, last, counted
+):
+    add_tickers(store, AAA=1)
+    store.bulk_load(BARS, history([1.0] * 300))
+    changed = frame(schemas.BARS, "ticker_id dt", (1, day(first)), (1, day(last)))
+    spans = frame(BAR_SPANS.schema, "ticker_id first_dt last_dt", (1, day(1), day(300)))
+    read = Mock(wraps=store.table(BARS).read_days)
+    with patch.object(incremental, "checkpointed", wraps=incremental.checkpointed) as computed:
+        incremental.surrounding_bars(read, spans, changed)
+    for call in computed.call_args_list:
+        call.args[0].select("*").explain()
+    assert capsys.readouterr().out.count("FileScan") == len(counted)
+    _, *margins = (call.args[0] for call in read.call_args_list)
+    assert margins == [DayRange(day(since), day(until)) for since, until in counted]
+
+
+def test_an_ingested_batch_is_reduced_and_given_its_ids_once(spark, store, tmp_path, capsys):
+    # Made up for the test: a copy, a correction, an empty symbol and two unusable rows.
+    records = [
+        *[delivery(1, "A", 1, 1.0)] * 2,
+        delivery(2, "A", 1, 2.0),
+        delivery(3, "", 1, None),
+        delivery(4, "FAILED", 1, 1.0, error_text="timeout"),
+        delivery(5, "UNDATED", 1, 1.0, bar_date=None),
+    ]
+    deliveries(*records).write.parquet(str(tmp_path / "batch"))
+    with patch.object(bars, "register_symbols", wraps=bars.register_symbols) as register:
+        offered = bars.ingest(store, spark.read.parquet(str(tmp_path / "batch")))
+    named = store.read(TICKERS).join(offered.drop("symbol"), "ticker_id", "left")
+    assert tuples(named.select("symbol", "dt", "adj_close")) == [("", day(1), 0), ("A", day(1), 2)]
+    assert bars.ingest(store, deliveries()).isEmpty()
+    with pytest.raises(ConstraintError, match="1 rows lack"):
+        bars.ingest(store, deliveries(delivery(6, None, 1, 1.0)))
+
+    assert register.call_args.args[1].inputFiles() == []
+    offered.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_an_older_streamed_delivery_does_not_undo_a_daily_load(store, stream):
     feed = LandedFeed(deliveries(delivery(5, "AAA", 1, 10.0), delivery(9, "AAA", 1, 11.0)))
     loads.daily_upsert(store, symbol_list("AAA"), feed, day(2))
